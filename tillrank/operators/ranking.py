@@ -16,6 +16,8 @@ Ordering = Sequence[Column | str]
 # The longest top-k list that is kept in a heap per task. Longer ones are cut from a full ranking.
 MAX_HEAP_ROWS = 100_000
 
+_MAX_BIGINT = 2**63 - 1
+
 
 def require_limits(**limits: int) -> None:
     """Reject negative limits. Zero is allowed and gives no rows."""
@@ -28,7 +30,7 @@ def top_k(df: DataFrame, k: int, order_by: Ordering, place: str = "place") -> Da
     """The first ``k`` rows, in order, with their place as the first column."""
     require_limits(k=k)
     if k > MAX_HEAP_ROWS:
-        return number_rows(df, order_by, place=place).where(F.col(place) <= k).select(place, *df.columns)
+        return _cut(number_rows(df, order_by, place=place), place, k).select(place, *df.columns)
     number = F.row_number().over(Window.orderBy(*order_by)).cast("bigint")
     return df.orderBy(*order_by).limit(k).select(number.alias(place), "*")
 
@@ -43,9 +45,9 @@ def top_per_group(
     """
     require_limits(m=m)
     if m >= int(df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        return number_rows(df, order_by, within, place).where(F.col(place) <= m)
+        return _cut(number_rows(df, order_by, within, place), place, m)
     number = F.row_number().over(Window.partitionBy(*within).orderBy(*order_by))
-    return df.withColumn(place, number).where(F.col(place) <= m).withColumn(place, F.col(place).cast("bigint"))
+    return _cut(df.withColumn(place, number), place, m).withColumn(place, F.col(place).cast("bigint"))
 
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order_by: Ordering) -> DataFrame:
@@ -98,6 +100,10 @@ def running_total(df: DataFrame, measure: str, order_by: Ordering, within: Seque
     )
 
 
+def _cut(numbered: DataFrame, place: str, limit: int) -> DataFrame:
+    return numbered.where(F.col(place) <= min(limit, _MAX_BIGINT))
+
+
 def _sorted_slices(df: DataFrame, order_by: Ordering, within: Sequence[str]) -> DataFrame:
     # Slice bounds come from a sample. The checkpoint pins them, so that counting the slices and
     # numbering their rows agree even if a stage has to run again.
