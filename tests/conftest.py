@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from tests.awkward import write_awkward_warehouse, write_empty_warehouse
 from tillrank import get_session
 
 
@@ -24,3 +25,23 @@ def data_dir() -> Path:
 @pytest.fixture(scope="session")
 def warehouse(data_dir) -> str:
     return str(data_dir / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_warehouse(data_dir) -> str:
+    return str(data_dir / "sf0.1")
+
+
+@pytest.fixture(scope="session")
+def awkward_warehouse(tmp_path_factory) -> str:
+    return write_awkward_warehouse(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="session")
+def empty_warehouse(tmp_path_factory) -> str:
+    return write_empty_warehouse(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["warehouse", "awkward_warehouse"])
+def any_warehouse(request) -> str:
+    return request.getfixturevalue(request.param)

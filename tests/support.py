@@ -1,16 +1,22 @@
 """Helpers to build small tables, to compare results with DuckDB and to look at executed plans."""
 
+import itertools
 import math
 from contextlib import contextmanager
 from decimal import Decimal
+from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import DecimalType, StructType
 
 from tillrank.schemas import STORE, STORE_SALES, TABLES
+from tillrank.sources import files
 
 
 def arrow_table(schema: StructType, rows: list[dict]) -> pa.Table:
@@ -107,3 +113,34 @@ AS_IF_LARGE = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
 }
+
+
+def sale_line(**values) -> str:
+    """A made-up line of a sales file with the given fields; the others are empty."""
+    return "".join(f"{values.get(name.removeprefix('ss_'), '')}|" for name in STORE_SALES.names)
+
+
+def text_of(folder: Path) -> list[str]:
+    """The content of each data file in a folder, in name order."""
+    return [part.read_text() for part in sorted(folder.glob("part-*"))]
+
+
+class Stop(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stopped_at(function: str, call: int = 1, after: bool = False):
+    """Stop the job just before, or just after, the given call of a function in ``sources.files``."""
+    real, calls = getattr(files, function), itertools.count(1)
+
+    def stopping(*arguments):
+        is_due = next(calls) == call
+        if after or not is_due:
+            real(*arguments)
+        if is_due:
+            raise Stop("stopped for the test")
+
+    with mock.patch.object(files, function, stopping):
+        with pytest.raises((Stop, StreamingQueryException), match="stopped for the test"):
+            yield
