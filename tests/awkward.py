@@ -132,7 +132,12 @@ def _moment(rng):
 def _item_list(rng, number):
     entries = ["3,4", "007,+5", "9,-1", "", "1", "1,2,3", ",", "4,", " 4,5", "5,2147483648", "9" * 20 + ",1"]
     pairs = "|".join(rng.choices(entries, k=rng.randrange(6))) + rng.choice(["", "|"])
-    return {"list_id": number, "store_sk": _pick(rng, [9]), "sold_date_sk": _pick(rng, DAYS), "pairs": _pick(rng, [pairs])}
+    return {
+        "list_id": number,
+        "store_sk": _pick(rng, [9]),
+        "sold_date_sk": _pick(rng, DAYS),
+        "pairs": _pick(rng, [pairs]),
+    }
 
 
 def _request(rng, number):

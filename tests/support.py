@@ -4,6 +4,7 @@ import itertools
 import math
 from contextlib import contextmanager
 from decimal import Decimal
+from functools import cache
 from pathlib import Path
 from unittest import mock
 
@@ -56,6 +57,7 @@ def in_any_order(rows) -> list[tuple]:
     return sorted(rows_of(rows) if isinstance(rows, DataFrame) else rows, key=repr)
 
 
+@cache
 def duck(warehouse: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view of each table of the warehouse."""
     connection = duckdb.connect()

@@ -96,7 +96,8 @@ def test_a_sample_estimates_store_revenue(spark, source):
 
 def test_a_seed_repeats_a_sample(spark, warehouse, tmp_path):
     def draw(name, seed):
-        return in_any_order(estimates.save_sales_sample(read_sales(spark, warehouse), REPORT_DAYS, str(tmp_path / name), 10, seed))
+        sales = read_sales(spark, warehouse)
+        return in_any_order(estimates.save_sales_sample(sales, REPORT_DAYS, str(tmp_path / name), 10, seed))
 
     assert draw("first", 4) == draw("again", 4) != draw("other", 5)
 
@@ -104,7 +105,8 @@ def test_a_seed_repeats_a_sample(spark, warehouse, tmp_path):
 def test_assortment_overlap_of_every_two_stores(spark, source):
     sold = by_key(
         source,
-        "SELECT ss_store_sk, list(ss_item_sk) FROM store_sales WHERE ss_store_sk IS NOT NULL AND ss_item_sk IS NOT NULL GROUP BY 1",
+        """SELECT ss_store_sk, list(ss_item_sk) FROM store_sales
+           WHERE ss_store_sk IS NOT NULL AND ss_item_sk IS NOT NULL GROUP BY 1""",
     )
     items = {store: set(values[0]) for store, values in sold.items()}
     rows = plans.approx_store_assortment_overlap(spark, source).collect()

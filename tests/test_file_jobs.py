@@ -22,9 +22,13 @@ def sales_folder(tmp_path):
     sound = [
         sale_line(sold_date_sk=2451545, item_sk=10, store_sk=7, quantity=4, net_paid="0.5", net_paid_inc_tax="0.55"),
         sale_line(sold_date_sk=2451546, item_sk=9, store_sk="007", quantity=4, net_paid="12", net_paid_inc_tax="13"),
-        sale_line(sold_date_sk=2451546, item_sk=9, store_sk=10, quantity=-1, net_paid="-3.00", net_paid_inc_tax="-3.30"),
+        sale_line(sold_date_sk=2451546, item_sk=9, store_sk=10, quantity=-1, net_paid="-3", net_paid_inc_tax="-3.30"),
+    ]
+    corrupted = [
+        "",
+        "2451545|",
+        sale_line(sold_date_sk=2451545, store_sk=3, net_paid="12,50", net_paid_inc_tax="1.005"),
     ]
-    corrupted = ["", "2451545|", sale_line(sold_date_sk=2451545, store_sk=3, net_paid="12,50", net_paid_inc_tax="1.005")]
     (folder / "a.dat").write_text("\n".join(sound) + "\n")
     (folder / "b.dat").write_text("\n".join(corrupted))
     return folder
@@ -49,7 +53,7 @@ def store_file(tmp_path):
         ("top-stores-all-listed", ["5"], "7\t12.50\t800\n3\t0.00\t50\n10\t-3.00\t700\n"),
     ],
 )
-def test_each_command_writes_one_tab_separated_file(spark, sales_folder, store_file, tmp_path, command, limits, expected):
+def test_a_command_writes_one_tab_separated_file(spark, sales_folder, store_file, tmp_path, command, limits, expected):
     inputs = [sales_folder, store_file] if command.startswith("top-stores") else [sales_folder]
     assert cli.main([command, *limits, "2000-01-01", "2451546", *map(str, inputs), str(tmp_path / "out")]) == 0
     assert text_of(tmp_path / "out") == [expected]
@@ -63,13 +67,18 @@ def test_sales_may_be_a_single_file(spark, sales_folder, tmp_path):
 def test_the_first_store_line_decides_even_if_the_file_is_read_in_pieces(spark, sales_folder, tmp_path):
     (tmp_path / "long.dat").write_text("".join(f"7|||||||{5000 + (-1) ** n * n}|\n" for n in range(2000)))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
-        report = file_jobs.top_stores_lookup(spark, 5, *DAYS, str(sales_folder), str(tmp_path / "long.dat"), str(tmp_path / "out"))
+        paths = map(str, (sales_folder, tmp_path / "long.dat", tmp_path / "out"))
+        report = file_jobs.top_stores_lookup(spark, 5, *DAYS, *paths)
     assert rows_of(report) == [(1, 7, 5000, "12.50")]
 
 
 @pytest.mark.parametrize(
     "k, source, output, message",
-    [("-1", "sales", "out", "must not be negative"), ("1", "sales", "sales", "already exists"), ("1", "gone", "out", "not exist")],
+    [
+        ("-1", "sales", "out", "must not be negative"),
+        ("1", "sales", "sales", "already exists"),
+        ("1", "gone", "out", "not exist"),
+    ],
 )
 def test_a_bad_command_fails_and_writes_nothing(spark, sales_folder, tmp_path, capsys, k, source, output, message):
     before = sorted(tmp_path.rglob("*"))
@@ -89,8 +98,10 @@ def test_a_rerun_ignores_what_a_stopped_run_left(spark, sales_folder, tmp_path):
 def test_exported_files_give_the_same_report_as_the_table(spark, warehouse, tmp_path):
     sales = read_sales(spark, warehouse)
     write_delimited(sales, str(tmp_path / "text"))
-    from_files = file_jobs.slowest_items_in_top_stores(spark, 3, 2, *REPORT_DAYS, str(tmp_path / "text"), str(tmp_path / "out"))
-    assert rows_of(from_files) == rows_of(rankings.labelled(rankings.slowest_items_in_top_stores(sales, 3, 2, REPORT_DAYS)))
+    paths = str(tmp_path / "text"), str(tmp_path / "out")
+    from_files = file_jobs.slowest_items_in_top_stores(spark, 3, 2, *REPORT_DAYS, *paths)
+    from_table = rankings.slowest_items_in_top_stores(sales, 3, 2, REPORT_DAYS)
+    assert rows_of(from_files) == rows_of(rankings.labelled(from_table))
 
 
 def test_a_stopped_bundle_redoes_only_the_missing_reports(spark, warehouse, tmp_path):
@@ -103,7 +114,8 @@ def test_a_stopped_bundle_redoes_only_the_missing_reports(spark, warehouse, tmp_
 
     resumed = bundle.run_all_reports(sales, stores, arguments, str(folder))
     assert sorted(folder.glob("[a-z]*/part-*"))[:2] == finished
-    assert in_any_order(resumed) == in_any_order(bundle.run_all_reports(sales, stores, arguments, str(tmp_path / "fresh")))
+    undisturbed = bundle.run_all_reports(sales, stores, arguments, str(tmp_path / "fresh"))
+    assert in_any_order(resumed) == in_any_order(undisturbed)
     with pytest.raises(FileExistsError, match="other arguments"):
         bundle.run_all_reports(sales, stores, bundle.BundleSettings(5, 2, 2, REPORT_DAYS, BEST_DAYS), str(folder))
 
@@ -118,6 +130,17 @@ def test_the_files_of_a_full_ranking_follow_each_other(spark, warehouse, tmp_pat
         write_full_ranking(read_sales(spark, warehouse), REPORT_DAYS, str(tmp_path / "out"))
 
 
+def test_a_users_own_query_runs_on_the_files(spark, sales_folder, store_file, tmp_path):
+    (tmp_path / "query.sql").write_text(
+        """SELECT concat('size_', s_floor_space), SUM(ss_net_paid * 1.0) IS NULL, max(ss_net_paid)
+           FROM store JOIN store_sales ON (s_store_sk == ss_store_sk)
+           GROUP BY (s_floor_space) ORDER BY s_floor_space LIMIT 2;
+           -- A closing remark."""
+    )
+    assert cli.main(["sql", *map(str, (tmp_path / "query.sql", sales_folder, store_file, tmp_path / "out"))]) == 0
+    assert text_of(tmp_path / "out") == ["\tfalse\t-3.00\nsize_50\ttrue\t\n"]
+
+
 def test_the_other_commands(spark, warehouse, sales_folder, store_file, tmp_path, capsys):
     assert cli.main(["all-reports", "1", "1", "1", *map(str, (*DAYS, sales_folder, store_file, tmp_path / "all"))]) == 0
     assert text_of(tmp_path / "all" / "top_stores") == ["1\t7\t800\t12.50\n"]

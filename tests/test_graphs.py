@@ -72,7 +72,9 @@ def test_a_group_with_five_billion_pairs_is_never_spelled_out(spark):
     assert neighbour_counts(in_company(memberships)).groupBy("neighbour_count").count().collect() == [(size - 1, size)]
 
 
-def test_copurchase_rank_equals_page_rank_on_explicit_links(spark, any_warehouse):
+def test_copurchase_rank_equals_page_rank_on_explicit_links(spark, any_warehouse, monkeypatch):
+    # Narrow lanes, so that the hot items and tickets of these small tables are split as large ones would be.
+    monkeypatch.setattr("tillrank.operators.cooccurrence.LANE_SIZE", 20)
     links = defaultdict(Counter)
     for ticket in tickets_in(any_warehouse):
         for a, b in permutations(ticket, 2):
@@ -108,7 +110,8 @@ def test_frequent_item_sets_equal_a_depth_first_search(spark, any_warehouse):
 
 
 def test_item_sets_need_the_unrounded_share_of_all_tickets(spark):
-    rows = [(ticket, item) for ticket in range(3) for item in (10, 9, 8, 8)] + [(ticket, ticket) for ticket in range(20, 26)]
+    rows = [(ticket, item) for ticket in range(3) for item in (10, 9, 8, 8)]
+    rows += [(ticket, ticket) for ticket in range(20, 26)]
     sales = sales_of(spark, "ticket_number item_sk", rows)
     assert max(baskets.frequent_item_sets(sales, 1, Fraction(3, 9)).collect(), key=lambda row: row.set_size) == (
         [8, 9, 10], 3, 3
@@ -121,7 +124,8 @@ def test_components_of_a_long_chain_a_star_and_scattered_pairs(spark):
     edges = [(node, node + 1) for node in range(400)] + [(1000, leaf) for leaf in range(1001, 1400)]
     edges += [(rng.randrange(2000, 2400), rng.randrange(2400, 2800)) for _ in range(300)]
     found = defaultdict(set)
-    for node, component in connected_components(spark.createDataFrame(edges + [(5000, 5000)], "a long, b long")).collect():
+    with_a_loop = spark.createDataFrame([*edges, (5000, 5000)], "a long, b long")
+    for node, component in connected_components(with_a_loop).collect():
         found[component].add(node)
     expected = partition_by_links({node for edge in edges for node in edge}, edges)
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, expected))

@@ -1,3 +1,4 @@
+import gzip
 from datetime import datetime
 
 import pytest
@@ -28,17 +29,17 @@ UNSOUND = {
 def landing(tmp_path):
     folder = tmp_path / "landing"
     folder.mkdir()
-    (folder / "day 1+2%.dat").write_text("\n".join([SOUND, SOUND, SOUND[:-1], *UNSOUND]) + "\n")
+    (folder / "day [1+2]%.dat").write_text("\n".join([SOUND, SOUND, SOUND[:-1], *UNSOUND]) + "\n")
     return folder
 
 
 def test_sound_lines_are_typed_and_the_rest_kept_unchanged(spark, landing, tmp_path):
     loader = SalesLoader(spark, str(tmp_path / "table"))
     assert in_any_order(loader.load(str(landing))) == [
-        ("day 1+2%.dat", "bad_number", 2, None),
-        ("day 1+2%.dat", "blank", 1, None),
-        ("day 1+2%.dat", "field_count", 4, None),
-        ("day 1+2%.dat", "loaded", 3, "3.03"),
+        ("day [1+2]%.dat", "bad_number", 2, None),
+        ("day [1+2]%.dat", "blank", 1, None),
+        ("day [1+2]%.dat", "field_count", 4, None),
+        ("day [1+2]%.dat", "loaded", 3, "3.03"),
     ]
     assert loader.sales().schema == STORE_SALES
     assert rows_of(loader.sales().select("ss_store_sk", "ss_net_paid", "ss_item_sk")) == [(7, "1.01", None)] * 3
@@ -57,6 +58,17 @@ def test_no_file_is_loaded_twice(spark, landing, tmp_path):
     assert (loader.sales().count(), loader.quarantine().count()) == (4, len(UNSOUND))
 
 
+def test_files_of_earlier_loads_are_not_opened_again(spark, tmp_path):
+    landing, loader = tmp_path / "packed", SalesLoader(spark, str(tmp_path / "table"))
+    landing.mkdir()
+    (landing / "first.dat.gz").write_bytes(gzip.compress(SOUND.encode()))
+    loader.load(str(landing))
+    # Deliberately corrupted for this test: reading it would now fail.
+    (landing / "first.dat.gz").write_text("not gzip")
+    (landing / "second.dat").write_text(SOUND)
+    assert in_any_order(loader.load(str(landing)).select("file_name")) == [("first.dat.gz",), ("second.dat",)]
+
+
 def test_the_field_audit_fails_only_in_strict_mode(spark, landing):
     lines = spark.read.text(str(landing))
     assert rows_of(parse_number_audit(lines).where("field_no = 21")) == [(21, 2, 1, 1, 6, "1.01", "1.01")]
@@ -84,7 +96,8 @@ def corrections(spark):
         (5, early, False, None, 1, 55),
         (5, early, False, None, 1, 55),
     ]
-    return table(spark, SALES_CORRECTIONS, records("correction_id issued_at voided ticket_number item_sk quantity", rows))
+    columns = "correction_id issued_at voided ticket_number item_sk quantity"
+    return table(spark, SALES_CORRECTIONS, records(columns, rows))
 
 
 CORRECTED = [(1, 1, 12, 1), (2, 1, 30, None), (3, 1, 40, None), (3, 1, 40, None), (7, 7, 77, 4), (None, 1, 50, None)]
@@ -120,7 +133,8 @@ def test_a_saved_summary_replaces_the_last_copy_even_as_its_input(spark, tmp_pat
 
 def test_failing_lines_are_written_with_the_rules_they_fail(spark, tmp_path):
     columns = "item_sk quantity sales_price ext_sales_price coupon_amt net_paid"
-    sales = sales_of(spark, columns, [(1, 2, 5, 10, 1, 9), (2, 2, 5, 11, 1, 9), (3, None, 5, 10, 1, 8), (4, None, 5, 10, None, 8)])
+    rows = [(1, 2, 5, 10, 1, 9), (2, 2, 5, 11, 1, 9), (3, None, 5, 10, 1, 8), (4, None, 5, 10, None, 8)]
+    sales = sales_of(spark, columns, rows)
     counts = sales_amount_audit(sales, str(tmp_path / "failing"))
     assert in_any_order(counts.drop("store_sk"))[:2] == [("ext_sales_price", 1, 1, 2), ("net_paid", 1, 2, 1)]
     failing = spark.read.parquet(str(tmp_path / "failing")).select("ss_item_sk", "failed_rules")

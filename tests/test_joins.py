@@ -30,7 +30,7 @@ def dim(spark):
 @pytest.mark.parametrize("max_rows, strategy", [(6, "BroadcastHashJoin"), (5, "SortMergeJoin")])
 def test_a_table_is_broadcast_only_within_its_size_bound(spark, facts, dim, max_rows, strategy):
     with settings(spark, AS_IF_LARGE):
-        joined = join_broadcast(facts, dim, ["key"], max_rows)
+        joined = join_broadcast(facts, dim, ["key"], max_rows=max_rows)
         assert strategy in executed_plan(joined)
         assert in_any_order(joined) == in_any_order(facts.join(dim, "key"))
 
@@ -82,7 +82,8 @@ def test_ranges_meet_exactly_their_points_by_an_equi_join(spark):
     values = sorted({-(2**31), 2**31 - 1, *range(-9, 9), *(rng.randrange(-5000, 5000) for _ in range(60))})
     bounds = [(values[0], values[-1]), (4, 4)] + [(rng.choice(values), rng.choice(values)) for _ in range(200)]
     points = spark.createDataFrame([(value,) for value in values], "point int")
-    joined = join_ranges(points, "point", spark.createDataFrame(bounds + [(None, 4)], "low int, high int"), "low", "high")
+    ranges = spark.createDataFrame([*bounds, (None, 4)], "low int, high int")
+    joined = join_ranges(points, "point", ranges, "low", "high")
     expected = [(value, low, high) for value in values for low, high in bounds if low <= value <= high]
     assert in_any_order(joined) == in_any_order(expected)
     assert "NestedLoop" not in executed_plan(joined) and "Cartesian" not in executed_plan(joined)

@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter, defaultdict
+from itertools import product
 
 import numpy as np
 import pytest
@@ -23,7 +24,8 @@ def realistic_warehouse(request) -> str:
 def with_other_future(sales, column, value):
     """The same sales, with ``column`` overwritten on all days after the history."""
     is_future = F.col("ss_sold_date_sk") > HISTORY.end
-    return sales.withColumn(column, F.when(is_future, F.lit(value).cast(sales.schema[column].dataType)).otherwise(F.col(column)))
+    other = F.lit(value).cast(sales.schema[column].dataType)
+    return sales.withColumn(column, F.when(is_future, other).otherwise(F.col(column)))
 
 
 def test_season_adjustment_equals_ten_plain_iterations(spark, any_warehouse):
@@ -34,7 +36,8 @@ def test_season_adjustment_equals_ten_plain_iterations(spark, any_warehouse):
     cells["factor"] = 1.0
     for _ in range(10):
         cells["level"] = cells.groupby("store").paid.transform("sum") / cells.groupby("store").factor.transform("sum")
-        cells["factor"] = cells.groupby("month").paid.transform("sum") / cells.groupby("month")["level"].transform("sum")
+        months = cells.groupby("month")
+        cells["factor"] = months.paid.transform("sum") / months["level"].transform("sum")
     stores = cells.groupby("store")
     levels = stores["level"].first() * cells.groupby("month").factor.first().mean()
 
@@ -58,7 +61,7 @@ def forecast_with_baseline(spark, warehouse):
               AND ss_net_paid IS NOT NULL GROUP BY 1"""
     ).df()
     weeks = seasons.forecast_store_revenue(read_sales(spark, warehouse), HISTORY).toPandas()
-    assert sorted(zip(weeks.store_sk, weeks.week_no)) == sorted((s, w) for s in last_year.store_sk for w in range(1, 53))
+    assert sorted(zip(weeks.store_sk, weeks.week_no)) == sorted(product(last_year.store_sk, range(1, 53)))
     assert np.isfinite(weeks.forecast).all() and (weeks.forecast >= 0).all()
     return weeks.astype({"net_paid": float}).merge(last_year)
 
@@ -90,7 +93,8 @@ def test_the_forecast_stands_next_to_the_actual_weeks(spark, awkward_warehouse):
 def test_the_forecast_repeats_a_season_and_drops_a_closed_store(spark):
     steady = [(1 + 7 * week, 1, 300 if week % 52 == 50 else 100) for week in range(104)]
     closed = [(1 + 7 * week, 2, "0.01") for week in range(70)]
-    weeks = seasons.forecast_store_revenue(sales_of(spark, "sold_date_sk store_sk net_paid", steady + closed), DayRange(1, 728))
+    sales = sales_of(spark, "sold_date_sk store_sk net_paid", steady + closed)
+    weeks = seasons.forecast_store_revenue(sales, DayRange(1, 728))
     forecasts = {(row.store_sk, row.week_no): row.forecast for row in weeks.collect()}
     assert (forecasts[1, 50], forecasts[1, 51], forecasts[2, 51]) == pytest.approx((100, 300, 0), rel=1e-3)
 
@@ -99,18 +103,21 @@ def test_later_sales_never_reach_a_model(spark, warehouse):
     sales = read_sales(spark, warehouse)
 
     def outputs(amounts, stores):
+        forecast = seasons.forecast_store_revenue(amounts, HISTORY)
         return (
-            in_any_order(seasons.forecast_store_revenue(amounts, HISTORY).select("store_sk", "week_no", F.round("forecast", 6))),
+            in_any_order(forecast.select("store_sk", "week_no", F.round("forecast", 6))),
             in_any_order(imputation.estimate_missing_net_paid(amounts, HISTORY.end).drop("net_paid")),
             in_any_order(imputation.predict_missing_store(stores, HISTORY.end).drop("store_sk")),
         )
 
-    assert outputs(sales, sales) == outputs(with_other_future(sales, "ss_net_paid", 1), with_other_future(sales, "ss_store_sk", 1))
+    changed = outputs(with_other_future(sales, "ss_net_paid", 1), with_other_future(sales, "ss_store_sk", 1))
+    assert changed == outputs(sales, sales)
 
 
 def test_estimated_amounts_beat_the_list_price_on_held_out_lines(spark, realistic_warehouse):
     lines = imputation.estimate_missing_net_paid(read_sales(spark, realistic_warehouse), HISTORY.end)
-    error, naive = lines.selectExpr("sum(abs(estimate - net_paid))", "double(sum(abs(quantity * list_price - net_paid)))").first()
+    errors = lines.selectExpr("sum(abs(estimate - net_paid))", "double(sum(abs(quantity * list_price - net_paid)))")
+    error, naive = errors.first()
     assert error < 0.8 * naive
 
 
@@ -144,10 +151,12 @@ def test_predicted_stores_keep_up_with_each_customers_most_visited(spark, realis
         for visitor in {customer, None}:
             visits[visitor][store] += 1
     most_visited = {customer: min(seen, key=lambda store: (-seen[store], store)) for customer, seen in visits.items()}
-    baseline = [most_visited.get(customer, most_visited[None]) == store for store, customer in others.values() if store is not None]
+    known = [(store, customer) for store, customer in others.values() if store is not None]
+    baseline = [most_visited.get(customer, most_visited[None]) == store for store, customer in known]
 
     rows = imputation.predict_missing_store(read_sales(spark, realistic_warehouse), HISTORY.end).collect()
-    assert np.mean([row.store_sk == row.predicted_store_sk for row in rows if row.store_sk is not None]) > np.mean(baseline) - 0.01
+    hits = [row.store_sk == row.predicted_store_sk for row in rows if row.store_sk is not None]
+    assert np.mean(hits) > np.mean(baseline) - 0.01
 
 
 def test_every_ticket_outside_training_gets_a_known_store(spark, any_warehouse):
@@ -173,7 +182,8 @@ def test_segments_are_no_worse_than_grouping_by_busiest_hour(spark, any_warehous
     def cost(groups):
         return sum(((profiles[groups == g] - profiles[groups == g].mean(axis=0)) ** 2).sum() for g in set(groups))
 
-    assert cost(np.array([row.segment for row in rows])) <= cost(np.digitize(profiles.argmax(axis=1), [11, 14, 18])) + 1e-12
+    by_busiest_hour = np.digitize(profiles.argmax(axis=1), [11, 14, 18])
+    assert cost(np.array([row.segment for row in rows])) <= cost(by_busiest_hour) + 1e-12
 
 
 @pytest.mark.parametrize("hours, segments", [([8, 8, 9], [1, 1, 2]), ([5, 6, 7, 6, 8], [1, 2, 3, 2, 4]), ([8], [1])])

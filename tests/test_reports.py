@@ -93,7 +93,10 @@ def test_a_reversed_range_leaves_only_listed_stores_at_zero(sales, stores):
 def test_sql_statements_equal_the_functions_under_sql_rules(spark, sales, stores, limit):
     statements.register_tables(sales, stores)
     pairs = [
-        (statements.lowest_revenue_stores(spark, limit, *DAYS), rankings.lowest_revenue_stores(sales, limit, DAYS, "sql")),
+        (
+            statements.lowest_revenue_stores(spark, limit, *DAYS),
+            rankings.lowest_revenue_stores(sales, limit, DAYS, "sql"),
+        ),
         (statements.top_revenue_days(spark, limit, *DAYS), rankings.top_revenue_days(sales, limit, DAYS, "sql")),
         (
             statements.slowest_items_in_top_stores(spark, limit, limit, *DAYS),
@@ -103,7 +106,8 @@ def test_sql_statements_equal_the_functions_under_sql_rules(spark, sales, stores
     for statement, function in pairs:
         rows = rows_of(statement)
         assert rows == rows_of(rankings.labelled(function)) and bool(rows) == bool(limit)
-    assert rows_of(statements.top_stores(spark, limit, *DAYS)) == rows_of(rankings.top_stores(sales, stores, limit, DAYS))
+    joined = rankings.top_stores(sales, stores, limit, DAYS)
+    assert rows_of(statements.top_stores(spark, limit, *DAYS)) == rows_of(joined)
 
 
 def test_bad_arguments_are_rejected(spark, sales):

@@ -15,19 +15,25 @@ from tillrank.streaming.runner import STATE_SETTINGS
 
 NEW_YEAR, NEW_YEAR_KEY = datetime(2003, 1, 1), 2452641
 
-JOBS = {
-    "lowest_stores": lambda stream, folder, sales, stores: rankings.lowest_revenue_stores(stream, 5, TRADING_DAYS, folder),
-    "slowest_items": lambda stream, folder, sales, stores: rankings.slowest_items_in_top_stores(stream, 3, 2, TRADING_DAYS, folder),
-    "top_stores": lambda stream, folder, sales, stores: rankings.top_stores(stream, stores, 5, TRADING_DAYS, folder),
-    "summary": lambda stream, folder, sales, stores: tables.refresh_summary(sales, stream, folder),
-    "corrections": lambda stream, folder, sales, stores: tables.upsert_corrections(stream, folder),
-    "hourly": lambda stream, folder, sales, stores: tables.hourly_store_revenue(stream, TRADING_DAYS, folder),
-    "sessions": lambda stream, folder, sales, stores: tables.ticket_sessions(stream, folder),
-}
-
-
-@pytest.mark.parametrize("name", JOBS)
-def test_stops_around_a_commit_lose_and_repeat_nothing(spark, awkward_warehouse, tmp_path, name):
+
+@pytest.fixture
+def jobs(spark, awkward_warehouse):
+    sales, stores = read_sales(spark, awkward_warehouse), read_stores(spark, awkward_warehouse)
+    return {
+        "lowest_stores": lambda lines, folder: rankings.lowest_revenue_stores(lines, 5, TRADING_DAYS, folder),
+        "slowest_items": lambda feed, folder: rankings.slowest_items_in_top_stores(feed, 3, 2, TRADING_DAYS, folder),
+        "top_stores": lambda feed, folder: rankings.top_stores(feed, stores, 5, TRADING_DAYS, folder),
+        "summary": lambda feed, folder: tables.refresh_summary(sales, feed, folder),
+        "corrections": tables.upsert_corrections,
+        "hourly": lambda feed, folder: tables.hourly_store_revenue(feed, TRADING_DAYS, folder),
+        "sessions": tables.ticket_sessions,
+    }
+
+
+@pytest.mark.parametrize(
+    "name", ["lowest_stores", "slowest_items", "top_stores", "summary", "corrections", "hourly", "sessions"]
+)
+def test_stops_around_a_commit_lose_and_repeat_nothing(spark, awkward_warehouse, jobs, tmp_path, name):
     def stream_of(deliveries):
         if name == "lowest_stores":
             return replay_sales_files(spark, awkward_warehouse, deliveries)
@@ -35,8 +41,7 @@ def test_stops_around_a_commit_lose_and_repeat_nothing(spark, awkward_warehouse,
         return replay_table(spark, awkward_warehouse, source, deliveries)
 
     def run(stream, folder):
-        static = read_sales(spark, awkward_warehouse), read_stores(spark, awkward_warehouse)
-        return in_any_order(JOBS[name](stream, str(tmp_path / folder), *static).finish())
+        return in_any_order(jobs[name](stream, str(tmp_path / folder)).finish())
 
     stream = stream_of(deliveries=4)
     with stopped_at("create_marker", call=2):
@@ -95,7 +100,8 @@ def test_each_message_is_appended_once_across_runs(spark, till, folder):
     columns = "sold_date_sk item_sk store_sk quantity net_paid net_paid_inc_tax promo_sk"
     whole, incomplete = (NEW_YEAR_KEY, 1, 1, 1, 1, 1, 77), (NEW_YEAR_KEY, 1, None, 1, 1, 1, 88)
     tables.append_sales_once(till.deliver(columns, [(1, 0, *whole), (2, 0, *incomplete)]), folder).finish()
-    tables.append_sales_once(till.deliver(columns, [(1, 0, *whole), (2, 0, *incomplete), (3, 0, *whole)]), folder).finish()
+    again = till.deliver(columns, [(1, 0, *whole), (2, 0, *incomplete), (3, 0, *whole)])
+    tables.append_sales_once(again, folder).finish()
     kept = ["message_id", "ss_promo_sk"]
     assert in_any_order(tables.read_appended(spark, folder, "sales").select(kept)) == [(1, 77), (3, 77)]
     assert in_any_order(tables.read_appended(spark, folder, "quarantine").select(kept)) == [(2, 88)]
@@ -108,7 +114,8 @@ def test_the_summary_ignores_a_repeated_delivery_and_reads_the_sales_once(spark,
     expected = [(5, 1, 3, None, "23.00", None), (6, 2, 1, None, "1.00", None), (None, None, 2, None, "4.00", None)]
     assert in_any_order(tables.refresh_summary(stored, till.deliver(columns, delivery), folder).finish()) == expected
     unreadable = stored.where("raise_error('the sales were read again') IS NULL")
-    assert in_any_order(tables.refresh_summary(unreadable, till.deliver(columns, delivery), folder).finish()) == expected
+    refreshed = tables.refresh_summary(unreadable, till.deliver(columns, delivery), folder).finish()
+    assert in_any_order(refreshed) == expected
 
 
 def test_a_late_message_revises_earlier_alerts(till, folder):

@@ -15,7 +15,7 @@ from tillrank.operators.cooccurrence import (
     neighbour_counts,
     page_rank,
 )
-from tillrank.operators.joins import join_lookup
+from tillrank.operators.joins import join_broadcast
 from tillrank.workspace import checkpoint
 
 _ITEM_SETS = "item_sks array<bigint>, set_size int, ticket_count bigint"
@@ -55,7 +55,7 @@ def frequent_item_sets(sales: DataFrame, min_tickets: int = 5, min_share: Fracti
     needed = max(min_tickets, math.ceil(_ticket_count(ticket_items) * min_share), 1)
     common = member_degrees(ticket_items).where(F.col("groups") >= needed)
     baskets = checkpoint(
-        join_lookup(ticket_items, common, ["member"]).groupBy("group").agg(F.collect_list("member").alias("items"))
+        join_broadcast(ticket_items, common, ["member"]).groupBy("group").agg(F.collect_list("member").alias("items"))
     )
     basket_count = baskets.count()
     if basket_count == 0:

@@ -11,7 +11,7 @@ from tillrank.operators.ranking import number_rows
 from tillrank.reports.requests import RANGE, days_of_ranges
 from tillrank.schemas import MONEY, MONEY_TOTAL
 from tillrank.sources.tables import StoredTable
-from tillrank.workspace import checkpoint
+from tillrank.workspace import checkpoint, shuffle_partitions
 
 # 2**14 registers: at most 16 KB per distinct-count sketch, for a standard error of 0.8%.
 DISTINCT_SKETCH_BITS = 14
@@ -126,7 +126,7 @@ def approx_store_assortment_overlap(sales: DataFrame) -> DataFrame:
     lower = stores.selectExpr("store_sk AS store_a", "items AS items_a", "block")
     higher = stores.selectExpr("store_sk AS store_b", "items AS items_b", "explode(sequence(0, block)) AS block")
     # Few bytes but much work: a fixed number of tasks keeps Spark from merging them into one.
-    tasks = int(sales.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(sales.sparkSession)
     pairs = lower.join(higher.repartition(tasks, "block").hint("merge"), "block").where("store_a < store_b")
     # Counting the shared items within the union's own sample gives equal assortments exactly 1.
     shared = F.theta_intersection(F.theta_intersection("items_a", "items_b"), "either")

@@ -7,7 +7,8 @@ from tillrank.functions.days import DayRange
 from tillrank.functions.pairs import pack_pairs
 from tillrank.measures import item_units, sale_lines, store_units, totals
 from tillrank.operators.aggregates import collect_bottom_m
-from tillrank.operators.joins import MAX_BROADCAST_ROWS, join_top_groups
+from tillrank.operators.broadcasting import MAX_BROADCAST_ROWS
+from tillrank.operators.joins import join_top_groups
 from tillrank.operators.ranking import lowest_with_ties, number_rows, running_total, top_per_group
 from tillrank.reports.rankings import busiest_store_first, busiest_stores, labelled
 from tillrank.schemas import MONEY_TOTAL
@@ -76,10 +77,10 @@ def unsold_items_in_top_stores(sales: DataFrame, n: int, days: DayRange) -> Data
 
     The least-sold report cannot show these, since it only ranks items that have a sale in the store.
     """
-    if n > MAX_BROADCAST_ROWS:
-        raise ValueError(f"every item is compared with a list of n stores; n can be at most {MAX_BROADCAST_ROWS}")
     units = checkpoint(item_units(sales, days))
     busiest = checkpoint(busiest_stores(store_units(units), n).select("store_sk", "place"))
+    if n > MAX_BROADCAST_ROWS and busiest.count() > MAX_BROADCAST_ROWS:
+        raise ValueError(f"every item is held against all chosen stores; choose at most {MAX_BROADCAST_ROWS}")
     items = (
         units.join(F.broadcast(busiest), "store_sk", "left")
         .groupBy("item_sk")

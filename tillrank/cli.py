@@ -5,6 +5,7 @@ import inspect
 import sys
 from collections.abc import Callable, Sequence
 from datetime import date
+from pathlib import Path
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -12,11 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tillrank.functions.days import EPOCH_DAY_KEY, DayRange
 from tillrank.ingest.loading import SalesLoader
 from tillrank.plans import all_plans
-from tillrank.reports import bundle, file_jobs
+from tillrank.reports import bundle, file_jobs, statements
 from tillrank.schemas import STORE, STORE_SALES
 from tillrank.session import get_session
 from tillrank.sources import files
 from tillrank.sources.delimited import scan_delimited
+from tillrank.sources.text_output import write_ranking
+from tillrank.workspace import checkpoint
 
 SHOWN_ROWS = 40
 
@@ -37,6 +40,16 @@ def all_reports(
     return bundle.run_all_reports(sales, stores, bundle.BundleSettings(k, m, n, days, days), folder)
 
 
+def sql(spark: SparkSession, statement_file: str, sales_path: str, store_path: str, output_path: str) -> DataFrame:
+    """Run a query of your own on the files, as the tables store_sales and store, and write its rows."""
+    files.require_absent(spark, output_path)
+    statement = Path(statement_file).read_text(encoding="utf-8")
+    statements.register_tables(scan_delimited(spark, sales_path, STORE_SALES), scan_delimited(spark, store_path, STORE))
+    result = checkpoint(spark.sql(statement))
+    write_ranking(result.toDF(*(f"field_{number}" for number, _ in enumerate(result.columns))), output_path)
+    return result
+
+
 def load(spark: SparkSession, sales_path: str, folder: str) -> DataFrame:
     """Load the sales files that are new into a typed table, and quarantine their unsound lines."""
     return SalesLoader(spark, folder).load(sales_path).orderBy("file_name", "status")
@@ -59,6 +72,7 @@ COMMANDS: dict[str, Callable[..., DataFrame]] = {
     "top-stores-lookup": file_jobs.top_stores_lookup,
     "top-stores-all-listed": file_jobs.top_stores_all_listed,
     "all-reports": all_reports,
+    "sql": sql,
     "load": load,
     "run": run,
 }
@@ -74,6 +88,7 @@ ARGUMENTS = {
     "store_path": (str, "a pipe-delimited store file, or a folder of them"),
     "output_path": (str, "the folder to create for the result"),
     "folder": (str, "the job's own folder, which is kept from run to run"),
+    "statement_file": (str, "a local file with one SQL query"),
     "plan": (str, "a name that the command 'plans' lists"),
     "warehouse": (str, "the folder with the Parquet tables"),
 }

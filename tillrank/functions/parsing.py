@@ -26,12 +26,23 @@ def quote_literal(text: str) -> str:
 
 def split_sql(line: str, sep: str, limit: int = -1) -> str:
     """SQL that splits ``line`` at the character ``sep``; piece number ``limit`` takes all that is left."""
-    if len(sep) != 1:
-        raise ValueError(f"the separator must be one character, not {sep!r}")
+    _require_one_character(sep)
     pattern = sep if sep.isalnum() else "\\" + sep
     return f"split({line}, {quote_literal(pattern)}, {limit})"
 
 
+def field_sql(line: str, position: int, sep: str) -> str:
+    """SQL for one field of ``line``, counted from 1; empty if missing. Cheaper than a split for a few."""
+    _require_one_character(sep)
+    padded, mark = f"concat({line}, {quote_literal(sep * (position - 1))})", quote_literal(sep)
+    return f"substring_index(substring_index({padded}, {mark}, {position}), {mark}, -1)"
+
+
+def _require_one_character(sep: str) -> None:
+    if len(sep) != 1:
+        raise ValueError(f"the separator must be one character, not {sep!r}")
+
+
 def parse_sql(text: str, data_type: DataType, strict: bool = False) -> str:
     """SQL that converts the SQL expression ``text``; see :func:`parse_field`."""
     if isinstance(data_type, StringType):

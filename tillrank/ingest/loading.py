@@ -1,33 +1,43 @@
 """Check delivered sales files, load the sound lines into a typed table and quarantine the rest."""
 
+from collections.abc import Sequence
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import DataType, StructType
 
 from tillrank.functions.parsing import parse_sql, split_sql
-from tillrank.schemas import MONEY_TOTAL, STORE_SALES, TEXT
+from tillrank.schemas import INT, KEY, MONEY, MONEY_TOTAL, STORE_SALES
 from tillrank.sources import files
 from tillrank.sources.delimited import PIPE, columns_sql, fields_of, pieces_sql
 from tillrank.sources.tables import Versions
 
 LOADED = "loaded"
 
-_CHECKED_LINES = StructType(
-    [StructField("file_name", TEXT), StructField("line", TEXT), *STORE_SALES, StructField("status", TEXT)]
-)
+_IN_PARTS = "file_name="
 _LEDGER = "file_name string, status string, line_count bigint, net_paid decimal(17,2)"
 
 
-def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines (``value``) of the files in ``folder``, each with its ``file_name``.
+def list_deliveries(spark: SparkSession, folder: str) -> dict[str, str]:
+    """The path of each delivered file in ``folder``, by its name. Hidden files are no deliveries.
 
-    Files that were restored in parts lie in folders ``file_name=<name>`` instead, and go by that name.
+    A file that was restored in parts lies in a folder ``file_name=<name>``, and goes by that name.
     """
-    if files.names_in(spark, folder, "file_name=*"):
-        return spark.read.schema("value string, file_name string").text(folder)
+    return {
+        unquote(entry.removeprefix(_IN_PARTS)) if entry.startswith(_IN_PARTS) else entry: f"{folder}/{entry}"
+        for entry in files.names_in(spark, folder, "[^._]*")
+    }
+
+
+def read_deliveries(spark: SparkSession, folder: str, paths: Sequence[str]) -> DataFrame:
+    """The lines (``value``) of some deliveries in ``folder``, each with its ``file_name``."""
+    literal = [files.literal_path(path) for path in paths]
+    if all(path.startswith(f"{folder}/{_IN_PARTS}") for path in paths):
+        return spark.read.schema("value string, file_name string").option("basePath", folder).text(literal)
     # The name comes as part of a URI, where, unlike in a web form, a plus sign stands for itself.
     name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    return spark.read.text(folder).select("value", name.alias("file_name"))
+    return spark.read.text(literal).select("value", name.alias("file_name"))
 
 
 def check_lines(lines: DataFrame) -> DataFrame:
@@ -65,14 +75,16 @@ class SalesLoader:
         self.versions = Versions(spark, root)
 
     def load(self, folder: str) -> DataFrame:
-        """Load the new files in ``folder``, reading their text once, and return :meth:`ledger`."""
-        lines = read_deliveries(self.spark, folder)
-        if self.versions.committed():
-            lines = lines.join(self.ledger().select("file_name"), "file_name", "left_anti")
-        destination = F.when(F.col("status") == LOADED, "sales").otherwise("quarantine")
-        with self.versions.commit(is_whole=False) as load:
-            check_lines(lines).withColumn("table", destination).write.partitionBy("table").parquet(f"{load}/lines")
-            self._count(self.spark.read.schema(_CHECKED_LINES).parquet(f"{load}/lines")).write.parquet(f"{load}/ledger")
+        """Load the new files in ``folder`` in one pass over their text, and return :meth:`ledger`."""
+        if not files.exists(self.spark, folder):
+            raise FileNotFoundError(f"there is no folder of deliveries at {folder}")
+        if paths := self._not_yet_loaded(list_deliveries(self.spark, folder)):
+            table = F.when(F.col("status") == LOADED, "sales").otherwise("quarantine")
+            checked = check_lines(read_deliveries(self.spark, folder, paths)).withColumn("table", table)
+            with self.versions.commit(is_whole=False) as load:
+                checked.write.partitionBy("table").parquet(f"{load}/lines")
+                written = self.spark.read.schema(checked.schema).parquet(f"{load}/lines")
+                self._count(written).write.parquet(f"{load}/ledger")
         return self.ledger()
 
     def sales(self) -> DataFrame:
@@ -87,6 +99,13 @@ class SalesLoader:
         """The written lines per file and status, and the revenue on the loaded ones."""
         return self._read("ledger", _LEDGER)
 
+    def _not_yet_loaded(self, deliveries: dict[str, str]) -> list[str]:
+        """Choosing by name means that the files of earlier loads are not even opened."""
+        if not self.versions.committed():
+            return list(deliveries.values())
+        names = self.spark.createDataFrame([(name,) for name in deliveries], "file_name string")
+        return [deliveries[name] for (name,) in names.join(self.ledger(), "file_name", "left_anti").collect()]
+
     def _read(self, part: str, schema: StructType | str) -> DataFrame:
         paths = (f"{version.folder}/{part}" for version in self.versions.committed())
         return self.spark.read.schema(schema).parquet(*(path for path in paths if files.exists(self.spark, path)))
@@ -105,31 +124,34 @@ def parse_number_audit(lines: DataFrame, strict: bool = False) -> DataFrame:
     Also gives the smallest and largest readable value. With ``strict``, an unreadable field fails the job.
     """
     width = len(STORE_SALES)
-    by_type = " ".join(
-        f"WHEN field_no IN ({', '.join(positions)}) THEN {parse_sql('piece', data_type, strict)}"
-        for data_type, positions in _positions_by_type().items()
-    )
+
+    def as_type(data_type: DataType) -> str:
+        positions = [str(at) for at, field in enumerate(STORE_SALES, 1) if field.dataType == data_type]
+        return f"IF(field_no IN ({', '.join(positions)}), {parse_sql('piece', data_type, strict)}, NULL)"
+
+    # Whole numbers and money stay apart until the end, as a type wide enough for both is slow to compare.
     counts = (
         lines.selectExpr(f"{split_sql('value', PIPE, width + 1)} AS pieces")
         .selectExpr("pieces", f"explode(sequence(1, {width})) AS field_no")
         .selectExpr("field_no", "get(pieces, field_no - 1) AS piece")
-        .selectExpr("*", f"CASE {by_type} END AS number")
+        .selectExpr("*", f"coalesce({as_type(KEY)}, {as_type(INT)}) AS whole", f"{as_type(MONEY)} AS money")
         .groupBy("field_no")
         .agg(
-            F.expr("count_if(piece IS NULL) AS missing_count"),
-            F.expr("count_if(piece = '') AS empty_count"),
-            F.expr("count_if(piece <> '') - count(number) AS unreadable_count"),
-            F.expr("count(number) AS readable_count"),
-            F.expr("CAST(min(number) AS decimal(21,2)) AS min_value"),
-            F.expr("CAST(max(number) AS decimal(21,2)) AS max_value"),
+            F.expr("count_if(piece IS NULL) AS missing"),
+            F.expr("count_if(piece = '') AS empty"),
+            F.expr("count_if(piece <> '') AS filled"),
+            F.expr("count(whole) + count(money) AS readable"),
+            F.expr("coalesce(min(whole), min(money)) AS smallest"),
+            F.expr("coalesce(max(whole), max(money)) AS largest"),
         )
     )
-    every_field = lines.sparkSession.range(1, width + 1).selectExpr("int(id) AS field_no")
-    return every_field.join(counts, "field_no", "left").fillna(0, [c for c in counts.columns if c.endswith("_count")])
-
-
-def _positions_by_type() -> dict:
-    positions = {}
-    for position, data_type in fields_of(STORE_SALES).values():
-        positions.setdefault(data_type, []).append(str(position))
-    return positions
+    every_field = lines.sparkSession.range(1, width + 1, numPartitions=1).selectExpr("int(id) AS field_no")
+    return every_field.join(counts, "field_no", "left").selectExpr(
+        "field_no",
+        "coalesce(missing, 0) AS missing_count",
+        "coalesce(empty, 0) AS empty_count",
+        "coalesce(filled - readable, 0) AS unreadable_count",
+        "coalesce(readable, 0) AS readable_count",
+        "CAST(smallest AS decimal(21,2)) AS min_value",
+        "CAST(largest AS decimal(21,2)) AS max_value",
+    )

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillrank.functions.days import DayRange
 from tillrank.measures import sale_lines
 from tillrank.operators.aggregates import sum_to_parent
 from tillrank.sources.tables import StoredTable
@@ -35,3 +36,8 @@ def daily_store_summary(sales: DataFrame) -> DataFrame:
 def add_up_daily_summaries(parts: DataFrame) -> DataFrame:
     """Combine the rows of several daily summaries into the summary of all their sales."""
     return sum_to_parent(parts, DAILY_KEYS, "line_count", *DAILY_MEASURES)
+
+
+def totals_from_summary(daily: DataFrame, key: str, measure: str, days: DayRange) -> DataFrame:
+    """A report's totals per store or per day for any range, from the daily summary instead of the sales."""
+    return sum_to_parent(daily.where(days.holds("sold_date_sk")).dropna(subset=[key, measure]), [key], measure)

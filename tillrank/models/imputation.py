@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillrank.measures import sale_lines
 from tillrank.operators.aggregates import sum_by_keys
-from tillrank.operators.joins import join_lookup
+from tillrank.operators.joins import join_broadcast, join_lookup
 from tillrank.operators.ranking import first_per_key
 from tillrank.workspace import checkpoint
 
@@ -32,17 +32,19 @@ def estimate_missing_net_paid(sales: DataFrame, last_training_day: int) -> DataF
     ).withColumns({"at_list": F.expr("quantity * double(list_price)"), "is_promoted": F.expr("promo_sk IS NOT NULL")})
     is_training = (F.col("net_paid").isNotNull() & (F.col("sold_date_sk") <= last_training_day)).eqNullSafe(True)
 
-    training = lines.where(is_training).where("at_list <> 0")
-    median_share = F.percentile_approx(F.col("net_paid") / F.col("at_list"), 0.5, 1000)
-    general = training.groupBy("is_promoted").agg(median_share.alias("general_share"))
-    by_promotion = (
-        training.where("is_promoted")
-        .groupBy("promo_sk")
-        .agg(F.when(F.count("*") >= MIN_PROMOTION_LINES, median_share).alias("share"))
+    # One pass learns both levels of the model. The general shares are the rows without a promotion key.
+    shares = checkpoint(
+        lines.where(is_training)
+        .where("at_list <> 0")
+        .withColumn("promo_sk", F.explode(F.array_distinct(F.array(F.lit(None), "promo_sk"))))
+        .groupBy("is_promoted", "promo_sk")
+        .agg(F.count("*").alias("lines"), F.expr("percentile_approx(net_paid / at_list, 0.5, 1000) AS share"))
     )
+    general = shares.where("promo_sk IS NULL").selectExpr("is_promoted", "share AS general_share")
+    by_promotion = shares.where(F.col("lines") >= MIN_PROMOTION_LINES).select("promo_sk", "share")
     estimate = F.col("at_list") * F.coalesce("share", "general_share", F.lit(1.0))
     return (
-        join_lookup(lines.where(~is_training), checkpoint(by_promotion), ["promo_sk"], "left")
+        join_broadcast(lines.where(~is_training), by_promotion, ["promo_sk"], "left")
         .join(F.broadcast(general), "is_promoted", "left")
         .select(*shown, estimate.alias("estimate"))
     )

@@ -1,6 +1,6 @@
 """A store's revenue as its own level times a season that the whole chain shares."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillrank.analytics.trends import monthly_store_revenue
@@ -23,35 +23,33 @@ def season_adjusted_store_revenue(sales: DataFrame, days: DayRange, iterations:
     Store levels and month factors are fitted in turn to the positive monthly totals (iterative
     proportional fitting), starting from factors of 1.
     """
-    cells = checkpoint(monthly_store_revenue(sales, days).where("net_paid > 0"))
-    store = Window.partitionBy("store_sk")
-    # Every iteration reuses this one shuffle by store, and exchanges only one row per month.
-    cells_by_store = cells.withColumn("store_total", F.sum("net_paid").over(store).cast("double"))
-    factors = cells.select("month", F.lit(1.0).alias("factor")).distinct()
-    for _ in range(iterations - 1):
-        factors = _refit_months(cells_by_store, factors)
-    factors = checkpoint(factors)
-    mean_factor = _refit_months(cells_by_store, factors).agg(F.avg("factor")).scalar()
-    return (
-        cells.join(F.broadcast(factors), "month")
+    # A store's cells and the map of factors each have at most one entry per month of the range.
+    stores = checkpoint(
+        monthly_store_revenue(sales, days)
+        .where("net_paid > 0")
         .groupBy("store_sk")
         .agg(
             F.count("*").alias("month_count"),
             F.sum("net_paid").cast(MONEY_TOTAL).alias("net_paid"),
-            (F.sum("net_paid") / F.sum("factor")).alias("level"),
+            F.expr("sort_array(collect_list(struct(month, double(net_paid) AS revenue)))").alias("cells"),
         )
-        .select("store_sk", "month_count", "net_paid", (F.col("level") * mean_factor).alias("monthly_level"))
+    )
+    levels = stores.withColumn("level", F.expr("double(net_paid) / month_count"))
+    for _ in range(iterations - 1):
+        levels = stores.withColumn("factors", _month_factors(levels)).selectExpr(
+            *stores.columns, "net_paid / aggregate(cells, 0D, (total, cell) -> total + factors[cell.month]) AS level"
+        )
+    mean_factor = "aggregate(map_values(factors), 0D, (total, factor) -> total + factor) / size(factors)"
+    return levels.withColumn("factors", _month_factors(levels)).selectExpr(
+        "store_sk", "month_count", "net_paid", f"level * {mean_factor} AS monthly_level"
     )
 
 
-def _refit_months(cells_by_store: DataFrame, factors: DataFrame) -> DataFrame:
-    level = F.col("store_total") / F.sum("factor").over(Window.partitionBy("store_sk"))
-    return (
-        cells_by_store.join(F.broadcast(factors), "month")
-        .withColumn("level", level)
-        .groupBy("month")
-        .agg((F.sum("net_paid") / F.sum("level")).alias("factor"))
-    )
+def _month_factors(levels: DataFrame) -> Column:
+    """A map from each month to its revenue divided by the levels of the stores that earned it."""
+    cells = levels.selectExpr("level", "inline(cells)")
+    months = cells.groupBy("month").agg(F.expr("sum(revenue) / sum(level) AS factor"))
+    return checkpoint(months.coalesce(1).selectExpr("map_from_entries(collect_list(struct(month, factor)))")).scalar()
 
 
 def forecast_store_revenue(sales: DataFrame, history: DayRange) -> DataFrame:
@@ -61,7 +59,8 @@ def forecast_store_revenue(sales: DataFrame, history: DayRange) -> DataFrame:
     for a store that has gone silent. Later sales never influence it; they only fill ``net_paid``, the
     actual revenue to hold it against.
     """
-    lines = sale_lines(sales, ["store_sk", "sold_date_sk", "net_paid"], DayRange(history.start, history.end + 7 * WEEKS))
+    with_next_year = DayRange(history.start, history.end + 7 * WEEKS)
+    lines = sale_lines(sales, ["store_sk", "sold_date_sk", "net_paid"], with_next_year)
     # Week 0 is the first to be forecast, and the weeks of the history are negative.
     week = F.floor((F.col("sold_date_sk") - history.end - 1) / 7).cast("int")
     weekly = checkpoint(sum_by_keys(lines.withColumn("week", week), ["store_sk", "week"], "net_paid"))

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillrank.operators.joins import join_lookup
-from tillrank.workspace import checkpoint
+from tillrank.workspace import checkpoint, written
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -30,7 +29,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _both_ways(edges: DataFrame) -> DataFrame:
     directed = edges.where("a <> b").selectExpr("inline(array(struct(a, b), struct(b AS a, a AS b)))")
-    return checkpoint(directed.distinct())
+    # A checkpoint would inherit the joins' size estimate, whose digits triple with every pass.
+    return written(directed.distinct(), "edges")
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
@@ -43,4 +43,4 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
 def _follow(df: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     """Replace the nodes in ``column`` by their leaders, where they have one."""
     moves = leaders.selectExpr(f"node AS {column}", "leader AS _moved")
-    return join_lookup(df, moves, [column], "left").withColumn(column, F.coalesce("_moved", column)).drop("_moved")
+    return df.join(moves, column, "left").withColumn(column, F.coalesce("_moved", column)).drop("_moved")

@@ -5,15 +5,20 @@ is read several times, so pass a stored or checkpointed one. All results are exa
 size.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillrank.operators.joins import join_lookup
 from tillrank.operators.ranking import first_per_key, top_per_group
-from tillrank.workspace import checkpoint
+from tillrank.workspace import checkpoint, shuffle_partitions
 
 # A group with more members than this is large: it is cut into shards of about this size.
 SHARD_SIZE = 64
+# In PageRank, about this many memberships of one member or group share a task.
+LANE_SIZE = 100_000
 
 
 def member_degrees(memberships: DataFrame) -> DataFrame:
@@ -106,32 +111,58 @@ def page_rank(sized: DataFrame, iterations: int, damping: float) -> DataFrame:
     """PageRank ``score`` of each ``member`` of :func:`in_company`; a link weighs the groups it shares.
 
     The links are never built. Each member pays an equal share per link into its groups, takes back the
-    sum of each of them, and deducts what it paid in itself. An iteration is linear in the memberships.
+    sum of each of them, and deducts what it paid in itself. An iteration is linear in the memberships,
+    which are laid out once by member and once by group and then stay where they are.
     """
     members = checkpoint(
-        sized.groupBy("member").agg(F.count("*").alias("groups"), F.sum(F.col("size") - 1).alias("links"))
+        sized.groupBy("member").agg(F.count("*").alias("degree"), F.sum(F.col("size") - 1).alias("links"))
     )
     even = 1 / max(members.count(), 1)
-    memberships = sized.select("group", "member")
     scores = members.withColumn("score", F.lit(even))
-    share = F.col("score") / F.col("links")
-    for _ in range(iterations):
-        paid = join_lookup(memberships, scores.select("member", share.alias("share")), ["member"])
-        pools = paid.groupBy("group").agg(F.sum("share").alias("pool"))
-        taken = join_lookup(memberships, pools, ["group"]).select("member", F.col("pool").alias("inflow"))
-        own = scores.select("member", "groups", "links", (-F.col("groups") * share).alias("inflow"))
-        scores = checkpoint(
-            own.unionByName(taken, allowMissingColumns=True)
-            .groupBy("member")
-            .agg(
-                F.max("groups").alias("groups"),
-                F.max("links").alias("links"),
-                ((1 - damping) * even + damping * F.sum("inflow")).alias("score"),
+    with (
+        _routes(sized.join(members, "member"), "member", "group") as to_groups,
+        _routes(sized.withColumnRenamed("size", "degree"), "group", "member") as to_members,
+    ):
+        for _ in range(iterations):
+            shares = scores.selectExpr("member", "degree", "links", "score / links AS amount")
+            paid = _send(shares, to_groups)
+            pools = paid.groupBy("group").agg(F.count("*").alias("degree"), F.sum("amount").alias("amount"))
+            own = shares.withColumn("amount", F.expr("-degree * amount"))
+            scores = checkpoint(
+                own.unionByName(_send(pools, to_members), allowMissingColumns=True)
+                .groupBy("member")
+                .agg(
+                    F.max("degree").alias("degree"),
+                    F.max("links").alias("links"),
+                    ((1 - damping) * even + damping * F.sum("amount")).alias("score"),
+                )
             )
-        )
     return scores.select("member", "score")
 
 
+@contextmanager
+def _routes(memberships: DataFrame, sender: str, receiver: str) -> Iterator[DataFrame]:
+    """Memberships held partitioned by sender. One with a high ``degree`` is spread over several lanes."""
+    lane = F.pmod(F.xxhash64(receiver), _lane_count()).alias("lane")
+    tasks = shuffle_partitions(memberships.sparkSession)
+    routes = memberships.select(sender, lane, receiver).repartition(tasks, sender, "lane").persist()
+    try:
+        yield routes
+    finally:
+        routes.unpersist()
+
+
+def _send(amounts: DataFrame, routes: DataFrame) -> DataFrame:
+    """Each sender's ``amount``, once for every one of its receivers."""
+    sender, lane, receiver = routes.columns
+    in_lanes = amounts.withColumn(lane, _each_below(_lane_count()))
+    return routes.join(in_lanes.hint("shuffle_hash"), [sender, lane]).select(receiver, "amount")
+
+
+def _lane_count() -> Column:
+    return F.ceil(F.col("degree") / LANE_SIZE)
+
+
 def _shard_count() -> Column:
     return F.ceil(F.col("size") / SHARD_SIZE)
 
@@ -140,7 +171,10 @@ def _shard_of(key: str) -> Column:
     return F.pmod(F.xxhash64(key), _shard_count()).alias("shard")
 
 
+def _each_below(count: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), count - 1))
+
+
 def _meet(visitors: DataFrame, sharded: DataFrame) -> DataFrame:
     """Join on ``group`` by visiting each of its shards, so that a large group spans many tasks."""
-    visits = visitors.withColumn("shard", F.explode(F.sequence(F.lit(0), _shard_count() - 1)))
-    return visits.join(sharded, ["group", "shard"])
+    return visitors.withColumn("shard", _each_below(_shard_count())).join(sharded, ["group", "shard"])

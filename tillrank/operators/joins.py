@@ -5,11 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillrank.operators.broadcasting import MAX_BROADCAST_ROWS, broadcast_if_small
 from tillrank.operators.ranking import Ordering, first_per_key, top_k
 
-# The most rows of a narrow table that are sent to every executor.
-MAX_BROADCAST_ROWS = 500_000
-
 _INT_BITS = 32
 
 
@@ -24,12 +22,10 @@ def join_lookup(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
 
 
 def join_broadcast(
-    facts: DataFrame, dim: DataFrame, on: Sequence[str], max_rows: int = MAX_BROADCAST_ROWS
+    facts: DataFrame, dim: DataFrame, on: Sequence[str], how: str = "inner", max_rows: int = MAX_BROADCAST_ROWS
 ) -> DataFrame:
-    """Inner join that sends ``dim`` to every executor if it has at most ``max_rows`` rows."""
-    if dim.limit(max_rows + 1).count() > max_rows:
-        return join_shuffle(facts, dim, on)
-    return facts.join(F.broadcast(dim), list(on))
+    """Join without moving ``facts`` if ``dim`` has at most ``max_rows`` rows, and by a shuffle if not."""
+    return facts.join(broadcast_if_small(dim, max_rows), list(on), how)
 
 
 def join_shuffle(facts: DataFrame, dim: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:

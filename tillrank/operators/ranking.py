@@ -6,9 +6,10 @@ key, so that tied rows always come out in the same order. Places count from 1.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tillrank.operators.broadcasting import broadcast_if_small
 from tillrank.workspace import checkpoint
 
 Ordering = Sequence[Column | str]
@@ -30,21 +31,26 @@ def top_k(df: DataFrame, k: int, order_by: Ordering, place: str = "place") -> Da
     """The first ``k`` rows, in order, with their place as the first column."""
     require_limits(k=k)
     if k > MAX_HEAP_ROWS:
-        return _cut(number_rows(df, order_by, place=place), place, k).select(place, *df.columns)
+        return checkpoint(_cut(number_rows(df, order_by, place=place), place, k).select(place, *df.columns))
     number = F.row_number().over(Window.orderBy(*order_by)).cast("bigint")
     return df.orderBy(*order_by).limit(k).select(number.alias(place), "*")
 
 
+def max_early_cut(spark: SparkSession) -> int:
+    """The largest per-group limit to which Spark cuts each task's share of a group before the shuffle."""
+    return int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
+
+
 def top_per_group(
     df: DataFrame, within: Sequence[str], m: int, order_by: Ordering, place: str = "place"
 ) -> DataFrame:
     """The first ``m`` rows of every group, with their place in it.
 
-    Up to a limit set in the session, Spark cuts each task's share of a group to ``m`` rows before the
-    shuffle. Beyond it a window would gather whole groups, so those lists are cut from a full ranking.
+    Beyond :func:`max_early_cut` a window would gather whole groups, so such lists are cut from a full
+    ranking instead.
     """
     require_limits(m=m)
-    if m >= int(df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+    if m > max_early_cut(df.sparkSession):
         return _cut(number_rows(df, order_by, within, place), place, m)
     number = F.row_number().over(Window.partitionBy(*within).orderBy(*order_by))
     return _cut(df.withColumn(place, number), place, m).withColumn(place, F.col(place).cast("bigint"))
@@ -134,7 +140,8 @@ def _attach(slices: DataFrame, runs: DataFrame, within: Sequence[str]) -> DataFr
         return slices.join(F.broadcast(runs), "_slice")
     # Inside a struct, null group keys match each other.
     run = F.struct(*within, "_slice")
-    return slices.withColumn("_run", run).join(runs.withColumn("_run", run).drop(*within, "_slice"), "_run")
+    keyed_runs = runs.withColumn("_run", run).drop(*within, "_slice")
+    return slices.withColumn("_run", run).join(broadcast_if_small(keyed_runs), "_run")
 
 
 def _up_to(within: Sequence[str], order: str, last_row: int) -> WindowSpec:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillrank.functions import pairs
-from tillrank.functions.parsing import parse_field
+from tillrank.functions.parsing import field_sql, parse_field
 from tillrank.ingest import loading
 from tillrank.operators.aggregates import sum_after_join
 from tillrank.operators.ranking import top_k
@@ -18,10 +18,9 @@ from tillrank.plans.fragments import (
 )
 from tillrank.plans.standard import BEST_DAYS, K
 from tillrank.reports import rankings
-from tillrank.reports.file_jobs import ITEM_UNIT_FIELDS
 from tillrank.schemas import INT, KEY, MONEY, STORE, STORE_SALES, TEXT
 from tillrank.sources.catalog import create_external_table, drop_external_table
-from tillrank.sources.delimited import scan_delimited, scan_in_order, scan_positional, write_delimited
+from tillrank.sources.delimited import PIPE, fields_of, scan_delimited, scan_in_order, scan_positional, write_delimited
 from tillrank.sources.replay import restore_sales_files, restore_store_file, restore_store_files
 from tillrank.sources.text_output import TAB, write_report
 from tillrank.sources.warehouse import read_sales, read_table
@@ -38,7 +37,8 @@ DELIVERED_SALES_SQL = f"SELECT {SALES_COLUMNS} FROM {DELIVERED_SALES}"
 
 def delivered_item_units(spark: SparkSession, warehouse: str) -> DataFrame:
     """The day, item, store and units of every line of the sales files, picked by position."""
-    return scan_positional(spark, restore_sales_files(spark, warehouse), ITEM_UNIT_FIELDS)
+    fields = fields_of(STORE_SALES, ["ss_sold_date_sk", "ss_item_sk", "ss_store_sk", "ss_quantity"])
+    return scan_positional(spark, restore_sales_files(spark, warehouse), fields)
 
 
 DELIVERED_ITEM_UNITS_SQL = f"SELECT ss_sold_date_sk, ss_item_sk, ss_store_sk, ss_quantity FROM {DELIVERED_SALES}"
@@ -46,7 +46,8 @@ DELIVERED_ITEM_UNITS_SQL = f"SELECT ss_sold_date_sk, ss_item_sk, ss_store_sk, ss
 
 def delivered_revenue_per_city(spark: SparkSession, warehouse: str) -> DataFrame:
     """Lines and revenue per city, from a folder of sales files and the single store file."""
-    sales = scan_positional(spark, restore_sales_files(spark, warehouse), {"store_sk": (8, KEY), "net_paid": (21, MONEY)})
+    paid = {"store_sk": (8, KEY), "net_paid": (21, MONEY)}
+    sales = scan_positional(spark, restore_sales_files(spark, warehouse), paid)
     stores = scan_positional(spark, restore_store_file(spark, warehouse), {"store_sk": (1, KEY), "city": (23, TEXT)})
     return sum_after_join(sales, stores, ["store_sk"], ["city"], "net_paid")
 
@@ -114,7 +115,7 @@ FROM ({top_days_report(totals_of("net_paid_inc_tax", "sold_date_sk", BEST_DAYS),
 def parsed_amounts(spark: SparkSession, warehouse: str) -> DataFrame:
     """The amount paid on every archived line, as delivered and as read."""
     lines = read_table(spark, warehouse, "store_sales_text")
-    delivered = lines.selectExpr("line_id", "split_part(line, '|', 21) AS delivered")
+    delivered = lines.selectExpr("line_id", f"{field_sql('line', 21, PIPE)} AS delivered")
     return delivered.withColumn("net_paid", parse_field("delivered", MONEY))
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillrank.ingest import corrections, summaries
+from tillrank.ingest.layout import cluster_by_day
 from tillrank.ingest.loading import SalesLoader
 from tillrank.measures import item_units
 from tillrank.plans.fragments import (
@@ -11,9 +12,11 @@ from tillrank.plans.fragments import (
     SALES_COLUMNS,
     STORE_REVENUE,
     WINNING_CORRECTIONS,
+    lowest_stores_report,
     totals_of,
 )
-from tillrank.plans.standard import REPORT_DAYS
+from tillrank.plans.standard import REPORT_DAYS, K
+from tillrank.reports.rankings import labelled, rank_lowest_stores
 from tillrank.schemas import STORE_SALES
 from tillrank.sources.replay import restore_named_sales_files
 from tillrank.sources.warehouse import read_sales, read_table
@@ -25,7 +28,9 @@ def load_sales_with_quarantine(spark: SparkSession, warehouse: str) -> DataFrame
     return SalesLoader(spark, fresh_path(spark, "loaded")).load(restore_named_sales_files(spark, warehouse))
 
 
-_HAS_BAD_NUMBER = " OR ".join(f"(pieces[{at}] <> '' AND {name} IS NULL)" for at, name in enumerate(STORE_SALES.names, 1))
+_HAS_BAD_NUMBER = " OR ".join(
+    f"(pieces[{at}] <> '' AND {name} IS NULL)" for at, name in enumerate(STORE_SALES.names, 1)
+)
 
 LOAD_SALES_WITH_QUARANTINE_SQL = f"""
 WITH checked AS (
@@ -49,6 +54,24 @@ def save_summary(spark: SparkSession, warehouse: str) -> DataFrame:
 SAVE_SUMMARY_SQL = f"SELECT * FROM {ITEM_UNITS}"
 
 
+def lowest_stores_from_summary(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Save the summary per day and store, and answer the lowest-revenue report from it alone."""
+    daily = summaries.daily_store_summary(read_sales(spark, warehouse))
+    saved = summaries.save_summary(daily, fresh_path(spark, "summary"))
+    return labelled(rank_lowest_stores(summaries.totals_from_summary(saved, "store_sk", "net_paid", REPORT_DAYS), K))
+
+
+LOWEST_STORES_FROM_SUMMARY_SQL = lowest_stores_report(STORE_REVENUE, K)
+
+
+def cluster_sales_by_day(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Write a copy of the sales in which a day range touches few row groups, and read it back."""
+    return cluster_by_day(read_sales(spark, warehouse), fresh_path(spark, "clustered"))
+
+
+CLUSTER_SALES_BY_DAY_SQL = "SELECT * FROM store_sales"
+
+
 def merge_sales_corrections(spark: SparkSession, warehouse: str) -> DataFrame:
     """Write a copy of the stored sales with all corrections merged in, and read it back."""
     corrected = corrections.CorrectedSales(spark, fresh_path(spark, "corrected"))

@@ -26,7 +26,8 @@ def revenue_per_floor_space(spark: SparkSession, warehouse: str) -> DataFrame:
 
 
 REVENUE_PER_FLOOR_SPACE_SQL = f"""
-WITH sized AS (SELECT s_store_sk AS store_sk, min(s_floor_space) AS floor_space FROM store WHERE s_floor_space > 0 GROUP BY ALL)
+WITH sized AS (
+    SELECT s_store_sk AS store_sk, min(s_floor_space) AS floor_space FROM store WHERE s_floor_space > 0 GROUP BY ALL)
 SELECT store_sk, floor_space, net_paid, net_paid::DOUBLE / floor_space AS revenue_per_unit,
        row_number() OVER (ORDER BY (net_paid * 100)::BIGINT / floor_space DESC, store_sk) AS place
 FROM {STORE_REVENUE} JOIN sized USING (store_sk)

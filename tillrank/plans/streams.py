@@ -30,7 +30,9 @@ def stream_lowest_revenue_stores(spark: SparkSession, warehouse: str) -> DataFra
     return rankings.lowest_revenue_stores(lines, K, REPORT_DAYS, _job_folder(spark)).finish()
 
 
-STREAM_LOWEST_REVENUE_STORES_SQL = lowest_stores_report(totals_of("net_paid", "store_sk", REPORT_DAYS, DELIVERED_SALES), K)
+STREAM_LOWEST_REVENUE_STORES_SQL = lowest_stores_report(
+    totals_of("net_paid", "store_sk", REPORT_DAYS, DELIVERED_SALES), K
+)
 
 
 def stream_slowest_items_in_top_stores(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -159,7 +161,8 @@ STREAM_TICKET_SESSIONS_SQL = f"""
 WITH gaps AS (
     SELECT *, sent_at > lag(sent_at) OVER (PARTITION BY ss_ticket_number ORDER BY sent_at) + INTERVAL 30 MINUTE AS opens
     FROM {MESSAGES} WHERE ss_ticket_number IS NOT NULL),
-numbered AS (SELECT *, count(*) FILTER (opens) OVER (PARTITION BY ss_ticket_number ORDER BY sent_at) AS session FROM gaps)
+numbered AS (
+    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY ss_ticket_number ORDER BY sent_at) AS session FROM gaps)
 SELECT ss_ticket_number AS ticket_number, min(sent_at) AS first_sent_at, max(sent_at) AS last_sent_at,
        count(*) AS line_count, sum(ss_net_paid)::DECIMAL(17,2) AS net_paid
 FROM numbered GROUP BY ss_ticket_number, session

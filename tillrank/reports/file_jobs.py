@@ -10,25 +10,27 @@ from pyspark.sql import DataFrame, SparkSession
 from tillrank.functions.days import DayRange
 from tillrank.operators.ranking import first_per_key, require_limits
 from tillrank.reports import rankings
-from tillrank.schemas import STORE, STORE_SALES
 from tillrank.sources import files
-from tillrank.sources.delimited import fields_of, scan_in_order, scan_positional
+from tillrank.sources.delimited import scan_in_order, scan_positional
+from tillrank.sources.sales_files import (
+    DAY_REVENUE_COLUMNS,
+    FLOOR_SPACE_FIELDS,
+    ITEM_UNIT_COLUMNS,
+    STORE_REVENUE_COLUMNS,
+    sales_in,
+)
 from tillrank.sources.text_output import write_report
 from tillrank.workspace import checkpoint
 
-STORE_REVENUE_FIELDS = fields_of(STORE_SALES, ["ss_sold_date_sk", "ss_store_sk", "ss_net_paid"])
-ITEM_UNIT_FIELDS = fields_of(STORE_SALES, ["ss_sold_date_sk", "ss_item_sk", "ss_store_sk", "ss_quantity"])
-DAY_REVENUE_FIELDS = fields_of(STORE_SALES, ["ss_sold_date_sk", "ss_net_paid_inc_tax"])
-FLOOR_SPACE_FIELDS = fields_of(STORE, ["s_store_sk", "s_floor_space"])
-
 
 def lowest_revenue_stores(
     spark: SparkSession, k: int, start: int, end: int, sales_path: str, output_path: str
 ) -> DataFrame:
     """Report the K stores with the lowest revenue."""
     _check_arguments(spark, output_path, k=k)
-    sales = scan_positional(spark, sales_path, STORE_REVENUE_FIELDS)
-    report = rankings.lowest_revenue_stores(sales, k, DayRange(start, end))
+    days = DayRange(start, end)
+    sales = sales_in(spark.read.text(sales_path), days, STORE_REVENUE_COLUMNS)
+    report = rankings.lowest_revenue_stores(sales, k, days)
     return _deliver(rankings.labelled(report), output_path)
 
 
@@ -37,8 +39,9 @@ def slowest_items_in_top_stores(
 ) -> DataFrame:
     """Report the M least-sold items in each of the N stores that sold the most units."""
     _check_arguments(spark, output_path, m=m, n=n)
-    sales = scan_positional(spark, sales_path, ITEM_UNIT_FIELDS)
-    report = rankings.slowest_items_in_top_stores(sales, m, n, DayRange(start, end))
+    days = DayRange(start, end)
+    sales = sales_in(spark.read.text(sales_path), days, ITEM_UNIT_COLUMNS)
+    report = rankings.slowest_items_in_top_stores(sales, m, n, days)
     return _deliver(rankings.labelled(report), output_path)
 
 
@@ -47,8 +50,9 @@ def top_revenue_days(
 ) -> DataFrame:
     """Report the K days with the highest revenue including tax."""
     _check_arguments(spark, output_path, k=k)
-    sales = scan_positional(spark, sales_path, DAY_REVENUE_FIELDS)
-    report = rankings.top_revenue_days(sales, k, DayRange(start, end))
+    days = DayRange(start, end)
+    sales = sales_in(spark.read.text(sales_path), days, DAY_REVENUE_COLUMNS)
+    report = rankings.top_revenue_days(sales, k, days)
     return _deliver(rankings.labelled(report), output_path)
 
 
@@ -60,10 +64,11 @@ def top_stores_lookup(
     A store's first line in the file decides; if that line has no floor space, the store is left out.
     """
     _check_arguments(spark, output_path, k=k)
-    sales = scan_positional(spark, sales_path, STORE_REVENUE_FIELDS)
+    days = DayRange(start, end)
+    sales = sales_in(spark.read.text(sales_path), days, STORE_REVENUE_COLUMNS)
     store_lines = scan_in_order(spark, store_path, FLOOR_SPACE_FIELDS)
     stores = first_per_key(store_lines, ["s_store_sk"], ["line_order"])
-    return _deliver(rankings.top_stores_lookup(sales, stores, k, DayRange(start, end)), output_path)
+    return _deliver(rankings.top_stores_lookup(sales, stores, k, days), output_path)
 
 
 def top_stores_all_listed(
@@ -74,9 +79,10 @@ def top_stores_all_listed(
     The store files may be of any size. A store on several lines takes its smallest floor space.
     """
     _check_arguments(spark, output_path, k=k)
-    sales = scan_positional(spark, sales_path, STORE_REVENUE_FIELDS)
+    days = DayRange(start, end)
+    sales = sales_in(spark.read.text(sales_path), days, STORE_REVENUE_COLUMNS)
     stores = scan_positional(spark, store_path, FLOOR_SPACE_FIELDS)
-    return _deliver(rankings.top_stores_all_listed(sales, stores, k, DayRange(start, end)), output_path)
+    return _deliver(rankings.top_stores_all_listed(sales, stores, k, days), output_path)
 
 
 def _check_arguments(spark: SparkSession, output_path: str, **limits: int) -> None:

@@ -20,6 +20,7 @@ from tillrank.measures import floor_spaces, sale_lines, store_revenue, store_row
 from tillrank.operators.aggregates import sum_after_join, sum_by_keys
 from tillrank.operators.joins import join_broadcast, join_top_groups, join_zero_fill
 from tillrank.operators.ranking import Ordering, require_limits, top_k, top_per_group
+from tillrank.workspace import checkpoint
 
 NullRule = Literal["drop", "sql"]
 
@@ -45,7 +46,11 @@ def slowest_items_in_top_stores(
     Only items sold in a store compete there. Under SQL rules the null item is one item, and the null
     store can use up one of the ``n`` places although it gives no rows.
     """
+    require_limits(m=m, n=n)
     units = _totals(sales, ["store_sk", "item_sk"], "quantity", days, nulls)
+    if nulls == "sql":
+        # Only the join drops the null store, so Spark would see two different totals and read the sales twice.
+        units = checkpoint(units)
     return rank_slowest_items(units, store_units(units), m, n)
 
 

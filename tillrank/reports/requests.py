@@ -11,14 +11,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillrank.functions.days import DayRange
 from tillrank.measures import sale_lines, totals
 from tillrank.operators.aggregates import sum_by_keys, sum_to_parent
-from tillrank.operators.joins import join_lookup, join_ranges
-from tillrank.operators.ranking import number_rows
+from tillrank.operators.joins import join_broadcast, join_lookup, join_ranges
+from tillrank.operators.ranking import max_early_cut, number_rows, top_per_group
 from tillrank.reports.rankings import busiest_store_first
 from tillrank.workspace import checkpoint
 
 RANGE = ["start_date_sk", "end_date_sk"]
+_STORE_IN_RANGE = [*RANGE, "store_place", "store_sk"]
 
 
 def rejected_requests(requests: DataFrame, limits: Sequence[str]) -> DataFrame:
@@ -37,13 +39,13 @@ def write_answers(answers: DataFrame, rejected: DataFrame, folder: str) -> DataF
 def days_of_ranges(daily: DataFrame, requests: DataFrame) -> DataFrame:
     """Every distinct requested range with each ``sold_date_sk`` of ``daily`` that lies in it."""
     days = daily.select("sold_date_sk").distinct()
-    return join_ranges(days, "sold_date_sk", requests.select(*RANGE).distinct(), *RANGE)
+    return checkpoint(join_ranges(days, "sold_date_sk", requests.select(*RANGE).distinct(), *RANGE))
 
 
 def lowest_stores_per_request(sales: DataFrame, requests: DataFrame) -> DataFrame:
     """For every request, its ``k`` stores with the lowest ``net_paid``."""
     requests = requests.where("k > 0")
-    daily = checkpoint(totals(sales, ["sold_date_sk", "store_sk"], "net_paid"))
+    daily = checkpoint(totals(sales, ["sold_date_sk", "store_sk"], "net_paid", _span_of(requests)))
     in_ranges = daily.join(days_of_ranges(daily, requests), "sold_date_sk")
     revenue = sum_to_parent(in_ranges, [*RANGE, "store_sk"], "net_paid")
     return (
@@ -60,28 +62,39 @@ def slowest_items_per_request(sales: DataFrame, requests: DataFrame) -> DataFram
     A first pass over the sales picks the stores. The second totals items for those stores only.
     """
     requests = requests.where("k > 0 AND m > 0")
-    lines = sale_lines(sales, ["sold_date_sk", "store_sk", "item_sk", "quantity"])
-    wanted = _days_of_busiest_stores(lines, requests)
-    in_store = [*RANGE, "store_place", "store_sk"]
-    units = sum_by_keys(
-        join_lookup(lines, wanted, ["sold_date_sk", "store_sk"]), [*in_store, "item_sk"], "quantity"
-    )
+    lines = sale_lines(sales, ["sold_date_sk", "store_sk", "item_sk", "quantity"], _span_of(requests))
+    wanted = checkpoint(_days_of_busiest_stores(lines, requests))
+    # Very long lists take a full sort. Making them apart keeps one such request from slowing the rest.
+    is_short = F.col("m") <= max_early_cut(sales.sparkSession)
+    short_m, longest_m = wanted.agg(F.max(F.when(is_short, F.col("m"))), F.max("m")).first()
+    slowest = _slowest_items(lines, wanted.where(is_short), short_m or 0)
+    if longest_m != short_m:
+        slowest = slowest.unionByName(_slowest_items(lines, wanted.where(~is_short), longest_m))
     return (
-        number_rows(units, ["quantity", "item_sk"], in_store, "item_place")
-        .join(requests, RANGE)
+        slowest.join(requests, RANGE)
         .where("store_place <= k AND item_place <= m")
         .select("request_id", "store_place", "item_place", "store_sk", "item_sk", "quantity")
     )
 
 
+def _span_of(requests: DataFrame) -> DayRange:
+    """From the first to the last requested day, so that the scan can skip all other sales."""
+    start, end = requests.agg(F.min("start_date_sk"), F.max("end_date_sk")).first()
+    return DayRange(1, 0) if start is None or end is None else DayRange(start, end)
+
+
 def _days_of_busiest_stores(lines: DataFrame, requests: DataFrame) -> DataFrame:
-    """For each range, the selling days of the stores that any request for that range asks about."""
+    """For each range, the selling days of the stores that a request asks about, with the largest ``m``."""
     daily = checkpoint(sum_by_keys(lines, ["sold_date_sk", "store_sk"], "quantity"))
     in_ranges = daily.join(days_of_ranges(daily, requests), "sold_date_sk")
     units = in_ranges.groupBy(*RANGE, "store_sk").agg(F.sum("quantity").alias("store_quantity"))
-    busiest = (
-        number_rows(units, busiest_store_first(), RANGE, "store_place")
-        .join(requests.groupBy(*RANGE).agg(F.max("k").alias("k")), RANGE)
-        .where("store_place <= k")
-    )
-    return in_ranges.join(busiest, [*RANGE, "store_sk"]).select(*RANGE, "store_place", "store_sk", "sold_date_sk")
+    limits = requests.groupBy(*RANGE).agg(F.max("k").alias("k"), F.max("m").alias("m"))
+    ranked = number_rows(units, busiest_store_first(), RANGE, "store_place")
+    busiest = join_lookup(ranked, limits, RANGE).where("store_place <= k")
+    return in_ranges.join(busiest, [*RANGE, "store_sk"]).select(*_STORE_IN_RANGE, "sold_date_sk", "m")
+
+
+def _slowest_items(lines: DataFrame, wanted: DataFrame, m: int) -> DataFrame:
+    asked_for = join_broadcast(lines, wanted, ["sold_date_sk", "store_sk"])
+    units = sum_by_keys(asked_for, [*_STORE_IN_RANGE, "item_sk"], "quantity")
+    return top_per_group(units, _STORE_IN_RANGE, m, ["quantity", "item_sk"], "item_place")

@@ -9,6 +9,12 @@ from tillrank.operators.ranking import MAX_HEAP_ROWS
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Checkpoints are written with this serializer.
+    "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
+    # Iterations and streaming batches repeat their plans; keep their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Recording the Python call site of every column makes building a plan several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 # Results never depend on these; they only keep large or skewed runs fast.

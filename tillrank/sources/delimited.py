@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from tillrank.functions.formats import delimited_line
-from tillrank.functions.parsing import parse_sql, split_sql
+from tillrank.functions.parsing import field_sql, parse_sql, split_sql
 from tillrank.sources.text_output import write_lines
 
 PIPE = "|"
@@ -37,26 +37,27 @@ def columns_sql(fields: Fields, strict: bool = False) -> list[str]:
     ]
 
 
-def pick_fields(lines: DataFrame, fields: Fields, sep: str = PIPE, strict: bool = False) -> DataFrame:
-    """Replace the column ``value`` of a table or a stream by the given typed fields."""
-    others = [name for name in lines.columns if name != "value"]
-    # Spark copies an expression into every filter that it pushes below it, which would split each
-    # line once per condition. No filter passes a generator, so the columns come out of one.
-    row = f"inline(array(struct({', '.join(columns_sql(fields, strict))})))"
-    return lines.selectExpr(*others, f"{pieces_sql(fields, sep)} AS _pieces").selectExpr(*others, row)
+def add_fields(lines: DataFrame, fields: Fields, sep: str = PIPE, strict: bool = False) -> DataFrame:
+    """Add the given typed fields of the column ``value`` to a table or a stream of lines."""
+    texts = [f"{field_sql('value', position, sep)} AS `_text_{name}`" for name, (position, _) in fields.items()]
+    typed = [f"{parse_sql(f'`_text_{name}`', kind, strict)} AS `{name}`" for name, (_, kind) in fields.items()]
+    # Spark copies an expression into every filter that it pushes below it, which would parse each
+    # field once per condition. No filter passes a generator, so the columns come out of one.
+    return lines.selectExpr("*", *texts).selectExpr(*lines.columns, f"inline(array(struct({', '.join(typed)})))")
 
 
 def scan_positional(
     spark: SparkSession, path: str, fields: Fields, sep: str = PIPE, strict: bool = False
 ) -> DataFrame:
     """Read just the given fields, each converted exactly once. No full schema is needed."""
-    return pick_fields(spark.read.text(path).select("value"), fields, sep, strict)
+    return add_fields(spark.read.text(path).select("value"), fields, sep, strict).drop("value")
 
 
 def scan_in_order(spark: SparkSession, path: str, fields: Fields, sep: str = PIPE) -> DataFrame:
     """Like :func:`scan_positional`, with a column ``line_order`` that sorts by file name, then line."""
     order = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
-    return pick_fields(spark.read.text(path).select(order.alias("line_order"), "value"), fields, sep)
+    lines = spark.read.text(path).select(order.alias("line_order"), "value")
+    return add_fields(lines, fields, sep).drop("value")
 
 
 def scan_delimited(

@@ -1,5 +1,7 @@
 """The few file operations that Spark's readers and writers lack, on any file system Spark can use."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -30,8 +32,16 @@ def names_in(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
     system, location = _locate(spark, folder)
     if not system.exists(location):
         return []
-    matching = system.listStatus(location, spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern))
-    return sorted(status.getPath().getName() for status in matching)
+    jvm, hadoop = spark._jvm, spark._jvm.org.apache.hadoop
+    paths = hadoop.fs.FileUtil.stat2Paths(system.listStatus(location, hadoop.fs.GlobFilter(pattern)))
+    # Fetch the listing as one string: a call into the JVM per name is slow for large folders.
+    listing = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(paths).mkString("\n")
+    return sorted(path.rpartition("/")[2] for path in listing.split("\n") if path)
+
+
+def literal_path(path: str) -> str:
+    """``path`` escaped for Spark's readers, which would take some of its characters for a glob pattern."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
 def byte_size(spark: SparkSession, path: str) -> int:

@@ -8,13 +8,11 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillrank.schemas import TABLES
 from tillrank.sources import files
-from tillrank.sources.warehouse import read_table, table_path
+from tillrank.sources.warehouse import read_table
 from tillrank.workspace import fresh_path
 
 DELIVERIES = 3
-_ARCHIVE_BYTES_PER_FILE = 16 * 1024 * 1024
 
 
 def restore_sales_files(spark: SparkSession, warehouse: str) -> str:
@@ -48,22 +46,18 @@ def restore_store_file(spark: SparkSession, warehouse: str) -> str:
 
 
 def replay_table(spark: SparkSession, warehouse: str, name: str, deliveries: int = DELIVERIES) -> DataFrame:
-    """All rows of an archived table as a stream of several batches, in no particular order."""
-    folder = fresh_path(spark, name)
-    per_delivery = _files_per_delivery(spark, warehouse, name, deliveries)
-    read_table(spark, warehouse, name).repartition(deliveries * per_delivery).write.parquet(folder)
-    return spark.readStream.schema(TABLES[name]).option("maxFilesPerTrigger", per_delivery).parquet(folder)
+    """All rows of an archived table as a stream of about ``deliveries`` batches, in no particular order."""
+    return _replay(read_table(spark, warehouse, name), "parquet", deliveries)
 
 
 def replay_sales_files(spark: SparkSession, warehouse: str, deliveries: int = DELIVERIES) -> DataFrame:
-    """All archived sales lines as a stream of text files that is read in several batches."""
-    folder = fresh_path(spark, "landing")
-    per_delivery = _files_per_delivery(spark, warehouse, "store_sales_text", deliveries)
-    lines = read_table(spark, warehouse, "store_sales_text").select("line")
-    lines.repartition(deliveries * per_delivery).write.text(folder)
-    return spark.readStream.option("maxFilesPerTrigger", per_delivery).text(folder)
+    """All archived sales lines as a stream of text files, in about ``deliveries`` batches."""
+    return _replay(read_table(spark, warehouse, "store_sales_text").selectExpr("line AS value"), "text", deliveries)
 
 
-def _files_per_delivery(spark: SparkSession, warehouse: str, name: str, deliveries: int) -> int:
-    size = files.byte_size(spark, table_path(warehouse, name))
-    return max(math.ceil(size / deliveries / _ARCHIVE_BYTES_PER_FILE), 1)
+def _replay(rows: DataFrame, file_format: str, deliveries: int) -> DataFrame:
+    spark = rows.sparkSession
+    folder = fresh_path(spark, "landing")
+    rows.write.save(folder, file_format, maxRecordsPerFile=math.ceil(rows.count() / deliveries))
+    batch_bytes = files.byte_size(spark, folder) // deliveries + 1
+    return spark.readStream.load(folder, file_format, rows.schema, maxBytesPerTrigger=batch_bytes)

@@ -13,6 +13,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillrank.sources import files
 
@@ -77,16 +78,25 @@ class StoredTable:
         self.spark = spark
         self.keys = list(keys)
         self.versions = Versions(spark, root)
+        # The schema of the last whole version written from here, which spares a job to infer it.
+        self._schemas: dict[str, StructType] = {}
 
     def exists(self) -> bool:
         return bool(self.versions.committed())
 
     def read(self) -> DataFrame:
-        """The current rows. Filters and semi-joins on the keys reach the files."""
-        live = self.versions.live()
-        if not live:
-            raise FileNotFoundError(f"no table has been committed at {self.versions.root}")
-        return self._newest_rows(self._parts(live))
+        """The current rows. Filters on the keys reach the files."""
+        return self._newest_rows(self._parts())
+
+    def rows_for(self, others: DataFrame) -> DataFrame:
+        """The current rows that match a row of ``others`` in the keys that it has; null matches null.
+
+        They are picked before the versions are merged, so the rest of the table is only scanned.
+        """
+        keys = [key for key in self.keys if key in others.columns]
+        wanted = others.selectExpr(*(f"{key} AS _wanted_{key}" for key in keys))
+        same_keys = F.expr(" AND ".join(f"{key} <=> _wanted_{key}" for key in keys))
+        return self._newest_rows([part.join(wanted, same_keys, "left_semi") for part in self._parts()])
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the whole table."""
@@ -94,22 +104,25 @@ class StoredTable:
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Put ``rows`` in the place of all stored rows that have one of their keys."""
-        live = self.versions.live()
-        if not live or len(live) > MAX_UPSERTS:
-            self.replace(self._newest_rows([*self._parts(live), rows]), version)
+        part_count = len(self.versions.live())
+        if part_count > MAX_UPSERTS:
+            self.replace(self._newest_rows([*self._parts(), rows]), version)
         else:
-            self._write(rows, version, is_whole=False)
+            self._write(rows, version, is_whole=part_count == 0)
 
     def _write(self, rows: DataFrame, version: int | None, is_whole: bool) -> None:
         if version is None or not self.versions.has(version):
             with self.versions.commit(is_whole, version) as folder:
                 rows.write.parquet(folder)
+            if is_whole:
+                self._schemas = {folder: rows.schema}
 
-    def _parts(self, versions: list[Version]) -> list[DataFrame]:
-        if not versions:
-            return []
-        whole = self.spark.read.parquet(versions[0].folder)
-        return [whole, *(self.spark.read.schema(whole.schema).parquet(part.folder) for part in versions[1:])]
+    def _parts(self) -> list[DataFrame]:
+        live = self.versions.live()
+        if not live:
+            raise FileNotFoundError(f"no table has been committed at {self.versions.root}")
+        schema = self._schemas.get(live[0].folder) or self.spark.read.parquet(live[0].folder).schema
+        return [self.spark.read.schema(schema).parquet(version.folder) for version in live]
 
     def _newest_rows(self, parts: list[DataFrame]) -> DataFrame:
         if len(parts) == 1:

@@ -5,13 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tillrank.schemas import TABLES
 
 
-def table_path(warehouse: str, name: str) -> str:
-    return f"{warehouse}/{name}.parquet"
-
-
 def read_table(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
     """Read a table by its declared schema, which spares Spark a job to infer one."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(warehouse, name))
+    return spark.read.schema(TABLES[name]).parquet(f"{warehouse}/{name}.parquet")
 
 
 def read_sales(spark: SparkSession, warehouse: str) -> DataFrame:

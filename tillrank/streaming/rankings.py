@@ -14,18 +14,18 @@ from tillrank.measures import floor_spaces, store_revenue
 from tillrank.operators.aggregates import sum_by_keys
 from tillrank.operators.ranking import require_limits, top_per_group
 from tillrank.reports import rankings
-from tillrank.reports.file_jobs import STORE_REVENUE_FIELDS
 from tillrank.schemas import MONEY_TOTAL
-from tillrank.sources.delimited import pick_fields
+from tillrank.sources.sales_files import STORE_REVENUE_COLUMNS, sales_in
 from tillrank.sources.tables import StoredTable
 from tillrank.streaming.feed import messages
-from tillrank.streaming.runner import LiveTable, Trigger, computed_once, keep_report, run_batches
+from tillrank.streaming.runner import LiveTable, Trigger, keep_report, keep_report_of_changes
+from tillrank.workspace import checkpoint
 
 
 def lowest_revenue_stores(lines: DataFrame, k: int, days: DayRange, folder: str, trigger: Trigger = None) -> LiveTable:
     """The ``k`` stores with the lowest revenue, from sales files read with ``readStream.text``."""
     require_limits(k=k)
-    revenue = store_revenue(pick_fields(lines, STORE_REVENUE_FIELDS), days)
+    revenue = store_revenue(sales_in(lines, days, STORE_REVENUE_COLUMNS), days)
     return keep_report(revenue, lambda rows: rankings.labelled(rankings.rank_lowest_stores(rows, k)), folder, trigger)
 
 
@@ -51,68 +51,67 @@ def slowest_items_in_top_stores(
 ) -> LiveTable:
     """The ``m`` least-sold items in each of the ``n`` busiest stores.
 
-    Item totals grow with the assortment, so a batch writes only those that changed, to ``folder/units``.
-    Store totals are kept there too, under a null item; the report then merges the busiest stores' rows only.
+    Store totals are kept next to the item totals, under a null item. The report picks the stores from
+    those, and so only has to merge and rank the items of ``n`` stores.
     """
     require_limits(m=m, n=n)
+
+    def report(units: StoredTable) -> DataFrame:
+        stores = units.read().where("item_sk IS NULL").selectExpr("store_sk", "quantity AS store_quantity")
+        busiest = checkpoint(rankings.busiest_stores(stores, n).drop("place"))
+        items = units.rows_for(busiest).where("item_sk IS NOT NULL")
+        return rankings.labelled(rankings.rank_slowest_items(items, busiest, m, n))
+
     keys = ["store_sk", "item_sk"]
-    units = StoredTable(feed.sparkSession, f"{folder}/units", keys)
-    report = StoredTable(feed.sparkSession, f"{folder}/table")
-
-    def handle(changed: DataFrame, version: int) -> None:
-        with computed_once(changed):
-            units.upsert(changed, version)
-        current = units.read()
-        stores = current.where("item_sk IS NULL").selectExpr("store_sk", "quantity AS store_quantity")
-        busiest = rankings.busiest_stores(stores, n).drop("place")
-        items = current.where("item_sk IS NOT NULL").join(busiest, "store_sk", "left_semi")
-        report.replace(rankings.labelled(rankings.rank_slowest_items(items, busiest, m, n)))
-
-    both_levels = (
-        messages(feed, [*keys, "quantity"], days)
-        .groupingSets([keys, ["store_sk"]], *keys)
-        .agg(F.sum("quantity").alias("quantity"))
-    )
-    return LiveTable(run_batches(both_levels, "update", handle, folder, trigger), report.read)
+    sold = messages(feed, [*keys, "quantity"], days)
+    both_levels = sold.groupingSets([keys, ["store_sk"]], *keys).agg(F.sum("quantity").alias("quantity"))
+    return keep_report_of_changes(both_levels, keys, report, folder, trigger)
 
 
 def leaderboard_alerts(feed: DataFrame, k: int, folder: str, trigger: Trigger = None) -> LiveTable:
     """Day by day, the stores that entered or left the running top ``k``; late messages revise the past."""
     require_limits(k=k)
+    keys = ["report_date", "store_sk"]
     sent = messages(feed, ["store_sk", "net_paid"]).withColumn("report_date", F.col("sent_at").cast("date"))
-    daily = sum_by_keys(sent, ["report_date", "store_sk"], "net_paid")
-    return keep_report(daily, lambda rows: leaderboard_movements(rows, k), folder, trigger)
+    daily = sum_by_keys(sent, keys, "net_paid")
+    return keep_report_of_changes(daily, keys, lambda table: leaderboard_movements(table.read(), k), folder, trigger)
 
 
 def leaderboard_movements(daily: DataFrame, k: int) -> DataFrame:
     """From ``net_paid`` per ``report_date`` and ``store_sk``, each change to the top ``k`` by running total."""
-    # One row per calendar day, which bounds both the window and the broadcast.
-    calendar = F.broadcast(
-        daily.select("report_date")
-        .distinct()
-        .selectExpr("report_date", "row_number() OVER (ORDER BY report_date) AS day_no", "count(*) OVER () AS day_count")
+    standings = checkpoint(_running_revenue(daily))
+    position = F.expr("struct(-net_paid AS behind, store_sk)")
+    boards = top_per_group(standings, ["report_date"], k, [position])
+    # The last store on each day's board: one row per day.
+    cuts = boards.groupBy("report_date").agg(F.max(position).alias("cut"))
+    was_on_board = F.lag("on_board", default=False).over(Window.partitionBy("store_sk").orderBy("report_date"))
+    return (
+        standings.join(F.broadcast(cuts), "report_date")
+        .withColumn("on_board", position <= F.col("cut"))
+        .withColumn("was_on_board", was_on_board)
+        .where("on_board <> was_on_board")
+        .selectExpr("report_date", "store_sk", "IF(on_board, 'entered', 'left') AS movement", "net_paid")
     )
-    history = Window.partitionBy("store_sk").orderBy("day_no")
-    # A store's running total stands until the day before it next sells.
-    last_day = F.coalesce(F.lead("day_no").over(history) - 1, F.col("day_count").cast("int"))
-    standings = (
-        daily.join(calendar, "report_date")
-        .select(
+
+
+def _running_revenue(daily: DataFrame) -> DataFrame:
+    """Each store's total so far on every report date from its first, also on those it sent nothing."""
+    dates = daily.agg(F.sort_array(F.collect_set("report_date"))).scalar()
+    history = Window.partitionBy("store_sk").orderBy("report_date")
+    return (
+        daily.select(
             "store_sk",
             F.sum("net_paid").over(history).cast(MONEY_TOTAL).alias("net_paid"),
-            F.sequence("day_no", last_day).alias("days"),
+            "report_date",
+            F.lead("report_date").over(history).alias("next_date"),
         )
-        .select("store_sk", "net_paid", F.explode("days").alias("day_no"))
-    )
-    boards = top_per_group(standings, ["day_no"], k, [F.desc("net_paid"), "store_sk"])
-    # A place on a board counts 1 that day and -1 the next, which cancels out while a store stays on.
-    steps = boards.selectExpr("store_sk", "stack(2, day_no, 1, day_no + 1, -1) AS (day_no, step)")
-    return (
-        sum_by_keys(steps, ["store_sk", "day_no"], "step")
-        .where("step <> 0")
-        .join(standings, ["store_sk", "day_no"])
-        .join(calendar, "day_no")
-        .selectExpr("report_date", "store_sk", "IF(step > 0, 'entered', 'left') AS movement", "net_paid")
+        .withColumn("dates", dates)
+        .selectExpr(
+            "*",
+            "int(array_position(dates, report_date)) AS since",
+            "int(coalesce(array_position(dates, next_date), size(dates) + 1)) AS until",
+        )
+        .selectExpr("store_sk", "net_paid", "explode(slice(dates, since, until - since)) AS report_date")
     )
 
 

@@ -1,11 +1,10 @@
 """Run a stream into a stored table exactly once, also across stops and lost executors."""
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillrank.sources.tables import StoredTable
@@ -21,6 +20,8 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting state rows for the metrics costs a lookup with every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -87,6 +88,25 @@ def keep_report(totals: DataFrame, report: Transform, folder: str, trigger: Trig
     return LiveTable(run_batches(totals, "complete", handle, folder, trigger), table.read)
 
 
+def keep_report_of_changes(
+    totals: DataFrame, keys: Sequence[str], report: Callable[[StoredTable], DataFrame], folder: str, trigger: Trigger
+) -> LiveTable:
+    """Like :func:`keep_report`, for a large aggregate.
+
+    A batch gives only the totals that changed. They are upserted into ``folder/totals``, of which the
+    report then reads just what it needs.
+    """
+    stored = StoredTable(totals.sparkSession, f"{folder}/totals", keys)
+    table = StoredTable(totals.sparkSession, f"{folder}/table")
+
+    def handle(changed: DataFrame, version: int) -> None:
+        with computed_once(changed):
+            stored.upsert(changed, version)
+        table.replace(report(stored), version)
+
+    return LiveTable(run_batches(totals, "update", handle, folder, trigger), table.read)
+
+
 def keep_merged(
     stream: DataFrame, table: StoredTable, condense: Transform, combine: Transform, folder: str, trigger: Trigger
 ) -> LiveTable:
@@ -102,7 +122,5 @@ def keep_merged(
 def merge_batch(table: StoredTable, rows: DataFrame, combine: Transform, version: int) -> None:
     """Upsert ``combine`` of the new rows and the stored rows of the same keys."""
     if table.exists():
-        touched = rows.selectExpr(*(f"{key} AS _new_{key}" for key in table.keys))
-        same_key = F.expr(" AND ".join(f"{key} <=> _new_{key}" for key in table.keys))
-        rows = table.read().join(touched, same_key, "left_semi").unionByName(rows)
+        rows = table.rows_for(rows).unionByName(rows)
     table.upsert(combine(rows), version)

@@ -31,3 +31,15 @@ def checkpoint(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder, keeping its partitions and their row order."""
     shared_folder(df.sparkSession)
     return df.checkpoint()
+
+
+def written(df: DataFrame, purpose: str) -> DataFrame:
+    """Like :func:`checkpoint`, as a Parquet table. Spark then plans with its real size, not an estimate."""
+    path = fresh_path(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's width of a shuffle, for the few that Spark must not narrow to fit their bytes."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
