@@ -20,6 +20,7 @@ DAYS = [2450814, 2450815, 2451145, 2451146, 2451391, 2451392, 2451545, 2451552,
 DAYS += [2451894, 2451895, 2451910, 2451911, 2452268, 2452269, 2452275, 2452315, 2452640, 2452641, 2452816]
 DAYS += [0, 20011224, INT_MIN, INT_MAX]
 AMOUNTS = ["0.00", "0.50", "1.00", "1.00", "2.00", "2.00", "-1.00", "-2.00"] * 8 + ["99999.99", "-99999.99"]
+FILE_NAMES = ["a.dat", "b c+%41.dat", "007", "_late.gz", ".hidden", "day [1]:{2}*"]
 BAD_FIELDS = ["N/A", "\\N", "12,50", " 7", "7 ", '"7"', "1e2", ".5", "5.", "+", "--1", "0x1F", "7\t", "7 "]
 BAD_FIELDS += ["٧", "007", "+5", "1.005", "-1.005", "99999.995", "2147483648", "9223372036854775808", "9" * 50]
 BAD_FIELDS += ["2001-02-29", "2001-2-3", "0000-01-01", "0" * 45 + "1", "0." + "4" * 45]
@@ -31,7 +32,7 @@ def write_awkward_warehouse(folder: Path, seed: int = 7) -> str:
         "store_sales": _with_repeats(rng, [_sale(rng) for _ in range(900)]),
         "store": _with_repeats(rng, [_store(rng) for _ in range(30)]),
         "store_sales_text": [
-            {"line_id": number, "file_name": rng.choice(["a.dat", "b c+%41.dat", "007"]), "line": line}
+            {"line_id": number, "file_name": rng.choice(FILE_NAMES), "line": line}
             for number, line in enumerate(_lines(rng, STORE_SALES.names, _sale, 500))
         ],
         "store_text": [

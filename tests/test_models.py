@@ -99,6 +99,19 @@ def test_the_forecast_repeats_a_season_and_drops_a_closed_store(spark):
     assert (forecasts[1, 50], forecasts[1, 51], forecasts[2, 51]) == pytest.approx((100, 300, 0), rel=1e-3)
 
 
+@pytest.mark.parametrize("spiked_week", [10, 150])
+def test_a_one_off_spike_moves_neither_season_nor_level(spark, spiked_week):
+    rows = [(1 + 7 * week, 1, 9000 if week == spiked_week else 100) for week in range(156)]
+    weeks = seasons.forecast_store_revenue(sales_of(spark, "sold_date_sk store_sk net_paid", rows), DayRange(1, 1092))
+    assert [row.forecast for row in weeks.collect()] == pytest.approx([100] * 52)
+
+
+def test_a_customer_is_not_sent_to_a_store_that_has_closed(spark):
+    rows = [(day, day, 7, 1) for day in range(20)] + [(99, 99, 7, 2), (500, 101, 7, None), (501, 101, None, None)]
+    sales = sales_of(spark, "ticket_number sold_date_sk customer_sk store_sk", rows)
+    assert in_any_order(imputation.predict_missing_store(sales, 100)) == [(500, None, 2), (501, None, 2)]
+
+
 def test_later_sales_never_reach_a_model(spark, warehouse):
     sales = read_sales(spark, warehouse)
 

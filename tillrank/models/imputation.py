@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillrank.measures import sale_lines
+from tillrank.models.closures import has_closed
 from tillrank.operators.aggregates import sum_by_keys
 from tillrank.operators.joins import join_broadcast, join_lookup
 from tillrank.operators.ranking import first_per_key
@@ -15,10 +16,6 @@ from tillrank.workspace import checkpoint
 
 # A promotion with fewer training lines than this is priced like promotions in general.
 MIN_PROMOTION_LINES = 3
-# A ticket's vote for a store halves in this many days, as customers move and shops change keys.
-VOTE_HALF_LIFE_DAYS = 365
-# Votes are whole numbers, so that their sums, and with them ties, do not depend on the order of adding.
-_FRESH_VOTE = 1_000_000
 
 
 def estimate_missing_net_paid(sales: DataFrame, last_training_day: int) -> DataFrame:
@@ -51,9 +48,9 @@ def estimate_missing_net_paid(sales: DataFrame, last_training_day: int) -> DataF
 
 
 def predict_missing_store(sales: DataFrame, last_training_day: int) -> DataFrame:
-    """Predict a ticket's store as the one where its customer has shopped most, recent tickets weighing more.
+    """Predict a ticket's store as the one, of those still trading, where its customer has shopped most.
 
-    Tickets of unknown or new customers get the store that leads over all tickets. A ticket's own store,
+    Ties go to the busier store, and unknown or new customers get the busiest of all. A ticket's own store,
     customer and day are the smallest on its lines.
     """
     details = ["store_sk", "customer_sk", "sold_date_sk"]
@@ -64,12 +61,18 @@ def predict_missing_store(sales: DataFrame, last_training_day: int) -> DataFrame
     )
     is_training = (F.col("store_sk").isNotNull() & (F.col("sold_date_sk") <= last_training_day)).eqNullSafe(True)
 
-    age = last_training_day - F.col("sold_date_sk").cast("bigint")
-    vote = F.ceil(_FRESH_VOTE * F.pow(0.5, age / VOTE_HALF_LIFE_DAYS))
-    votes = sum_by_keys(tickets.where(is_training).withColumn("votes", vote), ["customer_sk", "store_sk"], "votes")
-    most_votes = [F.desc("votes"), "store_sk"]
-    favourites = first_per_key(votes, ["customer_sk"], most_votes).selectExpr("customer_sk", "store_sk AS favourite")
-    leader = sum_by_keys(votes, ["store_sk"], "votes").orderBy(*most_votes).limit(1).select("store_sk").scalar()
+    training = tickets.where(is_training).withColumn("tickets", F.lit(1))
+    stores = checkpoint(
+        sum_by_keys(training, ["store_sk", "sold_date_sk"], "tickets")
+        .groupBy("store_sk")
+        .agg(F.sum("tickets").alias("store_tickets"), has_closed("sold_date_sk", last_training_day).alias("is_closed"))
+    )
+    busier = [F.desc("store_tickets"), "store_sk"]
+    visits = join_broadcast(sum_by_keys(training, ["customer_sk", "store_sk"], "tickets"), stores, ["store_sk"])
+    favourites = first_per_key(visits, ["customer_sk"], ["is_closed", F.desc("tickets"), *busier]).selectExpr(
+        "customer_sk", "store_sk AS favourite"
+    )
+    leader = stores.orderBy("is_closed", *busier).limit(1).select("store_sk").scalar()
     return join_lookup(tickets.where(~is_training), favourites, ["customer_sk"], "left").select(
         "ticket_number", "store_sk", F.coalesce("favourite", leader).alias("predicted_store_sk")
     )

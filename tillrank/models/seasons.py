@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillrank.analytics.trends import monthly_store_revenue
 from tillrank.functions.days import DayRange
 from tillrank.measures import sale_lines
+from tillrank.models.closures import has_closed
 from tillrank.operators.aggregates import sum_by_keys
 from tillrank.schemas import MONEY_TOTAL
 from tillrank.workspace import checkpoint
@@ -13,8 +14,8 @@ from tillrank.workspace import checkpoint
 WEEKS = 52
 # A new store's revenue is spread over at least this many weeks, so that one large ticket sets no level.
 MIN_WEEKS_OPEN = 26
-# A store counts as closed once it has missed this many of the selling weeks that its past would predict.
-MISSED_WEEKS_WHEN_CLOSED = 8
+# A week in which the chain took this many times its usual revenue is a one-off, such as a reloaded day.
+SPIKE = 3
 
 
 def season_adjusted_store_revenue(sales: DataFrame, days: DayRange, iterations: int = 10) -> DataFrame:
@@ -67,7 +68,7 @@ def forecast_store_revenue(sales: DataFrame, history: DayRange) -> DataFrame:
     past = weekly.where("week < 0")
     forecasts = (
         _store_levels(past, _week_factors(past, history.day_count // 7))
-        .select("store_sk", "level", F.posexplode("factors").alias("week", "factor"))
+        .select("store_sk", "level", F.posexplode("factors.usual").alias("week", "factor"))
         .join(weekly, ["store_sk", "week"], "left")
     )
     return forecasts.select(
@@ -79,35 +80,38 @@ def forecast_store_revenue(sales: DataFrame, history: DayRange) -> DataFrame:
 
 
 def _week_factors(past: DataFrame, full_weeks: int) -> DataFrame:
-    """One row with an array of the chain's 52 week factors. A week that history lacks has the factor 1."""
-    years_seen = F.floor((F.col("week_of_year") + full_weeks) / WEEKS)
-    usual = (
+    """One row with two arrays over the 52 weeks of a year, both relative to an average week.
+
+    ``usual`` is the chain's median revenue in that week over the years, or 1 if it never sold then.
+    ``recent`` is the same, except where last year had a spike, which would otherwise inflate the levels.
+    """
+    weeks = (
         past.where(F.col("week") >= -full_weeks)
+        .groupBy("week")
+        .agg(F.expr("greatest(double(sum(net_paid)), 0D) AS revenue"))
         .groupBy(F.pmod("week", F.lit(WEEKS)).alias("week_of_year"))
-        .agg(F.greatest(F.sum("net_paid").cast("double"), F.lit(0.0)).alias("total"))
-        .select("week_of_year", (F.col("total") / years_seen).alias("revenue"))
-    )
-    year = usual.agg(
-        F.map_from_entries(F.collect_list(F.struct("week_of_year", "revenue"))).alias("revenue"),
-        F.avg("revenue").alias("mean"),
+        .agg(F.median("revenue").alias("usual"), F.expr(f"max(IF(week >= -{WEEKS}, revenue, NULL)) AS last_year"))
+        .withColumn("recent", F.expr(f"IF(last_year > {SPIKE} * usual, last_year, usual)"))
     )
-    return year.selectExpr(f"transform(sequence(0, {WEEKS - 1}), w -> coalesce(try_divide(revenue[w], mean), 1D))")
+
+    def factors(name: str) -> str:
+        by_week = f"map_from_entries(collect_list(struct(week_of_year, {name})))"
+        return f"transform(sequence(0, {WEEKS - 1}), w -> coalesce(try_divide({by_week}[w], avg(usual)), 1D)) AS {name}"
+
+    return weeks.selectExpr(f"struct({factors('usual')}, {factors('recent')})")
 
 
 def _store_levels(past: DataFrame, factors: DataFrame) -> DataFrame:
     """Each store's revenue in an average week of its last year, next to the ``factors``."""
     stores = past.groupBy("store_sk").agg(
-        F.min("week").alias("first_week"),
-        F.max("week").alias("last_week"),
-        F.count("*").alias("selling_weeks"),
-        F.sum(F.when(F.col("week") >= -WEEKS, F.col("net_paid"))).cast("double").alias("last_year"),
+        F.expr(f"least(greatest(-min(week), {MIN_WEEKS_OPEN}), {WEEKS}) AS weeks_open"),
+        F.expr(f"double(sum(IF(week >= -{WEEKS}, net_paid, NULL))) AS last_year"),
+        has_closed("week", last_period=-1).alias("is_closed"),
     )
-    weeks_open = f"least(greatest(-first_week, {MIN_WEEKS_OPEN}), {WEEKS})"
-    exposure = f"aggregate(slice(factors, -{weeks_open}, {WEEKS}), 0D, (total, factor) -> total + factor)"
-    missed_weeks = "(-1 - last_week) * selling_weeks / (last_week - first_week + 1)"
-    level = f"IF({missed_weeks} >= {MISSED_WEEKS_WHEN_CLOSED}, 0D, greatest(try_divide(last_year, {exposure}), 0D))"
+    exposure = f"aggregate(slice(factors.recent, -weeks_open, {WEEKS}), 0D, (total, factor) -> total + factor)"
+    level = f"IF(is_closed, 0D, greatest(try_divide(last_year, {exposure}), 0D))"
     return (
         stores.where("last_year IS NOT NULL")
-        .withColumn("factors", factors.scalar())
+        .withColumn("factors", checkpoint(factors).scalar())
         .selectExpr("store_sk", "factors", f"{level} AS level")
     )
