@@ -43,16 +43,21 @@ def test_a_ranking_is_one_narrow_scan_one_shuffle_and_a_heap(spark, sales, as_sq
 def test_store_and_item_totals_share_one_pass_that_parses_each_field_once(spark, warehouse):
     lines = spark.read.text(restore_sales_files(spark, warehouse))
     sold = sales_in(lines, REPORT_DAYS, ITEM_UNIT_COLUMNS)
-    plan = executed_plan(rankings.slowest_items_in_top_stores(sold, 3, 2, REPORT_DAYS))
+    plan = executed_plan(rankings.slowest_items_in_top_stores(sold, 3, 2, REPORT_DAYS, one_pass=True))
     assert plan.count("FileScan") == 1 and "ReusedExchange" in plan and "WindowGroupLimit" in plan
     assert plan.count("RLIKE") == 4 and "Python" not in plan
 
 
 def test_sql_null_rules_take_one_pass_too(sales):
-    plan = executed_plan(rankings.slowest_items_in_top_stores(sales, 3, 2, REPORT_DAYS, nulls="sql"))
+    plan = executed_plan(rankings.slowest_items_in_top_stores(sales, 3, 2, REPORT_DAYS, nulls="sql", one_pass=True))
     assert plan.count("FileScan") <= 1
 
 
+def test_two_passes_total_only_the_items_of_the_chosen_stores(sales):
+    _, below_join = executed_plan(rankings.slowest_items_in_top_stores(sales, 3, 2, REPORT_DAYS)).split("HashJoin")
+    assert not re.search(r"hashpartitioning\([^)]*item_sk", below_join)
+
+
 def test_a_declared_table_splits_a_line_once_and_converts_only_what_is_used(spark, warehouse):
     create_external_table(spark, "planned_sales", STORE_SALES, restore_sales_files(spark, warehouse))
     plan = executed_plan(statements.top_revenue_days(spark, 10, *REPORT_DAYS, "planned_sales"))

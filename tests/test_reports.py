@@ -52,11 +52,12 @@ def test_lowest_revenue_stores(sales):
     assert ranked(rankings.lowest_revenue_stores(sales, 10, DAYS, nulls="sql")) == [(4, None), *complete]
 
 
-def test_slowest_items_in_top_stores(sales):
+@pytest.mark.parametrize("one_pass", [False, True])
+def test_slowest_items_in_top_stores(sales, one_pass):
     dropped = [(1, 11, 5), (1, 9, 200), (1, 10, 200), (2, 9, 7), (2, 10, 7), (4, 10, 4)]
     kept = [(1, None, 1), (1, 11, 5), (1, 9, 200), (2, 12, None), (2, 9, 7), (2, 10, 7)]
-    assert ranked(rankings.slowest_items_in_top_stores(sales, 3, 3, DAYS)) == dropped
-    assert ranked(rankings.slowest_items_in_top_stores(sales, 3, 3, DAYS, nulls="sql")) == kept
+    assert ranked(rankings.slowest_items_in_top_stores(sales, 3, 3, DAYS, "drop", one_pass)) == dropped
+    assert ranked(rankings.slowest_items_in_top_stores(sales, 3, 3, DAYS, "sql", one_pass)) == kept
 
 
 @pytest.mark.parametrize("nulls", ["drop", "sql"])

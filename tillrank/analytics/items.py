@@ -8,9 +8,8 @@ from tillrank.functions.pairs import pack_pairs
 from tillrank.measures import item_units, sale_lines, store_units, totals
 from tillrank.operators.aggregates import collect_bottom_m
 from tillrank.operators.broadcasting import MAX_BROADCAST_ROWS
-from tillrank.operators.joins import join_top_groups
 from tillrank.operators.ranking import lowest_with_ties, number_rows, running_total, top_per_group
-from tillrank.reports.rankings import busiest_store_first, busiest_stores, labelled
+from tillrank.reports.rankings import busiest_stores, labelled, units_in_busiest_stores
 from tillrank.schemas import MONEY_TOTAL
 from tillrank.sources import files
 from tillrank.sources.text_output import write_ranking
@@ -19,9 +18,8 @@ from tillrank.workspace import checkpoint
 
 def items_of_busiest_stores(sales: DataFrame, n: int, days: DayRange) -> DataFrame:
     """All items of the ``n`` stores with the most units, numbered busiest store first, slowest item first."""
-    units = item_units(sales, days)
-    chosen = join_top_groups(units, store_units(units), ["store_sk"], n, busiest_store_first(), "store_place")
-    return number_rows(chosen, ["store_place", "quantity", "item_sk"]).drop("store_place")
+    numbered = number_rows(units_in_busiest_stores(sales, n, days), ["store_place", "quantity", "item_sk"])
+    return numbered.select("store_sk", "item_sk", "quantity", "store_quantity", "place")
 
 
 def item_places_in_store(sales: DataFrame, days: DayRange) -> DataFrame:

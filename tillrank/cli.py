@@ -18,6 +18,7 @@ from tillrank.schemas import STORE, STORE_SALES
 from tillrank.session import get_session
 from tillrank.sources import files
 from tillrank.sources.delimited import scan_delimited
+from tillrank.sources.sales_files import ALL_REPORT_COLUMNS, sales_in
 from tillrank.sources.text_output import write_ranking
 from tillrank.workspace import checkpoint
 
@@ -36,8 +37,13 @@ def all_reports(
 ) -> DataFrame:
     """Write all four reports; after a stop, the same command redoes only the missing ones."""
     days = DayRange(start, end)
-    sales, stores = scan_delimited(spark, sales_path, STORE_SALES), scan_delimited(spark, store_path, STORE)
-    return bundle.run_all_reports(sales, stores, bundle.BundleSettings(k, m, n, days, days), folder)
+    settings = bundle.BundleSettings(k, m, n, days, days)
+    # Parse the text once, and let the reports share the few columns that they use.
+    sales = sales_in(spark.read.text(sales_path), days, ALL_REPORT_COLUMNS).persist()
+    try:
+        return bundle.run_all_reports(sales, scan_delimited(spark, store_path, STORE), settings, folder)
+    finally:
+        sales.unpersist()
 
 
 def sql(spark: SparkSession, statement_file: str, sales_path: str, store_path: str, output_path: str) -> DataFrame:

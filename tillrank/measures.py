@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillrank.functions.days import DayRange
-from tillrank.operators.aggregates import sum_by_keys, sum_to_parent
+from tillrank.operators.aggregates import sum_by_keys
 
 
 def has_all(names: Sequence[str], prefix: str = "ss_") -> Column:
@@ -63,8 +63,8 @@ def item_units(sales: DataFrame, days: DayRange) -> DataFrame:
 
 
 def store_units(units: DataFrame) -> DataFrame:
-    """``store_quantity`` per ``store_sk``, from item totals, so that the sales are not read again."""
-    return sum_to_parent(units, ["store_sk"], "quantity").withColumnRenamed("quantity", "store_quantity")
+    """``store_quantity`` per ``store_sk``, from the ``quantity`` of sale lines or of item totals."""
+    return units.groupBy("store_sk").agg(F.sum("quantity").alias("store_quantity"))
 
 
 def floor_spaces(stores: DataFrame) -> DataFrame:

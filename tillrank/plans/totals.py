@@ -106,7 +106,8 @@ FROM ({STORE_REVENUE_WITH_FLOOR_SPACE_SQL}) QUALIFY place <= {K}
 
 def busiest_stores(spark: SparkSession, warehouse: str) -> DataFrame:
     """The N stores that sold the most units."""
-    return rankings.busiest_stores(store_units(spark, warehouse), N)
+    lines = measures.sale_lines(read_sales(spark, warehouse), ["store_sk", "item_sk", "quantity"], REPORT_DAYS)
+    return rankings.busiest_stores(measures.store_units(lines), N)
 
 
 BUSIEST_STORES_SQL = f"""

@@ -41,7 +41,7 @@ def slowest_items_in_top_stores(
     _check_arguments(spark, output_path, m=m, n=n)
     days = DayRange(start, end)
     sales = sales_in(spark.read.text(sales_path), days, ITEM_UNIT_COLUMNS)
-    report = rankings.slowest_items_in_top_stores(sales, m, n, days)
+    report = rankings.slowest_items_in_top_stores(sales, m, n, days, one_pass=True)
     return _deliver(rankings.labelled(report), output_path)
 
 

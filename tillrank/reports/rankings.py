@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillrank.functions.days import DayRange
 from tillrank.functions.formats import label_key
-from tillrank.measures import floor_spaces, sale_lines, store_revenue, store_rows, store_units, totals
+from tillrank.measures import floor_spaces, sale_lines, store_revenue, store_rows, store_units
 from tillrank.operators.aggregates import sum_after_join, sum_by_keys
 from tillrank.operators.joins import join_broadcast, join_top_groups, join_zero_fill
 from tillrank.operators.ranking import Ordering, require_limits, top_k, top_per_group
@@ -34,12 +34,12 @@ LABELS = {
 
 def lowest_revenue_stores(sales: DataFrame, k: int, days: DayRange, nulls: NullRule = "drop") -> DataFrame:
     """The ``k`` stores with the lowest ``net_paid``. Stores without a sale in ``days`` are absent."""
-    revenue = _totals(sales.where("ss_store_sk IS NOT NULL"), ["store_sk"], "net_paid", days, nulls)
-    return rank_lowest_stores(revenue, k)
+    lines = _lines(sales, ["store_sk", "net_paid"], days, nulls).where("store_sk IS NOT NULL")
+    return rank_lowest_stores(sum_by_keys(lines, ["store_sk"], "net_paid"), k)
 
 
 def slowest_items_in_top_stores(
-    sales: DataFrame, m: int, n: int, days: DayRange, nulls: NullRule = "drop"
+    sales: DataFrame, m: int, n: int, days: DayRange, nulls: NullRule = "drop", one_pass: bool = False
 ) -> DataFrame:
     """The ``m`` items with the fewest units in each of the ``n`` stores with the most, busiest first.
 
@@ -47,16 +47,32 @@ def slowest_items_in_top_stores(
     store can use up one of the ``n`` places although it gives no rows.
     """
     require_limits(m=m, n=n)
-    units = _totals(sales, ["store_sk", "item_sk"], "quantity", days, nulls)
+    return rank_slowest_items(units_in_busiest_stores(sales, n, days, nulls, one_pass), m, n)
+
+
+def units_in_busiest_stores(
+    sales: DataFrame, n: int, days: DayRange, nulls: NullRule = "drop", one_pass: bool = False
+) -> DataFrame:
+    """Item totals of the ``n`` busiest stores, each with its ``store_place`` and ``store_quantity``.
+
+    A first pass picks the stores, so that the second shuffles only their items. ``one_pass`` shuffles the
+    items of all stores instead, which is cheaper if the sales have to be parsed from text.
+    """
+    lines = _lines(sales, ["store_sk", "item_sk", "quantity"], days, nulls)
+    if not one_pass:
+        chosen = _in_busiest_stores(lines, store_units(lines), n)
+        return sum_by_keys(chosen, ["store_sk", "item_sk", "store_place", "store_quantity"], "quantity")
+    units = sum_by_keys(lines, ["store_sk", "item_sk"], "quantity")
     if nulls == "sql":
         # Only the join drops the null store, so Spark would see two different totals and read the sales twice.
         units = checkpoint(units)
-    return rank_slowest_items(units, store_units(units), m, n)
+    return _in_busiest_stores(units, store_units(units), n)
 
 
 def top_revenue_days(sales: DataFrame, k: int, days: DayRange, nulls: NullRule = "drop") -> DataFrame:
     """The ``k`` days with the highest ``net_paid_inc_tax``. Sales without a store count too."""
-    return rank_top_days(_totals(sales, ["sold_date_sk"], "net_paid_inc_tax", days, nulls), k)
+    lines = _lines(sales, ["sold_date_sk", "net_paid_inc_tax"], days, nulls)
+    return rank_top_days(sum_by_keys(lines, ["sold_date_sk"], "net_paid_inc_tax"), k)
 
 
 def top_stores(sales: DataFrame, stores: DataFrame, k: int, days: DayRange) -> DataFrame:
@@ -104,11 +120,9 @@ def rank_top_stores(revenue: DataFrame, k: int) -> DataFrame:
     return top_k(revenue.select("store_sk", "floor_space", "net_paid"), k, top_store_first())
 
 
-def rank_slowest_items(units: DataFrame, stores: DataFrame, m: int, n: int) -> DataFrame:
-    """The slowest-items report, from ``quantity`` per store and item and ``store_quantity`` per store."""
-    require_limits(m=m, n=n)
-    in_top_stores = join_top_groups(units, stores, ["store_sk"], n, busiest_store_first(), "store_place")
-    slowest = top_per_group(in_top_stores, ["store_sk"], m, ["quantity", "item_sk"], "item_place")
+def rank_slowest_items(chosen: DataFrame, m: int, n: int) -> DataFrame:
+    """The slowest-items report, from the item totals of ``n`` stores that carry a ``store_place``."""
+    slowest = top_per_group(chosen, ["store_sk"], m, ["quantity", "item_sk"], "item_place")
     report = top_k(slowest, m * n, ["store_place", "item_place"])
     return report.select("place", "store_sk", "item_sk", "quantity")
 
@@ -142,9 +156,14 @@ def labelled(report: DataFrame) -> DataFrame:
     return report.select(*map(shown, report.columns))
 
 
-def _totals(sales: DataFrame, keys: Sequence[str], measure: str, days: DayRange, nulls: NullRule) -> DataFrame:
+def _in_busiest_stores(rows: DataFrame, stores: DataFrame, n: int) -> DataFrame:
+    """The rows of the ``n`` stores with the largest ``store_quantity``, with that and their ``store_place``."""
+    return join_top_groups(rows, stores, ["store_sk"], n, busiest_store_first(), "store_place")
+
+
+def _lines(sales: DataFrame, columns: Sequence[str], days: DayRange, nulls: NullRule) -> DataFrame:
     if nulls == "drop":
-        return totals(sales, keys, measure, days)
+        return sale_lines(sales, columns, days)
     if nulls == "sql":
-        return sum_by_keys(sale_lines(sales, [], days, optional=[*keys, measure]), keys, measure)
+        return sale_lines(sales, [], days, optional=columns)
     raise ValueError(f"nulls must be 'drop' or 'sql', not {nulls!r}")

@@ -12,6 +12,7 @@ from tillrank.sources.delimited import add_fields, fields_of
 STORE_REVENUE_COLUMNS = ["ss_store_sk", "ss_net_paid"]
 ITEM_UNIT_COLUMNS = ["ss_item_sk", "ss_store_sk", "ss_quantity"]
 DAY_REVENUE_COLUMNS = ["ss_net_paid_inc_tax"]
+ALL_REPORT_COLUMNS = sorted({*STORE_REVENUE_COLUMNS, *ITEM_UNIT_COLUMNS, *DAY_REVENUE_COLUMNS})
 
 FLOOR_SPACE_FIELDS = fields_of(STORE, ["s_store_sk", "s_floor_space"])
 

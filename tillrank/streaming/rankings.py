@@ -58,9 +58,9 @@ def slowest_items_in_top_stores(
 
     def report(units: StoredTable) -> DataFrame:
         stores = units.read().where("item_sk IS NULL").selectExpr("store_sk", "quantity AS store_quantity")
-        busiest = checkpoint(rankings.busiest_stores(stores, n).drop("place"))
-        items = units.rows_for(busiest).where("item_sk IS NOT NULL")
-        return rankings.labelled(rankings.rank_slowest_items(items, busiest, m, n))
+        busiest = checkpoint(rankings.busiest_stores(stores, n).withColumnRenamed("place", "store_place"))
+        items = units.rows_for(busiest).where("item_sk IS NOT NULL").join(busiest, "store_sk")
+        return rankings.labelled(rankings.rank_slowest_items(items, m, n))
 
     keys = ["store_sk", "item_sk"]
     sold = messages(feed, [*keys, "quantity"], days)
