@@ -6,11 +6,16 @@ import pytest
 from tests.awkward import write_awkward_warehouse, write_empty_warehouse
 from tillrank import get_session
 
+SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.driver.memory": "4g",
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false"}
-    session = get_session("local[*]", settings | {"spark.driver.memory": "4g"})
+    session = get_session("local[*]", SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -58,6 +58,19 @@ def test_no_file_is_loaded_twice(spark, landing, tmp_path):
     assert (loader.sales().count(), loader.quarantine().count()) == (4, len(UNSOUND))
 
 
+def test_a_delivery_may_be_a_single_file_or_a_folder_of_parts(spark, landing, tmp_path):
+    loader = SalesLoader(spark, str(tmp_path / "table"))
+    loader.load(str(next(landing.iterdir())))
+    (landing / "in parts" / "deeper").mkdir(parents=True)
+    for part in ("1.txt", "deeper/2.txt"):
+        (landing / "in parts" / part).write_text(SOUND)
+    for _ in range(2):
+        assert in_any_order(loader.load(str(landing)).where("status = 'loaded'").select("file_name", "line_count")) == [
+            ("day [1+2]%.dat", 3),
+            ("in parts", 2),
+        ]
+
+
 def test_files_of_earlier_loads_are_not_opened_again(spark, tmp_path):
     landing, loader = tmp_path / "packed", SalesLoader(spark, str(tmp_path / "table"))
     landing.mkdir()

@@ -63,8 +63,8 @@ def test_a_declaration_replaces_any_earlier_one_and_leaves_the_files(spark, fold
     location = str(folder).replace("'", "\\'")
     spark.sql(f"CREATE TABLE declared (old STRING) USING csv LOCATION '{location}'")
     spark.range(1).createTempView("declared")
-    for _ in range(2):
-        create_external_table(spark, "declared", SCHEMA, str(folder))
+    for path in (folder, folder, folder / "rows.dat"):
+        create_external_table(spark, "declared", SCHEMA, str(path))
         assert spark.table("declared").schema == SCHEMA
         assert rows_of(spark.sql("SELECT * FROM declared")) == list(LINES.values())
     for _ in range(2):
@@ -115,6 +115,15 @@ def test_a_stopped_write_stays_invisible_and_a_repeated_one_is_skipped(spark, tm
     assert rows_of(table.read()) == [(2, "new")]
 
 
+def test_a_writer_that_was_overtaken_or_lost_its_place_fails(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path))
+    with pytest.raises(RuntimeError, match="another writer"), table.versions.commit(is_whole=True):
+        StoredTable(spark, str(tmp_path)).replace(pairs(spark, "(1, 'faster')"), version=5)
+    with pytest.raises(RuntimeError, match="back at 1"):
+        table.replace(pairs(spark, "(1, 'restarted')"), version=1)
+    assert rows_of(table.read()) == [(1, "faster")]
+
+
 def session_stub(master, settings):
     chosen = []
     context = SimpleNamespace(

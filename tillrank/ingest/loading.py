@@ -1,8 +1,5 @@
 """Check delivered sales files, load the sound lines into a typed table and quarantine the rest."""
 
-from collections.abc import Sequence
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
@@ -11,35 +8,14 @@ from tillrank.functions.parsing import parse_sql, split_sql
 from tillrank.schemas import INT, KEY, MONEY, MONEY_TOTAL, STORE_SALES
 from tillrank.sources import files
 from tillrank.sources.delimited import PIPE, columns_sql, fields_of, pieces_sql
+from tillrank.sources.deliveries import list_deliveries, read_deliveries
 from tillrank.sources.tables import Versions
 
 LOADED = "loaded"
 
-_IN_PARTS = "file_name="
 _LEDGER = "file_name string, status string, line_count bigint, net_paid decimal(17,2)"
 
 
-def list_deliveries(spark: SparkSession, folder: str) -> dict[str, str]:
-    """The path of each delivered file in ``folder``, by its name. Hidden files are no deliveries.
-
-    A file that was restored in parts lies in a folder ``file_name=<name>``, and goes by that name.
-    """
-    return {
-        unquote(entry.removeprefix(_IN_PARTS)) if entry.startswith(_IN_PARTS) else entry: f"{folder}/{entry}"
-        for entry in files.names_in(spark, folder, "[^._]*")
-    }
-
-
-def read_deliveries(spark: SparkSession, folder: str, paths: Sequence[str]) -> DataFrame:
-    """The lines (``value``) of some deliveries in ``folder``, each with its ``file_name``."""
-    literal = [files.literal_path(path) for path in paths]
-    if all(path.startswith(f"{folder}/{_IN_PARTS}") for path in paths):
-        return spark.read.schema("value string, file_name string").option("basePath", folder).text(literal)
-    # The name comes as part of a URI, where, unlike in a web form, a plus sign stands for itself.
-    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    return spark.read.text(literal).select("value", name.alias("file_name"))
-
-
 def check_lines(lines: DataFrame) -> DataFrame:
     """Convert delivered lines, and give each the first ``status`` that applies.
 
@@ -76,12 +52,11 @@ class SalesLoader:
 
     def load(self, folder: str) -> DataFrame:
         """Load the new files in ``folder`` in one pass over their text, and return :meth:`ledger`."""
-        if not files.exists(self.spark, folder):
-            raise FileNotFoundError(f"there is no folder of deliveries at {folder}")
+        version = self.versions.next_number()
         if paths := self._not_yet_loaded(list_deliveries(self.spark, folder)):
             table = F.when(F.col("status") == LOADED, "sales").otherwise("quarantine")
-            checked = check_lines(read_deliveries(self.spark, folder, paths)).withColumn("table", table)
-            with self.versions.commit(is_whole=False) as load:
+            checked = check_lines(read_deliveries(self.spark, paths)).withColumn("table", table)
+            with self.versions.commit(is_whole=False, number=version) as load:
                 checked.write.partitionBy("table").parquet(f"{load}/lines")
                 written = self.spark.read.schema(checked.schema).parquet(f"{load}/lines")
                 self._count(written).write.parquet(f"{load}/ledger")

@@ -76,7 +76,7 @@ def _claim(spark: SparkSession, folder: str, settings: BundleSettings) -> None:
     """Tie the folder to one set of arguments, so that a resumed run never mixes in other reports."""
     arguments = (settings.k, settings.m, settings.n, *settings.days, *settings.best_days)
     marker = "_arguments_" + "_".join(map(str, arguments))
-    earlier = files.names_in(spark, folder, "_arguments_*")
+    earlier = [files.name_of(path) for path in files.paths_in(spark, folder, "_arguments_*")]
     if not earlier:
         files.create_marker(spark, f"{folder}/{marker}")
     elif earlier != [marker]:

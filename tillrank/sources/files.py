@@ -27,8 +27,12 @@ def require_absent(spark: SparkSession, path: str) -> None:
         raise FileExistsError(f"the output path already exists: {path}")
 
 
-def names_in(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
-    """The sorted names in ``folder`` that match a glob pattern; none if the folder is missing."""
+def name_of(path: str) -> str:
+    return path.rpartition("/")[2]
+
+
+def paths_in(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
+    """The sorted absolute paths in ``folder`` whose names match a glob pattern; none if it is missing."""
     system, location = _locate(spark, folder)
     if not system.exists(location):
         return []
@@ -36,7 +40,7 @@ def names_in(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
     paths = hadoop.fs.FileUtil.stat2Paths(system.listStatus(location, hadoop.fs.GlobFilter(pattern)))
     # Fetch the listing as one string: a call into the JVM per name is slow for large folders.
     listing = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(paths).mkString("\n")
-    return sorted(path.rpartition("/")[2] for path in listing.split("\n") if path)
+    return sorted(path for path in listing.split("\n") if path)
 
 
 def literal_path(path: str) -> str:

@@ -41,8 +41,8 @@ def restore_store_file(spark: SparkSession, warehouse: str) -> str:
     """The archived store file, with its lines in order. A very large one is a folder of parts in name order."""
     folder = fresh_path(spark, "store-file")
     read_table(spark, warehouse, "store_text").orderBy("line_no").select("line").write.text(folder)
-    parts = files.names_in(spark, folder, "part-*")
-    return f"{folder}/{parts[0]}" if len(parts) == 1 else folder
+    parts = files.paths_in(spark, folder, "part-*")
+    return parts[0] if len(parts) == 1 else folder
 
 
 def replay_table(spark: SparkSession, warehouse: str, name: str, deliveries: int = DELIVERIES) -> DataFrame:

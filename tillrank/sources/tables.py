@@ -1,8 +1,8 @@
 """Parquet tables that change in numbered versions, so that a stop never leaves a mix of old and new.
 
 Each version is written to a new folder and counts only once a marker file names it. Nothing is
-overwritten, renamed or deleted, which also makes this safe on object stores. A table has one writer
-at a time.
+overwritten, renamed or deleted, which also makes this safe on object stores. A table is meant for one
+writer at a time; a writer that finds it was overtaken fails instead of committing.
 """
 
 import uuid
@@ -36,7 +36,7 @@ class Versions:
 
     def committed(self) -> list[Version]:
         """All versions, oldest first."""
-        return [self._version(name) for name in files.names_in(self.spark, f"{self.root}/_commits")]
+        return [self._version(marker) for marker in files.paths_in(self.spark, f"{self.root}/_commits")]
 
     def live(self) -> list[Version]:
         """The newest whole version and the partial ones after it."""
@@ -47,8 +47,12 @@ class Versions:
     def next_number(self) -> int:
         return max((version.number + 1 for version in self.committed()), default=0)
 
-    def has(self, number: int) -> bool:
-        return number < self.next_number()
+    def is_retry(self, number: int) -> bool:
+        """Whether ``number`` is the newest version again. An older one means the writer lost its place."""
+        newest = self.next_number() - 1
+        if number < newest:
+            raise RuntimeError(f"{self.root} is at version {newest}, but its writer is back at {number}")
+        return number == newest
 
     def superseded(self) -> list[str]:
         """The folders that no new reader needs, for a retention policy to expire."""
@@ -61,9 +65,12 @@ class Versions:
         number = self.next_number() if number is None else number
         name = f"{number:010d}-{'whole' if is_whole else 'part'}-{uuid.uuid4().hex}"
         yield f"{self.root}/{name}"
+        if number < self.next_number():
+            raise RuntimeError(f"another writer has committed to {self.root} in the meantime")
         files.create_marker(self.spark, f"{self.root}/_commits/{name}")
 
-    def _version(self, name: str) -> Version:
+    def _version(self, marker: str) -> Version:
+        name = files.name_of(marker)
         number, kind, _ = name.split("-")
         return Version(int(number), kind == "whole", f"{self.root}/{name}")
 
@@ -71,7 +78,7 @@ class Versions:
 class StoredTable:
     """A table that is replaced whole, or upserted by ``keys`` at the cost of the changed rows.
 
-    A write may name its ``version``. It is skipped if the table has got that far, so a retry is harmless.
+    A write may name its ``version``. It is skipped if that is already the newest, so a retry is harmless.
     """
 
     def __init__(self, spark: SparkSession, root: str, keys: Sequence[str] = ()):
@@ -111,7 +118,7 @@ class StoredTable:
             self._write(rows, version, is_whole=part_count == 0)
 
     def _write(self, rows: DataFrame, version: int | None, is_whole: bool) -> None:
-        if version is None or not self.versions.has(version):
+        if version is None or not self.versions.is_retry(version):
             with self.versions.commit(is_whole, version) as folder:
                 rows.write.parquet(folder)
             if is_whole:

@@ -1,7 +1,8 @@
 """The ranking reports, kept current as sales arrive.
 
 Each job takes a stream and a ``folder`` of its own, where it keeps its checkpoint and, as the stored
-table ``folder/table``, the ranking after the last batch. Started again, it goes on where it stopped.
+table ``folder/table``, the ranking after the last batch. Started again for the same days, it goes on
+where it stopped.
 """
 
 from collections.abc import Sequence

@@ -72,7 +72,7 @@ def hourly_store_revenue(
 
     def handle(rows: DataFrame, version: int) -> None:
         with computed_once(rows):
-            if not late.has(version):
+            if not late.is_retry(version):
                 with late.commit(is_whole=False, number=version) as part:
                     rows.where(is_late).write.parquet(part)
             merge_batch(table, _hourly_totals(rows.where(~is_late)), _add_up_hours, version)
