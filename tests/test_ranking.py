@@ -47,6 +47,14 @@ def test_a_full_ranking_is_spread_over_partitions_and_in_order(skewed):
     assert len({row.partition for row in ranked}) == 8
 
 
+def test_places_stay_the_same_after_all_shuffle_output_is_lost(spark, skewed):
+    ranked = number_rows(skewed.repartition(7), best_first(), ["team"])
+    before = in_any_order(ranked)
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert in_any_order(ranked) == before == in_any_order(numbered_by_window(skewed, ["team"]))
+
+
 @pytest.mark.parametrize("within", [[], ["team"]])
 def test_running_totals_carry_across_slices(skewed, within):
     group = Window.partitionBy(*within)

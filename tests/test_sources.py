@@ -4,14 +4,14 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql.types import StructType
 
-from tests.support import in_any_order, rows_of, stopped_at
+from tests.support import in_any_order, rows_of, settings, stopped_at
 from tillrank.schemas import INT, MONEY, STORE_SALES, TEXT
 from tillrank.sources import tables
 from tillrank.sources.catalog import create_external_table, drop_external_table
 from tillrank.sources.delimited import scan_delimited, scan_positional, write_delimited
 from tillrank.sources.tables import StoredTable
 from tillrank.sources.warehouse import read_sales
-from tillrank.workspace import CHECKPOINT_SETTING, shared_folder
+from tillrank.workspace import CHECKPOINT_SETTING, PARTITIONS_SETTING, shared_folder, shuffle_partitions
 
 SCHEMA = StructType().add("k", INT).add("s", TEXT).add("m", MONEY)
 
@@ -137,3 +137,10 @@ def test_a_cluster_has_to_name_its_shared_folder():
     assert "tillrank-" in shared_folder(session_stub("local[2]", {}))
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
         shared_folder(session_stub("yarn", {}))
+
+
+def test_a_single_machine_defaults_to_one_partition_per_core(spark):
+    with settings(spark, {PARTITIONS_SETTING: "77"}):
+        assert shuffle_partitions(spark) == 77
+        spark.conf.unset(PARTITIONS_SETTING)
+        assert shuffle_partitions(spark) == spark.sparkContext.defaultParallelism

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillrank.sources.tables import StoredTable
+from tillrank.workspace import PARTITIONS_SETTING, shuffle_partitions
 
 # The arguments of DataStreamWriter.trigger, such as {"processingTime": "1 minute"}.
 # None works through what has arrived and then stops.
@@ -40,9 +41,10 @@ class LiveTable:
 
 def start(spark: SparkSession, writer: DataStreamWriter, folder: str, trigger: Trigger) -> StreamingQuery:
     """Start a query, or resume it from the checkpoint that it keeps in ``folder``."""
-    unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
+    defaults = STATE_SETTINGS | {PARTITIONS_SETTING: str(shuffle_partitions(spark))}
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, STATE_SETTINGS[name])
+        spark.conf.set(name, defaults[name])
     try:
         writer = writer.option("checkpointLocation", f"{folder}/checkpoint")
         return writer.trigger(**(trigger or {"availableNow": True})).start()

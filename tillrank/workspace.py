@@ -6,6 +6,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -16,7 +17,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         named = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not named and context.master.partition("[")[0] != "local":
+        if not named and not _is_single_machine(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         context.setCheckpointDir(named or tempfile.mkdtemp(prefix="tillrank-"))
     return context.getCheckpointDir()
@@ -41,5 +42,14 @@ def written(df: DataFrame, purpose: str) -> DataFrame:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The session's width of a shuffle, for the few that Spark must not narrow to fit their bytes."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """The width of the few shuffles that Spark cannot narrow to fit their bytes, such as a stream's state.
+
+    It is the session's setting. A single machine that has none gets one partition per core, not 200.
+    """
+    if _is_single_machine(spark) and spark.conf.get(PARTITIONS_SETTING, None) is None:
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(PARTITIONS_SETTING))
+
+
+def _is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
