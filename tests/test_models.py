@@ -231,3 +231,16 @@ def test_suggested_items_later_outsell_the_items_they_replace(spark, large_wareh
     suggested = sum((row.store_sk, row.suggested_item_sk) in later for row in rows)
     replaced = sum((row.store_sk, row.slow_item_sk) in later for row in rows)
     assert suggested > 1.25 * replaced
+
+
+def test_peers_suggest_better_than_the_chain_as_a_whole(spark, large_warehouse):
+    history = read_sales(spark, large_warehouse).where(HISTORY.holds("ss_sold_date_sk"))
+    sql = f"SELECT ss_store_sk, ss_item_sk FROM store_sales WHERE ss_sold_date_sk > {HISTORY.end}"
+    later = Counter(duck(large_warehouse).sql(sql).fetchall())
+
+    def later_lines(segments):
+        rows = peers.suggest_replacement_items(history, segments, 3, REPORT_DAYS).collect()
+        return sum(later[row.store_sk, row.suggested_item_sk] for row in rows)
+
+    segments = peers.store_segments(history)
+    assert later_lines(segments) > later_lines(segments.withColumn("segment", F.lit(1)))

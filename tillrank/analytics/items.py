@@ -79,6 +79,7 @@ def unsold_items_in_top_stores(sales: DataFrame, n: int, days: DayRange) -> Data
     busiest = checkpoint(busiest_stores(store_units(units), n).select("store_sk", "place"))
     if n > MAX_BROADCAST_ROWS and busiest.count() > MAX_BROADCAST_ROWS:
         raise ValueError(f"every item is held against all chosen stores; choose at most {MAX_BROADCAST_ROWS}")
+    # Neither the broadcast nor an item's list ever holds more than the chosen stores.
     items = (
         units.join(F.broadcast(busiest), "store_sk", "left")
         .groupBy("item_sk")

@@ -22,6 +22,7 @@ def delimited_line(schema: StructType, sep: str, closed: bool = False) -> Column
 
 
 def _as_text(field: StructField) -> Column:
-    if isinstance(field.dataType, DecimalType) and field.dataType.scale <= 2:
+    # A decimal with two places already prints as money, and does so faster without being widened.
+    if isinstance(field.dataType, DecimalType) and field.dataType.scale < 2:
         return format_money(field.name)
     return F.col(field.name).cast("string")

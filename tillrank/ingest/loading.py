@@ -24,12 +24,11 @@ def check_lines(lines: DataFrame) -> DataFrame:
     """
     fields = fields_of(STORE_SALES)
     width = len(fields)
-    filled = "size(array_remove(_pieces, ''))"
-    readable = " + ".join(f"int({name} IS NOT NULL)" for name in fields)
+    unreadable = " OR ".join(f"({name} IS NULL AND get(_pieces, {index}) <> '')" for index, name in enumerate(fields))
     status = f"""
         CASE WHEN value = '' THEN 'blank'
              WHEN size(_pieces) < {width} OR get(_pieces, {width}) <> '' THEN 'field_count'
-             WHEN {readable} < {filled} THEN 'bad_number'
+             WHEN {unreadable} THEN 'bad_number'
              ELSE '{LOADED}' END"""
     return (
         lines.selectExpr("file_name", "value", f"{pieces_sql(fields, PIPE)} AS _pieces")

@@ -29,7 +29,7 @@ def estimate_missing_net_paid(sales: DataFrame, last_training_day: int) -> DataF
     ).withColumns({"at_list": F.expr("quantity * double(list_price)"), "is_promoted": F.expr("promo_sk IS NOT NULL")})
     is_training = (F.col("net_paid").isNotNull() & (F.col("sold_date_sk") <= last_training_day)).eqNullSafe(True)
 
-    # One pass learns both levels of the model. The general shares are the rows without a promotion key.
+    # One pass learns both levels of the model. The general shares are the two rows without a promotion key.
     shares = checkpoint(
         lines.where(is_training)
         .where("at_list <> 0")
