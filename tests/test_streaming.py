@@ -107,6 +107,14 @@ def test_each_message_is_appended_once_across_runs(spark, till, folder):
     assert in_any_order(tables.read_appended(spark, folder, "quarantine").select(kept)) == [(2, 88)]
 
 
+def test_a_flood_of_one_message_does_not_reach_the_shuffle(till, folder):
+    flood = [(2**62, 0, NEW_YEAR_KEY, 1)] * 30_000 + [(2**62 + 1, 0, NEW_YEAR_KEY, 2)]
+    live = rankings.top_revenue_days(till.deliver("sold_date_sk net_paid_inc_tax", flood), 1, TRADING_DAYS, folder)
+    assert rows_of(live.finish()) == [(1, f"ss_sold_date_sk_{NEW_YEAR_KEY}", "3.00")]
+    (dedupe,) = [state for state in live.query.lastProgress.stateOperators if state.operatorName == "dedupe"]
+    assert dedupe.customMetrics["numDroppedDuplicateRows"] < 10
+
+
 def test_the_summary_ignores_a_repeated_delivery_and_reads_the_sales_once(spark, till, folder):
     columns = "sold_date_sk store_sk net_paid"
     stored = sales_of(spark, columns, [(5, 1, 10), (5, 1, 10), (None, None, None), (6, 2, 1)])

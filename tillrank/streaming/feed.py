@@ -1,7 +1,9 @@
 """The till feed: one message per sale line, with a ``message_id`` and a ``sent_at``, delivered at least once."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from tillrank.functions.days import DayRange
@@ -9,8 +11,18 @@ from tillrank.measures import sale_lines
 
 
 def each_message_once(feed: DataFrame) -> DataFrame:
-    """Drop every repeat of a message, however late it comes. Only the ids are kept as state."""
-    return feed.dropDuplicates(["message_id"])
+    """Drop every repeat of a message, however late it comes. Only the ids are kept as state.
+
+    A streaming ``dropDuplicates`` has no step before its shuffle, so a till that keeps resending one
+    message would load a single task. Each task therefore thins out its own rows first.
+    """
+
+    def first_of_each_id(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch["message_id"]
+            yield batch.take(pc.index_in(pc.unique(ids), ids))
+
+    return feed.mapInArrow(first_of_each_id, feed.schema).dropDuplicates(["message_id"])
 
 
 def messages(
