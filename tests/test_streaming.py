@@ -9,7 +9,7 @@ from tillrank.functions.days import DayRange
 from tillrank.plans.standard import TRADING_DAYS
 from tillrank.schemas import SALES_FEED
 from tillrank.sources.replay import replay_sales_files, replay_table
-from tillrank.sources.warehouse import read_sales, read_stores
+from tillrank.sources.warehouse import read_sales, read_stores, read_table
 from tillrank.streaming import rankings, tables
 from tillrank.streaming.runner import STATE_SETTINGS
 
@@ -51,6 +51,13 @@ def test_stops_around_a_commit_lose_and_repeat_nothing(spark, awkward_warehouse,
     assert run(stream, "stopped") == run(stream_of(deliveries=1), "undisturbed") != []
 
 
+def test_a_replay_gives_every_row_once_in_several_batches(spark, warehouse, folder):
+    live = tables.append_sales_once(replay_table(spark, warehouse, "store_sales_feed"), folder)
+    live.finish()
+    batches = [progress.numInputRows for progress in live.query.recentProgress]
+    assert len(batches) == 3 and sum(batches) == read_table(spark, warehouse, "store_sales_feed").count()
+
+
 class Till:
     """A feed folder to which a test delivers made-up messages."""
 

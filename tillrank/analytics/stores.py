@@ -15,6 +15,7 @@ from tillrank.operators.joins import join_first_match, join_lookup
 from tillrank.operators.ranking import first_per_key, number_rows
 from tillrank.reports.rankings import listed_store_revenue, top_store_first
 from tillrank.schemas import MONEY_TOTAL
+from tillrank.workspace import checkpoint
 
 
 def sales_with_store(sales: DataFrame, stores: DataFrame) -> DataFrame:
@@ -92,13 +93,14 @@ def revenue_by_store_version(sales: DataFrame, stores: DataFrame, days: DayRange
         to_day_key("rec_start_date").alias("first_day"),
         F.coalesce(to_day_key("rec_end_date"), F.lit(days.end)).alias("last_day"),
     ).distinct()
-    daily = join_lookup(_lines_and_revenue(lines, "store_sk", "sold_date_sk"), shops, ["store_sk"])
+    daily = checkpoint(join_lookup(_lines_and_revenue(lines, "store_sk", "sold_date_sk"), shops, ["store_sk"]))
+    # Versions are looked up once per shop and day, so a shop's many keys never meet its many versions.
+    shop_day = ["store_id", "sold_date_sk"]
     is_valid = F.expr("store_id = shop AND sold_date_sk BETWEEN first_day AND last_day")
-    credited = first_per_key(
-        daily.join(versions.hint("rebalance"), is_valid, "left"),
-        ["store_sk", "sold_date_sk"],
-        [F.desc("first_day"), "version_sk"],
-    ).withColumn("moved_count", F.expr("IF(version_sk <> store_sk, line_count, 0)"))
+    candidates = versions.join(daily.select(shop_day).distinct(), is_valid)
+    valid = first_per_key(candidates, shop_day, [F.desc("first_day"), "version_sk"])
+    moved = F.expr("IF(version_sk <> store_sk, line_count, 0)")
+    credited = join_lookup(daily, valid, shop_day, "left").withColumn("moved_count", moved)
     return sum_to_parent(credited, ["store_id", "version_sk"], "line_count", "moved_count", "net_paid")
 
 
