@@ -145,6 +145,8 @@ def test_the_other_commands(spark, warehouse, sales_folder, store_file, tmp_path
     assert cli.main(["all-reports", "1", "1", "1", *map(str, (*DAYS, sales_folder, store_file, tmp_path / "all"))]) == 0
     assert text_of(tmp_path / "all" / "top_stores") == ["1\t7\t800\t12.50\n"]
     assert cli.main(["load", str(sales_folder), str(tmp_path / "loaded")]) == 0
+    tables = [f"{warehouse}/store_sales.parquet", f"{warehouse}/store_sales_corrections.parquet"]
+    assert cli.main(["merge-corrections", *tables, str(tmp_path / "corrected")]) == 0
     assert cli.main(["run", "busiest_stores", warehouse, str(tmp_path / "busiest")]) == 0
     assert spark.read.parquet(str(tmp_path / "busiest")).count() == 2
     assert cli.main(["run", "no_such_plan", warehouse, str(tmp_path / "none")]) == 1

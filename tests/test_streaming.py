@@ -5,6 +5,7 @@ from datetime import date, datetime, timedelta
 import pytest
 
 from tests.support import in_any_order, records, rows_of, sale_line, sales_of, stopped_at, table
+from tillrank import cli
 from tillrank.functions.days import DayRange
 from tillrank.plans.standard import TRADING_DAYS
 from tillrank.schemas import SALES_FEED
@@ -163,6 +164,13 @@ def test_a_running_job_follows_files_as_they_land(spark, tmp_path, folder):
     assert all(spark.conf.get(name, None) is None for name in STATE_SETTINGS)
 
 
+def test_a_scheduled_command_takes_in_only_what_is_new(till, folder, capsys):
+    for number, total in [(1, "7.00"), (1, "7.00"), (2, "14.00")]:
+        till.deliver("sold_date_sk net_paid_inc_tax", [(number, 0, NEW_YEAR_KEY, 7)])
+        assert cli.main(["follow-top-days", till.folder, "3", "2003-01-01", "2003-01-31", folder]) == 0
+        assert f"|ss_sold_date_sk_{NEW_YEAR_KEY}|{total} " in capsys.readouterr().out
+
+
 def test_a_zero_limit_gives_an_empty_ranking(till, folder):
     for number in range(2):
         feed = till.deliver("sold_date_sk net_paid_inc_tax", [(number, 0, NEW_YEAR_KEY, 1)])

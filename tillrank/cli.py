@@ -4,22 +4,29 @@ import argparse
 import inspect
 import sys
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from datetime import date
 from pathlib import Path
+from typing import Any
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tillrank.functions.days import EPOCH_DAY_KEY, DayRange
+from tillrank.ingest.corrections import CorrectedSales
 from tillrank.ingest.loading import SalesLoader
 from tillrank.plans import all_plans
 from tillrank.reports import bundle, file_jobs, statements
-from tillrank.schemas import STORE, STORE_SALES
+from tillrank.schemas import SALES_CORRECTIONS, SALES_FEED, STORE, STORE_SALES
 from tillrank.session import get_session
 from tillrank.sources import files
 from tillrank.sources.delimited import scan_delimited
 from tillrank.sources.sales_files import ALL_REPORT_COLUMNS, sales_in
 from tillrank.sources.text_output import write_ranking
+from tillrank.streaming import rankings as live_rankings
+from tillrank.streaming import tables as live_tables
+from tillrank.streaming.runner import LiveTable
 from tillrank.workspace import checkpoint
 
 SHOWN_ROWS = 40
@@ -61,6 +68,11 @@ def load(spark: SparkSession, sales_path: str, folder: str) -> DataFrame:
     return SalesLoader(spark, folder).load(sales_path).orderBy("file_name", "status")
 
 
+def merge_corrections(sales: DataFrame, corrections: DataFrame, folder: str) -> DataFrame:
+    """Keep a copy of the sales with these and all earlier corrections merged in."""
+    return CorrectedSales(sales.sparkSession, folder).merge(sales, corrections)
+
+
 def run(spark: SparkSession, plan: str, warehouse: str, output_path: str) -> DataFrame:
     """Run one of the ready-made plans on a warehouse, and write its result as Parquet."""
     plans = all_plans()
@@ -71,7 +83,7 @@ def run(spark: SparkSession, plan: str, warehouse: str, output_path: str) -> Dat
     return spark.read.parquet(output_path)
 
 
-COMMANDS: dict[str, Callable[..., DataFrame]] = {
+COMMANDS: dict[str, Callable[..., DataFrame | LiveTable]] = {
     "lowest-stores": file_jobs.lowest_revenue_stores,
     "slowest-items": file_jobs.slowest_items_in_top_stores,
     "top-days": file_jobs.top_revenue_days,
@@ -80,53 +92,105 @@ COMMANDS: dict[str, Callable[..., DataFrame]] = {
     "all-reports": all_reports,
     "sql": sql,
     "load": load,
+    "merge-corrections": merge_corrections,
+    # Each of these takes in what has arrived since its last run and then stops, which suits a scheduler.
+    "follow-lowest-stores": live_rankings.lowest_revenue_stores,
+    "follow-slowest-items": live_rankings.slowest_items_in_top_stores,
+    "follow-top-days": live_rankings.top_revenue_days,
+    "follow-top-stores": live_rankings.top_stores,
+    "follow-leaderboard": live_rankings.leaderboard_alerts,
+    "follow-sales": live_tables.append_sales_once,
+    "follow-summary": live_tables.refresh_summary,
+    "follow-corrections": live_tables.upsert_corrections,
+    "follow-hours": live_tables.hourly_store_revenue,
+    "follow-tickets": live_tables.ticket_sessions,
     "run": run,
 }
 
-# Parameter of a command's function -> (how to read it, what it means).
+
+@dataclass(frozen=True)
+class Argument:
+    """What a job's parameter means, how to ``parse`` its text, and how to ``open`` that in a session."""
+
+    meaning: str
+    parse: Callable[[str], Any] = str
+    open: Callable[[SparkSession, Any], Any] = lambda spark, value: value
+    words: int | None = None
+
+
+def _table(meaning: str, schema: StructType) -> Argument:
+    return Argument(meaning, open=lambda spark, path: spark.read.schema(schema).parquet(path))
+
+
+def _stream(meaning: str, schema: StructType) -> Argument:
+    return Argument(meaning, open=lambda spark, path: spark.readStream.schema(schema).parquet(path))
+
+
 ARGUMENTS = {
-    "k": (int, "how many stores or days"),
-    "m": (int, "how many items per store"),
-    "n": (int, "how many of the busiest stores"),
-    "start": (day, "first day, as a day key or yyyy-mm-dd"),
-    "end": (day, "last day, as a day key or yyyy-mm-dd"),
-    "sales_path": (str, "a pipe-delimited sales file, or a folder of them"),
-    "store_path": (str, "a pipe-delimited store file, or a folder of them"),
-    "output_path": (str, "the folder to create for the result"),
-    "folder": (str, "the job's own folder, which is kept from run to run"),
-    "statement_file": (str, "a local file with one SQL query"),
-    "plan": (str, "a name that the command 'plans' lists"),
-    "warehouse": (str, "the folder with the Parquet tables"),
+    "k": Argument("how many stores or days", int),
+    "m": Argument("how many items per store", int),
+    "n": Argument("how many of the busiest stores", int),
+    "start": Argument("first day, as a day key or yyyy-mm-dd", day),
+    "end": Argument("last day, as a day key or yyyy-mm-dd", day),
+    "days": Argument("first and last day, as day keys or yyyy-mm-dd", day, lambda _, ends: DayRange(*ends), words=2),
+    "sales_path": Argument("a pipe-delimited sales file, or a folder of them"),
+    "store_path": Argument("a pipe-delimited store file, or a folder of them"),
+    "sales": _table("the Parquet table of sales", STORE_SALES),
+    "stores": _table("the Parquet table of stores", STORE),
+    "corrections": _table("a Parquet table of corrections", SALES_CORRECTIONS),
+    "lines": Argument("the folder where sales files land", open=lambda spark, path: spark.readStream.text(path)),
+    "feed": _stream("the folder where Parquet files of till messages land", SALES_FEED),
+    "correction_feed": _stream("the folder where Parquet files of corrections land", SALES_CORRECTIONS),
+    "output_path": Argument("the folder to create for the result"),
+    "folder": Argument("the job's own folder, which is kept from run to run"),
+    "statement_file": Argument("a local file with one SQL query"),
+    "plan": Argument("a name that the command 'plans' lists"),
+    "warehouse": Argument("the folder with the Parquet tables"),
 }
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """One command per job, whose arguments are the job's required parameters in their order."""
     parser = argparse.ArgumentParser(prog="tillrank", description="Rank retail sales with Spark.")
-    commands = parser.add_subparsers(dest="command", required=True)
-    for name, function in COMMANDS.items():
-        command = commands.add_parser(name, help=_summary(function), description=inspect.getdoc(function))
-        for parameter in list(inspect.signature(function).parameters)[1:]:
-            reader, meaning = ARGUMENTS[parameter]
-            command.add_argument(parameter, type=reader, help=meaning)
+    commands = parser.add_subparsers(dest="command", metavar="command", required=True)
+    for name, job in COMMANDS.items():
+        command = commands.add_parser(name, help=_summary(job), description=_description(job))
+        for parameter in inspect.signature(job).parameters.values():
+            if parameter.name != "spark" and parameter.default is parameter.empty:
+                argument = ARGUMENTS[parameter.name]
+                command.add_argument(parameter.name, type=argument.parse, nargs=argument.words, help=argument.meaning)
     commands.add_parser("plans", help="List the ready-made plans.")
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run a command, show the start of its result and return the exit code."""
-    arguments = vars(build_parser().parse_args(argv))
-    command = arguments.pop("command")
+    given = vars(build_parser().parse_args(argv))
+    command = given.pop("command")
     if command == "plans":
         for name, plan in sorted(all_plans().items()):
             print(f"{name}: {_summary(plan)}")
         return 0
     try:
-        COMMANDS[command](get_session(), **arguments).show(SHOWN_ROWS, truncate=False)
+        _call(COMMANDS[command], given).show(SHOWN_ROWS, truncate=False)
     except (AnalysisException, OSError, ValueError) as error:
         print(f"tillrank: {error}", file=sys.stderr)
         return 1
     return 0
 
 
+def _call(job: Callable[..., DataFrame | LiveTable], given: dict[str, Any]) -> DataFrame:
+    spark = get_session()
+    arguments = {name: ARGUMENTS[name].open(spark, value) for name, value in given.items()}
+    if "spark" in inspect.signature(job).parameters:
+        arguments["spark"] = spark
+    result = job(**arguments)
+    return result.finish() if isinstance(result, LiveTable) else result
+
+
+def _description(function: Callable) -> str:
+    return inspect.getdoc(function).replace("``", "")
+
+
 def _summary(function: Callable) -> str:
-    return inspect.getdoc(function).partition("\n")[0]
+    return _description(function).partition("\n")[0]

@@ -24,14 +24,14 @@ from tillrank.workspace import checkpoint
 
 
 def lowest_revenue_stores(lines: DataFrame, k: int, days: DayRange, folder: str, trigger: Trigger = None) -> LiveTable:
-    """The ``k`` stores with the lowest revenue, from sales files read with ``readStream.text``."""
+    """Keep the ``k`` stores with the lowest revenue current from a stream of the lines of sales files."""
     require_limits(k=k)
     revenue = store_revenue(sales_in(lines, days, STORE_REVENUE_COLUMNS), days)
     return keep_report(revenue, lambda rows: rankings.labelled(rankings.rank_lowest_stores(rows, k)), folder, trigger)
 
 
 def top_revenue_days(feed: DataFrame, k: int, days: DayRange, folder: str, trigger: Trigger = None) -> LiveTable:
-    """The ``k`` best days by revenue including tax. A late sale counts for the day it was made."""
+    """Keep the ``k`` best days by revenue including tax current. A late sale counts for the day it was made."""
     require_limits(k=k)
     revenue = _totals(feed, ["sold_date_sk"], "net_paid_inc_tax", days)
     return keep_report(revenue, lambda rows: rankings.labelled(rankings.rank_top_days(rows, k)), folder, trigger)
@@ -40,7 +40,7 @@ def top_revenue_days(feed: DataFrame, k: int, days: DayRange, folder: str, trigg
 def top_stores(
     feed: DataFrame, stores: DataFrame, k: int, days: DayRange, folder: str, trigger: Trigger = None
 ) -> LiveTable:
-    """The ``k`` stores with the highest revenue, with their floor space from the static table ``stores``."""
+    """Keep the ``k`` stores with the highest revenue current, with floor spaces from a static table."""
     require_limits(k=k)
     sizes = floor_spaces(stores)
     revenue = _totals(feed, ["store_sk"], "net_paid", days)
@@ -50,7 +50,7 @@ def top_stores(
 def slowest_items_in_top_stores(
     feed: DataFrame, m: int, n: int, days: DayRange, folder: str, trigger: Trigger = None
 ) -> LiveTable:
-    """The ``m`` least-sold items in each of the ``n`` busiest stores.
+    """Keep the ``m`` least-sold items in each of the ``n`` busiest stores current.
 
     Store totals are kept next to the item totals, under a null item. The report picks the stores from
     those, and so only has to merge and rank the items of ``n`` stores.

@@ -48,13 +48,13 @@ def refresh_summary(sales: DataFrame, feed: DataFrame, folder: str, trigger: Tri
     return keep_merged(fresh, table, daily_store_summary, add_up_daily_summaries, folder, trigger)
 
 
-def upsert_corrections(corrections: DataFrame, folder: str, trigger: Trigger = None) -> LiveTable:
+def upsert_corrections(correction_feed: DataFrame, folder: str, trigger: Trigger = None) -> LiveTable:
     """Keep the winning correction of every ticket line.
 
     A voided winner stays as a row, so an older correction that arrives later cannot bring the line back.
     """
-    table = StoredTable(corrections.sparkSession, f"{folder}/table", TARGET)
-    return keep_merged(corrections, table, winning_corrections, winning_corrections, folder, trigger)
+    table = StoredTable(correction_feed.sparkSession, f"{folder}/table", TARGET)
+    return keep_merged(correction_feed, table, winning_corrections, winning_corrections, folder, trigger)
 
 
 def hourly_store_revenue(
