@@ -169,6 +169,8 @@ def test_a_scheduled_command_takes_in_only_what_is_new(till, folder, capsys):
         till.deliver("sold_date_sk net_paid_inc_tax", [(number, 0, NEW_YEAR_KEY, 7)])
         assert cli.main(["follow-top-days", till.folder, "3", "2003-01-01", "2003-01-31", folder]) == 0
         assert f"|ss_sold_date_sk_{NEW_YEAR_KEY}|{total} " in capsys.readouterr().out
+    assert cli.main(["follow-top-days", till.folder, "3", "2002-01-01", "2003-01-31", folder]) == 1
+    assert "other arguments" in capsys.readouterr().err
 
 
 def test_a_zero_limit_gives_an_empty_ranking(till, folder):

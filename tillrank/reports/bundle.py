@@ -45,8 +45,8 @@ def run_all_reports(sales: DataFrame, stores: DataFrame, settings: BundleSetting
     A report's folder appears only when it is complete, so a rerun redoes just the missing ones.
     """
     spark = sales.sparkSession
-    _claim(spark, folder, settings)
     k, days = settings.k, settings.days
+    files.claim(spark, folder, "all_reports", k, settings.m, settings.n, *days, *settings.best_days)
 
     @cache
     def revenue() -> DataFrame:
@@ -70,14 +70,3 @@ def read_all_reports(spark: SparkSession, folder: str) -> DataFrame:
     return union_tagged(reports, "report").select(
         "report", "place", "store_sk", "item_sk", "sold_date_sk", "floor_space", F.col("total").cast(MONEY_TOTAL)
     )
-
-
-def _claim(spark: SparkSession, folder: str, settings: BundleSettings) -> None:
-    """Tie the folder to one set of arguments, so that a resumed run never mixes in other reports."""
-    arguments = (settings.k, settings.m, settings.n, *settings.days, *settings.best_days)
-    marker = "_arguments_" + "_".join(map(str, arguments))
-    earlier = [files.name_of(path) for path in files.paths_in(spark, folder, "_arguments_*")]
-    if not earlier:
-        files.create_marker(spark, f"{folder}/{marker}")
-    elif earlier != [marker]:
-        raise FileExistsError(f"{folder} holds reports for other arguments ({earlier[0]})")

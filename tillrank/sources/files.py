@@ -60,6 +60,16 @@ def create_marker(spark: SparkSession, path: str) -> None:
     system.create(location, False).close()
 
 
+def claim(spark: SparkSession, folder: str, job: str, *arguments: int) -> None:
+    """Tie a folder to one job and its arguments, so that resuming never mixes in results of others."""
+    marker = "_".join(map(str, ("_job", job, *arguments)))
+    earlier = [name_of(path) for path in paths_in(spark, folder, "_job_*")]
+    if not earlier:
+        create_marker(spark, f"{folder}/{marker}")
+    elif earlier != [marker]:
+        raise FileExistsError(f"{folder} belongs to another job or other arguments ({earlier[0]})")
+
+
 def publish(spark: SparkSession, finished: str, path: str) -> None:
     """Give a finished folder its final name, which must be free."""
     require_absent(spark, path)

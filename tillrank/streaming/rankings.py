@@ -1,8 +1,8 @@
 """The ranking reports, kept current as sales arrive.
 
 Each job takes a stream and a ``folder`` of its own, where it keeps its checkpoint and, as the stored
-table ``folder/table``, the ranking after the last batch. Started again for the same days, it goes on
-where it stopped.
+table ``folder/table``, the ranking after the last batch. Started again, it goes on where it stopped.
+Its days cannot change, since its totals cover just those; a new limit applies from the next batch.
 """
 
 from collections.abc import Sequence
@@ -16,6 +16,7 @@ from tillrank.operators.aggregates import sum_by_keys
 from tillrank.operators.ranking import require_limits, top_per_group
 from tillrank.reports import rankings
 from tillrank.schemas import MONEY_TOTAL
+from tillrank.sources.files import claim
 from tillrank.sources.sales_files import STORE_REVENUE_COLUMNS, sales_in
 from tillrank.sources.tables import StoredTable
 from tillrank.streaming.feed import messages
@@ -26,6 +27,7 @@ from tillrank.workspace import checkpoint
 def lowest_revenue_stores(lines: DataFrame, k: int, days: DayRange, folder: str, trigger: Trigger = None) -> LiveTable:
     """Keep the ``k`` stores with the lowest revenue current from a stream of the lines of sales files."""
     require_limits(k=k)
+    claim(lines.sparkSession, folder, "lowest_stores", *days)
     revenue = store_revenue(sales_in(lines, days, STORE_REVENUE_COLUMNS), days)
     return keep_report(revenue, lambda rows: rankings.labelled(rankings.rank_lowest_stores(rows, k)), folder, trigger)
 
@@ -33,6 +35,7 @@ def lowest_revenue_stores(lines: DataFrame, k: int, days: DayRange, folder: str,
 def top_revenue_days(feed: DataFrame, k: int, days: DayRange, folder: str, trigger: Trigger = None) -> LiveTable:
     """Keep the ``k`` best days by revenue including tax current. A late sale counts for the day it was made."""
     require_limits(k=k)
+    claim(feed.sparkSession, folder, "top_days", *days)
     revenue = _totals(feed, ["sold_date_sk"], "net_paid_inc_tax", days)
     return keep_report(revenue, lambda rows: rankings.labelled(rankings.rank_top_days(rows, k)), folder, trigger)
 
@@ -42,6 +45,7 @@ def top_stores(
 ) -> LiveTable:
     """Keep the ``k`` stores with the highest revenue current, with floor spaces from a static table."""
     require_limits(k=k)
+    claim(feed.sparkSession, folder, "top_stores", *days)
     sizes = floor_spaces(stores)
     revenue = _totals(feed, ["store_sk"], "net_paid", days)
     return keep_report(revenue, lambda rows: rankings.rank_top_stores(sizes.join(rows, "store_sk"), k), folder, trigger)
@@ -56,6 +60,7 @@ def slowest_items_in_top_stores(
     those, and so only has to merge and rank the items of ``n`` stores.
     """
     require_limits(m=m, n=n)
+    claim(feed.sparkSession, folder, "slowest_items", *days)
 
     def report(units: StoredTable) -> DataFrame:
         stores = units.read().where("item_sk IS NULL").selectExpr("store_sk", "quantity AS store_quantity")
@@ -72,6 +77,7 @@ def slowest_items_in_top_stores(
 def leaderboard_alerts(feed: DataFrame, k: int, folder: str, trigger: Trigger = None) -> LiveTable:
     """Day by day, the stores that entered or left the running top ``k``; late messages revise the past."""
     require_limits(k=k)
+    claim(feed.sparkSession, folder, "leaderboard")
     keys = ["report_date", "store_sk"]
     sent = messages(feed, ["store_sk", "net_paid"]).withColumn("report_date", F.col("sent_at").cast("date"))
     daily = sum_by_keys(sent, keys, "net_paid")

@@ -14,6 +14,7 @@ from tillrank.ingest.summaries import DAILY_KEYS, add_up_daily_summaries, daily_
 from tillrank.measures import complete_sales, has_all, sale_lines
 from tillrank.operators.aggregates import sum_to_parent
 from tillrank.schemas import MONEY_TOTAL, SALES_FEED, TEXT
+from tillrank.sources.files import claim
 from tillrank.sources.tables import StoredTable, Versions
 from tillrank.streaming.feed import each_message_once, messages
 from tillrank.streaming.runner import LiveTable, Trigger, computed_once, keep_merged, merge_batch, run_batches, start
@@ -25,10 +26,11 @@ HOURLY_KEYS = ["store_sk", "sold_date_sk", "sale_hour"]
 
 def append_sales_once(feed: DataFrame, folder: str, trigger: Trigger = None) -> LiveTable:
     """Append each message once, whole, to the ``destination`` ``sales`` or, if incomplete, ``quarantine``."""
+    spark = feed.sparkSession
+    claim(spark, folder, "sales")
     destination = F.when(has_all(ESSENTIAL), "sales").otherwise("quarantine")
     routed = each_message_once(feed).withColumn("destination", destination)
     writer = routed.writeStream.format("parquet").partitionBy("destination").option("path", f"{folder}/messages")
-    spark = feed.sparkSession
     return LiveTable(start(spark, writer, folder, trigger), lambda: read_appended(spark, folder))
 
 
@@ -41,6 +43,7 @@ def read_appended(spark: SparkSession, folder: str, destination: str | None = No
 
 def refresh_summary(sales: DataFrame, feed: DataFrame, folder: str, trigger: Trigger = None) -> LiveTable:
     """Keep the summary per day and store current. Only the very first run reads the stored ``sales``."""
+    claim(feed.sparkSession, folder, "summary")
     table = StoredTable(feed.sparkSession, f"{folder}/table", DAILY_KEYS)
     if not table.exists():
         table.replace(daily_store_summary(sales), version=0)
@@ -53,6 +56,7 @@ def upsert_corrections(correction_feed: DataFrame, folder: str, trigger: Trigger
 
     A voided winner stays as a row, so an older correction that arrives later cannot bring the line back.
     """
+    claim(correction_feed.sparkSession, folder, "corrections")
     table = StoredTable(correction_feed.sparkSession, f"{folder}/table", TARGET)
     return keep_merged(correction_feed, table, winning_corrections, winning_corrections, folder, trigger)
 
@@ -65,6 +69,7 @@ def hourly_store_revenue(
     A message is late if it was sent more than ``max_delay_hours`` after its sale. That depends on the
     message alone, not on when it arrives, so a replay gives the same totals.
     """
+    claim(feed.sparkSession, folder, "hours", *days, max_delay_hours)
     table = StoredTable(feed.sparkSession, f"{folder}/table", HOURLY_KEYS)
     late = Versions(feed.sparkSession, f"{folder}/late")
     deadline = sale_moment("ss_sold_date_sk", "ss_sold_time_sk") + F.make_dt_interval(hours=F.lit(max_delay_hours))
@@ -104,6 +109,7 @@ def ticket_sessions(feed: DataFrame, folder: str, gap_minutes: int = 30, trigger
 
     Open sessions are in the table too, and a late message can extend a session or join two.
     """
+    claim(feed.sparkSession, folder, "tickets", gap_minutes)
     table = StoredTable(feed.sparkSession, f"{folder}/table", ["ticket_number"])
     return keep_merged(
         messages(feed, ["ticket_number"], optional=["net_paid"]),
