@@ -1,6 +1,9 @@
 """Every plan against the SQL that states its result, on ordinary, awkward and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
+from pyspark.sql import SparkSession
 
 from tests.support import assert_matches_sql
 from tillrank.plans import all_plans, statement_of
@@ -9,17 +12,28 @@ PLANS = all_plans()
 STATED = [name for name, plan in PLANS.items() if statement_of(plan)]
 
 
+@pytest.fixture(scope="module")
+def sessions(spark, warehouse, awkward_warehouse, empty_warehouse, tmp_path_factory) -> dict[str, SparkSession]:
+    """For each warehouse a session with its own table names, so that the three can run side by side."""
+    opened = {}
+    for name, folder in {"ordinary": warehouse, "awkward": awkward_warehouse, "empty": empty_warehouse}.items():
+        opened[folder] = spark.newSession()
+        opened[folder].sql(f"CREATE DATABASE {name} LOCATION '{tmp_path_factory.mktemp('catalog')}'")
+        opened[folder].catalog.setCurrentDatabase(name)
+    return opened
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_plan_gives_what_its_statement_says(spark, any_warehouse, name):
+def test_plan_gives_what_its_statement_says(sessions, name):
     plan = PLANS[name]
-    assert_matches_sql(plan(spark, any_warehouse), statement_of(plan), any_warehouse)
 
+    def check(folder: str) -> None:
+        assert_matches_sql(plan(sessions[folder], folder), statement_of(plan), folder)
 
-@pytest.mark.parametrize("name", PLANS)
-def test_plan_runs_on_empty_tables(spark, empty_warehouse, name):
-    plan = PLANS[name]
-    result = plan(spark, empty_warehouse)
-    if name in STATED:
-        assert_matches_sql(result, statement_of(plan), empty_warehouse)
-    else:
-        assert result.collect() == []
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(check, sessions))
+
+
+@pytest.mark.parametrize("name", [name for name in PLANS if name not in STATED])
+def test_plan_without_a_statement_gives_nothing_for_empty_tables(spark, empty_warehouse, name):
+    assert PLANS[name](spark, empty_warehouse).collect() == []
