@@ -1,19 +1,32 @@
 """Sending a table to every executor, but only once it is known to be small."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from tillrank.workspace import checkpoint
 
-# The most rows of a narrow table that are sent to every executor.
+# The most rows, and the most bytes in their texts and lists, that are sent to every executor.
 MAX_BROADCAST_ROWS = 500_000
+MAX_BROADCAST_BYTES = 32 * 2**20
 
+_VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
 
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Compute and count ``df`` now; mark it for a broadcast up to ``max_rows``, else for a sort-merge join.
+
+def broadcast_if_small(
+    df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, max_bytes: int = MAX_BROADCAST_BYTES
+) -> DataFrame:
+    """Compute and measure ``df`` now; mark it for a broadcast within both bounds, else for a sort-merge join.
 
     Spark finds out that an aggregate is small only while it is already shuffling the other side of the
-    join. Counting first spares that shuffle.
+    join. Measuring first spares that shuffle.
     """
     df = checkpoint(df)
-    return F.broadcast(df) if df.count() <= max_rows else df.hint("merge")
+    rows, size = df.agg(F.count("*"), F.sum(_variable_bytes(df))).first()
+    return F.broadcast(df) if rows <= max_rows and (size or 0) <= max_bytes else df.hint("merge")
+
+
+def _variable_bytes(df: DataFrame) -> Column:
+    """About how many bytes a row takes beyond its numbers and dates."""
+    wide = [df[position] for position, field in enumerate(df.schema) if isinstance(field.dataType, _VARIABLE_WIDTH)]
+    return sum((F.zeroifnull(F.octet_length(column.cast("string"))) for column in wide), F.lit(0).cast("bigint"))
