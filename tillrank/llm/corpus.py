@@ -7,6 +7,7 @@ from tillrank.operators.broadcasting import broadcast_if_small
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
+KEY_COLUMN = "key struct<doc_id: bigint, text_hash: bigint>"
 
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -23,7 +24,7 @@ def row_key() -> Column:
 
     Inside a struct, null ids match each other in a join.
     """
-    return F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("key")
+    return F.expr("struct(bigint(doc_id) AS doc_id, xxhash64(text) AS text_hash)").alias("key")
 
 
 def keyed_rows(docs: DataFrame) -> DataFrame:
@@ -48,5 +49,8 @@ def quality_labels(labels: DataFrame) -> DataFrame:
 
 
 def hash_sample(df: DataFrame, rows: int, seed: int, *identity: str) -> DataFrame:
-    """The ``rows`` rows whose identity hashes lowest: a uniform sample that does not depend on partitioning."""
-    return df.orderBy(F.xxhash64(F.lit(seed), *identity)).limit(rows)
+    """At most ``rows`` rows whose identity hashes lowest: a uniform sample that does not depend on partitioning."""
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *identity), 1)
+    # Without this filter, every task would send its own ``rows`` lowest to the one that merges them.
+    ample_share = (2 * rows + 100) / max(df.count(), 1)
+    return df.where(draw <= ample_share * 2.0**63).orderBy(draw).limit(rows)

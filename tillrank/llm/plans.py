@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from tillrank.llm import line_dedup, standard, token_store
 from tillrank.llm.corpus import read_corpus_table
+from tillrank.llm.near_duplicates import group_near_duplicates
 from tillrank.llm.packing import pack_documents
+from tillrank.llm.quality_rules import judge_quality
 from tillrank.workspace import fresh_path
 
 
@@ -40,6 +42,19 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return allotments.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
 
 
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of near duplicates, named by its smallest id, and whether it is the one to keep."""
+    groups = group_near_duplicates(_documents(spark, folder))
+    return groups.selectExpr("doc_id", "n_shingles", "keeper.doc_id AS component_id", "doc_id <=> keeper.doc_id AS kept")
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's rule statistics, and whether the rules and the isolation forest keep it."""
+    verdicts = judge_quality(_documents(spark, folder), read_corpus_table(spark, folder, "labels"))
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return verdicts.select("doc_id", *counts, "base_failed", "kept", "anomaly")
+
+
 def shared_line_removal(spark: SparkSession, folder: str) -> DataFrame:
     """How many shared lines every document loses, and a digest of the text that stays."""
     docs = _documents(spark, folder)
