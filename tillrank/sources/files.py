@@ -1,6 +1,8 @@
 """The few file operations that Spark's readers and writers lack, on any file system Spark can use."""
 
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -27,6 +29,18 @@ def require_absent(spark: SparkSession, path: str) -> None:
         raise FileExistsError(f"the output path already exists: {path}")
 
 
+@contextmanager
+def own_folder(spark: SparkSession, path: str) -> Iterator[str]:
+    """Make a folder where nothing is yet, and remove it again after the block."""
+    require_absent(spark, path)
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+    try:
+        yield path
+    finally:
+        system.delete(location, True)
+
+
 def name_of(path: str) -> str:
     return path.rpartition("/")[2]
 

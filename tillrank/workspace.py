@@ -2,11 +2,16 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillrank.sources import files
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -36,9 +41,35 @@ def checkpoint(df: DataFrame) -> DataFrame:
 
 def written(df: DataFrame, purpose: str) -> DataFrame:
     """Like :func:`checkpoint`, as a Parquet table. Spark then plans with its real size, not an estimate."""
-    path = fresh_path(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return _write_and_read(df, fresh_path(df.sparkSession, purpose))
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession, purpose: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function like :func:`written` whose tables last only as long as the block.
+
+    They lie in a folder that is made for the block and removed after it. Within the block, Spark also frees the
+    shuffle files of each query when it ends, so an iteration needs the disk of one pass and not of all.
+    """
+    with files.own_folder(spark, fresh_path(spark, purpose)) as folder:
+        with session_settings(spark, {SHUFFLE_CLEANUP_SETTING: "true"}):
+            yield lambda df: _write_and_read(df, f"{folder}/{uuid.uuid4().hex}")
+
+
+@contextmanager
+def session_settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -51,5 +82,10 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(PARTITIONS_SETTING))
 
 
+def _write_and_read(df: DataFrame, path: str) -> DataFrame:
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _is_single_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
