@@ -9,9 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillrank.llm import line_dedup, standard, token_store
-from tillrank.llm.corpus import read_corpus_table
+from tillrank.llm.corpus import in_fold, read_corpus_table
 from tillrank.llm.near_duplicates import group_near_duplicates
+from tillrank.llm.nearest import quantized, top_inner_products
 from tillrank.llm.packing import pack_documents
+from tillrank.llm.perplexity import score_documents
+from tillrank.llm.pii.detection import find_personal_data, fit_detector, format_spans
+from tillrank.llm.pii.examples import synthetic_examples
+from tillrank.llm.pii.rules import PROVEN_KINDS
+from tillrank.llm.pitman_yor import fit_language_model
+from tillrank.llm.quality_classifier import fit_classifier, score_quality
 from tillrank.llm.quality_rules import judge_quality
 from tillrank.workspace import fresh_path
 
@@ -20,6 +27,12 @@ def _documents(spark: SparkSession, folder: str) -> DataFrame:
     return read_corpus_table(spark, folder, "documents")
 
 
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """For every twentieth embedding, the 20 others with the highest inner product after quantising to 1/64."""
+    vectors = read_corpus_table(spark, folder, "embeddings").select("vec_id", quantized("embedding", 64).alias("vector"))
+    return top_inner_products(vectors.where(F.col("vec_id") % 20 == 0), vectors, k=20)
+
+
 def bit_packed_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents to a token store, and report each one's place and checksum from the files."""
     store = fresh_path(spark, "tokens")
@@ -28,6 +41,14 @@ def bit_packed_tokens(spark: SparkSession, folder: str) -> DataFrame:
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's quality as a byte-level network sees it, which never saw the labels of one fifth of them."""
+    docs, held_out = _documents(spark, folder), in_fold(0, 5).alias("held_out")
+    network = fit_classifier(docs, read_corpus_table(spark, folder, "labels").where(~held_out))
+    predicted = (F.col("score") >= 0.3).cast("int").alias("predicted")
+    return score_quality(docs, network).select("doc_id", held_out, "score", predicted)
+
+
 def best_fit_packing(spark: SparkSession, folder: str) -> DataFrame:
     """The place of every piece of every document in training sequences of 2048 tokens."""
     pieces = pack_documents(_documents(spark, folder), standard.encoder(standard.PACKED_END_ID))
@@ -35,6 +56,24 @@ def best_fit_packing(spark: SparkSession, folder: str) -> DataFrame:
     return pieces.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset")
 
 
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's personal data: counts and a digest of the proven spans, and all spans as text."""
+    docs = _documents(spark, folder)
+    found = find_personal_data(docs, fit_detector(synthetic_examples(docs)))
+    counts = [f"bigint(size(filter(proven, span -> span.kind = '{kind}'))) AS n_{kind}" for kind in PROVEN_KINDS]
+    digest = F.sha2(format_spans("proven"), 256).alias("base_sha256")
+    return found.select("doc_id", *map(F.expr, counts), digest, format_spans("spans").alias("spans"))
+
+
+def pitman_yor_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's log10 probability under a language model learnt from six sevenths of the corpus."""
+    docs, held_out = _documents(spark, folder), in_fold(2, 7).alias("held_out")
+    model = fit_language_model(docs.where(~held_out))
+    train_tokens = F.lit(model.n_tokens).cast("bigint").alias("train_tokens")
+    scores = score_documents(docs, model)
+    return scores.select("doc_id", held_out, "n_tokens", "n_known", train_tokens, "base_score", "score", "perplexity")
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the standard mix takes of every document."""
     allotments = standard.mix(_documents(spark, folder)).allotments()
