@@ -5,15 +5,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from tillrank.functions.parsing import parse_sql, split_sql
+from tillrank.operators.aggregates import sum_to_parent
 from tillrank.schemas import INT, KEY, MONEY, MONEY_TOTAL, STORE_SALES
 from tillrank.sources import files
-from tillrank.sources.delimited import PIPE, columns_sql, fields_of, pieces_sql
-from tillrank.sources.deliveries import list_deliveries, read_deliveries
+from tillrank.sources.delimited import PIPE, check_fields
+from tillrank.sources.deliveries import list_landing, read_parts
 from tillrank.sources.tables import Versions
 
 LOADED = "loaded"
+SKIPPED = "skipped"
 
-_LEDGER = "file_name string, status string, line_count bigint, net_paid decimal(17,2)"
+_LEDGER = "file_name string, part string, status string, line_count bigint, net_paid decimal(17,2)"
 
 
 def check_lines(lines: DataFrame) -> DataFrame:
@@ -22,27 +24,15 @@ def check_lines(lines: DataFrame) -> DataFrame:
     That is ``blank``, ``field_count`` (not 23 fields, with or without a closing pipe), ``bad_number``
     (a non-empty field cannot be read) or ``loaded``. ``line`` keeps the text of all but loaded lines.
     """
-    fields = fields_of(STORE_SALES)
-    width = len(fields)
-    unreadable = " OR ".join(f"({name} IS NULL AND get(_pieces, {index}) <> '')" for index, name in enumerate(fields))
-    status = f"""
-        CASE WHEN value = '' THEN 'blank'
-             WHEN size(_pieces) < {width} OR get(_pieces, {width}) <> '' THEN 'field_count'
-             WHEN {unreadable} THEN 'bad_number'
-             ELSE '{LOADED}' END"""
-    return (
-        lines.selectExpr("file_name", "value", f"{pieces_sql(fields, PIPE)} AS _pieces")
-        .selectExpr("*", *columns_sql(fields))
-        .selectExpr("*", f"{status} AS status")
-        .selectExpr("file_name", f"IF(status = '{LOADED}', NULL, value) AS line", *fields, "status")
-    )
+    line, status = "IF(fault IS NULL, NULL, value) AS line", f"coalesce(fault, '{LOADED}') AS status"
+    return check_fields(lines, STORE_SALES).selectExpr("file_name", "part", line, *STORE_SALES.names, status)
 
 
 class SalesLoader:
     """A sales table, its quarantine and a ledger of the files in them, kept under one folder.
 
-    A load commits all three at once. Files in the ledger are skipped, so a rerun, whether after a stop
-    or after more files have arrived, never loads a file twice.
+    A load commits all three at once. The ledger knows every part of a delivery by its path, so a rerun, whether
+    after a stop or after more files or parts have arrived, loads each exactly once.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -50,16 +40,23 @@ class SalesLoader:
         self.versions = Versions(spark, root)
 
     def load(self, folder: str) -> DataFrame:
-        """Load the new files in ``folder`` in one pass over their text, and return :meth:`ledger`."""
-        version = self.versions.next_number()
-        if paths := self._not_yet_loaded(list_deliveries(self.spark, folder)):
+        """Load the new files in ``folder`` in one pass over their text, and return :meth:`ledger`.
+
+        Spark cannot open a file whose name starts with ``_`` or ``.``. The result lists each of those with the
+        status ``skipped``, on every load until it is renamed.
+        """
+        version, landing = self.versions.next_number(), list_landing(self.spark, folder)
+        if parts := self._not_yet_loaded(landing.parts):
             table = F.when(F.col("status") == LOADED, "sales").otherwise("quarantine")
-            checked = check_lines(read_deliveries(self.spark, paths)).withColumn("table", table)
+            checked = check_lines(read_parts(self.spark, landing.root, parts)).withColumn("table", table)
             with self.versions.commit(is_whole=False, number=version) as load:
                 checked.write.partitionBy("table").parquet(f"{load}/lines")
                 written = self.spark.read.schema(checked.schema).parquet(f"{load}/lines")
                 self._count(written).write.parquet(f"{load}/ledger")
-        return self.ledger()
+        if not landing.hidden:
+            return self.ledger()
+        skipped = self.spark.createDataFrame([(part, SKIPPED) for part in landing.hidden], ["file_name", "status"])
+        return self.ledger().unionByName(skipped, allowMissingColumns=True)
 
     def sales(self) -> DataFrame:
         """The loaded lines, as a table with the sales columns."""
@@ -71,14 +68,14 @@ class SalesLoader:
 
     def ledger(self) -> DataFrame:
         """The written lines per file and status, and the revenue on the loaded ones."""
-        return self._read("ledger", _LEDGER)
+        return sum_to_parent(self._read("ledger", _LEDGER), ["file_name", "status"], "line_count", "net_paid")
 
-    def _not_yet_loaded(self, deliveries: dict[str, str]) -> list[str]:
-        """Choosing by name means that the files of earlier loads are not even opened."""
+    def _not_yet_loaded(self, parts: list[str]) -> list[str]:
+        """Choosing by path means that the files of earlier loads are not even opened."""
         if not self.versions.committed():
-            return list(deliveries.values())
-        names = self.spark.createDataFrame([(name,) for name in deliveries], "file_name string")
-        return [deliveries[name] for (name,) in names.join(self.ledger(), "file_name", "left_anti").collect()]
+            return parts
+        listed = self.spark.createDataFrame([(part,) for part in parts], "part string")
+        return [part for (part,) in listed.join(self._read("ledger", _LEDGER), "part", "left_anti").collect()]
 
     def _read(self, part: str, schema: StructType | str) -> DataFrame:
         paths = (f"{version.folder}/{part}" for version in self.versions.committed())
@@ -87,7 +84,7 @@ class SalesLoader:
     @staticmethod
     def _count(written: DataFrame) -> DataFrame:
         revenue = F.coalesce(F.sum("ss_net_paid"), F.lit(0)).cast(MONEY_TOTAL)
-        return written.groupBy("file_name", "status").agg(
+        return written.groupBy("file_name", "part", "status").agg(
             F.count("*").alias("line_count"), F.when(F.col("status") == LOADED, revenue).alias("net_paid")
         )
 

@@ -11,6 +11,7 @@ from pyspark.sql.types import DataType, StructType
 
 from tillrank.functions.formats import delimited_line
 from tillrank.functions.parsing import field_sql, parse_sql, split_sql
+from tillrank.operators.ranking import number_rows
 from tillrank.sources.text_output import write_lines
 
 PIPE = "|"
@@ -55,9 +56,36 @@ def scan_positional(
 
 def scan_in_order(spark: SparkSession, path: str, fields: Fields, sep: str = PIPE) -> DataFrame:
     """Like :func:`scan_positional`, with a column ``line_order`` that sorts by file name, then line."""
+    return add_fields(_ordered_lines(spark, path), fields, sep).drop("value")
+
+
+def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every ``line`` with its ``line_no``, counted from 1 through the files in name order."""
+    return number_rows(_ordered_lines(spark, path), ["line_order"]).selectExpr("place AS line_no", "value AS line")
+
+
+def _ordered_lines(spark: SparkSession, path: str) -> DataFrame:
     order = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
-    lines = spark.read.text(path).select(order.alias("line_order"), "value")
-    return add_fields(lines, fields, sep).drop("value")
+    return spark.read.text(path).select(order.alias("line_order"), "value")
+
+
+def check_fields(lines: DataFrame, schema: StructType, sep: str = PIPE) -> DataFrame:
+    """Add to the lines in ``value`` all columns of ``schema``, and the first ``fault`` that applies, if any.
+
+    That is ``blank``, ``field_count`` (too few or too many fields, with or without a closing separator) or
+    ``bad_number`` (a field that is not empty cannot be read as its type).
+    """
+    fields = fields_of(schema)
+    unreadable = " OR ".join(f"({name} IS NULL AND get(_pieces, {index}) <> '')" for index, name in enumerate(fields))
+    fault = f"""
+        CASE WHEN value = '' THEN 'blank'
+             WHEN size(_pieces) < {len(fields)} OR get(_pieces, {len(fields)}) <> '' THEN 'field_count'
+             WHEN {unreadable} THEN 'bad_number' END"""
+    return (
+        lines.selectExpr("*", f"{pieces_sql(fields, sep)} AS _pieces")
+        .selectExpr("*", *columns_sql(fields))
+        .selectExpr(*lines.columns, *fields, f"{fault} AS fault")
+    )
 
 
 def scan_delimited(

@@ -1,11 +1,13 @@
 """The deliveries in a landing folder, each known by its name.
 
 A delivery is a text file, or a folder with the parts of one. A folder ``file_name=<name>``, as Spark
-writes it for a partitioned table, goes by that name. Hidden files are no deliveries.
+writes it for a partitioned table, goes by that name. A part is known by its path within the landing folder.
 """
 
+import re
 from collections.abc import Sequence
-from urllib.parse import quote, unquote, urlsplit
+from typing import NamedTuple
+from urllib.parse import quote, urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,26 +16,40 @@ from tillrank.sources import files
 
 _PARTITION = "file_name="
 
+# What Hadoop's writers leave beside their data, or have not finished yet.
+_BOOKKEEPING = re.compile(r"(^|/)(_SUCCESS$|_temporary/|_spark_metadata/|\.[^/]*\.crc$)|\._COPYING_$")
+# Spark's readers refuse to open such paths.
+_HIDDEN = re.compile(r"(^|/)[._]")
 
-def list_deliveries(spark: SparkSession, folder: str) -> dict[str, str]:
-    """The path of each delivery in ``folder``, by its name."""
-    if not files.exists(spark, folder):
-        raise FileNotFoundError(f"there are no deliveries at {folder}")
-    entries = {files.name_of(path): path for path in files.paths_in(spark, folder, "[^._]*")}
-    return {
-        unquote(entry.removeprefix(_PARTITION)) if entry.startswith(_PARTITION) else entry: path
-        for entry, path in entries.items()
-    }
 
+class Landing(NamedTuple):
+    """The ``parts`` under ``root`` that can be read, and the ``hidden`` ones that cannot."""
 
-def read_deliveries(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The lines (``value``) of one or more listed deliveries, each with its ``file_name``."""
-    parents = urlsplit(quote(paths[0], safe="/:")).path.count("/") - 1
+    root: str
+    parts: list[str]
+    hidden: list[str]
+
+
+def list_landing(spark: SparkSession, path: str) -> Landing:
+    """What lies in a landing folder, at any depth. ``path`` may also be a single file in one."""
+    if not files.exists(spark, path):
+        raise FileNotFoundError(f"there are no deliveries at {path}")
+    root, leaves = files.absolute(spark, path), files.files_under(spark, path)
+    if leaves == [root]:
+        root = root.rpartition("/")[0]
+    found = [part for leaf in leaves if not _BOOKKEEPING.search(part := leaf.removeprefix(f"{root}/"))]
+    return Landing(root, [part for part in found if not _HIDDEN.search(part)], list(filter(_HIDDEN.search, found)))
+
+
+def read_parts(spark: SparkSession, root: str, parts: Sequence[str]) -> DataFrame:
+    """The lines (``value``) of listed parts, each with its ``part`` and its delivery's ``file_name``."""
+    parents = urlsplit(quote(root, safe="/:")).path.count("/")
     # Skip the scheme, the host if there is one, and the folders above the delivery.
-    entry = _unquoted(F.regexp_extract("_metadata.file_path", rf"^[^/]*(?://[^/]*)?(?:/[^/]+){{{parents}}}/([^/]+)", 1))
+    part = _unquoted(F.regexp_extract("_metadata.file_path", rf"^[^/]*(?://[^/]*)?(?:/[^/]+){{{parents}}}/(.+)", 1))
+    entry = F.substring_index(part, "/", 1)
     name = F.when(entry.startswith(_PARTITION), _unquoted(F.substring_index(entry, "=", -1))).otherwise(entry)
-    lines = spark.read.text([files.literal_path(path) for path in paths], recursiveFileLookup=True)
-    return lines.select("value", name.alias("file_name"))
+    lines = spark.read.text([files.literal_path(f"{root}/{part}") for part in parts], recursiveFileLookup=True)
+    return lines.select("value", part.alias("part"), name.alias("file_name"))
 
 
 def _unquoted(text: Column) -> Column:

@@ -1,11 +1,15 @@
 """The few file operations that Spark's readers and writers lack, on any file system Spark can use."""
 
 import re
+import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
+# The folders that this process has published. It may remove these, and no others that it finds.
+_published: set[str] = set()
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -50,10 +54,23 @@ def paths_in(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
     system, location = _locate(spark, folder)
     if not system.exists(location):
         return []
-    jvm, hadoop = spark._jvm, spark._jvm.org.apache.hadoop
-    paths = hadoop.fs.FileUtil.stat2Paths(system.listStatus(location, hadoop.fs.GlobFilter(pattern)))
+    return _paths_of(spark, system.listStatus(location, spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern)))
+
+
+def files_under(spark: SparkSession, path: str) -> list[str]:
+    """The sorted absolute paths of all files at any depth in a folder, or just that of a file."""
+    system, location = _locate(spark, path)
+    listed, statuses = None, system.listStatus(location)
+    # A file lists as itself, so the listing stops changing once it holds no more folders.
+    while listed != (listed := _paths_of(spark, statuses)):
+        statuses = system.listStatus(spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(statuses))
+    return listed
+
+
+def _paths_of(spark: SparkSession, statuses) -> list[str]:
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(statuses)
     # Fetch the listing as one string: a call into the JVM per name is slow for large folders.
-    listing = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(paths).mkString("\n")
+    listing = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(paths).mkString("\n")
     return sorted(path for path in listing.split("\n") if path)
 
 
@@ -74,6 +91,19 @@ def create_marker(spark: SparkSession, path: str) -> None:
     system.create(location, False).close()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file."""
+    system, location = _locate(spark, path)
+    with closing(system.create(location, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    system, location = _locate(spark, path)
+    with closing(system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
 def claim(spark: SparkSession, folder: str, job: str, *arguments: int) -> None:
     """Tie a folder to one job and its arguments, so that resuming never mixes in results of others."""
     marker = "_".join(map(str, ("_job", job, *arguments)))
@@ -81,12 +111,32 @@ def claim(spark: SparkSession, folder: str, job: str, *arguments: int) -> None:
     if not earlier:
         create_marker(spark, f"{folder}/{marker}")
     elif earlier != [marker]:
-        raise FileExistsError(f"{folder} belongs to another job or other arguments ({earlier[0]})")
+        raise FileExistsError(f"{folder} belongs to another job, other arguments or other inputs ({earlier[0]})")
 
 
 def publish(spark: SparkSession, finished: str, path: str) -> None:
-    """Give a finished folder its final name, which must be free."""
-    require_absent(spark, path)
-    system, source = _locate(spark, finished)
-    if not system.rename(source, _locate(spark, path)[1]):
-        raise OSError(f"could not rename {finished} to {path}")
+    """Give a folder that was just written its final name, which must be free."""
+    _rename(spark, finished, path)
+    _published.add(absolute(spark, path))
+
+
+def withdraw(spark: SparkSession, path: str) -> None:
+    """Take a published folder away from readers.
+
+    If this run published it, it is removed. A folder of another run is never removed: it gets a name that
+    Spark's readers pass over, ``_withdrawn-*``, and is left for a retention policy to expire.
+    """
+    path = absolute(spark, path)
+    if path in _published:
+        system, location = _locate(spark, path)
+        system.delete(location, True)
+        _published.remove(path)
+    else:
+        _rename(spark, path, f"{path.rpartition('/')[0]}/_withdrawn-{uuid.uuid4().hex}")
+
+
+def _rename(spark: SparkSession, path: str, new_path: str) -> None:
+    require_absent(spark, new_path)
+    system, source = _locate(spark, path)
+    if not system.rename(source, _locate(spark, new_path)[1]):
+        raise OSError(f"could not rename {path} to {new_path}")
