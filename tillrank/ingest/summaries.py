@@ -1,29 +1,49 @@
 """Stored totals that later reports can start from instead of the sales."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillrank.functions.days import DayRange
 from tillrank.measures import sale_lines
 from tillrank.operators.aggregates import sum_to_parent
-from tillrank.sources.tables import StoredTable
+from tillrank.sources import files
 
 DAILY_KEYS = ["sold_date_sk", "store_sk"]
 DAILY_MEASURES = ["quantity", "net_paid", "net_paid_inc_tax"]
 
+_COPY_DIGITS = 9
+
 
 def save_summary(summary: DataFrame, folder: str) -> DataFrame:
     """Make ``summary`` the table at ``folder``, in place of any earlier copy, and read it back.
 
-    The earlier copy stays readable until the new one is complete, so it may even be the new one's input.
+    The summary is written to a hidden draft, which then becomes the partition ``copy=<number>``. Only after that
+    is the earlier copy withdrawn, so it may even be the new one's input, and a stop at any moment leaves a whole
+    copy for :func:`read_summary`. Other files in the folder are left alone.
     """
-    StoredTable(summary.sparkSession, folder).replace(summary)
-    return read_summary(summary.sparkSession, folder)
+    spark = summary.sparkSession
+    earlier = _copies(spark, folder)
+    number = int(earlier[-1].rpartition("=")[2]) + 1 if earlier else 1
+    draft = f"{folder}/.draft-{uuid.uuid4().hex}"
+    summary.write.parquet(draft)
+    files.publish(spark, draft, f"{folder}/copy={number:0{_COPY_DIGITS}d}")
+    for path in earlier:
+        files.withdraw(spark, path)
+    return read_summary(spark, folder)
 
 
 def read_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The summary last saved at ``folder``."""
-    return StoredTable(spark, folder).read()
+    copies = _copies(spark, folder)
+    if not copies:
+        raise FileNotFoundError(f"no summary has been saved at {folder}")
+    return spark.read.parquet(files.literal_path(copies[-1]))
+
+
+def _copies(spark: SparkSession, folder: str) -> list[str]:
+    return files.paths_in(spark, folder, "copy=" + "[0-9]" * _COPY_DIGITS)
 
 
 def daily_store_summary(sales: DataFrame) -> DataFrame:
