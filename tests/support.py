@@ -18,6 +18,7 @@ from pyspark.sql.types import DecimalType, StructType
 
 from tillrank.schemas import STORE, STORE_SALES, TABLES
 from tillrank.sources import files
+from tillrank.workspace import session_settings
 
 
 def arrow_table(schema: StructType, rows: list[dict]) -> pa.Table:
@@ -94,21 +95,22 @@ def executed_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
-@contextmanager
-def settings(spark: SparkSession, values: dict[str, str]):
-    """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+def shuffled_rows(df: DataFrame) -> int:
+    """How many rows went into shuffles when ``df`` last ran."""
+
+    def below(node) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        written, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        own = written.get().value() if written.isDefined() else 0
+        return own + sum(below(children.apply(index)) for index in range(children.size()))
+
+    return below(df._jdf.queryExecution().executedPlan())
+
 
+settings = session_settings
 
 # Makes small tables behave like large ones: many partitions, and nothing small enough to broadcast.
 AS_IF_LARGE = {

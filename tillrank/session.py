@@ -33,7 +33,11 @@ def get_session(master: str | None = None, settings: dict[str, str] | None = Non
     conf = SparkConf().setAppName("tillrank").setAll((STARTUP_SETTINGS | (settings or {})).items())
     if master:
         conf.setMaster(master)
-    spark = SparkSession.builder.config(conf=conf).getOrCreate()
+    return with_default_settings(SparkSession.builder.config(conf=conf).getOrCreate())
+
+
+def with_default_settings(spark: SparkSession) -> SparkSession:
+    """Fill in those of the SQL settings that nobody has chosen, also on a session that was started elsewhere."""
     for name, value in SQL_SETTINGS.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)

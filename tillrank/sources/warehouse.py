@@ -3,11 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillrank.schemas import TABLES
+from tillrank.session import with_default_settings
 
 
 def read_table(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
-    """Read a table by its declared schema, which spares Spark a job to infer one."""
-    return spark.read.schema(TABLES[name]).parquet(f"{warehouse}/{name}.parquet")
+    """Read a table by its declared schema, which spares Spark a job to infer one.
+
+    Every plan starts here, so this is also where a caller's own session gets the default settings.
+    """
+    return with_default_settings(spark).read.schema(TABLES[name]).parquet(f"{warehouse}/{name}.parquet")
 
 
 def read_sales(spark: SparkSession, warehouse: str) -> DataFrame:

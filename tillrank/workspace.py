@@ -1,5 +1,6 @@
 """Intermediate results, kept where every executor can reach them and no lost executor takes them along."""
 
+import atexit
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -17,14 +18,15 @@ SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabl
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
 
-    Only a single-machine session may leave the setting out; it then gets a temporary folder.
+    Only a single-machine session may leave the setting out; it then gets a temporary folder, which goes
+    when the process ends.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         named = spark.conf.get(CHECKPOINT_SETTING, None)
         if not named and not _is_single_machine(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(named or tempfile.mkdtemp(prefix="tillrank-"))
+        context.setCheckpointDir(named or _temporary_folder())
     return context.getCheckpointDir()
 
 
@@ -82,6 +84,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(PARTITIONS_SETTING))
 
 
+def _temporary_folder() -> str:
+    folder = tempfile.TemporaryDirectory(prefix="tillrank-", ignore_cleanup_errors=True)
+    atexit.register(folder.cleanup)
+    return folder.name
+
+
 def _write_and_read(df: DataFrame, path: str) -> DataFrame:
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
