@@ -6,12 +6,12 @@ from pyspark.sql.types import StructType
 
 from tests.support import in_any_order, rows_of, settings, stopped_at
 from tillrank.schemas import INT, MONEY, STORE_SALES, TEXT
-from tillrank.sources import tables
+from tillrank.sources import files
 from tillrank.sources.catalog import create_external_table, drop_external_table
 from tillrank.sources.delimited import scan_delimited, scan_positional, write_delimited
 from tillrank.sources.tables import StoredTable
 from tillrank.sources.warehouse import read_sales
-from tillrank.workspace import CHECKPOINT_SETTING, PARTITIONS_SETTING, shared_folder, shuffle_partitions
+from tillrank.workspace import CHECKPOINT_SETTING, PARTITIONS_SETTING, scratch_tables, shared_folder, shuffle_partitions
 
 SCHEMA = StructType().add("k", INT).add("s", TEXT).add("m", MONEY)
 
@@ -89,19 +89,6 @@ def pairs(spark, values: str):
     return spark.sql(f"SELECT int(col1) AS key, col2 AS value FROM VALUES {values}")
 
 
-def test_an_upsert_replaces_all_rows_of_its_keys_and_compacts_in_time(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_UPSERTS", 2)
-    table = StoredTable(spark, str(tmp_path), ["key"])
-    table.upsert(pairs(spark, "(1, 'a'), (1, 'b'), (2, 'c'), (NULL, 'd')"))
-    table.upsert(pairs(spark, "(1, 'e'), (NULL, 'f')"))
-    table.upsert(pairs(spark, "(3, 'g'), (3, 'h')"))
-    assert len(table.versions.live()) == 3
-    assert in_any_order(table.read()) == [(1, "e"), (2, "c"), (3, "g"), (3, "h"), (None, "f")]
-    table.upsert(pairs(spark, "(3, 'i')"))
-    assert (len(table.versions.live()), len(table.versions.superseded())) == (1, 3)
-    assert in_any_order(table.read()) == [(1, "e"), (2, "c"), (3, "i"), (None, "f")]
-
-
 def test_a_stopped_write_stays_invisible_and_a_repeated_one_is_skipped(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path))
     with pytest.raises(FileNotFoundError):
@@ -144,3 +131,13 @@ def test_a_single_machine_defaults_to_one_partition_per_core(spark):
         assert shuffle_partitions(spark) == 77
         spark.conf.unset(PARTITIONS_SETTING)
         assert shuffle_partitions(spark) == spark.sparkContext.defaultParallelism
+
+
+def test_scratch_tables_last_for_their_block_and_no_existing_folder_is_taken_over(spark, tmp_path):
+    with scratch_tables(spark, "test") as keep:
+        kept = keep(spark.range(5))
+        assert kept.count() == 5
+    assert not any(files.exists(spark, path) for path in kept.inputFiles())
+    with pytest.raises(FileExistsError), files.own_folder(spark, str(tmp_path)):
+        pass
+    assert tmp_path.exists()

@@ -1,11 +1,16 @@
 """The streaming jobs across stops, repeats and late messages."""
 
+import random
+from collections import Counter
 from datetime import date, datetime, timedelta
 
 import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
-from tests.support import in_any_order, records, rows_of, sale_line, sales_of, stopped_at, table
+from tests.support import in_any_order, records, rows_of, sale_line, sales_of, shuffled_rows, stopped_at, table
 from tillrank import cli
+from tillrank.analytics.leaderboards import leaderboard_movements
 from tillrank.functions.days import DayRange
 from tillrank.plans.standard import TRADING_DAYS
 from tillrank.schemas import SALES_FEED
@@ -24,6 +29,8 @@ def jobs(spark, awkward_warehouse):
         "lowest_stores": lambda lines, folder: rankings.lowest_revenue_stores(lines, 5, TRADING_DAYS, folder),
         "slowest_items": lambda feed, folder: rankings.slowest_items_in_top_stores(feed, 3, 2, TRADING_DAYS, folder),
         "top_stores": lambda feed, folder: rankings.top_stores(feed, stores, 5, TRADING_DAYS, folder),
+        "top_days": lambda feed, folder: rankings.top_revenue_days(feed, 5, TRADING_DAYS, folder),
+        "alerts": lambda feed, folder: rankings.leaderboard_alerts(feed, 2, folder),
         "summary": lambda feed, folder: tables.refresh_summary(sales, feed, folder),
         "corrections": tables.upsert_corrections,
         "hourly": lambda feed, folder: tables.hourly_store_revenue(feed, TRADING_DAYS, folder),
@@ -31,9 +38,10 @@ def jobs(spark, awkward_warehouse):
     }
 
 
-@pytest.mark.parametrize(
-    "name", ["lowest_stores", "slowest_items", "top_stores", "summary", "corrections", "hourly", "sessions"]
-)
+JOBS = "lowest_stores slowest_items top_stores top_days alerts summary corrections hourly sessions".split()
+
+
+@pytest.mark.parametrize("name", JOBS)
 def test_stops_around_a_commit_lose_and_repeat_nothing(spark, awkward_warehouse, jobs, tmp_path, name):
     def stream_of(deliveries):
         if name == "lowest_stores":
@@ -51,6 +59,26 @@ def test_stops_around_a_commit_lose_and_repeat_nothing(spark, awkward_warehouse,
         run(stream, "stopped")
     assert run(stream, "stopped") == run(stream_of(deliveries=1), "undisturbed") != []
 
+    (tmp_path / "empty").mkdir()
+    nothing = spark.readStream.schema(stream.schema).parquet(str(tmp_path / "empty"))
+    early = jobs[name](nothing, str(tmp_path / "early")).finish()
+    assert early.dtypes == jobs[name](stream, str(tmp_path / "stopped")).finish().dtypes
+    assert early.isEmpty() == (name != "summary")
+
+
+def test_an_append_that_is_stopped_within_a_batch_is_resumed(spark, till, folder, tmp_path):
+    till.deliver("store_sk", [(1, 0, 1), (2, 0, 1)])
+    till.deliver("store_sk", [(2, 0, 1), (3, 0, 1), (4, 0, 1)])
+    feed = spark.readStream.schema(SALES_FEED).option("maxFilesPerTrigger", 1).parquet(till.folder)
+    failing = feed.withColumn("ss_store_sk", F.expr("IF(message_id = 4, raise_error('stopped'), ss_store_sk)"))
+    with pytest.raises(StreamingQueryException, match="stopped"):
+        tables.append_sales_once(failing, folder).finish()
+    assert in_any_order(tables.read_appended(spark, folder).select("message_id")) == [(1,), (2,)]
+    assert in_any_order(tables.append_sales_once(feed, folder).finish().select("message_id")) == [(1,), (2,), (3,), (4,)]
+    (tmp_path / "empty").mkdir()
+    nothing = spark.readStream.schema(SALES_FEED).parquet(str(tmp_path / "empty"))
+    assert tables.append_sales_once(nothing, str(tmp_path / "early")).finish().isEmpty()
+
 
 def test_a_replay_gives_every_row_once_in_several_batches(spark, warehouse, folder):
     live = tables.append_sales_once(replay_table(spark, warehouse, "store_sales_feed"), folder)
@@ -147,6 +175,43 @@ def test_a_late_message_revises_earlier_alerts(till, folder):
     assert alerts_after([(3, 5, 1, 5)]) == [(first, 1, "entered", "15.00")]
 
 
+def test_a_batch_for_the_newest_date_reads_no_earlier_one_and_a_late_refund_does(till, folder, tmp_path):
+    def alerts_after(*rows):
+        feed = till.deliver("store_sk net_paid", [(number, days * 24 * 60, *rest) for number, days, *rest in rows])
+        alerts = rankings.leaderboard_alerts(feed, 1, folder).finish()
+        return sorted(((day - NEW_YEAR.date()).days, *rest) for day, *rest in rows_of(alerts))
+
+    opening = [(0, 1, "entered", "10.00")]
+    assert alerts_after((1, 0, 1, 10), (2, 0, 2, 8)) == opening
+    # Deliberately corrupted for this test: reading the first date's totals would now fail.
+    for part in (tmp_path / "job" / "days").glob("*/_partition=*/part-*"):
+        part.write_text("not Parquet")
+    assert alerts_after((3, 90, 2, 3)) == [*opening, (90, 1, "left", "10.00"), (90, 2, "entered", "11.00")]
+    assert alerts_after((4, 40, 1, -5)) == [*opening, (40, 1, "left", "5.00"), (40, 2, "entered", "8.00")]
+
+
+@pytest.mark.parametrize("k", [0, 1, 4])
+def test_movements_equal_comparing_the_boards_of_all_dates(spark, k):
+    chance = random.Random(k)
+    dates = sorted({date(1969, 11, 1) + timedelta(chance.randrange(200)) for _ in range(60)} | {date(9999, 12, 31)})
+    daily = [(day, store, chance.randint(-4, 5)) for day in dates for store in chance.sample(range(12), 3)]
+    expected, totals, before = [], Counter(), set()
+    for today in dates:
+        totals.update({store: amount for day, store, amount in daily if day == today})
+        board = set(sorted(totals, key=lambda store: (-totals[store], store))[:k])
+        expected += [(today, s, "entered" if s in board else "left", f"{totals[s]}.00") for s in board ^ before]
+        before = board
+    found = leaderboard_movements(spark.createDataFrame(daily, "report_date date, store_sk bigint, net_paid int"), k)
+    assert in_any_order(found) == in_any_order(expected)
+
+
+def test_many_stores_and_dates_are_not_multiplied(spark):
+    daily = spark.range(5000).selectExpr("date_from_unix_date(id) AS report_date", "id AS store_sk", "id AS net_paid")
+    movements = leaderboard_movements(daily, 2)
+    assert len(movements.collect()) == 2 * 5000 - 2
+    assert shuffled_rows(movements) < 50 * 5000
+
+
 def test_a_running_job_follows_files_as_they_land(spark, tmp_path, folder):
     landing = tmp_path / "landing"
     landing.mkdir()

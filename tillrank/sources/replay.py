@@ -10,9 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillrank.sources import files
 from tillrank.sources.warehouse import read_table
-from tillrank.workspace import fresh_path
+from tillrank.workspace import fresh_path, shuffle_partitions
 
+# An archive is played back in this many batches, or in more if they would exceed these bounds.
 DELIVERIES = 3
+MAX_BATCH_BYTES_PER_PARTITION = 64 * 2**20
+MAX_FILE_ROWS = 500_000
 
 
 def restore_sales_files(spark: SparkSession, warehouse: str) -> str:
@@ -46,18 +49,19 @@ def restore_store_file(spark: SparkSession, warehouse: str) -> str:
 
 
 def replay_table(spark: SparkSession, warehouse: str, name: str, deliveries: int = DELIVERIES) -> DataFrame:
-    """All rows of an archived table as a stream of about ``deliveries`` batches, in no particular order."""
+    """All rows of an archived table as a stream of ``deliveries`` or more batches, in no particular order."""
     return _replay(read_table(spark, warehouse, name), "parquet", deliveries)
 
 
 def replay_sales_files(spark: SparkSession, warehouse: str, deliveries: int = DELIVERIES) -> DataFrame:
-    """All archived sales lines as a stream of text files, in about ``deliveries`` batches."""
+    """All archived sales lines as a stream of text files, in ``deliveries`` or more batches."""
     return _replay(read_table(spark, warehouse, "store_sales_text").selectExpr("line AS value"), "text", deliveries)
 
 
 def _replay(rows: DataFrame, file_format: str, deliveries: int) -> DataFrame:
     spark = rows.sparkSession
     folder = fresh_path(spark, "landing")
-    rows.write.save(folder, file_format, maxRecordsPerFile=math.ceil(rows.count() / deliveries))
-    batch_bytes = files.byte_size(spark, folder) // deliveries + 1
+    rows.write.save(folder, file_format, maxRecordsPerFile=min(math.ceil(rows.count() / deliveries), MAX_FILE_ROWS))
+    largest_batch = MAX_BATCH_BYTES_PER_PARTITION * shuffle_partitions(spark)
+    batch_bytes = min(files.byte_size(spark, folder) // deliveries + 1, largest_batch)
     return spark.readStream.load(folder, file_format, rows.schema, maxBytesPerTrigger=batch_bytes)

@@ -6,20 +6,14 @@ writer at a time; a writer that finds it was overtaken fails instead of committi
 """
 
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
-from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, SparkSession
 
 from tillrank.sources import files
 
-# After this many upserts the table is written whole again, so that reading it stays cheap.
-MAX_UPSERTS = 16
-
 
 class Version(NamedTuple):
     number: int
@@ -44,6 +38,12 @@ class Versions:
         last_whole = max((version.number for version in versions if version.is_whole), default=0)
         return [version for version in versions if version.number >= last_whole]
 
+    def newest(self) -> Version:
+        committed = self.committed()
+        if not committed:
+            raise FileNotFoundError(f"nothing has been committed at {self.root}")
+        return committed[-1]
+
     def next_number(self) -> int:
         return max((version.number + 1 for version in self.committed()), default=0)
 
@@ -76,66 +76,20 @@ class Versions:
 
 
 class StoredTable:
-    """A table that is replaced whole, or upserted by ``keys`` at the cost of the changed rows.
-
-    A write may name its ``version``. It is skipped if that is already the newest, so a retry is harmless.
-    """
+    """A table that is replaced whole."""
 
-    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str] = ()):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.keys = list(keys)
         self.versions = Versions(spark, root)
-        # The schema of the last whole version written from here, which spares a job to infer it.
-        self._schemas: dict[str, StructType] = {}
 
     def exists(self) -> bool:
         return bool(self.versions.committed())
 
     def read(self) -> DataFrame:
-        """The current rows. Filters on the keys reach the files."""
-        return self._newest_rows(self._parts())
-
-    def rows_for(self, others: DataFrame) -> DataFrame:
-        """The current rows that match a row of ``others`` in the keys that it has; null matches null.
-
-        They are picked before the versions are merged, so the rest of the table is only scanned.
-        """
-        keys = [key for key in self.keys if key in others.columns]
-        wanted = others.selectExpr(*(f"{key} AS _wanted_{key}" for key in keys))
-        same_keys = F.expr(" AND ".join(f"{key} <=> _wanted_{key}" for key in keys))
-        return self._newest_rows([part.join(wanted, same_keys, "left_semi") for part in self._parts()])
+        return self.spark.read.parquet(files.literal_path(self.versions.newest().folder))
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
-        """Make ``rows`` the whole table."""
-        self._write(rows, version, is_whole=True)
-
-    def upsert(self, rows: DataFrame, version: int | None = None) -> None:
-        """Put ``rows`` in the place of all stored rows that have one of their keys."""
-        part_count = len(self.versions.live())
-        if part_count > MAX_UPSERTS:
-            self.replace(self._newest_rows([*self._parts(), rows]), version)
-        else:
-            self._write(rows, version, is_whole=part_count == 0)
-
-    def _write(self, rows: DataFrame, version: int | None, is_whole: bool) -> None:
+        """Make ``rows`` the table. This is skipped if ``version`` is already the newest, so a retry is harmless."""
         if version is None or not self.versions.is_retry(version):
-            with self.versions.commit(is_whole, version) as folder:
+            with self.versions.commit(is_whole=True, number=version) as folder:
                 rows.write.parquet(folder)
-            if is_whole:
-                self._schemas = {folder: rows.schema}
-
-    def _parts(self) -> list[DataFrame]:
-        live = self.versions.live()
-        if not live:
-            raise FileNotFoundError(f"no table has been committed at {self.versions.root}")
-        schema = self._schemas.get(live[0].folder) or self.spark.read.parquet(live[0].folder).schema
-        return [self.spark.read.schema(schema).parquet(version.folder) for version in live]
-
-    def _newest_rows(self, parts: list[DataFrame]) -> DataFrame:
-        if len(parts) == 1:
-            return parts[0]
-        if not self.keys:
-            raise ValueError(f"the table at {self.versions.root} was upserted; name its keys to read it")
-        numbered = [part.withColumn("_part", F.lit(index)) for index, part in enumerate(parts)]
-        age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("_part")))
-        return reduce(DataFrame.unionByName, numbered).withColumn("_age", age).where("_age = 1").drop("_part", "_age")

@@ -6,22 +6,24 @@ Its days cannot change, since its totals cover just those; a new limit applies f
 """
 
 from collections.abc import Sequence
+from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillrank.analytics.leaderboards import leaderboard_movements
 from tillrank.functions.days import DayRange
 from tillrank.measures import floor_spaces, store_revenue
 from tillrank.operators.aggregates import sum_by_keys
-from tillrank.operators.ranking import require_limits, top_per_group
+from tillrank.operators.ranking import require_limits
 from tillrank.reports import rankings
-from tillrank.schemas import MONEY_TOTAL
 from tillrank.sources.files import claim
 from tillrank.sources.sales_files import STORE_REVENUE_COLUMNS, sales_in
 from tillrank.sources.tables import StoredTable
+from tillrank.sources.upserts import UpsertTable
 from tillrank.streaming.feed import messages
-from tillrank.streaming.runner import LiveTable, Trigger, keep_report, keep_report_of_changes
-from tillrank.workspace import checkpoint
+from tillrank.streaming.runner import LiveTable, Transform, Trigger, computed_once, keep_report, reader, run_batches
+from tillrank.workspace import checkpoint, shuffle_partitions
 
 
 def lowest_revenue_stores(lines: DataFrame, k: int, days: DayRange, folder: str, trigger: Trigger = None) -> LiveTable:
@@ -56,70 +58,81 @@ def slowest_items_in_top_stores(
 ) -> LiveTable:
     """Keep the ``m`` least-sold items in each of the ``n`` busiest stores current.
 
-    Store totals are kept next to the item totals, under a null item. The report picks the stores from
-    those, and so only has to merge and rank the items of ``n`` stores.
+    A batch gives only the totals that changed. The report picks the stores from the stored store totals, and
+    then reads only those stores' partitions of the stored item totals.
     """
+    spark, keys = feed.sparkSession, ["store_sk", "item_sk"]
     require_limits(m=m, n=n)
-    claim(feed.sparkSession, folder, "slowest_items", *days)
+    claim(spark, folder, "slowest_items", *days)
+    store_totals = UpsertTable(spark, f"{folder}/stores", ["store_sk"])
+    item_totals = UpsertTable(spark, f"{folder}/items", keys, f"pmod(hash(store_sk), {shuffle_partitions(spark)})")
+    table = StoredTable(spark, f"{folder}/table")
+
+    def report(stores: DataFrame, items_of: Transform) -> DataFrame:
+        busiest = rankings.busiest_stores(stores.selectExpr("store_sk", "quantity AS store_quantity"), n)
+        busiest = checkpoint(busiest.withColumnRenamed("place", "store_place"))
+        return rankings.labelled(rankings.rank_slowest_items(items_of(busiest).join(busiest, "store_sk"), m, n))
+
+    def handle(changed: DataFrame, version: int) -> None:
+        with computed_once(changed):
+            store_totals.upsert(changed.where("item_sk IS NULL"), version)
+            item_totals.upsert(changed.where("item_sk IS NOT NULL"), version)
+        table.replace(report(store_totals.read(), item_totals.rows_for), version)
 
-    def report(units: StoredTable) -> DataFrame:
-        stores = units.read().where("item_sk IS NULL").selectExpr("store_sk", "quantity AS store_quantity")
-        busiest = checkpoint(rankings.busiest_stores(stores, n).withColumnRenamed("place", "store_place"))
-        items = units.rows_for(busiest).where("item_sk IS NOT NULL").join(busiest, "store_sk")
-        return rankings.labelled(rankings.rank_slowest_items(items, m, n))
-
-    keys = ["store_sk", "item_sk"]
     sold = messages(feed, [*keys, "quantity"], days)
-    both_levels = sold.groupingSets([keys, ["store_sk"]], *keys).agg(F.sum("quantity").alias("quantity"))
-    return keep_report_of_changes(both_levels, keys, report, folder, trigger)
+    totals = sold.groupingSets([keys, ["store_sk"]], *keys).agg(F.sum("quantity").alias("quantity"))
+    read = reader(table, totals, lambda no_rows: report(no_rows, lambda _: no_rows))
+    return LiveTable(run_batches(totals, "update", handle, folder, trigger), read)
 
 
 def leaderboard_alerts(feed: DataFrame, k: int, folder: str, trigger: Trigger = None) -> LiveTable:
-    """Day by day, the stores that entered or left the running top ``k``; late messages revise the past."""
+    """Day by day, the stores that entered or left the running top ``k``; late messages revise the past.
+
+    A batch recomputes the alerts only from the earliest date that it changes, so ``k`` cannot change later.
+    """
+    spark, keys = feed.sparkSession, ["report_date", "store_sk"]
     require_limits(k=k)
-    claim(feed.sparkSession, folder, "leaderboard")
-    keys = ["report_date", "store_sk"]
+    claim(spark, folder, "leaderboard", k)
+    store_totals = UpsertTable(spark, f"{folder}/stores", ["store_sk"])
+    daily = UpsertTable(spark, f"{folder}/days", keys, "unix_date(report_date) DIV 16")
+    table = StoredTable(spark, f"{folder}/table")
+
+    def handle(changed: DataFrame, version: int) -> None:
+        with computed_once(changed):
+            store_totals.upsert(changed.where("report_date IS NULL").drop("report_date"), version)
+            daily.upsert(changed.where("report_date IS NOT NULL").select(*keys, "net_paid"), version)
+            (since,) = changed.agg(F.min("report_date")).first()
+        if since is not None:
+            alerts = _movements_since(since, store_totals.read(), daily, k)
+            if table.exists():
+                alerts = table.read().where(F.col("report_date") < since).unionByName(alerts)
+            table.replace(alerts, version)
+
     sent = messages(feed, ["store_sk", "net_paid"]).withColumn("report_date", F.col("sent_at").cast("date"))
-    daily = sum_by_keys(sent, keys, "net_paid")
-    return keep_report_of_changes(daily, keys, lambda table: leaderboard_movements(table.read(), k), folder, trigger)
-
-
-def leaderboard_movements(daily: DataFrame, k: int) -> DataFrame:
-    """From ``net_paid`` per ``report_date`` and ``store_sk``, each change to the top ``k`` by running total."""
-    standings = checkpoint(_running_revenue(daily))
-    position = F.expr("struct(-net_paid AS behind, store_sk)")
-    boards = top_per_group(standings, ["report_date"], k, [position])
-    # The last store on each day's board: one row per day.
-    cuts = boards.groupBy("report_date").agg(F.max(position).alias("cut"))
-    was_on_board = F.lag("on_board", default=False).over(Window.partitionBy("store_sk").orderBy("report_date"))
-    return (
-        standings.join(F.broadcast(cuts), "report_date")
-        .withColumn("on_board", position <= F.col("cut"))
-        .withColumn("was_on_board", was_on_board)
-        .where("on_board <> was_on_board")
-        .selectExpr("report_date", "store_sk", "IF(on_board, 'entered', 'left') AS movement", "net_paid")
+    totals = sent.groupingSets([keys, ["store_sk"]], *keys).agg(
+        F.sum("net_paid").alias("net_paid"),
+        F.min("sent_at").cast("date").alias("first_date"),
+        F.max("sent_at").cast("date").alias("last_date"),
     )
-
-
-def _running_revenue(daily: DataFrame) -> DataFrame:
-    """Each store's total so far on every report date from its first, also on those it sent nothing."""
-    dates = daily.agg(F.sort_array(F.collect_set("report_date"))).scalar()
-    history = Window.partitionBy("store_sk").orderBy("report_date")
-    return (
-        daily.select(
+    read = reader(table, totals, lambda no_rows: leaderboard_movements(no_rows, k))
+    return LiveTable(run_batches(totals, "update", handle, folder, trigger), read)
+
+
+def _movements_since(since: date, stores: DataFrame, daily: UpsertTable, k: int) -> DataFrame:
+    """Earlier dates are not read. Each store opens on the day before with its total less what came since."""
+    dates = stores.agg(F.sequence(F.lit(since), F.max("last_date")).alias("dates"))
+    recent = daily.rows_for(dates.select(F.explode("dates").alias("report_date")))
+    came_since = recent.groupBy("store_sk").agg(F.sum("net_paid").alias("came_since"))
+    opening = (
+        stores.where(F.col("first_date") < since)
+        .join(came_since, "store_sk", "left")
+        .select(
+            F.date_sub(F.lit(since), 1).alias("report_date"),
             "store_sk",
-            F.sum("net_paid").over(history).cast(MONEY_TOTAL).alias("net_paid"),
-            "report_date",
-            F.lead("report_date").over(history).alias("next_date"),
-        )
-        .withColumn("dates", dates)
-        .selectExpr(
-            "*",
-            "int(array_position(dates, report_date)) AS since",
-            "int(coalesce(array_position(dates, next_date), size(dates) + 1)) AS until",
+            (F.col("net_paid") - F.zeroifnull("came_since")).alias("net_paid"),
         )
-        .selectExpr("store_sk", "net_paid", "explode(slice(dates, since, until - since)) AS report_date")
     )
+    return leaderboard_movements(opening.unionByName(recent), k).where(F.col("report_date") >= since)
 
 
 def _totals(feed: DataFrame, keys: Sequence[str], measure: str, days: DayRange) -> DataFrame:

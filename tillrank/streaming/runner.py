@@ -1,6 +1,6 @@
 """Run a stream into a stored table exactly once, also across stops and lost executors."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillrank.sources.tables import StoredTable
-from tillrank.workspace import PARTITIONS_SETTING, shuffle_partitions
+from tillrank.sources.upserts import UpsertTable
+from tillrank.workspace import PARTITIONS_SETTING, session_settings, shuffle_partitions
 
 # The arguments of DataStreamWriter.trigger, such as {"processingTime": "1 minute"}.
 # None works through what has arrived and then stops.
@@ -42,15 +43,15 @@ class LiveTable:
 def start(spark: SparkSession, writer: DataStreamWriter, folder: str, trigger: Trigger) -> StreamingQuery:
     """Start a query, or resume it from the checkpoint that it keeps in ``folder``."""
     defaults = STATE_SETTINGS | {PARTITIONS_SETTING: str(shuffle_partitions(spark))}
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
-    try:
+    unset = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
+    with session_settings(spark, unset):
         writer = writer.option("checkpointLocation", f"{folder}/checkpoint")
         return writer.trigger(**(trigger or {"availableNow": True})).start()
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+
+
+def reader(table: StoredTable | UpsertTable, stream: DataFrame, shape: Transform) -> Callable[[], DataFrame]:
+    """Reads the table. Until the first batch, that is the table which ``shape`` makes of an empty batch."""
+    return lambda: table.read() if table.exists() else shape(stream.sparkSession.createDataFrame([], stream.schema))
 
 
 def run_batches(
@@ -74,7 +75,9 @@ def computed_once(rows: DataFrame) -> Iterator[DataFrame]:
     rows.persist()
     try:
         rows.write.format("noop").mode("append").save()
-        yield rows
+        # A stateful stream turns adaptive execution off for its batches. The work on the held rows has no state.
+        with session_settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+            yield rows
     finally:
         rows.unpersist()
 
@@ -87,30 +90,11 @@ def keep_report(totals: DataFrame, report: Transform, folder: str, trigger: Trig
         with computed_once(rows):
             table.replace(report(rows), version)
 
-    return LiveTable(run_batches(totals, "complete", handle, folder, trigger), table.read)
-
-
-def keep_report_of_changes(
-    totals: DataFrame, keys: Sequence[str], report: Callable[[StoredTable], DataFrame], folder: str, trigger: Trigger
-) -> LiveTable:
-    """Like :func:`keep_report`, for a large aggregate.
-
-    A batch gives only the totals that changed. They are upserted into ``folder/totals``, of which the
-    report then reads just what it needs.
-    """
-    stored = StoredTable(totals.sparkSession, f"{folder}/totals", keys)
-    table = StoredTable(totals.sparkSession, f"{folder}/table")
-
-    def handle(changed: DataFrame, version: int) -> None:
-        with computed_once(changed):
-            stored.upsert(changed, version)
-        table.replace(report(stored), version)
-
-    return LiveTable(run_batches(totals, "update", handle, folder, trigger), table.read)
+    return LiveTable(run_batches(totals, "complete", handle, folder, trigger), reader(table, totals, report))
 
 
 def keep_merged(
-    stream: DataFrame, table: StoredTable, condense: Transform, combine: Transform, folder: str, trigger: Trigger
+    stream: DataFrame, table: UpsertTable, condense: Transform, combine: Transform, folder: str, trigger: Trigger
 ) -> LiveTable:
     """``condense`` each batch to rows of the table's shape, and merge them in as :func:`merge_batch` does."""
 
@@ -118,10 +102,11 @@ def keep_merged(
         with computed_once(condense(rows)) as condensed:
             merge_batch(table, condensed, combine, version)
 
-    return LiveTable(run_batches(stream, "append", handle, folder, trigger), table.read)
+    read = reader(table, stream, lambda rows: combine(condense(rows)))
+    return LiveTable(run_batches(stream, "append", handle, folder, trigger), read)
 
 
-def merge_batch(table: StoredTable, rows: DataFrame, combine: Transform, version: int) -> None:
+def merge_batch(table: UpsertTable, rows: DataFrame, combine: Transform, version: int) -> None:
     """Upsert ``combine`` of the new rows and the stored rows of the same keys."""
     if table.exists():
         rows = table.rows_for(rows).unionByName(rows)

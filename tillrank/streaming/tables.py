@@ -1,7 +1,8 @@
 """Tables that follow the till feed and the corrections.
 
-Each job takes a stream and a ``folder`` of its own for its checkpoint and tables. A batch writes only the
-rows that it changes. Started again, a job goes on where it stopped, without losing or repeating anything.
+Each job takes a stream and a ``folder`` of its own for its checkpoint and tables. A batch reads only the
+partitions that it touches and writes only the rows that it changes. Started again, a job goes on where it
+stopped, without losing or repeating anything.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -15,14 +16,28 @@ from tillrank.measures import complete_sales, has_all, sale_lines
 from tillrank.operators.aggregates import sum_to_parent
 from tillrank.schemas import MONEY_TOTAL, SALES_FEED, TEXT
 from tillrank.sources.files import claim
-from tillrank.sources.tables import StoredTable, Versions
+from tillrank.sources.tables import Versions
+from tillrank.sources.upserts import UpsertTable
 from tillrank.streaming.feed import each_message_once, messages
-from tillrank.streaming.runner import LiveTable, Trigger, computed_once, keep_merged, merge_batch, run_batches, start
+from tillrank.streaming.runner import (
+    LiveTable,
+    Trigger,
+    computed_once,
+    keep_merged,
+    merge_batch,
+    reader,
+    run_batches,
+    start,
+)
 
 # A message without one of these is of no use to some report, and goes to the quarantine.
 ESSENTIAL = ["sold_date_sk", "item_sk", "store_sk", "quantity", "net_paid", "net_paid_inc_tax"]
 HOURLY_KEYS = ["store_sk", "sold_date_sk", "sale_hour"]
 
+# Tills number their tickets as they go, so a batch falls into few ranges of days or of tickets.
+_DAY_RANGE = "sold_date_sk DIV 64"
+_TICKETS_PER_PARTITION = 2**22
+
 
 def append_sales_once(feed: DataFrame, folder: str, trigger: Trigger = None) -> LiveTable:
     """Append each message once, whole, to the ``destination`` ``sales`` or, if incomplete, ``quarantine``."""
@@ -44,9 +59,9 @@ def read_appended(spark: SparkSession, folder: str, destination: str | None = No
 def refresh_summary(sales: DataFrame, feed: DataFrame, folder: str, trigger: Trigger = None) -> LiveTable:
     """Keep the summary per day and store current. Only the very first run reads the stored ``sales``."""
     claim(feed.sparkSession, folder, "summary")
-    table = StoredTable(feed.sparkSession, f"{folder}/table", DAILY_KEYS)
+    table = UpsertTable(feed.sparkSession, f"{folder}/table", DAILY_KEYS, _DAY_RANGE)
     if not table.exists():
-        table.replace(daily_store_summary(sales), version=0)
+        table.upsert(daily_store_summary(sales), version=0)
     fresh = each_message_once(feed.select("message_id", *(f"ss_{name}" for name in ESSENTIAL)))
     return keep_merged(fresh, table, daily_store_summary, add_up_daily_summaries, folder, trigger)
 
@@ -57,7 +72,8 @@ def upsert_corrections(correction_feed: DataFrame, folder: str, trigger: Trigger
     A voided winner stays as a row, so an older correction that arrives later cannot bring the line back.
     """
     claim(correction_feed.sparkSession, folder, "corrections")
-    table = StoredTable(correction_feed.sparkSession, f"{folder}/table", TARGET)
+    ticket_range = f"ss_ticket_number DIV {_TICKETS_PER_PARTITION}"
+    table = UpsertTable(correction_feed.sparkSession, f"{folder}/table", TARGET, ticket_range)
     return keep_merged(correction_feed, table, winning_corrections, winning_corrections, folder, trigger)
 
 
@@ -70,7 +86,7 @@ def hourly_store_revenue(
     message alone, not on when it arrives, so a replay gives the same totals.
     """
     claim(feed.sparkSession, folder, "hours", *days, max_delay_hours)
-    table = StoredTable(feed.sparkSession, f"{folder}/table", HOURLY_KEYS)
+    table = UpsertTable(feed.sparkSession, f"{folder}/table", HOURLY_KEYS, _DAY_RANGE)
     late = Versions(feed.sparkSession, f"{folder}/late")
     deadline = sale_moment("ss_sold_date_sk", "ss_sold_time_sk") + F.make_dt_interval(hours=F.lit(max_delay_hours))
     is_late = F.col("sent_at") > deadline
@@ -83,7 +99,8 @@ def hourly_store_revenue(
             merge_batch(table, _hourly_totals(rows.where(~is_late)), _add_up_hours, version)
 
     timed = complete_sales(feed, ["store_sk", "net_paid"], days).where(is_time_of_day("ss_sold_time_sk"))
-    return LiveTable(run_batches(each_message_once(timed), "append", handle, folder, trigger), table.read)
+    query = run_batches(each_message_once(timed), "append", handle, folder, trigger)
+    return LiveTable(query, reader(table, timed, _hourly_totals))
 
 
 def read_late_messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -110,7 +127,8 @@ def ticket_sessions(feed: DataFrame, folder: str, gap_minutes: int = 30, trigger
     Open sessions are in the table too, and a late message can extend a session or join two.
     """
     claim(feed.sparkSession, folder, "tickets", gap_minutes)
-    table = StoredTable(feed.sparkSession, f"{folder}/table", ["ticket_number"])
+    ticket_range = f"ticket_number DIV {_TICKETS_PER_PARTITION}"
+    table = UpsertTable(feed.sparkSession, f"{folder}/table", ["ticket_number"], ticket_range)
     return keep_merged(
         messages(feed, ["ticket_number"], optional=["net_paid"]),
         table,
