@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from tillrank.functions.days import DayRange
 from tillrank.measures import sale_lines
 from tillrank.operators.aggregates import sum_by_keys
+from tillrank.operators.fingerprints import fingerprint
+from tillrank.operators.joins import without_matches
 from tillrank.operators.ranking import first_per_key, number_rows
 from tillrank.schemas import KEY, SALES_CORRECTIONS, STORE_SALES
 from tillrank.sources.tables import Versions
@@ -32,7 +34,7 @@ def apply_corrections(sales: DataFrame, winners: DataFrame) -> DataFrame:
     if "correction_id" not in sales.columns:
         sales = sales.withColumn("correction_id", F.lit(None).cast(KEY))
     columns = [*STORE_SALES.names, "correction_id"]
-    untouched = sales.join(winners.select(*TARGET), TARGET, "left_anti")
+    untouched = without_matches(sales, winners, TARGET)
     return untouched.select(*columns).unionByName(winners.where("NOT voided").select(*columns))
 
 
@@ -48,11 +50,16 @@ class CorrectedSales:
         self.versions = Versions(spark, root)
 
     def merge(self, sales: DataFrame, corrections: DataFrame) -> DataFrame:
-        """Apply these and all earlier corrections to ``sales``, store the result and return it."""
+        """Apply these and all earlier corrections to ``sales``, store the result and return it.
+
+        A merge that would change nothing writes nothing.
+        """
         if self.versions.committed():
             corrections = corrections.unionByName(self._read("winners")).unionByName(self.quarantine())
+            if self._is_current(sales, corrections):
+                return self.sales()
         with self.versions.commit(is_whole=True) as folder:
-            corrections.where(~has_target()).dropDuplicates(["correction_id"]).write.parquet(f"{folder}/quarantine")
+            _without_target(corrections).write.parquet(f"{folder}/quarantine")
             winning_corrections(corrections).write.parquet(f"{folder}/winners")
             winners = self.spark.read.schema(SALES_CORRECTIONS).parquet(f"{folder}/winners")
             apply_corrections(sales, winners).write.parquet(f"{folder}/sales")
@@ -65,11 +72,21 @@ class CorrectedSales:
         """The corrections that lack a ticket or an item, and so could not be applied."""
         return self._read("quarantine")
 
+    def _is_current(self, sales: DataFrame, corrections: DataFrame) -> bool:
+        """The sales are compared last, so a new correction costs no extra pass over them."""
+        would_be = {
+            "winners": lambda: winning_corrections(corrections),
+            "quarantine": lambda: _without_target(corrections),
+            "sales": lambda: apply_corrections(sales, self._read("winners")),
+        }
+        return all(fingerprint(build()) == fingerprint(self._read(part)) for part, build in would_be.items())
+
     def _read(self, part: str) -> DataFrame:
-        live = self.versions.live()
-        if not live:
-            raise FileNotFoundError(f"no merge has been committed at {self.versions.root}")
-        return self.spark.read.parquet(f"{live[-1].folder}/{part}")
+        return self.spark.read.parquet(f"{self.versions.newest().folder}/{part}")
+
+
+def _without_target(corrections: DataFrame) -> DataFrame:
+    return corrections.where(~has_target()).dropDuplicates(["correction_id"])
 
 
 def restate_store_ranking(sales: DataFrame, corrections: DataFrame, days: DayRange) -> DataFrame:

@@ -1,14 +1,19 @@
 """Joins of facts to dimensions. ``on`` names columns that both sides have; null keys never match."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillrank.operators.broadcasting import MAX_BROADCAST_ROWS, broadcast_if_small
+from tillrank.operators.broadcasting import MAX_BROADCAST_BYTES, MAX_BROADCAST_ROWS, broadcast_if_small
 from tillrank.operators.ranking import Ordering, first_per_key, top_k
+from tillrank.workspace import checkpoint
 
 _INT_BITS = 32
+# A Bloom filter is broadcast as rows of this many words.
+_SIEVE_BLOCK_WORDS = 16
+_MAX_SIEVE_WORDS = MAX_BROADCAST_BYTES // 8
 
 
 def join_lookup(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -56,6 +61,33 @@ def join_top_groups(
     return detail.join(F.broadcast(top), list(on))
 
 
+def without_matches(
+    facts: DataFrame, keys: DataFrame, on: Sequence[str], max_rows: int = MAX_BROADCAST_ROWS
+) -> DataFrame:
+    """An anti-join that shuffles few of the facts, even if the stored table ``keys`` is too large to broadcast.
+
+    Such keys are folded into a Bloom filter that is small enough to broadcast. Only the facts that
+    pass it take the shuffle join; a second scan carries the others over where they are. The filter spares nine
+    in ten unmatched facts up to about 50 million keys, and fewer beyond that.
+    """
+    keys, count = keys.select(*on), keys.count()
+    if count <= max_rows:
+        return facts.join(F.broadcast(keys), list(on), "left_anti").select(*facts.columns)
+    blocks = math.ceil(min(count / 4, _MAX_SIEVE_WORDS) / _SIEVE_BLOCK_WORDS)
+    code = f"xxhash64({', '.join(on)})"
+    place = {
+        "_block": F.expr(f"shiftrightunsigned({code}, 24) % {blocks}"),
+        "_word": F.expr(f"int(shiftrightunsigned({code}, 18) % {_SIEVE_BLOCK_WORDS})"),
+        "_bits": F.expr(" | ".join(f"shiftleft(1L, int(shiftright({code}, {shift}) & 63))" for shift in (0, 6, 12))),
+    }
+    words = [f"bit_or(IF(_word = {word}, _bits, 0))" for word in range(_SIEVE_BLOCK_WORDS)]
+    sieve = keys.withColumns(place).groupBy("_block").agg(F.expr(f"array({', '.join(words)}) AS _words"))
+    sieved = facts.withColumns(place).join(F.broadcast(checkpoint(sieve)), "_block", "left")
+    may_match = F.expr(" AND ".join([*(f"{key} IS NOT NULL" for key in on), "_words[_word] & _bits <=> _bits"]))
+    unmatched = sieved.where(may_match).select(*facts.columns).join(keys.hint("merge"), list(on), "left_anti")
+    return sieved.where(~may_match).select(*facts.columns).unionByName(unmatched)
+
+
 def join_ranges(points: DataFrame, point: str, ranges: DataFrame, start: str, end: str) -> DataFrame:
     """Match 32-bit integers to the inclusive ranges that hold them, by an equi-join.
 
