@@ -8,7 +8,7 @@ for the same days share their totals.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillrank.functions.days import DayRange
@@ -17,10 +17,11 @@ from tillrank.operators.aggregates import sum_by_keys, sum_to_parent
 from tillrank.operators.joins import join_broadcast, join_lookup, join_ranges
 from tillrank.operators.ranking import max_early_cut, number_rows, top_per_group
 from tillrank.reports.rankings import busiest_store_first
-from tillrank.workspace import checkpoint
+from tillrank.workspace import checkpoint, written
 
 RANGE = ["start_date_sk", "end_date_sk"]
 _STORE_IN_RANGE = [*RANGE, "store_place", "store_sk"]
+_STORE_DAY = ["store_sk", "sold_date_sk"]
 
 
 def rejected_requests(requests: DataFrame, limits: Sequence[str]) -> DataFrame:
@@ -59,7 +60,8 @@ def lowest_stores_per_request(sales: DataFrame, requests: DataFrame) -> DataFram
 def slowest_items_per_request(sales: DataFrame, requests: DataFrame) -> DataFrame:
     """For every request, the ``m`` least-sold items in each of its ``k`` busiest stores.
 
-    A first pass over the sales picks the stores. The second totals items for those stores only.
+    A first pass over the sales picks the stores. The second totals items for those stores only, once for each
+    stretch of days that the same ranges ask about. Only those totals are repeated for overlapping ranges.
     """
     requests = requests.where("k > 0 AND m > 0")
     lines = sale_lines(sales, ["sold_date_sk", "store_sk", "item_sk", "quantity"], _span_of(requests))
@@ -67,9 +69,14 @@ def slowest_items_per_request(sales: DataFrame, requests: DataFrame) -> DataFram
     # Very long lists take a full sort. Making them apart keeps one such request from slowing the rest.
     is_short = F.col("m") <= max_early_cut(sales.sparkSession)
     short_m, longest_m = wanted.agg(F.max(F.when(is_short, F.col("m"))), F.max("m")).first()
-    slowest = _slowest_items(lines, wanted.where(is_short), short_m or 0)
-    if longest_m != short_m:
-        slowest = slowest.unionByName(_slowest_items(lines, wanted.where(~is_short), longest_m))
+    asked_for = join_broadcast(lines, wanted.select(*_STORE_DAY, "stretch").distinct(), _STORE_DAY)
+    units = sum_by_keys(asked_for, ["store_sk", "stretch", "item_sk"], "quantity")
+    if longest_m == short_m:
+        slowest = _slowest_items(units, wanted, short_m or 0)
+    else:
+        units = written(units, "stretch-units")
+        slowest = _slowest_items(units, wanted.where(is_short), short_m or 0)
+        slowest = slowest.unionByName(_slowest_items(units, wanted.where(~is_short), longest_m))
     return (
         slowest.join(requests, RANGE)
         .where("store_place <= k AND item_place <= m")
@@ -84,17 +91,22 @@ def _span_of(requests: DataFrame) -> DayRange:
 
 
 def _days_of_busiest_stores(lines: DataFrame, requests: DataFrame) -> DataFrame:
-    """For each range, the selling days of the stores that a request asks about, with the largest ``m``."""
+    """For each range, the selling days of the stores that a request asks about, with the largest ``m``.
+
+    A store's days have the same ``stretch`` if the same ranges ask about them.
+    """
     daily = checkpoint(sum_by_keys(lines, ["sold_date_sk", "store_sk"], "quantity"))
     in_ranges = daily.join(days_of_ranges(daily, requests), "sold_date_sk")
     units = in_ranges.groupBy(*RANGE, "store_sk").agg(F.sum("quantity").alias("store_quantity"))
     limits = requests.groupBy(*RANGE).agg(F.max("k").alias("k"), F.max("m").alias("m"))
     ranked = number_rows(units, busiest_store_first(), RANGE, "store_place")
     busiest = join_lookup(ranked, limits, RANGE).where("store_place <= k")
-    return in_ranges.join(busiest, [*RANGE, "store_sk"]).select(*_STORE_IN_RANGE, "sold_date_sk", "m")
+    stretch = F.bit_xor(F.xxhash64(*RANGE)).over(Window.partitionBy(*_STORE_DAY)).alias("stretch")
+    return in_ranges.join(busiest, [*RANGE, "store_sk"]).select(*_STORE_IN_RANGE, "sold_date_sk", "m", stretch)
 
 
-def _slowest_items(lines: DataFrame, wanted: DataFrame, m: int) -> DataFrame:
-    asked_for = join_broadcast(lines, wanted, ["sold_date_sk", "store_sk"])
-    units = sum_by_keys(asked_for, [*_STORE_IN_RANGE, "item_sk"], "quantity")
+def _slowest_items(stretch_units: DataFrame, wanted: DataFrame, m: int) -> DataFrame:
+    stretches = wanted.select(*_STORE_IN_RANGE, "stretch").distinct()
+    in_ranges = join_broadcast(stretch_units, stretches, ["store_sk", "stretch"])
+    units = sum_by_keys(in_ranges, [*_STORE_IN_RANGE, "item_sk"], "quantity")
     return top_per_group(units, _STORE_IN_RANGE, m, ["quantity", "item_sk"], "item_place")
