@@ -5,15 +5,16 @@ import re
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import AS_IF_LARGE, executed_plan, settings
+from tests.support import AS_IF_LARGE, executed_plan, settings, shuffled_rows
 from tillrank.ingest.layout import cluster_by_day
+from tillrank.operators.joins import without_matches
 from tillrank.plans.standard import REPORT_DAYS
-from tillrank.reports import rankings, statements
+from tillrank.reports import rankings, requests, statements
 from tillrank.schemas import STORE_SALES
 from tillrank.sources.catalog import create_external_table
 from tillrank.sources.replay import restore_sales_files
 from tillrank.sources.sales_files import ITEM_UNIT_COLUMNS, sales_in
-from tillrank.sources.tables import StoredTable
+from tillrank.sources.upserts import UpsertTable
 from tillrank.sources.warehouse import read_sales, read_stores
 
 
@@ -79,7 +80,7 @@ def test_sales_are_totalled_before_they_meet_the_stores(spark, warehouse, sales,
 
 
 def test_a_stored_table_merges_only_the_keys_that_are_asked_for(spark, tmp_path):
-    table = StoredTable(spark, str(tmp_path), ["id"])
+    table = UpsertTable(spark, str(tmp_path), ["id"])
     for value in range(2):
         table.upsert(spark.range(100).selectExpr("id", f"{value} AS value"))
     above_merge, _, below_merge = executed_plan(table.rows_for(spark.range(3))).rpartition("WindowGroupLimit")
@@ -93,3 +94,27 @@ def test_clustered_files_cover_separate_days_and_split_a_flood_of_copies(sales,
     bounds = [day for group in groups for day in (group.column(0).statistics.min, group.column(0).statistics.max)]
     assert bounds == sorted(bounds)
     assert max(group.num_rows for group in groups) < rows / 4
+
+
+def test_an_anti_join_beyond_the_broadcast_bound_shuffles_few_facts(spark):
+    facts = spark.range(100_000).selectExpr("IF(id % 3 = 0, NULL, id) AS key", "id AS payload")
+    keys = spark.range(1, 6000, 3).toDF("key")
+    with settings(spark, AS_IF_LARGE):
+        kept = without_matches(facts, keys, ["key"], max_rows=100)
+        assert sorted(row.payload for row in kept.collect()) == [n for n in range(100_000) if n % 3 != 1 or n > 6000]
+    assert 2 * 2000 <= shuffled_rows(kept) < 3 * 2000
+
+
+def test_overlapping_requests_repeat_item_totals_and_not_sales(spark, sales):
+    rows = [(number, 2, 3, REPORT_DAYS.start + number, REPORT_DAYS.end) for number in range(20)]
+    asked = spark.createDataFrame(rows, "request_id bigint, k int, m int, start_date_sk int, end_date_sk int")
+    plan = executed_plan(requests.slowest_items_per_request(sales, asked))
+    _, below_expansion = re.split(r"Join \[store_sk#\d+L, stretch", plan)
+    assert "partial_sum(quantity" in below_expansion and plan.count("store_sales.parquet") == 1
+
+
+@pytest.mark.parametrize("m, has_lanes", [(1000, False), (1001, True)])
+def test_only_long_sql_item_lists_take_the_extra_cut(spark, sales, m, has_lanes):
+    statements.register_tables(sales)
+    plan = executed_plan(statements.slowest_items_in_top_stores(spark, m, 2, *REPORT_DAYS))
+    assert ("lane_place" in plan, "WindowGroupLimit" in plan) == (has_lanes, not has_lanes)

@@ -12,15 +12,29 @@ busiest AS (
     ORDER BY store_quantity DESC NULLS LAST, store_sk NULLS FIRST
     LIMIT :n
 ),
-items AS (
-    SELECT
-        store_sk,
-        store_quantity,
-        item_sk,
-        sum(units) AS quantity,
-        row_number() OVER (PARTITION BY store_sk ORDER BY sum(units) NULLS FIRST, item_sk NULLS FIRST) AS item_place
+totals AS (
+    SELECT store_sk, store_quantity, item_sk, sum(units) AS quantity
     FROM sold JOIN busiest USING (store_sk)
     GROUP BY store_sk, store_quantity, item_sk
+),
+-- Spark cuts a list of up to 1000 items in every task before it gathers a store. A longer list is first cut in
+-- each of 256 lanes, so that no task sorts all items of a store.
+lanes AS (
+    SELECT
+        *,
+        row_number() OVER (
+            PARTITION BY store_sk, pmod(hash(item_sk), 256) ORDER BY quantity NULLS FIRST, item_sk NULLS FIRST
+        ) AS lane_place
+    FROM totals
+),
+contenders AS (
+    SELECT * FROM totals WHERE :m <= 1000
+    UNION ALL
+    SELECT * EXCEPT (lane_place) FROM lanes WHERE :m > 1000 AND lane_place <= :m
+),
+items AS (
+    SELECT *, row_number() OVER (PARTITION BY store_sk ORDER BY quantity NULLS FIRST, item_sk NULLS FIRST) AS item_place
+    FROM contenders
 )
 SELECT
     bigint(row_number() OVER (ORDER BY store_quantity DESC NULLS LAST, store_sk, item_place)) AS place,

@@ -5,6 +5,7 @@ columns: one registered by :func:`register_tables`, or text files declared by ``
 Limits, days and table names are bound as parameters, never pasted into the text.
 """
 
+import re
 from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from tillrank.operators.ranking import require_limits
 SALES_TABLE = "store_sales"
 STORE_TABLE = "store"
 
-# LIMIT takes a 32-bit integer.
+# LIMIT takes a 32-bit integer. For a larger limit the clause is left out, so no row is cut off early.
 _MAX_LIMIT = 2**31 - 1
 
 
@@ -61,4 +62,5 @@ def top_stores(
 def _run(spark: SparkSession, name: str, limits: dict[str, int], **parameters: int | str) -> DataFrame:
     require_limits(**limits)
     statement = (resources.files(__package__) / "sql" / f"{name}.sql").read_text(encoding="utf-8")
-    return spark.sql(statement, args=parameters | {key: min(limit, _MAX_LIMIT) for key, limit in limits.items()})
+    fitting = re.sub(r"LIMIT :(\w+)", lambda clause: clause[0] if limits[clause[1]] <= _MAX_LIMIT else "", statement)
+    return spark.sql(fitting, args=parameters | limits)
