@@ -72,6 +72,14 @@ def test_a_group_with_five_billion_pairs_is_never_spelled_out(spark):
     assert neighbour_counts(in_company(memberships)).groupBy("neighbour_count").count().collect() == [(size - 1, size)]
 
 
+def test_three_overlapping_huge_groups_of_sparse_keys_give_exact_neighbour_counts(spark):
+    # Four blocks of 50,000 members: each group holds two neighbouring blocks. Small groups pair the outer blocks.
+    groups = "IF(id < 150000, id DIV 50000, NULL), IF(id >= 50000, id DIV 50000 - 1, NULL), 9 + id % 150000"
+    memberships = spark.range(200_000).selectExpr(f"explode(array({groups})) AS group", "xxhash64(id) AS member")
+    counts = neighbour_counts(in_company(checkpoint(memberships.dropna()))).groupBy("neighbour_count").count()
+    assert sorted(counts.collect()) == [(100_000, 100_000), (149_999, 100_000)]
+
+
 def test_copurchase_rank_equals_page_rank_on_explicit_links(spark, any_warehouse, monkeypatch):
     # Narrow lanes, so that the hot items and tickets of these small tables are split as large ones would be.
     monkeypatch.setattr("tillrank.operators.cooccurrence.LANE_SIZE", 20)

@@ -16,7 +16,7 @@ from tillrank.operators.cooccurrence import (
     page_rank,
 )
 from tillrank.operators.joins import join_broadcast
-from tillrank.workspace import checkpoint
+from tillrank.workspace import checkpoint, written
 
 _ITEM_SETS = "item_sks array<bigint>, set_size int, ticket_count bigint"
 
@@ -68,7 +68,7 @@ def frequent_item_sets(sales: DataFrame, min_tickets: int = 5, min_share: Fracti
 
 
 def _ticket_items(sales: DataFrame) -> DataFrame:
-    return checkpoint(sale_lines(sales, ["ticket_number", "item_sk"]).toDF("group", "member").distinct())
+    return written(sale_lines(sales, ["ticket_number", "item_sk"]).toDF("group", "member").distinct(), "ticket-items")
 
 
 def _ticket_count(ticket_items: DataFrame) -> int:

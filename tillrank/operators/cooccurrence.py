@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillrank.operators.joins import join_lookup
-from tillrank.operators.ranking import first_per_key, top_per_group
-from tillrank.workspace import checkpoint, shuffle_partitions
+from tillrank.operators.ranking import number_rows, top_per_group
+from tillrank.workspace import checkpoint, shuffle_partitions, written
 
 # A group with more members than this is large: it is cut into shards of about this size.
 SHARD_SIZE = 64
@@ -27,9 +27,9 @@ def member_degrees(memberships: DataFrame) -> DataFrame:
 
 
 def in_company(memberships: DataFrame) -> DataFrame:
-    """The memberships in groups of two or more, each with the ``size`` of its group. Checkpointed."""
+    """The memberships in groups of two or more, each with the ``size`` of its group. Stored."""
     sizes = memberships.groupBy("group").agg(F.count("*").alias("size")).where("size > 1")
-    return checkpoint(join_lookup(memberships, sizes, ["group"]))
+    return written(join_lookup(memberships, sizes, ["group"]), "memberships")
 
 
 def frequent_pairs(memberships: DataFrame, min_shared: int) -> DataFrame:
@@ -81,32 +81,51 @@ def _with_quiet_groups(sized: DataFrame, count: int) -> DataFrame:
 def neighbour_counts(sized: DataFrame) -> DataFrame:
     """For each ``member`` of :func:`in_company`, how many other members share a group with it.
 
-    A member's largest group counts by its size and is never spelled out. Its other groups are merged
-    as 64-member bitmaps, and only the bits that the largest group lacks are added.
+    Members with the same large groups form a *circle*, and the union of those groups is worked out once per
+    circle: the largest counts by its size, and the others are merged as bitmaps over densely numbered members.
+    Each member then adds whom it meets in small groups only. The work on a large group is thus its number of
+    circles times a 64th of its size, and nothing where it is its members' largest.
     """
-    bitmaps = sized.groupBy("group", "size", F.shiftright("member", 6).alias("word")).agg(
-        F.expr("bit_or(shiftleft(1L, int(member & 63)))").alias("bits")
+    members = _circles(sized)
+    placed = join_lookup(sized, members, ["member"])
+    bitmaps = placed.groupBy("group", "size", F.shiftright("place", 6).alias("word")).agg(
+        F.expr("bit_or(shiftleft(1L, int(place & 63)))").alias("bits")
     )
-    largest = first_per_key(sized, ["member"], [F.desc("size"), "group"]).selectExpr(
-        "member", "group AS largest", "size AS largest_size"
-    )
-    other_groups = join_lookup(sized, largest, ["member"]).where("group <> largest")
-    reached = (
-        _meet(other_groups, bitmaps.select("group", _shard_of("word"), "word", "bits"))
-        .groupBy("member", "largest", "word")
-        .agg(F.bit_or("bits").alias("bits"))
-    )
-    counted = bitmaps.selectExpr("group AS largest", "word", "bits AS counted")
-    beyond = (
-        join_lookup(reached, counted, ["largest", "word"], "left")
-        .groupBy("member")
-        .agg(F.expr("sum(bit_count(bits & ~coalesce(counted, 0)))").alias("beyond"))
-    )
-    return largest.join(beyond, "member", "left").selectExpr(
-        "member", "largest_size - 1 + coalesce(beyond, 0) AS neighbour_count"
+    bitmaps = written(bitmaps, "bitmaps")
+
+    def beyond_largest(visits: DataFrame, *visitor: str) -> DataFrame:
+        met = _meet(visits, bitmaps.select("group", _shard_of("word"), "word", "bits"))
+        reached = met.groupBy(*visitor, "largest", "word").agg(F.bit_or("bits").alias("bits"))
+        return _without_bits(reached, bitmaps.withColumnRenamed("group", "largest"), "largest")
+
+    others, is_large = placed.where("group <> largest"), F.col("size") > SHARD_SIZE
+    of_circles = beyond_largest(others.where(is_large).select("circle", "largest", "group", "size").distinct(), "circle")
+    of_circles = written(of_circles, "circle-bitmaps")
+    of_members = _without_bits(beyond_largest(others.where(~is_large), "member", "circle"), of_circles, "circle")
+    with_circles = join_lookup(members, _bit_counts(of_circles, "circle"), ["circle"], "left")
+    return with_circles.join(_bit_counts(of_members, "member"), "member", "left").selectExpr(
+        "member", "largest_size - 1 + zeroifnull(circle_bits) + zeroifnull(member_bits) AS neighbour_count"
     )
 
 
+def _circles(sized: DataFrame) -> DataFrame:
+    """Each member's ``largest`` group, a hash of its large ones as ``circle``, and a ``place`` next to its like."""
+    large = F.when(F.col("size") > SHARD_SIZE, F.xxhash64("group")).otherwise(0)
+    members = sized.groupBy("member").agg(F.bit_xor(large).alias("circle"), F.max(F.struct("size", "group")).alias("top"))
+    members = members.selectExpr("member", "circle", "top.group AS largest", "top.size AS largest_size")
+    return written(number_rows(members, ["largest", "circle", "member"]), "circles")
+
+
+def _without_bits(bitmaps: DataFrame, counted: DataFrame, owner: str) -> DataFrame:
+    """Clear the bits that are set in the bitmap of the same ``owner``."""
+    joined = join_lookup(bitmaps, counted.selectExpr(owner, "word", "bits AS counted"), [owner, "word"], "left")
+    return joined.withColumn("bits", F.expr("bits & ~zeroifnull(counted)")).where("bits <> 0").drop("counted")
+
+
+def _bit_counts(bitmaps: DataFrame, owner: str) -> DataFrame:
+    return bitmaps.groupBy(owner).agg(F.sum(F.bit_count("bits")).alias(f"{owner}_bits"))
+
+
 def page_rank(sized: DataFrame, iterations: int, damping: float) -> DataFrame:
     """PageRank ``score`` of each ``member`` of :func:`in_company`; a link weighs the groups it shares.
 
