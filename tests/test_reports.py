@@ -3,6 +3,7 @@
 import pytest
 
 from tests.support import AS_IF_LARGE, in_any_order, rows_of, sales_of, settings, stores_of
+from tillrank.analytics.items import unsold_items_in_top_stores
 from tillrank.functions.days import DayRange
 from tillrank.plans.standard import REPORT_DAYS
 from tillrank.reports import rankings, requests, statements
@@ -145,3 +146,18 @@ def test_requests_with_a_negative_limit_are_listed_and_the_rest_answered(spark,
     listed = spark.read.parquet(str(tmp_path / "rejected")).select("request_id", "reason")
     assert in_any_order(listed) == [(2, "k is negative; m is negative"), (3, "m is negative")]
     assert in_any_order(requests.lowest_stores_per_request(sales, asked)) == [(1, 1, 99, "10.00"), (3, 1, 99, "10.00")]
+
+
+def test_a_long_sql_item_list_equals_sorting_all_items(spark):
+    rows = [(DAYS.start, item % 2, item, item * 7 % 101) for item in range(24_000)]
+    statements.register_tables(sales_of(spark, "sold_date_sk store_sk item_sk quantity", rows))
+    busiest = max((0, 1), key=lambda store: sum(row[3] for row in rows[store::2]))
+    slowest = sorted((quantity, item) for _, _, item, quantity in rows[busiest::2])[:5000]
+    report = statements.slowest_items_in_top_stores(spark, 5000, 1, *DAYS)
+    assert [(row.quantity, row.item) for row in report.collect()] == [(n, f"ss_item_sk_{item}") for n, item in slowest]
+
+
+@pytest.mark.parametrize("n", [0, 5, 2**40])
+def test_unsold_items_are_the_same_beyond_the_broadcast_bound(spark, sales, n):
+    within, beyond = (in_any_order(unsold_items_in_top_stores(sales, n, DAYS, bound)) for bound in (1000, 1))
+    assert within == beyond and bool(within) == bool(n)

@@ -8,12 +8,13 @@ from tillrank.functions.pairs import pack_pairs
 from tillrank.measures import item_units, sale_lines, store_units, totals
 from tillrank.operators.aggregates import collect_bottom_m
 from tillrank.operators.broadcasting import MAX_BROADCAST_ROWS
+from tillrank.operators.joins import join_broadcast
 from tillrank.operators.ranking import lowest_with_ties, number_rows, running_total, top_per_group
 from tillrank.reports.rankings import busiest_stores, labelled, units_in_busiest_stores
 from tillrank.schemas import MONEY_TOTAL
 from tillrank.sources import files
 from tillrank.sources.text_output import write_ranking
-from tillrank.workspace import checkpoint
+from tillrank.workspace import checkpoint, written
 
 
 def items_of_busiest_stores(sales: DataFrame, n: int, days: DayRange) -> DataFrame:
@@ -52,6 +53,21 @@ def packed_item_lists(sales: DataFrame) -> DataFrame:
     )
 
 
+def packed_item_list_parts(sales: DataFrame, max_items: int) -> DataFrame:
+    """Like :func:`packed_item_lists`, with each list going on in numbered parts of at most ``max_items`` items.
+
+    No task ever holds a whole list, and a list's parts in the order of ``part_no`` join up to it.
+    """
+    if max_items < 1:
+        raise ValueError(f"max_items must be at least 1, but is {max_items}")
+    store_day = ["store_sk", "sold_date_sk"]
+    numbered = number_rows(totals(sales, [*store_day, "item_sk"], "quantity"), ["quantity", "item_sk"], store_day)
+    entries = F.sort_array(F.collect_list(F.struct("quantity", "item_sk")))
+    return numbered.groupBy(*store_day, F.expr(f"(place - 1) DIV {max_items} + 1").alias("part_no")).agg(
+        F.count("*").alias("item_count"), pack_pairs(entries).alias("pairs")
+    )
+
+
 def steepest_item_declines(sales: DataFrame, m: int, before: DayRange, after: DayRange) -> DataFrame:
     """For every store, the ``m`` items whose units fell most between two periods; no sale counts as 0."""
     in_before, in_after = before.holds("sold_date_sk"), after.holds("sold_date_sk")
@@ -70,28 +86,23 @@ def steepest_item_declines(sales: DataFrame, m: int, before: DayRange, after: Da
     return steepest.select("store_sk", "place", "item_sk", "quantity_before", "quantity_after", "decline")
 
 
-def unsold_items_in_top_stores(sales: DataFrame, n: int, days: DayRange) -> DataFrame:
+def unsold_items_in_top_stores(
+    sales: DataFrame, n: int, days: DayRange, max_broadcast_rows: int = MAX_BROADCAST_ROWS
+) -> DataFrame:
     """The items that one of the ``n`` busiest stores never sold although another store did.
 
     The least-sold report cannot show these, since it only ranks items that have a sale in the store.
     """
-    units = checkpoint(item_units(sales, days))
+    units = written(item_units(sales, days), "item-units")
     busiest = checkpoint(busiest_stores(store_units(units), n).select("store_sk", "place"))
-    if n > MAX_BROADCAST_ROWS and busiest.count() > MAX_BROADCAST_ROWS:
-        raise ValueError(f"every item is held against all chosen stores; choose at most {MAX_BROADCAST_ROWS}")
-    # Neither the broadcast nor an item's list ever holds more than the chosen stores.
-    items = (
-        units.join(F.broadcast(busiest), "store_sk", "left")
-        .groupBy("item_sk")
-        .agg(
-            F.sum("quantity").alias("chain_quantity"),
-            F.count("*").alias("selling_stores"),
-            F.collect_list(F.when(F.col("place").isNotNull(), F.col("store_sk"))).alias("sold_in"),
-        )
-    )
-    unsold_in = F.array_except(busiest.agg(F.collect_list("store_sk")).scalar(), "sold_in")
-    return items.withColumn("unsold_in", unsold_in).select(
-        F.explode("unsold_in").alias("store_sk"), "item_sk", "chain_quantity", "selling_stores"
+    items = units.groupBy("item_sk").agg(F.sum("quantity").alias("chain_quantity"), F.count("*").alias("selling_stores"))
+    # Each of these rows is either a sale's total or a row of the result.
+    offered = items.withColumn("place", F.explode(F.sequence(F.lit(1), F.lit(max(busiest.count(), 1)))))
+    sold = join_broadcast(units, busiest, ["store_sk"], "left_semi", max_broadcast_rows)
+    return (
+        join_broadcast(offered, busiest, ["place"], max_rows=max_broadcast_rows)
+        .join(sold, ["store_sk", "item_sk"], "left_anti")
+        .select("store_sk", "item_sk", "chain_quantity", "selling_stores")
     )
 
 

@@ -12,7 +12,7 @@ from tillrank.models.closures import has_closed
 from tillrank.operators.aggregates import sum_by_keys
 from tillrank.operators.joins import join_broadcast, join_lookup
 from tillrank.operators.ranking import first_per_key
-from tillrank.workspace import checkpoint
+from tillrank.workspace import checkpoint, written
 
 # A promotion with fewer training lines than this is priced like promotions in general.
 MIN_PROMOTION_LINES = 3
@@ -54,11 +54,8 @@ def predict_missing_store(sales: DataFrame, last_training_day: int) -> DataFrame
     customer and day are the smallest on its lines.
     """
     details = ["store_sk", "customer_sk", "sold_date_sk"]
-    tickets = checkpoint(
-        sale_lines(sales, ["ticket_number"], optional=details)
-        .groupBy("ticket_number")
-        .agg(*(F.min(name).alias(name) for name in details))
-    )
+    lines = sale_lines(sales, ["ticket_number"], optional=details)
+    tickets = written(lines.groupBy("ticket_number").agg(*(F.min(name).alias(name) for name in details)), "tickets")
     is_training = (F.col("store_sk").isNotNull() & (F.col("sold_date_sk") <= last_training_day)).eqNullSafe(True)
 
     training = tickets.where(is_training).withColumn("tickets", F.lit(1))

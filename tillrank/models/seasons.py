@@ -67,7 +67,7 @@ def forecast_store_revenue(sales: DataFrame, history: DayRange) -> DataFrame:
     weekly = checkpoint(sum_by_keys(lines.withColumn("week", week), ["store_sk", "week"], "net_paid"))
     past = weekly.where("week < 0")
     forecasts = (
-        _store_levels(past, _week_factors(past, history.day_count // 7))
+        _store_levels(past, _week_factors(past, history.day_count))
         .select("store_sk", "level", F.posexplode("factors.usual").alias("week", "factor"))
         .join(weekly, ["store_sk", "week"], "left")
     )
@@ -79,16 +79,16 @@ def forecast_store_revenue(sales: DataFrame, history: DayRange) -> DataFrame:
     )
 
 
-def _week_factors(past: DataFrame, full_weeks: int) -> DataFrame:
+def _week_factors(past: DataFrame, history_days: int) -> DataFrame:
     """One row with two arrays over the 52 weeks of a year, both relative to an average week.
 
     ``usual`` is the chain's median revenue in that week over the years, or 1 if it never sold then.
     ``recent`` is the same, except where last year had a spike, which would otherwise inflate the levels.
+    If the history starts within a week, that week's revenue is scaled up from the days that it has.
     """
     weeks = (
-        past.where(F.col("week") >= -full_weeks)
-        .groupBy("week")
-        .agg(F.expr("greatest(double(sum(net_paid)), 0D) AS revenue"))
+        past.groupBy("week")
+        .agg(F.expr(f"greatest(double(sum(net_paid)), 0D) * 7 / least({history_days} + 7 * week + 7, 7) AS revenue"))
         .groupBy(F.pmod("week", F.lit(WEEKS)).alias("week_of_year"))
         .agg(F.median("revenue").alias("usual"), F.expr(f"max(IF(week >= -{WEEKS}, revenue, NULL)) AS last_year"))
         .withColumn("recent", F.expr(f"IF(last_year > {SPIKE} * usual, last_year, usual)"))

@@ -1,31 +1,29 @@
 """K-means that starts from a given grouping, which MLlib's DataFrame version cannot do."""
 
-import itertools
 import math
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 
-def refine_clusters(
-    points: DataFrame, dimensions: int, k: int, max_iterations: int = 20, tolerance: float = 1e-3
-) -> DataFrame:
+def refine_clusters(points: DataFrame, dimensions: int, k: int, tolerance: float = 1e-3) -> DataFrame:
     """Improve the column ``cluster`` of points that have an array column ``features``.
 
     No step raises the summed squared distance to the cluster means, so the result is never worse than
     the start, which must have at most ``k`` clusters. It has exactly ``k`` unless there are fewer
-    distinct points. Each step reads ``points`` once and brings back one row per cluster.
+    distinct points. Each step reads ``points`` once and brings back one row per cluster. The steps end when
+    one lowers that distance by no more than the share ``tolerance``.
     """
     assigned = points.withColumn("_distance", F.lit(math.inf))
     previous_cost = math.inf
-    for iteration in itertools.count():
+    while True:
         clusters = _describe(assigned, dimensions)
         centres = [cluster.mean for cluster in clusters]
         cost = sum(cluster.cost for cluster in clusters)
         outliers = [cluster.farthest for cluster in clusters if cluster.is_mixed]
         if outliers and len(clusters) < k:
             centres.append(max(outliers).features)
-        elif not outliers or iteration >= max_iterations or previous_cost - cost <= tolerance * cost:
+        elif not outliers or previous_cost - cost <= tolerance * cost:
             return assigned.drop("_distance")
         previous_cost = cost
         assigned = _assign(points, centres)

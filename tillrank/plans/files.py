@@ -6,7 +6,7 @@ from tillrank.functions import pairs
 from tillrank.functions.parsing import field_sql, parse_field
 from tillrank.ingest import loading
 from tillrank.operators.aggregates import sum_after_join
-from tillrank.operators.ranking import top_k
+from tillrank.operators.ranking import number_rows
 from tillrank.plans.fragments import (
     DELIVERED_SALES,
     DELIVERED_STORES,
@@ -103,7 +103,7 @@ def printed_top_days(spark: SparkSession, warehouse: str) -> DataFrame:
     path = fresh_path(spark, "report")
     write_report(rankings.labelled(rankings.top_revenue_days(read_sales(spark, warehouse), K, BEST_DAYS)), path)
     lines = scan_in_order(spark, path, {"sold_date": (1, TEXT), "amount": (2, TEXT)}, TAB)
-    return top_k(lines, K, ["line_order"], "line_no").drop("line_order")
+    return number_rows(lines, ["line_order"], place="line_no").select("line_no", "sold_date", "amount")
 
 
 PRINTED_TOP_DAYS_SQL = f"""

@@ -4,7 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillrank.analytics import items
 from tillrank.plans.fragments import ITEM_UNITS, totals_of
-from tillrank.plans.standard import ASSORTMENT_DAYS, ASSORTMENT_STORES, REPORT_DAYS, YEAR_2000, YEAR_2001, M, N
+from tillrank.plans.standard import (
+    ASSORTMENT_DAYS,
+    ASSORTMENT_STORES,
+    ITEMS_PER_PART,
+    REPORT_DAYS,
+    YEAR_2000,
+    YEAR_2001,
+    M,
+    N,
+)
 from tillrank.sources.warehouse import read_sales
 from tillrank.workspace import fresh_path
 
@@ -71,6 +80,21 @@ FROM {totals_of("quantity", "store_sk sold_date_sk item_sk")} GROUP BY ALL
 """
 
 
+def packed_item_list_parts(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Each store's units per item and day as packed lists of bounded length, in numbered parts."""
+    return items.packed_item_list_parts(read_sales(spark, warehouse), ITEMS_PER_PART)
+
+
+PACKED_ITEM_LIST_PARTS_SQL = f"""
+WITH numbered AS (
+    SELECT *, row_number() OVER (PARTITION BY store_sk, sold_date_sk ORDER BY quantity, item_sk) AS place
+    FROM {totals_of("quantity", "store_sk sold_date_sk item_sk")})
+SELECT store_sk, sold_date_sk, (place - 1) // {ITEMS_PER_PART} + 1 AS part_no, count(*) AS item_count,
+       string_agg(item_sk || ',' || quantity || '|', '' ORDER BY place) AS pairs
+FROM numbered GROUP BY ALL
+"""
+
+
 def steepest_item_declines(spark: SparkSession, warehouse: str) -> DataFrame:
     """For every store, the M items whose units fell most from 2000 to 2001."""
     return items.steepest_item_declines(read_sales(spark, warehouse), M, YEAR_2000, YEAR_2001)

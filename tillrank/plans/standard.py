@@ -23,5 +23,8 @@ ASSORTMENT_DAYS = DayRange(2450815, 2452315)
 YEAR_2000 = DayRange(2451545, 2451910)
 YEAR_2001 = DayRange(2451911, 2452275)
 
+ITEMS_PER_PART = 50
+
+BOOTSTRAP_TRIALS = 200
 SAMPLE_ONE_IN = 10
 SAMPLE_SEED = 1
