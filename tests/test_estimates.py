@@ -4,10 +4,11 @@ import math
 from bisect import bisect_left, bisect_right
 from itertools import combinations
 
+import numpy as np
 import pytest
 
-from tests.support import duck, in_any_order
-from tillrank.analytics import estimates
+from tests.support import duck, in_any_order, sales_of
+from tillrank.analytics import assortments, bootstrap, estimates
 from tillrank.plans import estimates as plans
 from tillrank.plans.fragments import sold_in
 from tillrank.plans.standard import REPORT_DAYS
@@ -118,6 +119,54 @@ def test_overlap_of_assortments_far_larger_than_a_sketch(spark):
     sales = spark.range(0, 90_000, 1, 4).selectExpr(
         "stack(4, 1L, id, 2L, 89999 - id, 3L, id + 30000, 4L, -1 - id) AS (ss_store_sk, ss_item_sk)"
     )
-    overlaps = {row[:2]: row.overlap_estimate for row in estimates.approx_store_assortment_overlap(sales).collect()}
+    overlaps = {row[:2]: row.overlap_estimate for row in assortments.approx_store_assortment_overlap(sales).collect()}
     assert (overlaps[1, 2], overlaps[1, 4]) == (1, 0)
     assert overlaps[1, 3] == pytest.approx(0.5, abs=0.03)
+
+
+def test_most_similar_stores_against_all_pairs(spark, source):
+    sold = by_key(source, "SELECT ss_store_sk, list(ss_item_sk) FROM store_sales WHERE ss_item_sk IS NOT NULL GROUP BY 1")
+    items = {store: set(values[0]) for store, values in sold.items() if store is not None}
+    overlap = {a: {b: len(items[a] & items[b]) / len(items[a] | items[b]) for b in items if b != a} for a in items}
+    best = {store: sorted(overlaps.values())[-10:] for store, overlaps in overlap.items()}
+    rows = plans.most_similar_stores(spark, source).collect()
+    assert len(rows) == sum(map(len, best.values()))
+    assert all(abs(estimate - overlap[store][other]) <= 0.03 for store, _, other, estimate in rows)
+    assert np.mean([overlap[store][other] >= best[store][0] for store, _, other, _ in rows]) >= 0.9
+
+
+def test_similar_stores_are_found_among_thousands(spark):
+    # Families of four stores share 30 of their 40 items.
+    sales = spark.range(3000 * 40).selectExpr(
+        "xxhash64(id DIV 40) AS ss_store_sk", "IF(id % 40 < 30, id DIV 160 * 40 + id % 40, -id) AS ss_item_sk"
+    )
+    assert assortments.most_similar_stores(sales, 3).where("overlap_estimate = 0.6").count() >= 0.99 * 3 * 3000
+
+
+def test_rank_confidence_against_a_long_simulation(spark, source):
+    tickets = by_key(
+        source,
+        f"""WITH lines AS (SELECT *, if(ss_ticket_number IS NULL, row_number() OVER (), 0) AS line FROM store_sales),
+            tickets AS (SELECT ss_store_sk AS store, sum(ss_net_paid) AS value FROM lines WHERE {sold_in(REPORT_DAYS)}
+                        GROUP BY store, ss_ticket_number, line)
+            SELECT store, list(value::DOUBLE), sum(value) FROM tickets
+            WHERE store IS NOT NULL AND value IS NOT NULL GROUP BY store ORDER BY store""",
+    )
+    random = np.random.default_rng(0)
+    totals = np.array([random.poisson(1, (1000, len(values))) @ values for values, _ in tickets.values()])
+    shares = (totals.argsort(axis=0, kind="stable").argsort(axis=0) < 10).mean(axis=1)
+    stores, net_paid, lowest_shares, spreads = zip(*sorted(plans.store_rank_confidence(spark, source).collect()))
+    assert dict(zip(stores, net_paid)) == {store: total for store, (_, total) in tickets.items()}
+    assert lowest_shares == pytest.approx(shares, abs=0.15) and sum(lowest_shares) == pytest.approx(min(10, len(stores)))
+    assert spreads == pytest.approx([math.hypot(*values) for values, _ in tickets.values()], rel=0.2)
+
+
+def test_equal_lines_without_a_ticket_are_resampled_one_by_one_and_repeatably(spark):
+    rows = [(REPORT_DAYS.start, 1, None, 1)] * 22_500 + [(REPORT_DAYS.start, 2, 5, 1)] * 100
+    sales = sales_of(spark, "sold_date_sk store_sk ticket_number net_paid", rows)
+
+    def spreads(lines, seed):
+        stores = sorted(bootstrap.store_rank_confidence(lines, 1, REPORT_DAYS, 200, seed).collect())
+        return [round(store.spread, 6) for store in stores]
+
+    assert pytest.approx([150, 100], rel=0.2) == spreads(sales, 1) == spreads(sales.repartition(3), 1) != spreads(sales, 2)

@@ -6,20 +6,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillrank.functions.days import DayRange
+from tillrank.ingest.summaries import save_summary
 from tillrank.measures import sale_lines
-from tillrank.operators.ranking import number_rows
 from tillrank.reports.requests import RANGE, days_of_ranges
 from tillrank.schemas import MONEY, MONEY_TOTAL
-from tillrank.sources.tables import StoredTable
-from tillrank.workspace import checkpoint, shuffle_partitions
+from tillrank.workspace import checkpoint
 
 # 2**14 registers: at most 16 KB per distinct-count sketch, for a standard error of 0.8%.
 DISTINCT_SKETCH_BITS = 14
-# 2**12 hashes per assortment: the standard error of an overlap is below 0.008.
-OVERLAP_SKETCH_BITS = 12
 # Frequent-item sketches are merged in this many tasks, not in one.
 _MERGE_TASKS = 256
-_STORES_PER_BLOCK = 16
 
 
 def approx_distinct_per_store(sales: DataFrame) -> DataFrame:
@@ -32,13 +28,12 @@ def approx_distinct_per_store(sales: DataFrame) -> DataFrame:
 
 def save_daily_customers(sales: DataFrame, folder: str) -> DataFrame:
     """Store one customer sketch and line count per day, replacing the last copy, and read them back."""
-    table = StoredTable(sales.sparkSession, folder)
-    table.replace(
+    daily = (
         sale_lines(sales, ["sold_date_sk", "customer_sk"])
         .groupBy("sold_date_sk")
         .agg(F.count("*").alias("line_count"), _distinct_sketch("customer_sk").alias("customers"))
     )
-    return table.read()
+    return save_summary(daily, folder)
 
 
 def approx_customers_per_request(daily_customers: DataFrame, requests: DataFrame) -> DataFrame:
@@ -111,30 +106,5 @@ def sampled_store_revenue(sample: DataFrame, one_in: int) -> DataFrame:
     )
 
 
-def approx_store_assortment_overlap(sales: DataFrame) -> DataFrame:
-    """For every two stores, the estimated share of the items sold in either that were sold in both.
-
-    The sales are reduced to one fixed-size sketch per store. The result has a row per pair of stores,
-    so comparing the sketches costs as much as writing it; that work is spread over blocks of stores.
-    """
-    sketches = (
-        sale_lines(sales, ["store_sk", "item_sk"])
-        .groupBy("store_sk")
-        .agg(F.theta_sketch_agg("item_sk", OVERLAP_SKETCH_BITS).alias("items"))
-    )
-    stores = number_rows(sketches, ["store_sk"]).withColumn("block", F.expr(f"place DIV {_STORES_PER_BLOCK}"))
-    lower = stores.selectExpr("store_sk AS store_a", "items AS items_a", "block")
-    higher = stores.selectExpr("store_sk AS store_b", "items AS items_b", "explode(sequence(0, block)) AS block")
-    # Few bytes but much work: a fixed number of tasks keeps Spark from merging them into one.
-    tasks = shuffle_partitions(sales.sparkSession)
-    pairs = lower.join(higher.repartition(tasks, "block").hint("merge"), "block").where("store_a < store_b")
-    # Counting the shared items within the union's own sample gives equal assortments exactly 1.
-    shared = F.theta_intersection(F.theta_intersection("items_a", "items_b"), "either")
-    overlap = F.theta_sketch_estimate(shared) / F.theta_sketch_estimate("either")
-    return pairs.withColumn("either", F.theta_union("items_a", "items_b", OVERLAP_SKETCH_BITS)).select(
-        "store_a", "store_b", overlap.alias("overlap_estimate")
-    )
-
-
 def _distinct_sketch(key: str) -> Column:
     return F.hll_sketch_agg(key, DISTINCT_SKETCH_BITS)

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillrank.analytics import estimates
-from tillrank.plans.standard import REPORT_DAYS, SAMPLE_ONE_IN, SAMPLE_SEED
+from tillrank.analytics import assortments, bootstrap, estimates
+from tillrank.plans.standard import BOOTSTRAP_TRIALS, REPORT_DAYS, SAMPLE_ONE_IN, SAMPLE_SEED, K
 from tillrank.sources.warehouse import read_sales, read_table
 from tillrank.workspace import fresh_path
 
@@ -38,4 +38,14 @@ def sampled_store_revenue(spark: SparkSession, warehouse: str) -> DataFrame:
 
 def approx_store_assortment_overlap(spark: SparkSession, warehouse: str) -> DataFrame:
     """About how much the sets of items sold overlap between every two stores."""
-    return estimates.approx_store_assortment_overlap(read_sales(spark, warehouse))
+    return assortments.approx_store_assortment_overlap(read_sales(spark, warehouse))
+
+
+def most_similar_stores(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Each store's K stores with the most similar assortments, found without comparing all pairs."""
+    return assortments.most_similar_stores(read_sales(spark, warehouse), K)
+
+
+def store_rank_confidence(spark: SparkSession, warehouse: str) -> DataFrame:
+    """How surely each store belongs among the K with the lowest revenue, by resampling its tickets."""
+    return bootstrap.store_rank_confidence(read_sales(spark, warehouse), K, REPORT_DAYS, BOOTSTRAP_TRIALS, SAMPLE_SEED)
