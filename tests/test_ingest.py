@@ -4,12 +4,14 @@ from datetime import datetime
 import pytest
 from pyspark.errors import SparkRuntimeException
 
-from tests.support import in_any_order, records, rows_of, sale_line, sales_of, stopped_at, table
+from tests.support import in_any_order, records, rows_of, sale_line, sales_of, stopped_at, stores_of, table
 from tillrank.analytics.audits import sales_amount_audit
+from tillrank.ingest.channels import ChannelLedger, channel_entries
 from tillrank.ingest.corrections import CorrectedSales
 from tillrank.ingest.loading import SalesLoader, parse_number_audit
+from tillrank.ingest.stores import RefreshedStores
 from tillrank.ingest.summaries import read_summary, save_summary
-from tillrank.schemas import SALES_CORRECTIONS, STORE_SALES
+from tillrank.schemas import SALES_CORRECTIONS, SALES_FEED, STORE_SALES, TABLES
 
 SOUND = sale_line(store_sk="007", net_paid="1.005")
 
@@ -71,6 +73,23 @@ def test_a_delivery_may_be_a_single_file_or_a_folder_of_parts(spark, landing, tm
         ]
 
 
+def test_a_late_part_of_a_delivery_is_loaded_exactly_once(spark, tmp_path):
+    delivery, loader = tmp_path / "landing" / "day 1", SalesLoader(spark, str(tmp_path / "table"))
+    delivery.mkdir(parents=True)
+    for part, lines in [("p%0", 1), ("p+1", 2), ("p+1", 2)]:
+        (delivery / part).write_text(SOUND)
+        assert rows_of(loader.load(str(delivery.parent)).drop("net_paid")) == [("day 1", "loaded", lines)]
+        assert loader.sales().count() == lines
+
+
+def test_files_with_hidden_names_are_reported_and_markers_are_not(spark, landing, tmp_path):
+    (landing / "day2").mkdir()
+    for name in ("_late.dat", "day2/.part", "_SUCCESS", "day2/_SUCCESS", ".gone.dat.crc"):
+        (landing / name).write_text(SOUND)
+    ledger = SalesLoader(spark, str(tmp_path / "table")).load(str(landing))
+    assert in_any_order(ledger.where("status = 'skipped'").select("file_name")) == [("_late.dat",), ("day2/.part",)]
+
+
 def test_files_of_earlier_loads_are_not_opened_again(spark, tmp_path):
     landing, loader = tmp_path / "packed", SalesLoader(spark, str(tmp_path / "table"))
     landing.mkdir()
@@ -126,6 +145,8 @@ def test_corrections_replace_insert_and_withdraw_and_do_so_once(spark, stored, c
     assert lines_of(copy.merge(stored, corrections)) == CORRECTED
     assert lines_of(copy.merge(copy.sales(), corrections)) == CORRECTED
     assert rows_of(copy.quarantine().select("correction_id")) == [(5,)]
+    assert len(copy.versions.committed()) == 1
+    assert lines_of(copy.merge(stored.where("ss_quantity <> 50"), corrections)) == CORRECTED[:-1]
 
 
 def test_older_corrections_in_a_later_merge_do_not_win(spark, stored, corrections, tmp_path):
@@ -144,6 +165,65 @@ def test_a_saved_summary_replaces_the_last_copy_even_as_its_input(spark, tmp_pat
     assert in_any_order(read_summary(spark, str(tmp_path))) == [(10,), (11,)]
 
 
+@pytest.mark.parametrize("in_one_run", [True, False])
+def test_no_reader_sees_an_earlier_summary_and_other_files_stay(spark, tmp_path, monkeypatch, in_one_run):
+    save_summary(spark.range(100), str(tmp_path))
+    if not in_one_run:
+        monkeypatch.setattr("tillrank.sources.files._published", set())
+    save_summary(spark.range(3), str(tmp_path))
+    assert spark.read.parquet(str(tmp_path)).count() == 3
+    assert spark.read.parquet(str(tmp_path), recursiveFileLookup=True).count() == 3
+    assert len(list(tmp_path.glob("*/_SUCCESS"))) == (1 if in_one_run else 2)
+    (tmp_path / "notes.txt").write_text("not ours")
+    save_summary(spark.range(1), str(tmp_path))
+    assert (tmp_path / "notes.txt").read_text() == "not ours"
+
+
+def test_a_stopped_save_leaves_one_whole_summary(spark, tmp_path):
+    save_summary(spark.range(5), str(tmp_path))
+    for after, rows in [(False, 5), (True, 7)]:
+        with stopped_at("publish", after=after):
+            save_summary(spark.range(7), str(tmp_path))
+        assert read_summary(spark, str(tmp_path)).count() == rows
+    save_summary(spark.range(2), str(tmp_path))
+    assert spark.read.parquet(str(tmp_path), recursiveFileLookup=True).count() == 2
+
+
+def test_a_store_export_is_upserted_and_its_unsound_lines_are_kept(spark, tmp_path):
+    def line(key, floor_space, start=""):
+        return f"{key}||{start}|||||{floor_space}" + "|" * 21
+
+    stored = stores_of(spark, "store_sk floor_space", [(1, 10), (1, 10), (2, 20), (2, None), (3, 30), (None, 40)])
+    # Deliberately corrupted lines, made up for this test.
+    unsound = [line(3, "x"), line(3, 31, "2001-02-29"), line("", 5), line(3, 32)[:-1], ""]
+    lines = [*unsound, line("01", 10) + "|", line(1, 11), line(2, 20), line(4, "")]
+    export = spark.createDataFrame(enumerate(lines), "line_no bigint, line string")
+    table = RefreshedStores(spark, str(tmp_path))
+    refreshed = table.refresh(stored, export)
+    assert in_any_order(refreshed.select("s_store_sk", "s_floor_space", "outcome")) == [
+        (1, 10, "unchanged"),
+        (2, 20, "updated"),
+        (3, 30, "kept"),
+        (4, None, "added"),
+        (None, 40, "kept"),
+    ]
+    assert in_any_order(table.quarantine().drop("fault")) == list(enumerate(unsound))
+    assert in_any_order(table.refresh(refreshed, export).drop("outcome")) == in_any_order(refreshed.drop("outcome"))
+
+
+def test_ledger_and_quarantine_hold_every_entry_of_every_channel_once(spark, tmp_path):
+    entry = "sold_date_sk store_sk item_sk quantity"
+    sales = sales_of(spark, entry, [(1, 1, 7, 1), (1, 1, 7, 1), (None, 1, 7, 9)])
+    feed = table(spark, SALES_FEED, records(f"message_id {entry}", [(1, 1, 1, 7, 10), (2, 1, 1, None, 9)] * 2))
+    texts = [(sale_line(sold_date_sk=1, store_sk="01", item_sk=7, quantity=-100),), ("",)]
+    tallies = table(spark, TABLES["store_item_lists"], records("store_sk sold_date_sk pairs", [(1, 1, "7,1000||8,1|7")]))
+    ledger = ChannelLedger(spark, str(tmp_path))
+    ledger.replace(channel_entries(sales, feed, spark.createDataFrame(texts, "value string"), tallies))
+    assert in_any_order(ledger.item_totals()) == [(1, 7, 2, 10, -100, 1000, 912), (1, 8, 0, 0, 0, 1, 1)]
+    assert ledger.ledger().count() == 6
+    assert in_any_order(ledger.quarantine().select("channel")) == [("feed",), ("file",), ("stored",), ("tally",)]
+
+
 def test_failing_lines_are_written_with_the_rules_they_fail(spark, tmp_path):
     columns = "item_sk quantity sales_price ext_sales_price coupon_amt net_paid"
     rows = [(1, 2, 5, 10, 1, 9), (2, 2, 5, 11, 1, 9), (3, None, 5, 10, 1, 8), (4, None, 5, 10, None, 8)]

@@ -1,15 +1,22 @@
 """Loading, correcting and summarising the sales."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tillrank.ingest import corrections, summaries
+from tillrank.ingest.channels import CHANNELS, ChannelLedger, channel_entries
 from tillrank.ingest.layout import cluster_by_day
 from tillrank.ingest.loading import SalesLoader
+from tillrank.ingest.stores import RefreshedStores
 from tillrank.measures import item_units
+from tillrank.plans.files import EXPLODE_PAIRS_SQL
 from tillrank.plans.fragments import (
     DELIVERED_SALES,
+    DELIVERED_STORES,
     ITEM_UNITS,
+    MESSAGES,
     SALES_COLUMNS,
+    STORE_COLUMNS,
     STORE_REVENUE,
     WINNING_CORRECTIONS,
     lowest_stores_report,
@@ -17,7 +24,7 @@ from tillrank.plans.fragments import (
 )
 from tillrank.plans.standard import REPORT_DAYS, K
 from tillrank.reports.rankings import labelled, rank_lowest_stores
-from tillrank.schemas import STORE_SALES
+from tillrank.schemas import STORE, STORE_SALES
 from tillrank.sources.replay import restore_named_sales_files
 from tillrank.sources.warehouse import read_sales, read_table
 from tillrank.workspace import fresh_path
@@ -28,16 +35,16 @@ def load_sales_with_quarantine(spark: SparkSession, warehouse: str) -> DataFrame
     return SalesLoader(spark, fresh_path(spark, "loaded")).load(restore_named_sales_files(spark, warehouse))
 
 
-_HAS_BAD_NUMBER = " OR ".join(
-    f"(pieces[{at}] <> '' AND {name} IS NULL)" for at, name in enumerate(STORE_SALES.names, 1)
-)
+def _has_unreadable_field(schema: StructType) -> str:
+    return " OR ".join(f"(pieces[{at}] <> '' AND {name} IS NULL)" for at, name in enumerate(schema.names, 1))
+
 
 LOAD_SALES_WITH_QUARANTINE_SQL = f"""
 WITH checked AS (
     SELECT file_name, ss_net_paid,
            CASE WHEN line = '' THEN 'blank'
                 WHEN NOT (len(pieces) = 23 OR (len(pieces) = 24 AND pieces[24] = '')) THEN 'field_count'
-                WHEN {_HAS_BAD_NUMBER} THEN 'bad_number'
+                WHEN {_has_unreadable_field(STORE_SALES)} THEN 'bad_number'
                 ELSE 'loaded' END AS status
     FROM {DELIVERED_SALES})
 SELECT file_name, status, count(*) AS line_count,
@@ -102,3 +109,50 @@ SELECT store_sk, earlier.net_paid AS net_paid_before, later.net_paid AS net_paid
        earlier.place AS place_before, later.place AS place_after
 FROM earlier FULL JOIN later USING (store_sk)
 """
+
+
+def refresh_store_from_export(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Write a copy of the store table with the delivered store file upserted, showing what changed."""
+    refreshed = RefreshedStores(spark, fresh_path(spark, "stores"))
+    return refreshed.refresh(read_table(spark, warehouse, "store"), read_table(spark, warehouse, "store_text"))
+
+
+_EQUALS_STORED = " AND ".join(f"store.{name} IS NOT DISTINCT FROM delivered.{name}" for name in STORE.names)
+
+REFRESH_STORE_FROM_EXPORT_SQL = f"""
+WITH delivered AS (
+    SELECT {STORE_COLUMNS} FROM {DELIVERED_STORES}
+    WHERE (len(pieces) = 29 OR (len(pieces) = 30 AND pieces[30] = ''))
+      AND s_store_sk IS NOT NULL AND NOT ({_has_unreadable_field(STORE)})
+    QUALIFY row_number() OVER (PARTITION BY s_store_sk ORDER BY line_no) = 1)
+SELECT delivered.*,
+       CASE WHEN count(store.s_store_sk) = 0 THEN 'added'
+            WHEN bool_and({_EQUALS_STORED}) THEN 'unchanged' ELSE 'updated' END AS outcome
+FROM delivered LEFT JOIN store ON store.s_store_sk = delivered.s_store_sk GROUP BY ALL
+UNION ALL
+SELECT {STORE_COLUMNS}, 'kept' FROM store ANTI JOIN delivered USING (s_store_sk)
+"""
+
+
+def consolidate_sales_channels(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Write stored sales, till feed, delivered files and tallies as one ledger, and total it per store and item."""
+    lines = read_table(spark, warehouse, "store_sales_text").selectExpr("line AS value")
+    feed, tallies = (read_table(spark, warehouse, name) for name in ("store_sales_feed", "store_item_lists"))
+    ledger = ChannelLedger(spark, fresh_path(spark, "channels"))
+    ledger.replace(channel_entries(read_sales(spark, warehouse), feed, lines, tallies))
+    return ledger.item_totals()
+
+
+_ENTRY = "ss_sold_date_sk, ss_store_sk, ss_item_sk, ss_quantity"
+_BY_CHANNEL = ", ".join(f"sum(if(channel = '{name}', units, 0))::BIGINT AS {name}_quantity" for name in CHANNELS)
+
+CONSOLIDATE_SALES_CHANNELS_SQL = f"""
+WITH entries(channel, sold_date_sk, store_sk, item_sk, units) AS (
+    SELECT 'stored', {_ENTRY} FROM store_sales
+    UNION ALL SELECT 'feed', {_ENTRY} FROM {MESSAGES}
+    UNION ALL SELECT 'file', {_ENTRY} FROM {DELIVERED_SALES}
+    UNION ALL SELECT 'tally', sold_date_sk, store_sk, item_sk, quantity FROM ({EXPLODE_PAIRS_SQL}))
+SELECT store_sk, item_sk, {_BY_CHANNEL}, sum(units)::BIGINT AS quantity
+FROM entries WHERE sold_date_sk IS NOT NULL AND store_sk IS NOT NULL AND item_sk IS NOT NULL AND units IS NOT NULL
+GROUP BY ALL
+"""
