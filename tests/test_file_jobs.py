@@ -51,10 +51,14 @@ def store_file(tmp_path):
         ("top-days", ["5"], "ss_sold_date_sk_2451546\t9.70\nss_sold_date_sk_2451545\t1.56\n"),
         ("top-stores-lookup", ["5"], "7\t900\t12.50\n"),
         ("top-stores-all-listed", ["5"], "7\t12.50\t800\n3\t0.00\t50\n10\t-3.00\t700\n"),
+        ("sql-lowest-stores", ["2"], "ss_store_sk_3\t\nss_store_sk_10\t-3.00\n"),
+        ("sql-slowest-items", ["1", "2"], "ss_store_sk_7\tss_item_sk_9\t4\nss_store_sk_10\tss_item_sk_9\t-1\n"),
+        ("sql-top-days", ["1"], "ss_sold_date_sk_2451546\t9.70\n"),
+        ("sql-top-stores", ["3"], "7\t900\t12.50\n7\t800\t12.50\n10\t700\t-3.00\n"),
     ],
 )
 def test_a_command_writes_one_tab_separated_file(spark, sales_folder, store_file, tmp_path, command, limits, expected):
-    inputs = [sales_folder, store_file] if command.startswith("top-stores") else [sales_folder]
+    inputs = [sales_folder, store_file] if "top-stores" in command else [sales_folder]
     assert cli.main([command, *limits, "2000-01-01", "2451546", *map(str, inputs), str(tmp_path / "out")]) == 0
     assert text_of(tmp_path / "out") == [expected]
 
@@ -118,6 +122,10 @@ def test_a_stopped_bundle_redoes_only_the_missing_reports(spark, warehouse, tmp_
     assert in_any_order(resumed) == in_any_order(undisturbed)
     with pytest.raises(FileExistsError, match="other arguments"):
         bundle.run_all_reports(sales, stores, bundle.BundleSettings(5, 2, 2, REPORT_DAYS, BEST_DAYS), str(folder))
+    for other_inputs in [(sales.where("ss_quantity <> 7"), stores), (sales, stores.limit(100))]:
+        with pytest.raises(FileExistsError, match="other inputs"):
+            bundle.run_all_reports(*other_inputs, arguments, str(folder))
+    bundle.run_all_reports(sales.repartition(3), stores, arguments, str(folder))
 
 
 def test_the_files_of_a_full_ranking_follow_each_other(spark, warehouse, tmp_path):
@@ -144,6 +152,10 @@ def test_a_users_own_query_runs_on_the_files(spark, sales_folder, store_file, tm
 def test_the_other_commands(spark, warehouse, sales_folder, store_file, tmp_path, capsys):
     assert cli.main(["all-reports", "1", "1", "1", *map(str, (*DAYS, sales_folder, store_file, tmp_path / "all"))]) == 0
     assert text_of(tmp_path / "all" / "top_stores") == ["1\t7\t800\t12.50\n"]
+    two_ranges = [*map(str, (0, 0, sales_folder, store_file, tmp_path / "two")), "--best-days", "2451545", "2451545"]
+    assert cli.main(["all-reports", "1", "1", "1", *two_ranges]) == 0
+    assert [text_of(tmp_path / "two" / name) for name in ("top_days", "top_stores")] == [["1\t2451545\t1.56\n"], [""]]
+    assert cli.main(["refresh-stores", f"{warehouse}/store.parquet", str(store_file), str(tmp_path / "stores")]) == 0
     assert cli.main(["load", str(sales_folder), str(tmp_path / "loaded")]) == 0
     tables = [f"{warehouse}/store_sales.parquet", f"{warehouse}/store_sales_corrections.parquet"]
     assert cli.main(["merge-corrections", *tables, str(tmp_path / "corrected")]) == 0

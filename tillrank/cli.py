@@ -16,12 +16,13 @@ from pyspark.sql.types import StructType
 from tillrank.functions.days import EPOCH_DAY_KEY, DayRange
 from tillrank.ingest.corrections import CorrectedSales
 from tillrank.ingest.loading import SalesLoader
+from tillrank.ingest.stores import RefreshedStores
 from tillrank.plans import all_plans
-from tillrank.reports import bundle, file_jobs, statements
+from tillrank.reports import bundle, file_jobs, sql_jobs
 from tillrank.schemas import SALES_CORRECTIONS, SALES_FEED, STORE, STORE_SALES
 from tillrank.session import get_session
 from tillrank.sources import files
-from tillrank.sources.delimited import scan_delimited
+from tillrank.sources.delimited import numbered_lines, scan_delimited
 from tillrank.sources.sales_files import ALL_REPORT_COLUMNS, sales_in
 from tillrank.sources.text_output import write_ranking
 from tillrank.streaming import rankings as live_rankings
@@ -40,13 +41,22 @@ def day(text: str) -> int:
 
 
 def all_reports(
-    spark: SparkSession, k: int, m: int, n: int, start: int, end: int, sales_path: str, store_path: str, folder: str
+    spark: SparkSession,
+    k: int,
+    m: int,
+    n: int,
+    days: DayRange,
+    sales_path: str,
+    store_path: str,
+    folder: str,
+    best_days: DayRange | None = None,
 ) -> DataFrame:
     """Write all four reports; after a stop, the same command redoes only the missing ones."""
-    days = DayRange(start, end)
-    settings = bundle.BundleSettings(k, m, n, days, days)
+    best_days = best_days or days
+    settings = bundle.BundleSettings(k, m, n, days, best_days)
+    both_ranges = DayRange(min(days.start, best_days.start), max(days.end, best_days.end))
     # Parse the text once, and let the reports share the few columns that they use.
-    sales = sales_in(spark.read.text(sales_path), days, ALL_REPORT_COLUMNS).persist()
+    sales = sales_in(spark.read.text(sales_path), both_ranges, ALL_REPORT_COLUMNS).persist()
     try:
         return bundle.run_all_reports(sales, scan_delimited(spark, store_path, STORE), settings, folder)
     finally:
@@ -57,7 +67,7 @@ def sql(spark: SparkSession, statement_file: str, sales_path: str, store_path: s
     """Run a query of your own on the files, as the tables store_sales and store, and write its rows."""
     files.require_absent(spark, output_path)
     statement = Path(statement_file).read_text(encoding="utf-8")
-    statements.register_tables(scan_delimited(spark, sales_path, STORE_SALES), scan_delimited(spark, store_path, STORE))
+    sql_jobs.register_files(spark, sales_path, store_path)
     result = checkpoint(spark.sql(statement))
     write_ranking(result.toDF(*(f"field_{number}" for number, _ in enumerate(result.columns))), output_path)
     return result
@@ -73,6 +83,12 @@ def merge_corrections(sales: DataFrame, corrections: DataFrame, folder: str) ->
     return CorrectedSales(sales.sparkSession, folder).merge(sales, corrections)
 
 
+def refresh_stores(stores: DataFrame, store_path: str, folder: str) -> DataFrame:
+    """Keep a copy of the store table with the sound lines of a new store file upserted."""
+    export = numbered_lines(stores.sparkSession, store_path)
+    return RefreshedStores(stores.sparkSession, folder).refresh(stores, export).groupBy("outcome").count()
+
+
 def run(spark: SparkSession, plan: str, warehouse: str, output_path: str) -> DataFrame:
     """Run one of the ready-made plans on a warehouse, and write its result as Parquet."""
     plans = all_plans()
@@ -90,9 +106,14 @@ COMMANDS: dict[str, Callable[..., DataFrame | LiveTable]] = {
     "top-stores-lookup": file_jobs.top_stores_lookup,
     "top-stores-all-listed": file_jobs.top_stores_all_listed,
     "all-reports": all_reports,
+    "sql-lowest-stores": sql_jobs.lowest_revenue_stores,
+    "sql-slowest-items": sql_jobs.slowest_items_in_top_stores,
+    "sql-top-days": sql_jobs.top_revenue_days,
+    "sql-top-stores": sql_jobs.top_stores,
     "sql": sql,
     "load": load,
     "merge-corrections": merge_corrections,
+    "refresh-stores": refresh_stores,
     # Each of these takes in what has arrived since its last run and then stops, which suits a scheduler.
     "follow-lowest-stores": live_rankings.lowest_revenue_stores,
     "follow-slowest-items": live_rankings.slowest_items_in_top_stores,
@@ -118,6 +139,10 @@ class Argument:
     words: int | None = None
 
 
+def _day_range(meaning: str) -> Argument:
+    return Argument(meaning, day, lambda _, ends: DayRange(*ends), words=2)
+
+
 def _table(meaning: str, schema: StructType) -> Argument:
     return Argument(meaning, open=lambda spark, path: spark.read.schema(schema).parquet(path))
 
@@ -132,7 +157,8 @@ ARGUMENTS = {
     "n": Argument("how many of the busiest stores", int),
     "start": Argument("first day, as a day key or yyyy-mm-dd", day),
     "end": Argument("last day, as a day key or yyyy-mm-dd", day),
-    "days": Argument("first and last day, as day keys or yyyy-mm-dd", day, lambda _, ends: DayRange(*ends), words=2),
+    "days": _day_range("first and last day, as day keys or yyyy-mm-dd"),
+    "best_days": _day_range("first and last day of the best-days report, if they differ from the others'"),
     "sales_path": Argument("a pipe-delimited sales file, or a folder of them"),
     "store_path": Argument("a pipe-delimited store file, or a folder of them"),
     "sales": _table("the Parquet table of sales", STORE_SALES),
@@ -150,15 +176,15 @@ ARGUMENTS = {
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """One command per job, whose arguments are the job's required parameters in their order."""
+    """One command per job, whose arguments are the job's parameters in their order; those with a default are options."""
     parser = argparse.ArgumentParser(prog="tillrank", description="Rank retail sales with Spark.")
     commands = parser.add_subparsers(dest="command", metavar="command", required=True)
     for name, job in COMMANDS.items():
         command = commands.add_parser(name, help=_summary(job), description=_description(job))
         for parameter in inspect.signature(job).parameters.values():
-            if parameter.name != "spark" and parameter.default is parameter.empty:
-                argument = ARGUMENTS[parameter.name]
-                command.add_argument(parameter.name, type=argument.parse, nargs=argument.words, help=argument.meaning)
+            if argument := ARGUMENTS.get(parameter.name):
+                flag = parameter.name if parameter.default is parameter.empty else f"--{parameter.name.replace('_', '-')}"
+                command.add_argument(flag, type=argument.parse, nargs=argument.words, help=argument.meaning)
     commands.add_parser("plans", help="List the ready-made plans.")
     return parser
 
@@ -181,7 +207,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _call(job: Callable[..., DataFrame | LiveTable], given: dict[str, Any]) -> DataFrame:
     spark = get_session()
-    arguments = {name: ARGUMENTS[name].open(spark, value) for name, value in given.items()}
+    arguments = {name: ARGUMENTS[name].open(spark, value) for name, value in given.items() if value is not None}
     if "spark" in inspect.signature(job).parameters:
         arguments["spark"] = spark
     result = job(**arguments)

@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 
 from tillrank.functions.days import DayRange
 from tillrank.measures import floor_spaces, store_revenue
+from tillrank.operators.fingerprints import fingerprint
 from tillrank.operators.ranking import require_limits
 from tillrank.operators.unions import union_tagged
 from tillrank.reports import rankings
 from tillrank.schemas import MONEY_TOTAL
 from tillrank.sources import files
+from tillrank.sources.sales_files import ALL_REPORT_COLUMNS
 from tillrank.sources.text_output import TAB, write_report
 from tillrank.workspace import checkpoint
 
@@ -42,11 +44,14 @@ class BundleSettings:
 def run_all_reports(sales: DataFrame, stores: DataFrame, settings: BundleSettings, folder: str) -> DataFrame:
     """Write each report to ``folder/<report>`` and return them all, as read back from there.
 
-    A report's folder appears only when it is complete, so a rerun redoes just the missing ones.
+    A report's folder appears only when it is complete, so a rerun redoes just the missing ones. A folder that
+    was begun with other settings, or with other rows in the columns that the reports use, is refused.
     """
     spark = sales.sparkSession
     k, days = settings.k, settings.days
-    files.claim(spark, folder, "all_reports", k, settings.m, settings.n, *days, *settings.best_days)
+    reported = sales.where(days.holds("ss_sold_date_sk") | settings.best_days.holds("ss_sold_date_sk"))
+    inputs = fingerprint(reported.select("ss_sold_date_sk", *ALL_REPORT_COLUMNS)), fingerprint(floor_spaces(stores))
+    files.claim(spark, folder, "all_reports", k, settings.m, settings.n, *days, *settings.best_days, *inputs)
 
     @cache
     def revenue() -> DataFrame:
