@@ -103,13 +103,17 @@ def test_a_seed_repeats_a_sample(spark, warehouse, tmp_path):
     assert draw("first", 4) == draw("again", 4) != draw("other", 5)
 
 
-def test_assortment_overlap_of_every_two_stores(spark, source):
+def assortments_in(warehouse) -> dict[int, set]:
     sold = by_key(
-        source,
+        warehouse,
         """SELECT ss_store_sk, list(ss_item_sk) FROM store_sales
            WHERE ss_store_sk IS NOT NULL AND ss_item_sk IS NOT NULL GROUP BY 1""",
     )
-    items = {store: set(values[0]) for store, values in sold.items()}
+    return {store: set(values[0]) for store, values in sold.items()}
+
+
+def test_assortment_overlap_of_every_two_stores(spark, source):
+    items = assortments_in(source)
     rows = plans.approx_store_assortment_overlap(spark, source).collect()
     assert sorted(row[:2] for row in rows) == list(combinations(sorted(items), 2))
     assert max(abs(overlap - len(items[a] & items[b]) / len(items[a] | items[b])) for a, b, overlap in rows) <= 0.03
@@ -125,8 +129,7 @@ def test_overlap_of_assortments_far_larger_than_a_sketch(spark):
 
 
 def test_most_similar_stores_against_all_pairs(spark, source):
-    sold = by_key(source, "SELECT ss_store_sk, list(ss_item_sk) FROM store_sales WHERE ss_item_sk IS NOT NULL GROUP BY 1")
-    items = {store: set(values[0]) for store, values in sold.items() if store is not None}
+    items = assortments_in(source)
     overlap = {a: {b: len(items[a] & items[b]) / len(items[a] | items[b]) for b in items if b != a} for a in items}
     best = {store: sorted(overlaps.values())[-10:] for store, overlaps in overlap.items()}
     rows = plans.most_similar_stores(spark, source).collect()
@@ -157,7 +160,8 @@ def test_rank_confidence_against_a_long_simulation(spark, source):
     shares = (totals.argsort(axis=0, kind="stable").argsort(axis=0) < 10).mean(axis=1)
     stores, net_paid, lowest_shares, spreads = zip(*sorted(plans.store_rank_confidence(spark, source).collect()))
     assert dict(zip(stores, net_paid)) == {store: total for store, (_, total) in tickets.items()}
-    assert lowest_shares == pytest.approx(shares, abs=0.15) and sum(lowest_shares) == pytest.approx(min(10, len(stores)))
+    assert lowest_shares == pytest.approx(shares, abs=0.15)
+    assert sum(lowest_shares) == pytest.approx(min(10, len(stores)))
     assert spreads == pytest.approx([math.hypot(*values) for values, _ in tickets.values()], rel=0.2)
 
 
@@ -169,4 +173,5 @@ def test_equal_lines_without_a_ticket_are_resampled_one_by_one_and_repeatably(sp
         stores = sorted(bootstrap.store_rank_confidence(lines, 1, REPORT_DAYS, 200, seed).collect())
         return [round(store.spread, 6) for store in stores]
 
-    assert pytest.approx([150, 100], rel=0.2) == spreads(sales, 1) == spreads(sales.repartition(3), 1) != spreads(sales, 2)
+    assert spreads(sales, 1) == pytest.approx([150, 100], rel=0.2)
+    assert spreads(sales, 1) == spreads(sales.repartition(3), 1) != spreads(sales, 2)

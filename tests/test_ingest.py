@@ -216,7 +216,7 @@ def test_ledger_and_quarantine_hold_every_entry_of_every_channel_once(spark, tmp
     sales = sales_of(spark, entry, [(1, 1, 7, 1), (1, 1, 7, 1), (None, 1, 7, 9)])
     feed = table(spark, SALES_FEED, records(f"message_id {entry}", [(1, 1, 1, 7, 10), (2, 1, 1, None, 9)] * 2))
     texts = [(sale_line(sold_date_sk=1, store_sk="01", item_sk=7, quantity=-100),), ("",)]
-    tallies = table(spark, TABLES["store_item_lists"], records("store_sk sold_date_sk pairs", [(1, 1, "7,1000||8,1|7")]))
+    tallies = table(spark, TABLES["store_item_lists"], [{"store_sk": 1, "sold_date_sk": 1, "pairs": "7,1000||8,1|7"}])
     ledger = ChannelLedger(spark, str(tmp_path))
     ledger.replace(channel_entries(sales, feed, spark.createDataFrame(texts, "value string"), tallies))
     assert in_any_order(ledger.item_totals()) == [(1, 7, 2, 10, -100, 1000, 912), (1, 8, 0, 0, 0, 1, 1)]

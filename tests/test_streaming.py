@@ -74,7 +74,8 @@ def test_an_append_that_is_stopped_within_a_batch_is_resumed(spark, till, folder
     with pytest.raises(StreamingQueryException, match="stopped"):
         tables.append_sales_once(failing, folder).finish()
     assert in_any_order(tables.read_appended(spark, folder).select("message_id")) == [(1,), (2,)]
-    assert in_any_order(tables.append_sales_once(feed, folder).finish().select("message_id")) == [(1,), (2,), (3,), (4,)]
+    resumed = tables.append_sales_once(feed, folder).finish()
+    assert in_any_order(resumed.select("message_id")) == [(1,), (2,), (3,), (4,)]
     (tmp_path / "empty").mkdir()
     nothing = spark.readStream.schema(SALES_FEED).parquet(str(tmp_path / "empty"))
     assert tables.append_sales_once(nothing, str(tmp_path / "early")).finish().isEmpty()

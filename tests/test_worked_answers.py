@@ -255,7 +255,7 @@ def test_the_median_ticket_is_the_lower_middle_one(check):
 
 def test_corrections_void_lines_and_move_them_into_the_period(check):
     line = "ticket_number item_sk sold_date_sk store_sk net_paid"
-    sales = line, [(1, 1, DAY, 1, 1), (1, 1, DAY, 1, 1), (2, 1, DAY, 2, 5), (3, 1, LAST + 1, 2, 9), (None, 1, DAY, 2, 1)]
+    sales = line, [(1, 1, DAY, 1, 1)] * 2 + [(2, 1, DAY, 2, 5), (3, 1, LAST + 1, 2, 9), (None, 1, DAY, 2, 1)]
     early, late = datetime(2003, 1, 1), datetime(2003, 1, 2)
     changes = [(9, early, False, 1, 1, DAY, 1, 7), (1, late, True, 1, 1, DAY, 1, 7), (2, late, False, 3, 1, LAST, 3, 6)]
     changes += [(3, late, False, None, 1, DAY, 4, 1)]

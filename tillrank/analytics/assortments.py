@@ -55,8 +55,8 @@ def most_similar_stores(sales: DataFrame, k: int, orderings: int = 16) -> DataFr
         "theta_sketch_estimate(items) AS item_count",
     )
     lined_up = number_rows(keyed, ["sort_key", "item_count", "store_sk"], ["ordering"])
-    reach = min(k, stores.count())
-    followers = lined_up.selectExpr("ordering", "store_sk AS other", f"explode(sequence(place, place + {reach})) AS place")
+    following = f"explode(sequence(place, place + {min(k, stores.count())})) AS place"
+    followers = lined_up.selectExpr("ordering", "store_sk AS other", following)
     pairs = (
         followers.join(lined_up, ["ordering", "place"])
         .where("store_sk <> other")

@@ -95,8 +95,10 @@ def unsold_items_in_top_stores(
     """
     units = written(item_units(sales, days), "item-units")
     busiest = checkpoint(busiest_stores(store_units(units), n).select("store_sk", "place"))
-    items = units.groupBy("item_sk").agg(F.sum("quantity").alias("chain_quantity"), F.count("*").alias("selling_stores"))
-    # Each of these rows is either a sale's total or a row of the result.
+    items = units.groupBy("item_sk").agg(
+        F.sum("quantity").alias("chain_quantity"), F.count("*").alias("selling_stores")
+    )
+    # Each of these rows either matches an item total or is a row of the result, so none is made in vain.
     offered = items.withColumn("place", F.explode(F.sequence(F.lit(1), F.lit(max(busiest.count(), 1)))))
     sold = join_broadcast(units, busiest, ["store_sk"], "left_semi", max_broadcast_rows)
     return (

@@ -176,14 +176,15 @@ ARGUMENTS = {
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """One command per job, whose arguments are the job's parameters in their order; those with a default are options."""
+    """One command per job, with the job's parameters in their order. Those with a default become options."""
     parser = argparse.ArgumentParser(prog="tillrank", description="Rank retail sales with Spark.")
     commands = parser.add_subparsers(dest="command", metavar="command", required=True)
     for name, job in COMMANDS.items():
         command = commands.add_parser(name, help=_summary(job), description=_description(job))
         for parameter in inspect.signature(job).parameters.values():
             if argument := ARGUMENTS.get(parameter.name):
-                flag = parameter.name if parameter.default is parameter.empty else f"--{parameter.name.replace('_', '-')}"
+                is_option = parameter.default is not parameter.empty
+                flag = f"--{parameter.name.replace('_', '-')}" if is_option else parameter.name
                 command.add_argument(flag, type=argument.parse, nargs=argument.words, help=argument.meaning)
     commands.add_parser("plans", help="List the ready-made plans.")
     return parser
@@ -191,7 +192,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run a command, show the start of its result and return the exit code."""
-    given = vars(build_parser().parse_args(argv))
+    given = {name: value for name, value in vars(build_parser().parse_args(argv)).items() if value is not None}
     command = given.pop("command")
     if command == "plans":
         for name, plan in sorted(all_plans().items()):
@@ -207,7 +208,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _call(job: Callable[..., DataFrame | LiveTable], given: dict[str, Any]) -> DataFrame:
     spark = get_session()
-    arguments = {name: ARGUMENTS[name].open(spark, value) for name, value in given.items() if value is not None}
+    arguments = {name: ARGUMENTS[name].open(spark, value) for name, value in given.items()}
     if "spark" in inspect.signature(job).parameters:
         arguments["spark"] = spark
     result = job(**arguments)

@@ -99,8 +99,8 @@ def neighbour_counts(sized: DataFrame) -> DataFrame:
         return _without_bits(reached, bitmaps.withColumnRenamed("group", "largest"), "largest")
 
     others, is_large = placed.where("group <> largest"), F.col("size") > SHARD_SIZE
-    of_circles = beyond_largest(others.where(is_large).select("circle", "largest", "group", "size").distinct(), "circle")
-    of_circles = written(of_circles, "circle-bitmaps")
+    circle_visits = others.where(is_large).select("circle", "largest", "group", "size").distinct()
+    of_circles = written(beyond_largest(circle_visits, "circle"), "circle-bitmaps")
     of_members = _without_bits(beyond_largest(others.where(~is_large), "member", "circle"), of_circles, "circle")
     with_circles = join_lookup(members, _bit_counts(of_circles, "circle"), ["circle"], "left")
     return with_circles.join(_bit_counts(of_members, "member"), "member", "left").selectExpr(
@@ -110,8 +110,8 @@ def neighbour_counts(sized: DataFrame) -> DataFrame:
 
 def _circles(sized: DataFrame) -> DataFrame:
     """Each member's ``largest`` group, a hash of its large ones as ``circle``, and a ``place`` next to its like."""
-    large = F.when(F.col("size") > SHARD_SIZE, F.xxhash64("group")).otherwise(0)
-    members = sized.groupBy("member").agg(F.bit_xor(large).alias("circle"), F.max(F.struct("size", "group")).alias("top"))
+    circle = F.bit_xor(F.when(F.col("size") > SHARD_SIZE, F.xxhash64("group")).otherwise(0)).alias("circle")
+    members = sized.groupBy("member").agg(circle, F.max(F.struct("size", "group")).alias("top"))
     members = members.selectExpr("member", "circle", "top.group AS largest", "top.size AS largest_size")
     return written(number_rows(members, ["largest", "circle", "member"]), "circles")
 
