@@ -13,12 +13,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Texts are worked on in batches of about this size, so a task's memory does not depend on its partition.
 BATCH_BYTES = 2 * 2**20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Batches = Iterable[pa.RecordBatch]
 
 
-def export_library(spark: SparkSession) -> None:
-    """Let Python workers import this library from where this process found it, if they can see that folder."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Let Python workers import this library from where this process found it, and send them small batches.
+
+    Spark's default is 64 MB, of which the JVM and the worker each hold on to several copies for every task.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, str(BATCH_BYTES))
     environment = spark.sparkContext.environment
     known = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
     environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys([*known, str(Path(__file__).resolve().parents[2])]))
@@ -26,8 +32,14 @@ def export_library(spark: SparkSession) -> None:
 
 def map_partitions(df: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """Turn each partition's stream of Arrow batches into another."""
-    export_library(df.sparkSession)
-    return df.mapInArrow(function, schema)
+
+    def apply(batches: Batches) -> Batches:
+        yield from function(batches)
+        # The worker lives on, idle or with other work.
+        pa.default_memory_pool().release_unused()
+
+    prepare_workers(df.sparkSession)
+    return df.mapInArrow(apply, schema)
 
 
 def map_texts(df: DataFrame, function: Callable[[pa.RecordBatch], dict], schema: str) -> DataFrame:

@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillrank.llm.batches import Batches, Words, bounded, map_partitions, run_bounds
@@ -48,18 +48,16 @@ def freeze(*arrays: np.ndarray) -> bytes:
     return b"".join([*blocks, compressor.flush()])
 
 
-def thaw(frozen: bytes) -> list[np.ndarray]:
-    """The int64 arrays that :func:`freeze` was given."""
+def thaw(frozen: bytes) -> Iterator[np.ndarray]:
+    """The int64 arrays that :func:`freeze` was given, one at a time."""
     data = np.frombuffer(zstandard.ZstdDecompressor().decompressobj().decompress(frozen), np.uint8)
     position = 8 + 24 * int(data[:8].view("<i8")[0])
-    arrays = []
     for length, width, rising in data[8:position].view("<i8").reshape(-1, 3).tolist():
         values = np.zeros(length, "<i8")
         for plane in range(width):
             values.view(np.uint8)[plane::8] = data[position : position + length]
             position += length
-        arrays.append(values.cumsum() if rising else values)
-    return arrays
+        yield values.cumsum(out=values) if rising else values
 
 
 def rank(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -85,10 +83,11 @@ class Parcel:
     @classmethod
     def of(cls, bigrams: np.ndarray, add_up: bool) -> "Parcel":
         """With ``add_up``, equal bigrams become one, with the sum of their values."""
-        (contexts, context_codes), (words, word_codes) = rank(bigrams[0]), rank(bigrams[1])
-        pairs = context_codes << 32 | word_codes
-        order = np.argsort(pairs)
-        pairs, values = pairs[order], bigrams[2][order]
+        (contexts, pairs), (words, word_codes) = rank(bigrams[0]), rank(bigrams[1])
+        pairs <<= 32
+        pairs |= word_codes
+        values = bigrams[2][np.argsort(pairs)]
+        pairs.sort()
         if add_up:
             firsts = run_bounds(pairs)[:-1]
             pairs, values = pairs[firsts], np.add.reduceat(values, firsts)
@@ -108,13 +107,16 @@ class Parcel:
 
 def add_parcels(frozen_parcels: Iterable[bytes]) -> Parcel:
     """The sum of parcels of counts. Memory is bounded by the distinct bigrams, however often they come."""
-    total, waiting, waiting_bigrams = np.empty((3, 0), np.int64), [], 0
+    parts, added, waiting = [np.empty((3, 0), np.int64)], 0, 0
     for frozen in frozen_parcels:
-        waiting.append(Parcel.from_bytes(frozen).bigrams())
-        waiting_bigrams += waiting[-1].shape[1]
-        if waiting_bigrams > max(total.shape[1], _BUFFERED_BIGRAMS // 4):
-            total, waiting, waiting_bigrams = Parcel.of(np.hstack([total, *waiting]), add_up=True).bigrams(), [], 0
-    return Parcel.of(np.hstack([total, *waiting]), add_up=True)
+        parts.append(Parcel.from_bytes(frozen).bigrams())
+        waiting += parts[-1].shape[1]
+        if waiting > max(added // 2, _BUFFERED_BIGRAMS // 4):
+            parts = [np.hstack(parts)]
+            parts = [Parcel.of(parts.pop(), add_up=True).bigrams()]
+            added, waiting = parts[0].shape[1], 0
+    parts = [np.hstack(parts)]
+    return Parcel.of(parts.pop(), add_up=True)
 
 
 @dataclass(frozen=True)
@@ -135,12 +137,15 @@ class Grid:
             parcels = self._hop(gathered, _bigrams_in_parcels, stride, add_up)
         return parcels
 
-    def with_stripes(self, cells: DataFrame, stripes: DataFrame, of_row: list[str], of_column: list[str]) -> DataFrame:
-        """Add to every ``cell`` the structs ``row`` and ``column``, with these columns of its two stripes."""
-        stripe, side = F.col("stripe"), self.side
-        for axis, columns, first, step in (("row", of_row, stripe * side, 1), ("column", of_column, stripe, side)):
-            cell = F.explode(F.sequence(first, first + step * (side - 1), F.lit(step))).alias("cell")
-            cells = cells.join(stripes.select(cell, F.struct(*columns).alias(axis)).hint("merge"), "cell")
+    def cells_along(self, axis: str) -> Column:
+        """Repeats a table's row for each ``cell`` in the ``"row"`` or the ``"column"`` of its ``stripe``."""
+        first, step = (F.col("stripe") * self.side, 1) if axis == "row" else (F.col("stripe"), self.side)
+        return F.explode(F.sequence(first, first + step * (self.side - 1), F.lit(step))).alias("cell")
+
+    def with_stripes(self, cells: DataFrame, stripes: DataFrame, of_row: str, of_column: str) -> DataFrame:
+        """Add to every ``cell`` one column of each of its two stripes, under the names ``row`` and ``column``."""
+        for axis, name in (("row", of_row), ("column", of_column)):
+            cells = cells.join(stripes.select(self.cells_along(axis), F.col(name).alias(axis)).hint("merge"), "cell")
         return cells
 
     def _hop(self, df: DataFrame, read: Callable[[Batches], Iterable], stride: int, add_up: bool) -> DataFrame:
@@ -173,7 +178,7 @@ def map_rows(df: DataFrame, function: Callable[[dict], dict], schema: str) -> Da
 
 
 def map_groups(
-    df: DataFrame, keys: list[str], function: Callable[[Iterator[dict]], Batches], schema: str, *order: str
+    df: DataFrame, keys: list[str], function: Callable[[Iterator[dict]], Batches], schema: str, order: Column | str
 ) -> DataFrame:
     """Call ``function`` on a stream of each group's rows, which therefore need not fit in memory together."""
 
@@ -181,7 +186,7 @@ def map_groups(
         for _, rows in groupby(_rows(batches), itemgetter(*keys)):
             yield from function(rows)
 
-    return map_partitions(df.repartition(*keys).sortWithinPartitions(*keys, *order), apply, schema)
+    return map_partitions(df.repartition(*keys).sortWithinPartitions(*keys, order), apply, schema)
 
 
 def one_row(values: dict) -> pa.RecordBatch:

@@ -8,6 +8,7 @@ told apart by a 64-bit hash of id and text. An empty table gives an empty result
 """
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,11 @@ from tillrank.operators.broadcasting import broadcast_if_small
 from tillrank.operators.joins import join_lookup
 from tillrank.workspace import written
 
+Arrays = Iterator[np.ndarray]
+
+# A lane gets the three parts of the model first, and then its parcels.
+_ROW, _COLUMN, _CELL, _PARCEL = range(4)
+
 _SUMS = ("copies", "n_tokens", "n_known", "base_score", "score")
 
 
@@ -32,43 +38,46 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     texts = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("value"))
     rows = written(texts.select("doc_id", "value", F.octet_length("text").alias("bytes")), "scored-rows")
-    lanes = _lanes(model, rows.agg(F.sum("bytes")).first()[0] or 0)
+    lanes = broadcast_if_small(_lanes(model, rows.agg(F.sum("bytes")).first()[0] or 0))
     parcels = model.grid.deal(texts.drop("doc_id"), add_up=False).withColumn("sender", F.spark_partition_id())
-    requests = parcels.join(broadcast_if_small(lanes), "cell").selectExpr("cell", "sender % lanes AS lane", "parcel")
-    cells = model.grid.with_stripes(
-        lanes.join(model.cells.hint("merge"), "cell", "left"),
-        model.stripes,
-        ["words", "counts", "context_tables"],
-        ["words", "counts", "root_seating"],
-    ).selectExpr("cell", "explode(sequence(0, lanes - 1)) AS lane", "struct(bigrams, tables, row, column) AS model")
+    requests = parcels.join(lanes, "cell").selectExpr("cell", f"{_PARCEL} AS kind", "array(parcel)", "sender % lanes")
+    model_parts = _model_parts(model).join(lanes, "cell").withColumn("lane", F.expr("explode(sequence(0, lanes - 1))"))
     samples, train_tokens = model.samples, model.n_tokens
 
     def score(group: Iterator[dict]) -> Batches:
-        scorer = _CellScorer(next(group)["model"], samples, train_tokens)
-        return (scorer.sums(Parcel.from_bytes(row["parcel"])) for row in group)
+        row, column, cell = (chain.from_iterable(map(thaw, next(group)["frozen"])) for _ in range(_PARCEL))
+        scorer = _CellScorer(row, column, cell, samples, train_tokens)
+        return (scorer.sums(Parcel.from_bytes(*request["frozen"])) for request in group)
 
-    both = cells.unionByName(requests, allowMissingColumns=True).withColumn("is_request", F.isnull("model"))
     schema = ", ".join(["value bigint", *(f"{name} double" for name in _SUMS)])
-    sums = map_groups(both, ["cell", "lane"], score, schema, "is_request").groupBy("value")
+    sums = map_groups(model_parts.drop("lanes").union(requests), ["cell", "lane"], score, schema, "kind")
     # Equal rows add up under one hash, and each of them brings one end token.
-    totals = sums.agg(*((F.sum(name) / F.sum("copies")).alias(name) for name in _SUMS[1:]))
+    totals = sums.groupBy("value").agg(*((F.sum(name) / F.sum("copies")).alias(name) for name in _SUMS[1:]))
     scores = ["base_score", "score", "pow(10, -score / n_tokens) AS perplexity"]
     return join_lookup(rows, totals, ["value"]).selectExpr("doc_id", "bigint(n_tokens)", "bigint(n_known)", *scores)
 
 
 def _lanes(model: LanguageModel, scored_bytes: int) -> DataFrame:
     """Over how many tasks each cell is spread: more for a hot bigram, or for more text than the model learnt from."""
-    cell_count = model.grid.side**2
-    every_cell = model.cells.sparkSession.range(cell_count).toDF("cell")
-    cells = every_cell.join(model.cells.select("cell", "tokens"), "cell", "left")
-    share = F.greatest(F.col("tokens") / max(model.n_tokens, 1), F.lit(1 / cell_count))
-    return cells.select("cell", (1 + F.floor(share * scored_bytes / (2 * model.cell_bytes))).alias("lanes"))
+    share = F.greatest(F.col("tokens") / max(model.n_tokens, 1), F.lit(1 / model.grid.side**2))
+    return model.cells.select("cell", (1 + F.floor(share * scored_bytes / (2 * model.cell_bytes))).alias("lanes"))
+
+
+def _model_parts(model: LanguageModel) -> DataFrame:
+    """For every ``cell``, one row of ``frozen`` arrays of each ``kind``."""
+
+    def stripes(axis: str, kind: int, sampled: str) -> DataFrame:
+        frozen = F.concat(F.array("words", "counts"), sampled)
+        return model.stripes.select(model.grid.cells_along(axis), F.lit(kind), frozen)
+
+    cells = model.cells.selectExpr("cell", f"{_CELL} AS kind", "concat(array(bigrams), tables) AS frozen")
+    return cells.union(stripes("row", _ROW, "context_tables")).union(stripes("column", _COLUMN, "root_seating"))
 
 
 class _Lookup:
     """Columns of numbers by sorted keys. An unknown key has zeros."""
 
-    def __init__(self, keys: np.ndarray, columns: list[np.ndarray]):
+    def __init__(self, keys: np.ndarray, columns: Arrays):
         self._keys = np.append(keys, np.iinfo(np.int64).max)
         self._columns = [np.append(column, 0).astype(np.min_scalar_type(column.max(initial=0))) for column in columns]
 
@@ -84,20 +93,11 @@ class _Lookup:
 class _CellScorer:
     """One cell of a model, with its two stripes."""
 
-    def __init__(self, cell: dict, samples: tuple[Sample, ...], train_tokens: int):
+    def __init__(self, row: Arrays, column: Arrays, cell: Arrays, samples: tuple[Sample, ...], train_tokens: int):
         self._samples, self._train_tokens = samples, train_tokens
-        self._contexts = self._stripe(cell["row"], "context_tables")
-        self._words = self._stripe(cell["column"], "root_seating")
-        if cell["bigrams"] is None:
-            contexts, words, *columns = np.zeros((3 + len(samples), 0), np.int64)
-        else:
-            contexts, words, *columns = _thaw_all([cell["bigrams"], *cell["tables"]])
-        self._bigrams = _Lookup(contexts << 32 | words, columns)
-
-    @staticmethod
-    def _stripe(stripe: dict, sampled: str) -> _Lookup:
-        words, *columns = _thaw_all([stripe["words"], stripe["counts"], *stripe[sampled]])
-        return _Lookup(words, columns)
+        self._contexts = _Lookup(next(row), row)
+        self._words = _Lookup(next(column), column)
+        self._bigrams = _Lookup(next(cell) << 32 | next(cell), cell)
 
     def sums(self, parcel: Parcel) -> pa.RecordBatch:
         """What the parcel's tokens add to each of its documents."""
@@ -120,7 +120,3 @@ class _CellScorer:
         }
         sums = {name: np.bincount(parcel.value_codes, values) for name, values in per_token.items()}
         return pa.record_batch({"value": parcel.values} | sums)
-
-
-def _thaw_all(frozen: list[bytes]) -> list[np.ndarray]:
-    return [array for arrays in frozen for array in thaw(arrays)]

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillrank.llm.batches import Batches, bounded, export_library, map_partitions, map_texts
+from tillrank.llm.batches import Batches, bounded, map_partitions, map_texts, prepare_workers
 from tillrank.llm.calibration import cheapest_thresholds
 from tillrank.llm.corpus import hash_sample, text_or_empty
 from tillrank.llm.pii.boosting import BoostedTrees
@@ -99,7 +99,7 @@ def redact(docs: DataFrame, detector: Detector) -> DataFrame:
         present = texts.fill_null("").to_pylist()
         return pa.array(map(_mask, present, detector.find(present)[1]), pa.string())
 
-    export_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     return docs.withColumn("text", F.when(F.col("text").isNotNull(), F.arrow_udf(mask_all, "string")("text")))
 
 

@@ -10,10 +10,9 @@ stripes then reseat the root given their tables. All draws are seeded, so a repe
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
-from itertools import chain
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -109,14 +108,15 @@ def _count_bigrams(docs: DataFrame, grid: Grid) -> DataFrame:
     """Per cell, the ``parcel`` of its bigram counts, and the same without their contexts as ``word_parcel``."""
 
     def count(rows: Iterator[dict]) -> Batches:
-        first = next(rows)
-        parcel = add_parcels(row["parcel"] for row in chain([first], rows))
+        cell = next(rows)["cell"]
+        parcel = add_parcels(row["parcel"] for row in rows)
         counts = _sums(parcel.word_codes, parcel.values[parcel.value_codes], len(parcel.words))
         words = Parcel.of(np.stack([np.zeros_like(counts), parcel.words, counts]), add_up=False)
-        yield one_row({"cell": first["cell"], "parcel": parcel.to_bytes(), "word_parcel": words.to_bytes()})
+        yield one_row({"cell": cell, "parcel": parcel.to_bytes(), "word_parcel": words.to_bytes()})
 
     parcels = grid.deal(docs.selectExpr("text", "1L AS value"), add_up=True)
-    return map_groups(parcels, ["cell"], count, "cell bigint, parcel binary, word_parcel binary")
+    every_cell = docs.sparkSession.range(grid.side**2).toDF("cell")
+    return _map_with_details(every_cell, parcels, "cell", count, "cell bigint, parcel binary, word_parcel binary")
 
 
 def _count_words(counted: DataFrame, grid: Grid) -> DataFrame:
@@ -127,11 +127,9 @@ def _count_words(counted: DataFrame, grid: Grid) -> DataFrame:
         arrays = {"words": freeze(words), "counts": freeze(counts), "first_root_seating": first_root_seating}
         yield one_row({"stripe": stripe} | arrays | _tallies(counts))
 
-    parcels = counted.select((F.col("cell") % grid.side).alias("stripe"), "cell", "word_parcel")
-    # Every stripe gets a row, even one without words.
-    rows = counted.sparkSession.range(grid.side).toDF("stripe").unionByName(parcels, allowMissingColumns=True)
+    parcels = counted.select((F.col("cell") % grid.side).alias("stripe"), "word_parcel")
     schema = f"stripe bigint, words binary, counts binary, first_root_seating binary, {_TALLIES}"
-    return map_groups(rows, ["stripe"], count, schema, "cell")
+    return _map_with_details(counted.sparkSession.range(grid.side).toDF("stripe"), parcels, "stripe", count, schema)
 
 
 def _index_cells(counted: DataFrame, stripes: DataFrame, grid: Grid) -> DataFrame:
@@ -139,12 +137,12 @@ def _index_cells(counted: DataFrame, stripes: DataFrame, grid: Grid) -> DataFram
 
     def index(cell: dict) -> dict:
         parcel = Parcel.from_bytes(cell["parcel"])
-        contexts = np.searchsorted(*thaw(cell["row"]["words"]), parcel.contexts)[parcel.context_codes]
-        words = np.searchsorted(*thaw(cell["column"]["words"]), parcel.words)[parcel.word_codes]
+        contexts = np.searchsorted(*thaw(cell["row"]), parcel.contexts)[parcel.context_codes]
+        words = np.searchsorted(*thaw(cell["column"]), parcel.words)[parcel.word_codes]
         counts = parcel.values[parcel.value_codes]
         return {"cell": cell["cell"], "bigrams": freeze(contexts, words, counts)} | _tallies(counts)
 
-    joined = grid.with_stripes(counted.select("cell", "parcel"), stripes, ["words"], ["words"])
+    joined = grid.with_stripes(counted.select("cell", "parcel"), stripes, "words", "words")
     return map_rows(joined, index, f"cell bigint, bigrams binary, {_TALLIES}")
 
 
@@ -155,9 +153,9 @@ def _reseat_contexts(cells: DataFrame, seating: DataFrame, grid: Grid, sample: S
         row, column = divmod(cell["cell"], grid.side)
         contexts, words, counts = thaw(cell["bigrams"])
         # All cells of a row, or of a column, make the same draws for its stripe.
-        (context_tables,) = thaw(cell["row"]["context_tables"])
+        (context_tables,) = thaw(cell["row"])
         openings = sample.contexts.opening_rates(context_tables, np.random.default_rng([*seed, _OPENING, row]))
-        customers, root_tables = thaw(cell["column"]["root_seating"])
+        customers, root_tables = thaw(cell["column"])
         parent = _draw_parent(customers, root_tables, sample, np.random.default_rng([*seed, _ROOT_WEIGHTS, column]))
         random = np.random.default_rng([*seed, _CELL, cell["cell"]])
         tables = draw_tables(counts, openings[contexts] * parent[words], sample.contexts.discount, random)
@@ -168,7 +166,7 @@ def _reseat_contexts(cells: DataFrame, seating: DataFrame, grid: Grid, sample: S
             "by_word": freeze(_sums(words, tables, len(parent))),
         }
 
-    joined = grid.with_stripes(cells.select("cell", "bigrams"), seating, ["context_tables"], ["root_seating"])
+    joined = grid.with_stripes(cells.select("cell", "bigrams"), seating, "context_tables", "root_seating")
     return map_rows(joined, reseat, "cell bigint, tables binary, by_context binary, by_word binary")
 
 
@@ -187,7 +185,7 @@ def _reseat_root(tables: DataFrame, stripes: DataFrame, grid: Grid, sample: Samp
         (counts,) = thaw(first["counts"])
         context_tables, customers = totals = np.zeros((2, len(counts)), np.int64)
         for row in rows:
-            totals[row["axis"]] += thaw(row["sums"])[0]
+            totals[row["axis"]] += next(thaw(row["sums"]))
         random = np.random.default_rng([*seed, _STRIPE, first["stripe"]])
         root_tables = draw_tables(customers, np.full(len(counts), rate), sample.root.discount, random)
         yield one_row(
@@ -204,8 +202,7 @@ def _reseat_root(tables: DataFrame, stripes: DataFrame, grid: Grid, sample: Samp
     sums = tables.selectExpr(
         f"stack(2, cell DIV {grid.side}, 0, by_context, cell % {grid.side}, 1, by_word) AS (stripe, axis, sums)"
     )
-    rows = stripes.select("stripe", "counts").unionByName(sums, allowMissingColumns=True)
-    return map_groups(rows, ["stripe"], reseat, _SEATING, "axis")
+    return _map_with_details(stripes.select("stripe", "counts"), sums, "stripe", reseat, _SEATING)
 
 
 def _redraw_concentrations(seating: DataFrame, sample: Sample, seed: tuple) -> Sample:
@@ -217,6 +214,12 @@ def _redraw_concentrations(seating: DataFrame, sample: Sample, seed: tuple) -> S
     return Sample(sample.contexts.redrawn(likelihood, random), root, int(customers), int(tables), sample.menu)
 
 
+def _map_with_details(heads: DataFrame, details: DataFrame, key: str, function: Callable, schema: str) -> DataFrame:
+    """Call ``function`` on each key's one row of ``heads``, followed by its rows of ``details``, if any."""
+    rows = heads.withColumn("is_head", F.lit(True)).unionByName(details, allowMissingColumns=True)
+    return map_groups(rows, [key], function, schema, F.desc("is_head"))
+
+
 def _by_sample(sweeps: tuple[DataFrame, ...], key: str, *columns: str) -> DataFrame:
     """One row per key, in which each column is the list of its values in the sweeps."""
     numbered = (df.select(key, F.struct(F.lit(number), *columns).alias("sample")) for number, df in enumerate(sweeps))
