@@ -8,7 +8,7 @@ import pytest
 
 from tests.llm.support import CLASHING, ascii_lower, documents, prose, read_rows, words_of
 from tests.support import AS_IF_LARGE, in_any_order, settings
-from tillrank.llm import near_duplicates, plans
+from tillrank.llm import plans, set_links
 from tillrank.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
 from tillrank.llm.superminhash import signatures
 
@@ -43,7 +43,10 @@ def test_the_plan_equals_brute_force(spark, corpus):
     assert all(row.kept == (row.doc_id == row.component_id) for row in rows)
 
 
-def test_links_at_the_threshold_in_chains_and_in_crowds_are_all_found(spark):
+@pytest.mark.parametrize("max_paired", [1, 10**6])
+def test_links_at_the_threshold_in_chains_and_in_crowds_are_all_found(spark, monkeypatch, max_paired):
+    monkeypatch.setattr(set_links, "MAX_PAIRED", max_paired)
+    monkeypatch.setattr(set_links, "BLOCK_WEIGHT", 20_000)
     chance, base = random.Random(0), prose(1, 150).split()
     texts = [numbered_words(0, 79), numbered_words(0, 104), numbered_words(1000, 1078), numbered_words(1000, 1104)]
     texts += [numbered_words(2000 + 12 * step, 2104 + 12 * step) for step in range(30)]
@@ -58,20 +61,36 @@ def test_links_at_the_threshold_in_chains_and_in_crowds_are_all_found(spark):
     assert {(0, 75, 0), (1, 100, 0), (2, 74, 2), (3, 100, 3), (33, 100, 4)} <= set(found)
 
 
-def test_large_groups_and_a_common_passage_take_linear_work(spark, monkeypatch):
-    copied, nearly_copied, passage = prose(1, 100), prose(2, 200), prose(3, 100)
-    texts = [copied] * 1000 + [f"{nearly_copied} {number}" for number in range(1000)]
-    texts += [f"{passage} {prose(100 + number, 20 + number % 40)}" for number in range(1000)]
-    verified, verify = [], near_duplicates._verified
+@pytest.fixture
+def pair_counts(monkeypatch) -> list[int]:
+    """How many pairs each verification was given."""
+    counts, verify = [], set_links.verified
 
     def counting(pairs, *arguments):
-        verified.append(pairs.distinct().count())
+        counts.append(pairs.distinct().count())
         return verify(pairs, *arguments)
 
-    monkeypatch.setattr(near_duplicates, "_verified", counting)
+    monkeypatch.setattr(set_links, "verified", counting)
+    return counts
+
+
+def test_large_groups_and_a_common_passage_take_linear_work(spark, pair_counts):
+    copied, nearly_copied, passage = prose(1, 100), prose(2, 200), prose(3, 100)
+    texts = [copied] * 1000 + [f"{nearly_copied} {number}" for number in range(1000)]
+    texts += [f"{passage} {prose(100 + number, 20 + number % 40)}" for number in range(1000)]
     names = Counter(name for _, _, name in groups_of(spark, list(enumerate(texts))))
     assert names == {0: 1000, 1000: 1000} | dict.fromkeys(range(2000, 3000), 1)
-    assert sum(verified) < 2 * len(texts)
+    assert sum(pair_counts) < 2 * len(texts)
+
+
+def test_a_crowd_that_no_filter_can_clear_is_not_paired_up(spark, pair_counts):
+    # Each text has changed a different eighth of the same shingles, so any two are only about 62% alike.
+    chance, base, rows = random.Random(0), prose(4, 1000).split(), []
+    for number in range(2000):
+        changed = set(chance.sample(range(0, 1000, 5), 26))
+        rows.append((number, " ".join(f"{word}{number}" if at in changed else word for at, word in enumerate(base))))
+    assert all(doc_id == name for doc_id, _, name in groups_of(spark, rows))
+    assert sum(pair_counts) < 10 * len(rows)
 
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):

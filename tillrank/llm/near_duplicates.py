@@ -4,8 +4,8 @@ No step lists the pairs of a bucket, and no bucket is capped:
 
 1. Documents with equal shingle sets become one node, so exact copies cost nothing further.
 2. Each member of a bucket is verified against one leader. That joins a group of near copies in linear work.
-3. Where a bucket still holds several components, an exact prefix filter finds the links between them. Texts
-   that only share a passage drop out there without ever being paired.
+3. Where a bucket still holds several components, an exact search finds the links between them; see
+   :mod:`tillrank.llm.set_links`.
 
 A null text, or one without words, has an empty set and is linked with nothing. Rows are compared by text, so rows
 that share an id may fall into different groups. A null id names a group only if the group has no other id. An
@@ -20,6 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillrank.llm import set_links
 from tillrank.llm.batches import map_texts
 from tillrank.llm.corpus import KEY_COLUMN, keyed_rows, row_key, without_keys
 from tillrank.llm.superminhash import MAX_SLOTS, band_hashes, shingle_sets, signatures
@@ -62,9 +63,8 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
     sets = written(_full_sets(docs, nodes.join(members, "node", "left_semi"), similarity), "shingle-sets")
 
     unlinked = members.select("node", F.col("node").alias("component")).distinct()
-    led = _merge(unlinked, _verified(_leader_pairs(members, similarity), sets, similarity))
-    prefixes = written(_prefixes(sets, _unsettled(members, led), similarity), "prefixes")
-    components = _merge(led, _verified(_prefix_pairs(prefixes), sets, similarity))
+    led = _merge(unlinked, set_links.verified(_leader_pairs(members, similarity), sets, similarity.percent))
+    components = _merge(led, set_links.links_between_components(_unsettled(members, led), sets, similarity.percent))
 
     linked = nodes.select("node", "fingerprint", "first").join(components, "node")
     keepers = join_lookup(linked, linked.groupBy("component").agg(F.min("first").alias("keeper")), ["component"])
@@ -141,19 +141,6 @@ def _leader_pairs(members: DataFrame, similarity: Similarity) -> DataFrame:
     return pairs.selectExpr("node", "leader.node AS other", "node AS a", "leader.node AS b")
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The components ``a`` and ``b`` of those pairs whose ``node`` and ``other`` are similar on their full sets."""
-    pairs = written(pairs.distinct(), "candidates")
-    with_sets = pairs
-    for side in ("node", "other"):
-        named = sets.select(F.col("node").alias(side), F.col("shingles").alias(f"{side}_set"))
-        needed = named.join(broadcast_if_small(pairs.select(side).distinct()), side)
-        with_sets = with_sets.join(needed.hint("merge"), side)
-    shared = F.size(F.array_intersect("node_set", "other_set")).cast("bigint")
-    both_sizes = F.size("node_set").cast("bigint") + F.size("other_set")
-    return with_sets.where((100 + similarity.percent) * shared >= similarity.percent * both_sizes).select("a", "b")
-
-
 def _merge(components: DataFrame, links: DataFrame) -> DataFrame:
     """Give linked components one name."""
     merged = group_linked(links).selectExpr("node AS component", "component AS merged")
@@ -166,36 +153,3 @@ def _unsettled(members: DataFrame, components: DataFrame) -> DataFrame:
     crowded = members.where("crowd > 2").join(components, "node")
     mixed = crowded.groupBy("bucket").agg((F.min("component") < F.max("component")).alias("mixed")).where("mixed")
     return join_lookup(crowded, mixed, ["bucket"]).select("node", "component").distinct()
-
-
-def _prefixes(sets: DataFrame, unsettled: DataFrame, similarity: Similarity) -> DataFrame:
-    """The shingles of each node that could be the rarest one it has in common with a similar node.
-
-    If one is, the two sets share at most the shingles from there on in rising order of frequency. ``room`` is the
-    size of the largest partner for which that many suffice (Xiao et al., 2008).
-    """
-    sized = sets.join(broadcast_if_small(unsettled), "node").withColumn("size", F.size("shingles").cast("bigint"))
-    postings = sized.select("node", "component", "size", F.explode("shingles").alias("shingle"))
-    frequencies = postings.groupBy("shingle").count().where("count > 1")
-    from_there_on = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "shingle"))
-    ranked = postings.join(broadcast_if_small(frequencies), "shingle").withColumn("rest", from_there_on.cast("bigint"))
-    room = F.expr(f"rest * {100 + similarity.percent} DIV {similarity.percent} - size").alias("room")
-    enough_left = 100 * F.col("rest") >= similarity.percent * F.col("size")
-    return ranked.where(enough_left).select("shingle", "node", "component", "size", room)
-
-
-def _prefix_pairs(prefixes: DataFrame) -> DataFrame:
-    """Each node with the nodes of other components, no larger than itself, that the prefix filter lets through.
-
-    A node first meets one summary per component, so the members of a large component never meet each other.
-    """
-    larger = prefixes.withColumnRenamed("component", "a")
-    smaller = prefixes.where("room >= size").selectExpr(
-        "shingle", "node AS other", "component AS b", "size AS other_size", "room AS other_room"
-    )
-    best_cases = smaller.groupBy("shingle", "b").agg(
-        F.min("other_size").alias("other_size"), F.max("other_room").alias("other_room")
-    )
-    could_link = F.expr("a <> b AND other_size <= least(size, room) AND size <= other_room")
-    hopeful = join_lookup(larger, best_cases, ["shingle"]).where(could_link).drop("other_size", "other_room")
-    return hopeful.join(smaller, ["shingle", "b"]).where(could_link).select("node", "other", "a", "b")

@@ -40,7 +40,7 @@ def group_linked(links: DataFrame) -> DataFrame:
     Each task boils its links down to stars, which have fewer links than nodes and merge in few passes.
     """
 
-    def contract(batches: Batches) -> Batches:
+    def to_stars(batches: Batches) -> Batches:
         forest = Forest()
         for batch in batches:
             for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
@@ -50,4 +50,4 @@ def group_linked(links: DataFrame) -> DataFrame:
                 forest = Forest()
         yield forest.stars()
 
-    return connected_components(map_partitions(links.select("a", "b"), contract, "a bigint, b bigint"))
+    return connected_components(map_partitions(links.select("a", "b"), to_stars, "a bigint, b bigint"))
