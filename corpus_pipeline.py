@@ -6,6 +6,8 @@ stages but the last return the columns that they were given. Null ids, null, emp
 rows, extra columns and empty tables are treated as each operator's module describes.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,8 @@ from tillrank.llm.line_dedup import drop_shared_lines
 from tillrank.llm.near_duplicates import drop_near_duplicates
 from tillrank.llm.packing import pack_documents
 from tillrank.llm.quality_rules import drop_rejected
+from tillrank.session import get_session
+from tillrank.sources.files import require_absent
 from tillrank.workspace import written
 
 
@@ -59,3 +63,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = written(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("corpus", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output_path", help="the folder to create for the result")
+    arguments, spark = parser.parse_args(), get_session()
+    require_absent(spark, arguments.output_path)
+    run(spark, arguments.corpus).write.parquet(arguments.output_path)
+
+
+if __name__ == "__main__":
+    main()
