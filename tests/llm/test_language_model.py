@@ -48,10 +48,8 @@ def test_gibbs_steps_reach_the_posterior_of_the_restaurant_process():
 
 @pytest.mark.parametrize("discount, rate", [(0.8, 0.01), (0.8, 3), (0.5, 40), (0.8, 300), (0.3, 5000)])
 def test_crowded_dishes_are_seated_like_the_largest_exact_ones(discount, rate):
-    random = np.random.default_rng(0)
-    exact, crowded = (
-        draw_tables(np.full(5000, MAX_EXACT_CUSTOMERS + extra), np.full(5000, rate), discount, random) for extra in (0, 1)
-    )
+    customers, rates, random = np.full(5000, MAX_EXACT_CUSTOMERS), np.full(5000, rate), np.random.default_rng(0)
+    exact, crowded = (draw_tables(customers + extra, rates, discount, random) for extra in (0, 1))
     assert crowded.mean() == pytest.approx(exact.mean(), rel=0.03)
     assert crowded.std() == pytest.approx(exact.std(), rel=0.1, abs=0.03)
 

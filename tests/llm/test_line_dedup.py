@@ -42,7 +42,7 @@ def test_the_plan_equals_its_statement(spark, warehouse):
 
 
 def test_the_bounds_on_length_and_documents_and_the_case_rule(spark):
-    rows = [(number, "é" * 39 + "\n" + "é" * 39 + "xX"[number % 2] + "\n" + "éÉ"[number % 2] * 40) for number in range(5)]
+    rows = [(number, "\n".join(["é" * 39, "é" * 39 + "xX"[number % 2], "éÉ"[number % 2] * 40])) for number in range(5)]
     rows += [(number, "\n".join(["four documents, however often they repeat it"] * 3)) for number in (5, 6, 7, 8, 8)]
     expected = [(doc_id, text if doc_id > 3 else "\n".join(text.split("\n")[::2])) for doc_id, text in rows]
     found = drop_shared_lines(documents(spark, [*rows, (9, None)]))

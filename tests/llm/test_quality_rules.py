@@ -46,7 +46,8 @@ def test_the_fixed_rules_at_their_bounds(spark):
 def test_the_forest_agrees_with_labels_that_it_has_not_seen(spark, large_warehouse):
     docs, labels = (read_corpus_table(spark, large_warehouse, name) for name in ("documents", "labels"))
     verdicts = judge_quality(docs, labels.where("doc_id % 2 = 0")).where("doc_id % 2 = 1 AND NOT base_failed")
-    kept = dict(verdicts.join(labels, "doc_id").selectExpr("quality", "int(kept)").groupBy("quality").avg("kept").collect())
+    judged = verdicts.join(labels, "doc_id").selectExpr("quality", "int(kept)")
+    kept = dict(judged.groupBy("quality").avg("kept").collect())
     assert kept[1] > 0.99 and kept[0] < 0.05
 
 

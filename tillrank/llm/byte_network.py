@@ -87,7 +87,8 @@ class ByteNetwork:
         d_pooled = d_hidden @ self.hidden.T * (active > 0)
         # Only the window at which a filter peaked in a chunk has a gradient.
         windows = sliding_window_view(chunks, FILTER_BYTES, axis=1)[np.arange(len(chunks))[:, None], positions]
-        d_filters = np.einsum("cfw,cf->wf", self.embedding.take(windows, axis=0).reshape(*positions.shape, -1), d_pooled)
+        embedded = self.embedding.take(windows, axis=0).reshape(*positions.shape, -1)
+        d_filters = np.einsum("cfw,cf->wf", embedded, d_pooled)
         d_windows = (d_pooled[:, :, None] * self.filters.T).reshape(-1, EMBEDDING_SIZE)
         d_embedding = np.column_stack([np.bincount(windows.ravel(), column, 256) for column in d_windows.T])
         gradients = (d_embedding, d_filters, d_pooled.sum(axis=0), active.T @ d_hidden, d_hidden.sum(axis=0))

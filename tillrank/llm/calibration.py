@@ -1,4 +1,4 @@
-"""Choosing decision thresholds from all labelled rows. Only a histogram of their scores reaches the driver."""
+"""Choosing decision thresholds from all labelled rows. Only a histogram of their scores is collected."""
 
 from collections import defaultdict
 

@@ -11,12 +11,13 @@ smaller id. A score beyond the range of a bigint is cut to that range. Empty tab
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tillrank.llm import voronoi
@@ -62,7 +63,8 @@ def top_inner_products(
         query_routes, data_routes = _routes(queries, data, centres, k, tile_queries, tile_rows)
         query_tiles = _to_tiles(queries, query_routes, own="query_block", every="data_block")
         data_tiles = _to_tiles(data, data_routes, own="data_block", every="query_block")
-        scores = query_tiles.cogroup(data_tiles).applyInArrow(lambda asked, rows: _solve(asked, rows, sphere, k), _SCORES)
+        tiles = query_tiles.cogroup(data_tiles)
+        scores = tiles.applyInArrow(lambda asked, rows: _solve(asked, rows, sphere, k), _SCORES)
     best = top_per_group(scores, ["query"], k, [F.desc("score"), "vec_id"], "rank")
     return best.select("query_id", F.col("rank").cast("int"), "vec_id", "score")
 
@@ -101,7 +103,7 @@ def _usable(rows: DataFrame) -> DataFrame:
     return written(typed.where("vec_id IS NOT NULL AND forall(vector, x -> x IS NOT NULL)"), "vectors")
 
 
-def _assign(rows: DataFrame, lift, centres: np.ndarray) -> DataFrame:
+def _assign(rows: DataFrame, lift: Callable[[pa.Array], np.ndarray], centres: np.ndarray) -> DataFrame:
     """Add each row's ``cell``, its ``distance`` from that cell's pivot, and a unique ``number``."""
 
     def assign(batches: Batches) -> Batches:
@@ -144,11 +146,12 @@ def _routes(
     return tuple(map(data.sparkSession.createDataFrame, tables))
 
 
-def _to_tiles(rows: DataFrame, routes: DataFrame, own: str, every: str):
+def _to_tiles(rows: DataFrame, routes: DataFrame, own: str, every: str) -> GroupedData:
     """Send each row to one block of its own side, by its number so that copies spread, and to all of the other."""
     routed = rows.join(F.broadcast(routes), "cell").where("distance >= min_distance")
     blocks = [f"pmod(xxhash64(number), {own}s) AS {own}", f"explode(sequence(0, {every}s - 1)) AS {every}"]
-    return routed.selectExpr("number", "vec_id", "vector", "group", *blocks).groupBy("group", "query_block", "data_block")
+    tiled = routed.selectExpr("number", "vec_id", "vector", "group", *blocks)
+    return tiled.groupBy("group", "query_block", "data_block")
 
 
 def _solve(queries: pa.Table, data: pa.Table, sphere: _Sphere, k: int) -> pa.Table:

@@ -54,8 +54,8 @@ _CUE_KINDS = {word: kind for kind, words in CUES.items() for word in words}
 _CONTEXT_CHARS = 40
 _NO_CUE = 99
 _LETTERS = re.compile(r"[^\W\d_]+5?")
-_DATE = re.compile(r"(?<![0-9])(?:(?:19|20)\d\d[./-][01]\d[./-][0-3]\d|[0-3]?\d[./-][0-3]?\d[./-](?:19|20)\d\d)(?![0-9])")
 _YEAR = re.compile(r"(?:19|20)\d\d")
+_DATE = re.compile(rf"(?<!\d)(?:{_YEAR.pattern}[./-][01]\d[./-][0-3]\d|(?:[0-3]?\d[./-]){{2}}{_YEAR.pattern})(?!\d)")
 
 
 def propose(text: str) -> Iterator[Span]:

@@ -44,7 +44,9 @@ class Detector:
         return proven, list(map(_resolve, texts, proven, accepted))
 
 
-def fit_detector(annotated: DataFrame, max_candidates: int = 30_000, alarm_cost: float = 0.5, seed: int = 0) -> Detector:
+def fit_detector(
+    annotated: DataFrame, max_candidates: int = 30_000, alarm_cost: float = 0.5, seed: int = 0
+) -> Detector:
     """Learn from rows of ``text`` and ``spans``, the latter of :data:`SPANS_TYPE`.
 
     The trees are fitted on at most ``max_candidates`` candidates from three quarters of the texts. All candidates

@@ -40,7 +40,7 @@ _PLAIN = {
         "<w> [at] <w> [dot] net",
         "<w>.<w>(at)<w>.fr",
     ],
-    "ip": ["1<d:2>.<n><d>.<d>.2<b><d>", "<n><d>[.]<d>[.]1<d:2>[.]<n>", ":".join(["<x:4>"] * 8), "2001:db8::<x:3>:<x:4>"],
+    "ip": ["1<d:2>.<n><d>.<d>.2<b><d>", "<n><d>[.]<d>[.]1<d:2>[.]<n>", ":".join(["<x:4>"] * 8), "fe80::<x:3>:<x:4>"],
     "card": ["<n><d:3> <d:4> <d:4> <d:4>", "<n><d:3>-<d:4>-<d:4>-<d:4>", "37<d:2> <d:6> <d:5>"],
     "phone": [
         "+1 (<d:3>) <d:3>-<d:4>",

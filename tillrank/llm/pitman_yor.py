@@ -4,7 +4,7 @@ Every word has a restaurant whose customers are the tokens that follow it. Each
 the root restaurant that all contexts share, and the root's tables order from a uniform menu of the known tokens
 and one unknown. Tokens are a text's words, A-Z lower-cased, and then one end token.
 
-No count is pruned and no part of the model reaches the driver. Bigram counts lie in the cells of a grid, and
+No count is pruned, and the model is never gathered in one place. Bigram counts lie in the cells of a grid, and
 the vocabulary in its stripes. In one sweep, the cells reseat the context restaurants given the root, and the
 stripes then reseat the root given their tables. All draws are seeded, so a repeated task gives the same result.
 """

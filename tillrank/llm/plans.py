@@ -29,7 +29,8 @@ def _documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """For every twentieth embedding, the 20 others with the highest inner product after quantising to 1/64."""
-    vectors = read_corpus_table(spark, folder, "embeddings").select("vec_id", quantized("embedding", 64).alias("vector"))
+    embeddings = read_corpus_table(spark, folder, "embeddings")
+    vectors = embeddings.select("vec_id", quantized("embedding", 64).alias("vector"))
     return top_inner_products(vectors.where(F.col("vec_id") % 20 == 0), vectors, k=20)
 
 
@@ -83,8 +84,8 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's group of near duplicates, named by its smallest id, and whether it is the one to keep."""
-    groups = group_near_duplicates(_documents(spark, folder))
-    return groups.selectExpr("doc_id", "n_shingles", "keeper.doc_id AS component_id", "doc_id <=> keeper.doc_id AS kept")
+    groups = group_near_duplicates(_documents(spark, folder)).withColumn("component_id", F.col("keeper.doc_id"))
+    return groups.selectExpr("doc_id", "n_shingles", "component_id", "doc_id <=> component_id AS kept")
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
