@@ -131,9 +131,10 @@ class Words:
         is_word = (pc.binary_length(encoded.dictionary).to_numpy() > 0)[codes]
         return cls(encoded.dictionary, codes[is_word], offsets - np.searchsorted(np.flatnonzero(~is_word), offsets))
 
-    def distinct_bytes(self) -> list[bytes]:
-        return self.distinct.cast(pa.binary()).to_numpy(zero_copy_only=False).tolist()
+    def distinct_hashes(self) -> np.ndarray:
+        as_bytes = self.distinct.cast(pa.binary()).to_numpy(zero_copy_only=False)
+        return np.fromiter(map(xxhash.xxh3_64_intdigest, as_bytes), np.uint64, len(as_bytes))
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of every word, in text order."""
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, self.distinct_bytes()), np.uint64)[self.codes]
+        return self.distinct_hashes()[self.codes]

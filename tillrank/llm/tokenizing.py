@@ -1,21 +1,26 @@
 """Turning batches of texts into token ids with a file of the ``tokenizers`` library."""
 
 import os
+from array import array
 from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from tillrank.llm.batches import Words, from_binaries, to_binaries
+from tillrank.llm.batches import Words, from_binaries, offsets_of, to_binaries
 
 # Ids travel between operators as binary values of this type.
 ID_TYPE = np.dtype("<u4")
 
-# Each worker remembers the ids of the first words it meets, which takes up to about 150 MB.
-_MAX_KNOWN_WORDS = 1_000_000
-_MAX_KNOWN_WORD_BYTES = 32
+# Each worker remembers the ids of the first words that it meets, in about 100 MB at most.
+_SLOTS = 2**23
+_MAX_KNOWN_WORDS = 2**21
+_MAX_KNOWN_BYTES = 2**25
+
+_TEXTS_AT_ONCE = 256
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -41,38 +46,83 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and the offsets of the texts in it."""
-        ids, offsets = (_encode_by_word if self.by_word else _encode_whole)(self.path, texts)
+        tokenizer, known_words = _load(self.path)
+        if self.by_word:
+            words = Words.of(texts)
+            ids, word_offsets = from_binaries(known_words.encode(words), ID_TYPE)
+            offsets = word_offsets[words.offsets]
+        else:
+            ids, offsets = _encode_whole(tokenizer, texts)
         return np.insert(ids, offsets[1:], self.end_id), offsets + np.arange(len(offsets))
 
 
+class _Shelf:
+    """Binary values, appended to buffers of a fixed size. It starts with the empty value."""
+
+    def __init__(self):
+        self._data, self._offsets = np.empty(_MAX_KNOWN_BYTES, np.uint8), np.zeros(_MAX_KNOWN_WORDS + 1, np.int32)
+        self.count = 1
+
+    def take(self, entries: np.ndarray) -> pa.Array:
+        buffers = [None, pa.py_buffer(self._offsets), pa.py_buffer(self._data)]
+        return pa.Array.from_buffers(pa.binary(), self.count, buffers).take(entries)
+
+    def has_room(self, values: pa.Array) -> bool:
+        free_bytes = _MAX_KNOWN_BYTES - self._offsets[self.count]
+        return self.count + len(values) <= _MAX_KNOWN_WORDS and values.nbytes <= free_bytes
+
+    def extend(self, values: pa.Array) -> None:
+        (data, offsets), used = from_binaries(values, np.uint8), self._offsets[self.count]
+        self._data[used : used + len(data)] = data
+        self._offsets[self.count : self.count + len(offsets)] = used + offsets
+        self.count += len(values)
+
+
+class _KnownWords:
+    """A hash table from words to their ids, in flat arrays. A dictionary would take four times the memory."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer = tokenizer
+        self._entries, self._words, self._ids = np.zeros(_SLOTS, np.int32), _Shelf(), _Shelf()
+
+    def encode(self, words: Words) -> pa.Array:
+        """The ids of every word as one binary value."""
+        distinct, slots = words.distinct.cast(pa.binary()), words.distinct_hashes() % _SLOTS
+        entries = self._entries[slots]
+        new = np.flatnonzero(pc.not_equal(self._words.take(entries), distinct))
+        new_ids = to_binaries(*_encode_whole(self._tokenizer, words.distinct.take(new)))
+        self._remember(distinct.take(new), new_ids, slots[new])
+        positions = np.arange(len(distinct))
+        positions[new] = len(distinct) + np.arange(len(new))
+        return pa.concat_arrays([self._ids.take(entries), new_ids]).take(positions[words.codes])
+
+    def _remember(self, words: pa.Array, ids: pa.Array, slots: np.ndarray) -> None:
+        # A slot stays with the word that came first, which tends to be the more frequent one.
+        free = np.flatnonzero(self._entries[slots] == 0)
+        words, ids = words.take(free), ids.take(free)
+        if self._words.has_room(words) and self._ids.has_room(ids):
+            self._entries[slots[free]] = self._words.count + np.arange(len(free))
+            self._words.extend(words)
+            self._ids.extend(ids)
+
+
 @lru_cache(maxsize=1)
-def _load(path: str) -> tuple[Tokenizer, dict[bytes, bytes]]:
-    """This worker's tokenizer, and the ids of the words that it knows."""
+def _load(path: str) -> tuple[Tokenizer, _KnownWords]:
+    """What a worker keeps from task to task."""
     # Spark already runs one task per core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_file(path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    return tokenizer, {}
-
-
-def _encode_whole(path: str, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    tokenizer, _ = _load(path)
-    encodings = tokenizer.encode_batch_fast(texts.fill_null("").to_pylist(), add_special_tokens=False)
-    ids = pa.array([encoding.ids for encoding in encodings], pa.list_(pa.uint32()))
-    return ids.values.to_numpy(), ids.offsets.to_numpy().astype(np.int64)
-
-
-def _encode_by_word(path: str, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    _, known = _load(path)
-    words = Words.of(texts)
-    distinct = words.distinct_bytes()
-    encoded = list(map(known.get, distinct))
-    new = [position for position, ids in enumerate(encoded) if ids is None]
-    if new:
-        for position, ids in zip(new, to_binaries(*_encode_whole(path, words.distinct.take(new))).to_pylist()):
-            encoded[position] = ids
-            if len(known) < _MAX_KNOWN_WORDS and len(distinct[position]) <= _MAX_KNOWN_WORD_BYTES:
-                known[distinct[position]] = ids
-    ids, word_offsets = from_binaries(pa.array(encoded, pa.large_binary()).take(words.codes), ID_TYPE)
-    return ids, word_offsets[words.offsets]
+    return tokenizer, _KnownWords(tokenizer)
+
+
+def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    strings = texts.fill_null("").to_numpy(zero_copy_only=False).tolist()
+    ids, lengths = array("I"), array("q")
+    # An encoding takes many times the memory of its ids, so only a few exist at a time.
+    for first in range(0, len(strings), _TEXTS_AT_ONCE):
+        for encoding in tokenizer.encode_batch_fast(strings[first : first + _TEXTS_AT_ONCE], add_special_tokens=False):
+            ids.extend(encoding.ids)
+            lengths.append(len(encoding))
+    return np.asarray(ids, ID_TYPE), offsets_of(lengths)
