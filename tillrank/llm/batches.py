@@ -1,6 +1,8 @@
 """What the NumPy operators share: running on executors, cutting texts into bounded batches, and ragged arrays."""
 
+import ctypes
 import os
+import platform
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from pathlib import Path
@@ -35,13 +37,19 @@ def map_partitions(df: DataFrame, function: Callable[[Batches], Batches], schema
 
     def apply(batches: Batches) -> Batches:
         yield from function(batches)
-        # The worker lives on, idle or with other work.
-        pa.default_memory_pool().release_unused()
+        _release_free_memory()
 
     prepare_workers(df.sparkSession)
     return df.mapInArrow(apply, schema)
 
 
+def _release_free_memory() -> None:
+    """A worker outlives its task, and both allocators would keep the task's peak for as long as it does."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 def map_texts(df: DataFrame, function: Callable[[pa.RecordBatch], dict], schema: str) -> DataFrame:
     """Call ``function`` on bounded batches of rows that have a ``text``. It returns the result's columns by name."""
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillrank.llm.batches import Batches
-from tillrank.llm.bigram_grid import BOUNDARY, Parcel, map_groups, thaw
+from tillrank.llm.bigram_grid import BOUNDARY, Parcel, freeze, map_groups, one_row, thaw
 from tillrank.llm.pitman_yor import LanguageModel, Sample
 from tillrank.operators.broadcasting import broadcast_if_small
 from tillrank.operators.joins import join_lookup
@@ -28,6 +28,7 @@ Arrays = Iterator[np.ndarray]
 _ROW, _COLUMN, _CELL, _PARCEL = range(4)
 
 _SUMS = ("copies", "n_tokens", "n_known", "base_score", "score")
+_MIN_SUMS_AT_ONCE = 100_000
 
 
 def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -40,23 +41,48 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     rows = written(texts.select("doc_id", "value", F.octet_length("text").alias("bytes")), "scored-rows")
     lanes = broadcast_if_small(_lanes(model, rows.agg(F.sum("bytes")).first()[0] or 0))
     parcels = model.grid.deal(texts.drop("doc_id"), add_up=False).withColumn("sender", F.spark_partition_id())
-    requests = parcels.join(lanes, "cell").selectExpr("cell", f"{_PARCEL} AS kind", "array(parcel)", "sender % lanes")
+    requests = parcels.join(lanes, "cell").selectExpr(
+        "cell", "sender % lanes AS lane", f"{_PARCEL} AS kind", "array(parcel) AS frozen", "sender"
+    )
     model_parts = _model_parts(model).join(lanes, "cell").withColumn("lane", F.expr("explode(sequence(0, lanes - 1))"))
     samples, train_tokens = model.samples, model.n_tokens
 
     def score(group: Iterator[dict]) -> Batches:
         row, column, cell = (chain.from_iterable(map(thaw, next(group)["frozen"])) for _ in range(_PARCEL))
         scorer = _CellScorer(row, column, cell, samples, train_tokens)
-        return (scorer.sums(Parcel.from_bytes(*request["frozen"])) for request in group)
+        for request in group:
+            parcel = Parcel.from_bytes(*request["frozen"])
+            sums = freeze(parcel.values, *scorer.sums(parcel).view(np.int64))
+            yield one_row({"sender": request["sender"], "cell": request["cell"], "sums": sums})
 
+    in_lanes = model_parts.drop("lanes").unionByName(requests, allowMissingColumns=True)
+    replies = map_groups(in_lanes, ["cell", "lane"], score, "sender bigint, cell bigint, sums binary", "kind")
     schema = ", ".join(["value bigint", *(f"{name} double" for name in _SUMS)])
-    sums = map_groups(model_parts.drop("lanes").union(requests), ["cell", "lane"], score, schema, "kind")
+    sums = map_groups(replies, ["sender"], _add_replies, schema, "cell")
     # Equal rows add up under one hash, and each of them brings one end token.
     totals = sums.groupBy("value").agg(*((F.sum(name) / F.sum("copies")).alias(name) for name in _SUMS[1:]))
     scores = ["base_score", "score", "pow(10, -score / n_tokens) AS perplexity"]
     return join_lookup(rows, totals, ["value"]).selectExpr("doc_id", "bigint(n_tokens)", "bigint(n_known)", *scores)
 
 
+def _add_replies(replies: Iterator[dict]) -> Batches:
+    """Add up what all cells answer to one task's parcels, so that each of its documents becomes one row."""
+    parts, added, waiting = [], 0, 0
+    for reply in replies:
+        documents, *sums = thaw(reply["sums"])
+        parts.append(pa.table([documents, *(column.view(float) for column in sums)], ["value", *_SUMS]))
+        waiting += len(documents)
+        if waiting > max(added, _MIN_SUMS_AT_ONCE):
+            parts = [_by_document(parts)]
+            added, waiting = len(parts[0]), 0
+    return _by_document(parts).to_batches()
+
+
+def _by_document(parts: list[pa.Table]) -> pa.Table:
+    totals = pa.concat_tables(parts).group_by("value", use_threads=False).aggregate([(name, "sum") for name in _SUMS])
+    return totals.rename_columns({f"{name}_sum": name for name in _SUMS})
+
+
 def _lanes(model: LanguageModel, scored_bytes: int) -> DataFrame:
     """Over how many tasks each cell is spread: more for a hot bigram, or for more text than the model learnt from."""
     share = F.greatest(F.col("tokens") / max(model.n_tokens, 1), F.lit(1 / model.grid.side**2))
@@ -99,8 +125,8 @@ class _CellScorer:
         self._words = _Lookup(next(column), column)
         self._bigrams = _Lookup(next(cell) << 32 | next(cell), cell)
 
-    def sums(self, parcel: Parcel) -> pa.RecordBatch:
-        """What the parcel's tokens add to each of its documents."""
+    def sums(self, parcel: Parcel) -> np.ndarray:
+        """What the parcel's tokens add to each of its documents, with one row for each of the sums."""
         context_counts, *context_tables = self._contexts(parcel.contexts)
         word_counts, *root_seatings = self._words(parcel.words)
         contexts, words = parcel.context_codes, parcel.word_codes
@@ -118,5 +144,4 @@ class _CellScorer:
             "base_score": np.log10((word_counts + 1) / (self._train_tokens + self._samples[0].menu))[words],
             "score": np.log10(chances / len(self._samples)),
         }
-        sums = {name: np.bincount(parcel.value_codes, values) for name, values in per_token.items()}
-        return pa.record_batch({"value": parcel.values} | sums)
+        return np.stack([np.bincount(parcel.value_codes, per_token[name]) for name in _SUMS])
