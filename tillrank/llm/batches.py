@@ -1,8 +1,6 @@
 """What the NumPy operators share: running on executors, cutting texts into bounded batches, and ragged arrays."""
 
-import ctypes
 import os
-import platform
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from pathlib import Path
@@ -28,6 +26,8 @@ def prepare_workers(spark: SparkSession) -> None:
     if spark.conf.get(_BATCH_SETTING, None) is None:
         spark.conf.set(_BATCH_SETTING, str(BATCH_BYTES))
     environment = spark.sparkContext.environment
+    # With one allocator, Arrow and NumPy reuse each other's freed memory.
+    environment.setdefault("ARROW_DEFAULT_MEMORY_POOL", "system")
     known = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
     environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys([*known, str(Path(__file__).resolve().parents[2])]))
 
@@ -37,19 +37,13 @@ def map_partitions(df: DataFrame, function: Callable[[Batches], Batches], schema
 
     def apply(batches: Batches) -> Batches:
         yield from function(batches)
-        _release_free_memory()
+        # The worker outlives its task, and would otherwise keep the task's peak of memory.
+        pa.default_memory_pool().release_unused()
 
     prepare_workers(df.sparkSession)
     return df.mapInArrow(apply, schema)
 
 
-def _release_free_memory() -> None:
-    """A worker outlives its task, and both allocators would keep the task's peak for as long as it does."""
-    pa.default_memory_pool().release_unused()
-    if platform.libc_ver()[0] == "glibc":
-        ctypes.CDLL(None).malloc_trim(0)
-
-
 def map_texts(df: DataFrame, function: Callable[[pa.RecordBatch], dict], schema: str) -> DataFrame:
     """Call ``function`` on bounded batches of rows that have a ``text``. It returns the result's columns by name."""
 

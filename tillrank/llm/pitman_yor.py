@@ -21,11 +21,14 @@ from pyspark.sql import functions as F
 from tillrank.llm.batches import Batches
 from tillrank.llm.bigram_grid import Grid, Parcel, add_parcels, freeze, map_groups, map_rows, one_row, thaw
 from tillrank.llm.seating import Level, draw_tables, estimate_discount
-from tillrank.workspace import scratch_tables, written
+from tillrank.workspace import scratch_tables, session_settings, written
 
 # Each use of random numbers in a sweep has its own stream.
 _OPENING, _ROOT_WEIGHTS, _CELL, _ROOT_OPENING, _STRIPE, _CONCENTRATION = range(6)
 
+# The arrays are compressed already, and a codec would keep buffers as large as them outside the heap.
+_STORE_AS_IS = {"spark.sql.parquet.compression.codec": "uncompressed"}
+
 _TALLIES = "types bigint, tokens bigint, once bigint, twice bigint"
 _SEATING = """stripe bigint, context_tables binary, root_seating binary,
               root_customers bigint, root_tables bigint, likelihood array<double>"""
@@ -78,7 +81,7 @@ def fit_language_model(
         raise ValueError("burn_in must not be negative, and at least one sample is needed")
     text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 1
     grid = Grid(math.ceil(math.sqrt(text_bytes / cell_bytes)))
-    with scratch_tables(docs.sparkSession, "gibbs") as keep:
+    with scratch_tables(docs.sparkSession, "gibbs") as keep, session_settings(docs.sparkSession, _STORE_AS_IS):
         counted = keep(_count_bigrams(docs, grid))
         stripes = keep(_count_words(counted, grid))
         cells = keep(_index_cells(counted, stripes, grid))
