@@ -8,7 +8,7 @@ import pytest
 
 from tests.llm.support import CLASHING, ascii_lower, documents, prose, read_rows, words_of
 from tests.support import AS_IF_LARGE, in_any_order, settings
-from tillrank.llm import plans, set_links
+from tillrank.llm import plans, set_links, union_find
 from tillrank.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
 from tillrank.llm.superminhash import signatures
 
@@ -102,6 +102,16 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     assert all(row[:2] in rows and row[2:] == ("web", *CLASHING) for row in kept)
 
 
+@pytest.mark.parametrize("max_forest_nodes", [1, 10**6])
+def test_one_forest_and_contraction_give_the_same_groups(spark, monkeypatch, max_forest_nodes):
+    monkeypatch.setattr(union_find, "MAX_FOREST_NODES", max_forest_nodes)
+    chains = spark.range(3000).selectExpr("id AS a", "id + 3 AS b").repartition(4)
+    groups = defaultdict(list)
+    for node, component in sorted(union_find.group_linked(chains).collect()):
+        groups[component].append(node)
+    assert list(groups.values()) == [list(range(first, 3003, 3)) for first in range(3)]
+
+
 def test_stopping_early_changes_no_signature():
     elements = np.random.default_rng(0).integers(2**64, size=400, dtype=np.uint64)
     alone = signatures(elements, np.arange(401), 32)

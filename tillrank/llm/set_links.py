@@ -30,11 +30,13 @@ _COULD_LINK = "other_size <= least(size, room) AND size <= other_room"
 def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The components ``a`` and ``b`` of those pairs whose ``node`` and ``other`` are similar on their full sets."""
     pairs = written(pairs.distinct(), "candidates")
-    with_sets = pairs
-    for side in ("node", "other"):
+
+    def sets_of(side: str) -> DataFrame:
         named = sets.select(F.col("node").alias(side), F.col("shingles").alias(f"{side}_set"))
-        needed = named.join(broadcast_if_small(pairs.select(side).distinct()), side)
-        with_sets = join_shuffle(with_sets, needed, [side])
+        return named.join(broadcast_if_small(pairs.select(side).distinct()), side)
+
+    # A node is in few pairs, but one ``other`` may be in a great many.
+    with_sets = join_shuffle(pairs.join(sets_of("node").hint("merge"), "node"), sets_of("other"), ["other"])
     shared = F.size(F.array_intersect("node_set", "other_set")).cast("bigint")
     both_sizes = F.size("node_set").cast("bigint") + F.size("other_set")
     return with_sets.where(_is_link(shared, both_sizes, percent)).select("a", "b")

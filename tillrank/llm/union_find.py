@@ -5,7 +5,9 @@ from pyspark.sql import DataFrame
 
 from tillrank.llm.batches import Batches, map_partitions
 from tillrank.operators.components import connected_components
+from tillrank.workspace import written
 
+# A forest of this size takes about 100 MB.
 MAX_FOREST_NODES = 1_000_000
 
 
@@ -35,19 +37,24 @@ class Forest:
 
 
 def group_linked(links: DataFrame) -> DataFrame:
-    """The ``component`` of every ``node`` that occurs in the bigint columns ``a`` and ``b``.
+    """The ``component`` of every ``node`` that is linked with another by the bigint columns ``a`` and ``b``.
 
-    Each task boils its links down to stars, which have fewer links than nodes and merge in few passes.
+    Each task boils its links down to stars, which have fewer links than nodes. If all stars together fit in one
+    forest, that merges them. More are merged by distributed contraction, with the same result.
     """
-
-    def to_stars(batches: Batches) -> Batches:
-        forest = Forest()
-        for batch in batches:
-            for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-                forest.union(a, b)
-            if len(forest.parents) >= MAX_FOREST_NODES:
-                yield forest.stars()
-                forest = Forest()
-        yield forest.stars()
-
-    return connected_components(map_partitions(links.select("a", "b"), to_stars, "a bigint, b bigint"))
+    stars = written(map_partitions(links.select("a", "b"), _to_stars, "a bigint, b bigint"), "stars")
+    if stars.count() >= MAX_FOREST_NODES:
+        return connected_components(stars)
+    merged = map_partitions(stars.coalesce(1), _to_stars, "a bigint, b bigint")
+    return written(merged.selectExpr("explode(array(a, b)) AS node", "b AS component").distinct(), "forest")
+
+
+def _to_stars(links: Batches) -> Batches:
+    forest = Forest()
+    for batch in links:
+        for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
+            forest.union(a, b)
+        if len(forest.parents) >= MAX_FOREST_NODES:
+            yield forest.stars()
+            forest = Forest()
+    yield forest.stars()
