@@ -281,3 +281,9 @@ def test_a_refund_matches_the_latest_purchase_up_to_its_day(check):
     expected = [(50, 6, customer, 8, day, None, *match) for (customer, day), match in zip(refunds, matches)]
     sales = "customer_sk sold_date_sk ticket_number store_sk item_sk quantity", [*rows, (1, 8, 77, 1, 6, 0)]
     check("match_refunds_to_purchases", sales, expected)
+
+
+def test_the_summary_answers_for_both_end_days_and_skips_stores_without_an_amount(check):
+    rows = [(FIRST, 10, 1), (LAST, 10, 1), (FIRST - 1, 10, -9), (DAY, 9, 2), (DAY, 9, None), (LAST + 1, 9, 9)]
+    expected = [(1, "ss_store_sk_9", "2.00"), (2, "ss_store_sk_10", "2.00")]
+    check("lowest_stores_from_summary", paid(*rows, (DAY, 3, None), (DAY, None, 0)), expected)
