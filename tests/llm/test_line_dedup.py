@@ -1,31 +1,16 @@
 """Shared line removal against brute force and against its SQL."""
 
 import hashlib
-from collections import defaultdict
 
 import duckdb
 
-from tests.llm.support import CLASHING, ascii_lower, documents, read_rows
+from tests.llm.brute_force import kept_lines
+from tests.llm.support import CLASHING, documents, read_rows
 from tests.support import AS_IF_LARGE, executed_plan, in_any_order, settings
 from tillrank.llm import plans
 from tillrank.llm.line_dedup import drop_shared_lines, keep_bitmaps
 
 
-def kept_lines(rows, min_chars=40, min_documents=5):
-    def key(line):
-        return ascii_lower(line.strip(" \t\n\x0b\x0c\r"))
-
-    def stays(doc_id, line):
-        others = holders[key(line)]
-        return len(key(line)) < min_chars or len(others) < min_documents or doc_id == max(others - {None})
-
-    split, holders = [(doc_id, (text or "").split("\n")) for doc_id, text in rows], defaultdict(set)
-    for doc_id, lines in split:
-        for line in lines:
-            holders[key(line)].add(doc_id)
-    return [(doc_id, lines, [line for line in lines if stays(doc_id, line)]) for doc_id, lines in split]
-
-
 def test_the_plan_equals_brute_force(spark, corpus):
     expected = [
         (doc_id, len(lines), len(lines) - len(kept), hashlib.sha256("\n".join(kept).encode()).hexdigest())

@@ -6,29 +6,14 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from tests.llm.support import CLASHING, ascii_lower, documents, prose, read_rows, words_of
+from tests.llm.brute_force import exact_groups
+from tests.llm.support import CLASHING, documents, prose, read_rows
 from tests.support import AS_IF_LARGE, in_any_order, settings
 from tillrank.llm import plans, set_links, union_find
 from tillrank.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
 from tillrank.llm.superminhash import signatures
 
 
-def brute_force(rows):
-    words = [words_of(ascii_lower(text)) for _, text in rows]
-    sets = [{tuple(some[at : at + 5]) for at in range(max(len(some) - 4, bool(some)))} for some in words]
-    groups, holders = [{row} for row in range(len(rows))], defaultdict(list)
-    for row, shingles in enumerate(sets):
-        for other, shared in Counter(other for shingle in shingles for other in holders[shingle]).items():
-            if 100 * shared >= 75 * (len(shingles) + len(sets[other]) - shared) and other not in groups[row]:
-                merged = groups[row] | groups[other]
-                for member in merged:
-                    groups[member] = merged
-        for shingle in shingles:
-            holders[shingle].append(row)
-    names = [min({rows[member][0] for member in group} - {None}, default=None) for group in groups]
-    return in_any_order([(row[0], len(shingles), name) for row, shingles, name in zip(rows, sets, names)])
-
-
 def groups_of(spark, rows):
     return in_any_order(group_near_duplicates(documents(spark, rows)).select("doc_id", "n_shingles", "keeper.doc_id"))
 
@@ -39,7 +24,7 @@ def numbered_words(start, stop):
 
 def test_the_plan_equals_brute_force(spark, corpus):
     rows = plans.near_duplicate_groups(spark, corpus).collect()
-    assert in_any_order([row[:3] for row in rows]) == brute_force(read_rows(corpus))
+    assert in_any_order([row[:3] for row in rows]) == exact_groups(read_rows(corpus))
     assert all(row.kept == (row.doc_id == row.component_id) for row in rows)
 
 
@@ -57,7 +42,7 @@ def test_links_at_the_threshold_in_chains_and_in_crowds_are_all_found(spark, mon
     rows = list(enumerate(texts))
     with settings(spark, AS_IF_LARGE):
         found = groups_of(spark, rows)
-    assert found == brute_force(rows)
+    assert found == exact_groups(rows)
     assert {(0, 75, 0), (1, 100, 0), (2, 74, 2), (3, 100, 3), (33, 100, 4)} <= set(found)
 
 

@@ -3,10 +3,8 @@
 from collections import Counter
 
 import corpus_pipeline
+from tests.llm.brute_force import exact_groups, kept_lines, plain_statistics
 from tests.llm.support import token_ids
-from tests.llm.test_line_dedup import kept_lines
-from tests.llm.test_near_duplicates import brute_force
-from tests.llm.test_quality_rules import plain_statistics
 from tests.support import in_any_order
 from tillrank.llm.corpus import read_corpus_table
 from tillrank.workspace import written
@@ -28,7 +26,7 @@ def test_every_stage_acts_on_all_that_the_last_one_kept(spark, corpus, monkeypat
     assert Counter(filtered) <= passing and len(filtered) >= 0.85 * passing.total()
     assert cleaned == in_any_order([(doc_id, "\n".join(kept)) for doc_id, _, kept in kept_lines(filtered)])
     assert set(unique) <= set(cleaned) and len(set(unique)) == len(unique)
-    assert {doc_id for doc_id, _ in unique} == {name for _, _, name in brute_force(cleaned)}
+    assert {doc_id for doc_id, _ in unique} == {name for _, _, name in exact_groups(cleaned)}
     assert Counter(mixed) <= Counter(unique * 2)
     before, after = ([len(text.split()) for _, text in rows] for rows in (unique, mixed))
     assert abs(sum(after) - 1.5 * sum(before)) <= max(before, default=0)

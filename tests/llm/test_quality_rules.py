@@ -1,11 +1,10 @@
 """Rule statistics against brute force, and the isolation forest against held-out labels."""
 
-from collections import Counter
-
 import numpy as np
 import pytest
 
-from tests.llm.support import CLASHING, documents, prose, read_rows, words_of
+from tests.llm.brute_force import plain_statistics
+from tests.llm.support import CLASHING, documents, prose, read_rows
 from tests.support import in_any_order
 from tillrank.llm import plans
 from tillrank.llm.calibration import cheapest_thresholds
@@ -16,17 +15,6 @@ from tillrank.llm.quality_rules import drop_rejected, judge_quality
 LABELS = "doc_id bigint, quality int"
 
 
-def plain_statistics(text):
-    words = words_of(text)
-    lines = [line for line in (text or "").split("\n") if words_of(line)]
-    windows = list(zip(words, words[1:], words[2:]))
-    counts = Counter(windows)
-    repeated = len({at + step for at, window in enumerate(windows) if counts[window] > 1 for step in range(3)})
-    symbols = sum(char in "#*$%&|<>" for char in text or "")
-    failed = len(words) < 50 or 100 * repeated > 50 * len(words)
-    return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), repeated, failed
-
-
 def test_the_plan_counts_exactly(spark, corpus):
     rows = plans.quality_verdicts(spark, corpus).collect()
     expected = [(doc_id, *plain_statistics(text)) for doc_id, text in read_rows(corpus)]
