@@ -17,6 +17,9 @@ _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Batches = Iterable[pa.RecordBatch]
 
+# What a worker keeps from task to task, such as a tokenizer. It makes way for other work on texts.
+WORKER_CACHE: dict = {}
+
 
 def prepare_workers(spark: SparkSession) -> None:
     """Let Python workers import this library from where this process found it, and send them small batches.
@@ -48,6 +51,7 @@ def map_texts(df: DataFrame, function: Callable[[pa.RecordBatch], dict], schema:
     """Call ``function`` on bounded batches of rows that have a ``text``. It returns the result's columns by name."""
 
     def apply(batches: Batches) -> Batches:
+        WORKER_CACHE.clear()
         return (pa.record_batch(function(batch)) for batch in bounded(batches))
 
     return map_partitions(df, apply, schema)

@@ -123,7 +123,9 @@ def _links_in_crowds(crowded: DataFrame, sets: DataFrame, percent: int) -> DataF
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
         .select("crowd", "low", "high", "component", "shingles")
     )
-    return tiles.groupBy("crowd", "low", "high").applyInArrow(lambda tile: _solve(tile, percent), "a bigint, b bigint")
+    links = tiles.groupBy("crowd", "low", "high").applyInArrow(lambda tile: _solve(tile, percent), "a bigint, b bigint")
+    # Otherwise the next Python step would join this stage, and executors would keep two workers per core.
+    return written(links, "crowd-links")
 
 
 def _solve(tile: pa.Table, percent: int) -> pa.Table:

@@ -3,14 +3,13 @@
 import os
 from array import array
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from tillrank.llm.batches import Words, from_binaries, offsets_of, to_binaries
+from tillrank.llm.batches import WORKER_CACHE, Words, from_binaries, offsets_of, to_binaries
 
 # Ids travel between operators as binary values of this type.
 ID_TYPE = np.dtype("<u4")
@@ -106,15 +105,16 @@ class _KnownWords:
             self._ids.extend(ids)
 
 
-@lru_cache(maxsize=1)
 def _load(path: str) -> tuple[Tokenizer, _KnownWords]:
-    """What a worker keeps from task to task."""
-    # Spark already runs one task per core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer, _KnownWords(tokenizer)
+    if path not in WORKER_CACHE:
+        WORKER_CACHE.clear()
+        # Spark already runs one task per core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        tokenizer = Tokenizer.from_file(path)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        WORKER_CACHE[path] = tokenizer, _KnownWords(tokenizer)
+    return WORKER_CACHE[path]
 
 
 def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
