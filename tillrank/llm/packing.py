@@ -17,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillrank.llm.batches import Batches, bounded, map_partitions, offsets_of, owners, to_binaries
-from tillrank.llm.tokenizing import Encoder
+from tillrank.llm.batches import Batches, bounded, from_binaries, map_partitions, offsets_of, owners, to_binaries
+from tillrank.llm.tokenizing import ID_TYPE, Encoder
 
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 
@@ -98,7 +98,9 @@ def pack_documents(
     sequence partly empty, so larger pools pack slightly better and more slowly.
     """
     pools = max(1, math.ceil(docs.count() / pool_documents))
-    pieces = _cut(docs, encoder, capacity.tokens).withColumn("draw", F.xxhash64("row_hash", "copy", "piece"))
+    # Ids cross the shuffle in the narrowest type that holds them.
+    narrow = np.min_scalar_type(encoder.id_count() - 1)
+    pieces = _cut(docs, encoder, capacity.tokens, narrow).withColumn("draw", F.xxhash64("row_hash", "copy", "piece"))
     pooled = pieces.withColumn("pool", F.pmod("draw", F.lit(pools))).repartition("pool")
     ordered = pooled.sortWithinPartitions("pool", F.desc("length"), "draw").drop("row_hash", "copy", "draw")
 
@@ -111,8 +113,9 @@ def pack_documents(
                     current_pool, sequences = pool, OpenSequences(capacity, 2 * pool_documents)
                 number, offsets[row] = sequences.place(length)
                 sequence_ids[row] = number * pools + pool
-            placed = batch.drop_columns("pool").append_column("sequence_id", pa.array(sequence_ids))
-            yield placed.append_column("offset", pa.array(offsets))
+            ids, bounds = from_binaries(batch["ids"], narrow)
+            placed = {"ids": to_binaries(ids.astype(ID_TYPE), bounds), "sequence_id": sequence_ids, "offset": offsets}
+            yield pa.record_batch({name: batch[name] for name in ("doc_id", "piece", "start", "length")} | placed)
 
     return map_partitions(ordered, place, f"{_PIECES}, sequence_id bigint, offset bigint")
 
@@ -128,7 +131,7 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
     )
 
 
-def _cut(docs: DataFrame, encoder: Encoder, max_tokens: int) -> DataFrame:
+def _cut(docs: DataFrame, encoder: Encoder, max_tokens: int, id_type: np.dtype) -> DataFrame:
     """The pieces of all documents. Equal rows of a task are numbered, so that they go to different pools."""
 
     def cut(batches: Batches) -> Batches:
@@ -148,7 +151,7 @@ def _cut(docs: DataFrame, encoder: Encoder, max_tokens: int) -> DataFrame:
                     "piece": numbers.astype(np.int32),
                     "start": numbers * max_tokens,
                     "length": np.diff(bounds),
-                    "ids": to_binaries(ids, bounds),
+                    "ids": to_binaries(ids.astype(id_type), bounds),
                     "row_hash": batch["row_hash"].take(rows),
                     "copy": copies[rows],
                 }
