@@ -28,9 +28,9 @@ def exact_targets(sizes: dict) -> dict:
 def test_the_plan_meets_every_target_within_half_a_document(spark, corpus):
     rows = read_rows(corpus, "doc_id", "text", "source")
     sizes, largest = Counter(), defaultdict(int)
-    for (_, text, source), copies in Counter(rows).items():
-        sizes[source] += copies * len(words_of(text))
-        largest[source] = max(largest[source], copies * len(words_of(text)))
+    for _, text, source in rows:
+        sizes[source] += len(words_of(text))
+        largest[source] = max(largest[source], len(words_of(text)))
     targets, mix = exact_targets(sizes), plans.source_mix(spark, corpus)
     found = mix.collect()
     expected = [(doc_id, len(words_of(text)), sizes[source]) for doc_id, text, source in rows]
@@ -58,3 +58,17 @@ def test_excess_is_passed_on_until_no_source_is_above_its_cap(spark):
     assert Counter(source for _, source in taken) == {"a": 20, "b": 100, "c": 280}
     assert taken == mixed(partitions=1) != mixed(partitions=1, seed=1)
     assert Counter(source for _, source in mixed(1, share=9.0)) == {"a": 20, "b": 100, "c": 600}
+
+
+def test_a_flood_of_equal_rows_is_split_to_meet_the_target(spark):
+    rows = [(1, "w " * 10, "a")] * 100 + [(None, "w " * 5, None)] * 200
+    rows += [(number, "w " * 10, "b") for number in range(100)]
+    docs = documents(spark, rows, 5)
+    weights = spark.createDataFrame([("a", 137), (None, 43), ("b", 120)], "source string, weight int")
+    with settings(spark, AS_IF_LARGE):
+        mix = plan_mix(docs, weights, share=1.0, max_epochs=2)
+        allotments, repeated = mix.allotments().collect(), mix.repeat(docs)
+        assert repeated.columns == docs.columns
+        assert Counter(row.source for row in repeated.collect()) == {"a": 137, None: 86, "b": 120}
+    expected = {("a", 1): 63, ("a", 2): 37, (None, 0): 114, (None, 1): 86, ("b", 1): 80, ("b", 2): 20}
+    assert Counter((row.source, row.copies) for row in allotments) == expected

@@ -1,8 +1,9 @@
 """Mixing sources to target weights by capped water-filling, with DataFrame functions only.
 
 A document's size is its number of words, so null and empty texts have size 0. The null source is a source like
-any other. Rows with equal id and text share one draw and so get equal numbers of copies. A source without a
-positive weight, or without words, contributes nothing. An empty table gives an empty mix.
+any other. Rows with equal id and text share one draw; where a target is reached among them, only as many as it
+needs are taken. A source without a positive weight, or without words, contributes nothing. An empty table gives an
+empty mix.
 """
 
 import math
@@ -22,7 +23,10 @@ _DRAW_BITS = 62
 
 @dataclass(frozen=True)
 class Mix:
-    """How often each document is taken: ``whole`` times, and once more if its draw is below its source's cutoff."""
+    """How often each document is taken: ``whole`` times, and once more if its draw is below its source's cutoff.
+
+    Of the equal rows whose draw is the cutoff itself, ``at_cutoff`` are taken once more.
+    """
 
     sizes: DataFrame
     quotas: DataFrame
@@ -30,14 +34,23 @@ class Mix:
 
     def allotments(self) -> DataFrame:
         """Per row: ``doc_id``, ``source``, ``size``, its source's ``source_size`` and ``target``, and ``copies``."""
-        return self.sizes.join(self.quotas, "origin").select(
-            "doc_id", "origin.source", "size", "source_size", "target", _copies().alias("copies")
-        )
+        counted = self._with_copies(self.sizes)
+        return counted.select("doc_id", "origin.source", "size", "source_size", "target", "copies")
 
     def repeat(self, docs: DataFrame) -> DataFrame:
         """The mixed corpus: every row of the planned documents as many times as it is taken."""
-        rows = docs.select(_origin(), _draw(self.seed), F.struct("*").alias("row")).join(self.quotas, "origin")
-        return rows.select("row", F.explode(F.array_repeat(F.lit(True), _copies().cast("int")))).select("row.*")
+        rows = self._with_copies(docs.select(_origin(), _draw(self.seed), F.struct("*").alias("row")))
+        return rows.select("row", F.explode(F.array_repeat(F.lit(True), F.col("copies").cast("int")))).select("row.*")
+
+    def _with_copies(self, rows: DataFrame) -> DataFrame:
+        drawn = rows.join(self.quotas, "origin").withColumn("once_more", F.col("draw") < F.col("cutoff"))
+        if not self.quotas.where("at_cutoff > 0").isEmpty():
+            is_tied = F.col("draw").eqNullSafe(F.col("cutoff"))
+            # Equal rows may be numbered in any order. Sorting them by their partition keeps a flood spread out.
+            tied = number_rows(drawn.where(is_tied).withColumn("lane", F.spark_partition_id()), ["lane"], ["origin"])
+            split = tied.withColumn("once_more", F.col("place") <= F.col("at_cutoff")).select(*drawn.columns)
+            drawn = drawn.where(~is_tied).union(split)
+        return drawn.withColumn("copies", F.col("whole") + F.when(F.col("once_more"), 1).otherwise(0))
 
 
 def plan_mix(docs: DataFrame, weights: DataFrame, share: float, max_epochs: float, seed: int = 0) -> Mix:
@@ -45,7 +58,7 @@ def plan_mix(docs: DataFrame, weights: DataFrame, share: float, max_epochs: floa
 
     ``weights`` has the columns ``source`` and ``weight``; repeated rows add up. If the caps cannot hold the
     budget, every weighted source gives its cap. The words taken from a source miss its target by at most half
-    of one document (with its equal rows).
+    of one document.
     """
     if share < 0 or max_epochs <= 0:
         raise ValueError("share must not be negative, and max_epochs must be positive")
@@ -90,14 +103,16 @@ def _with_cutoffs(targets: DataFrame, sizes: DataFrame) -> DataFrame:
     fractional = broadcast_if_small(quotas.where("wanted > 0").select("origin", "wanted", shift))
     draws = sizes.join(fractional, "origin").withColumn("range", F.expr("shiftright(draw, shift)"))
     in_last_range = draws.drop("wanted").join(broadcast_if_small(_crossing(draws, "range")), ["origin", "range"])
-    cutoff = F.col("draw") + (2 * F.col("wanted") >= F.col("step_size")).cast("bigint")
-    cutoffs = _crossing(in_last_range, "draw").select("origin", cutoff.alias("cutoff"))
-    return quotas.join(cutoffs, "origin", "left").select("origin", "source_size", "target", "whole", "cutoff")
+    needed = F.round(F.col("wanted") * F.col("step_rows") / F.col("step_size")).cast("bigint")
+    last = _crossing(in_last_range, "draw").withColumn("needed", needed)
+    cutoffs = last.selectExpr("origin", "draw + needed DIV step_rows AS cutoff", "needed % step_rows AS at_cutoff")
+    return quotas.select("origin", "source_size", "target", "whole").join(cutoffs, "origin", "left")
 
 
 def _crossing(draws: DataFrame, step: str) -> DataFrame:
     """Per source, the ``step`` at which the running size reaches ``wanted``, and what is still wanted of it."""
-    steps = draws.groupBy("origin", "wanted", step).agg(F.sum("size").alias("step_size"))
+    totals = F.sum("size").alias("step_size"), F.count("*").alias("step_rows")
+    steps = draws.groupBy("origin", "wanted", step).agg(*totals)
     before = F.sum("step_size").over(Window.partitionBy("origin").orderBy(step)) - F.col("step_size")
     return steps.withColumn("wanted", F.col("wanted") - before).where("wanted > 0 AND wanted <= step_size")
 
@@ -109,7 +124,3 @@ def _origin() -> Column:
 
 def _draw(seed: int) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 64 - _DRAW_BITS).alias("draw")
-
-
-def _copies() -> Column:
-    return F.col("whole") + F.when(F.col("draw") < F.col("cutoff"), 1).otherwise(0)
