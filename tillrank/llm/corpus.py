@@ -49,8 +49,11 @@ def quality_labels(labels: DataFrame) -> DataFrame:
 
 
 def hash_sample(df: DataFrame, rows: int, seed: int, *identity: str) -> DataFrame:
-    """At most ``rows`` rows whose identity hashes lowest: a uniform sample that does not depend on partitioning."""
+    """At most ``rows`` rows whose identity hashes lowest: a uniform sample that does not depend on partitioning.
+
+    A repeated row is taken once, as its copies would otherwise fill the sample.
+    """
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *identity), 1)
     # Without this filter, every task would send its own ``rows`` lowest to the one that merges them.
     ample_share = (2 * rows + 100) / max(df.count(), 1)
-    return df.where(draw <= ample_share * 2.0**63).orderBy(draw).limit(rows)
+    return df.where(draw <= ample_share * 2.0**63).distinct().orderBy(draw).limit(rows)

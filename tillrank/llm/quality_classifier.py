@@ -26,18 +26,18 @@ def fit_classifier(
     """Learn ``labels.quality`` from a uniform sample of at most ``max_documents`` labelled documents.
 
     Each of them gives at most ``max_chunks`` chunks from all over its text, so the sample is 17 MB at most with
-    the defaults.
+    the defaults. A repeated row counts once.
     """
 
     def spread_chunks(batch: pa.RecordBatch) -> dict:
         chunks = map(chunks_of, batch["text"].to_pylist())
         chosen = [rows[np.unique(np.linspace(0, len(rows) - 1, max_chunks).astype(int))].tobytes() for rows in chunks]
-        return {"label": batch["label"], "chunks": chosen}
+        return {"doc_id": batch["doc_id"], "label": batch["label"], "chunks": chosen}
 
     usable = quality_labels(labels).join(docs.select("doc_id").distinct(), "doc_id")
-    chosen = F.broadcast(hash_sample(usable, max_documents, seed, "doc_id"))
-    examples = map_texts(_as_bytes(docs).join(chosen, "doc_id"), spread_chunks, "label int, chunks binary")
-    # Rows that share an id could still exceed the bound.
+    chosen = _as_bytes(docs).join(F.broadcast(hash_sample(usable, max_documents, seed, "doc_id")), "doc_id")
+    examples = map_texts(chosen, spread_chunks, "doc_id bigint, label int, chunks binary").distinct()
+    # Different texts that share an id could still exceed the bound.
     sample = examples.orderBy(F.xxhash64("chunks", "label")).limit(max_documents).toArrow()
     chunks = [np.frombuffer(rows, np.uint8).reshape(-1, CHUNK_BYTES) for rows in sample["chunks"].to_pylist()]
     return train(chunks, sample["label"].to_numpy(), steps, seed)
