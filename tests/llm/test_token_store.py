@@ -74,3 +74,20 @@ def test_a_store_is_compact_and_ignores_the_file_of_a_lost_task(spark, tmp_path)
     assert sum(part.stat().st_size for part in parts) < 2.05 * sum(row.n_tokens for row in stored)
     with pytest.raises(FileExistsError):
         token_store.write_tokens(docs, str(folder), standard.encoder(1))
+
+
+def test_a_stretch_of_the_stream_is_read_from_only_the_files_that_hold_it(spark, tmp_path):
+    rows, folder = [(number, prose(number, 40)) for number in range(40)], tmp_path / "store"
+    with settings(spark, AS_IF_LARGE):
+        token_store.write_tokens(documents(spark, rows), str(folder), standard.encoder(1), block_ids=64)
+    stream = [token for _, text in rows for token in token_ids(text, 1)]
+    middle = len(stream) // 2
+
+    def stretch(start, stop):
+        return b"".join(row.ids for row in sorted(token_store.read_stretch(spark, str(folder), start, stop).collect()))
+
+    assert stretch(-5, len(stream) + 5) == id_bytes(stream)
+    assert stretch(middle, middle) == stretch(len(stream), len(stream) + 9) == b""
+    # The last file is corrupted on purpose.
+    max(folder.glob("*.tokens")).write_bytes(b"damaged")
+    assert stretch(70, middle) == id_bytes(stream[70:middle])

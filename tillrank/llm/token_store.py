@@ -9,6 +9,7 @@ a fixed order. An empty table gives a store without files.
 """
 
 import uuid
+from collections.abc import Callable
 from itertools import chain
 
 import pyarrow as pa
@@ -70,17 +71,40 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: ``doc_id``, its ``start`` in the stream, ``n_tokens``, and ``ids`` as little-endian uint32."""
-    folder = files.absolute(spark, folder)
+    schema = "doc_id bigint, start bigint, n_tokens bigint, ids binary"
+    return _map_files(read_manifest(spark, folder), folder, _documents, schema)
+
+
+def read_stretch(spark: SparkSession, folder: str, start: int, stop: int) -> DataFrame:
+    """The stream from position ``start`` to before ``stop``, as rows of bounded size with ``start`` and ``ids``.
+
+    Only the files and blocks that hold these positions are read. Positions outside the stream give nothing.
+    """
+
+    def read(reader: TokenFileReader, file_start: int) -> Batches:
+        end = min(stop - file_start, int(reader.offsets[-1]))
+        for first in range(max(start - file_start, 0), end, _IDS_PER_READ):
+            ids = reader.ids(first, min(first + _IDS_PER_READ, end))
+            yield pa.record_batch({"start": [file_start + first], "ids": [ids.tobytes()]})
+
+    overlaps = (F.col("start") < stop) & (F.col("start") + F.col("n_tokens") > start)
+    return _map_files(read_manifest(spark, folder).where(overlaps), folder, read, "start bigint, ids binary")
+
+
+def _map_files(
+    manifest: DataFrame, folder: str, read: Callable[[TokenFileReader, int], Batches], schema: str
+) -> DataFrame:
+    """Call ``read`` with each listed file and the position of its first id."""
+    folder = files.absolute(manifest.sparkSession, folder)
 
     def read_files(batches: Batches) -> Batches:
         system, path = _locate(folder)
         for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
             with system.open_input_file(f"{path}/{entry['file_name']}") as file:
-                yield from _documents(TokenFileReader(file), entry["start"])
+                yield from read(TokenFileReader(file), entry["start"])
 
-    manifest = read_manifest(spark, folder)
     one_file_per_task = manifest.repartitionByRange(max(1, manifest.count()), "part")
-    return map_partitions(one_file_per_task, read_files, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
+    return map_partitions(one_file_per_task, read_files, schema)
 
 
 def _documents(reader: TokenFileReader, file_start: int) -> Batches:
