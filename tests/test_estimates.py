@@ -138,6 +138,19 @@ def test_most_similar_stores_against_all_pairs(spark, source):
     assert np.mean([overlap[store][other] >= best[store][0] for store, _, other, _ in rows]) >= 0.9
 
 
+def test_no_best_partner_is_missed_where_overlaps_are_small_and_some_items_are_hot(spark):
+    random = np.random.default_rng(0)
+    items = {store: {-1, -2, *random.integers(2000, size=random.integers(5, 80)).tolist()} for store in range(300)}
+    sales = sales_of(spark, "store_sk item_sk", [(store, item) for store, sold in items.items() for item in sold])
+    expected = []
+    for a in items:
+        ranked = sorted((-len(items[a] & items[b]) / len(items[a] | items[b]), b) for b in items if b != a)
+        expected += [(a, place, b, -negated) for place, (negated, b) in enumerate(ranked[:3], 1)]
+    found = sorted(map(tuple, assortments.most_similar_stores(sales, 3).collect()))
+    assert len({(a, b) for a, _, b, _ in expected} - {(a, b) for a, _, b, _ in found}) == 0
+    assert found == expected
+
+
 def test_similar_stores_are_found_among_thousands(spark):
     # Families of four stores share 30 of their 40 items.
     sales = spark.range(3000 * 40).selectExpr(

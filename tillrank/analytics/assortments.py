@@ -5,13 +5,12 @@ The overlap of two stores is the share of the items sold in either that were sol
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillrank.measures import sale_lines
-from tillrank.operators.joins import join_broadcast
 from tillrank.operators.ranking import number_rows, require_limits, top_per_group
-from tillrank.workspace import checkpoint, shuffle_partitions
+from tillrank.workspace import shuffle_partitions
 
 # 2**12 hashes, or 32 KB, per assortment: the standard error of an overlap is below 0.008.
 OVERLAP_SKETCH_BITS = 12
@@ -37,46 +36,23 @@ def approx_store_assortment_overlap(sales: DataFrame) -> DataFrame:
     return _overlaps(lower.join(higher.repartition(tasks, *tile).hint("merge"), tile).where("store_a < store_b"))
 
 
-def most_similar_stores(sales: DataFrame, k: int, orderings: int = 16) -> DataFrame:
-    """For every store, about its ``k`` stores with the largest overlap, as ``similar_store_sk`` by ``place``.
+def most_similar_stores(sales: DataFrame, k: int) -> DataFrame:
+    """For every store, its ``k`` stores with the largest estimated overlap, as ``similar_store_sk`` by ``place``.
 
-    The stores are sorted in several ways by min-hashes of their items, which similar stores tend to share, and
-    then by the size of their assortment. A store is compared only with the ``k`` that follow it in each order,
-    so the work grows with the number of stores and not with its square.
+    Every two stores are compared, tile by tile, so the work grows with the square of their number although the
+    result does not. Ties go to the lower key.
     """
     require_limits(k=k)
-    min_hashes = F.array(*(F.min(F.xxhash64(F.lit(seed), "item_sk")) for seed in range(2 * orderings)))
-    stores = checkpoint(_sketches(sales, min_hashes.alias("min_hashes")))
-    # The first order goes by size alone; the others take one or two min-hashes in turn.
-    keyed = stores.withColumn("ordering", F.explode(F.sequence(F.lit(0), F.lit(orderings - 1)))).selectExpr(
-        "store_sk",
-        "ordering",
-        "slice(min_hashes, 2 * ordering + 1, IF(ordering = 0, 0, 2 - ordering % 2)) AS sort_key",
-        "theta_sketch_estimate(items) AS item_count",
-    )
-    lined_up = number_rows(keyed, ["sort_key", "item_count", "store_sk"], ["ordering"])
-    following = f"explode(sequence(place, place + {min(k, stores.count())})) AS place"
-    followers = lined_up.selectExpr("ordering", "store_sk AS other", following)
-    pairs = (
-        followers.join(lined_up, ["ordering", "place"])
-        .where("store_sk <> other")
-        .selectExpr("least(store_sk, other) AS store_a", "greatest(store_sk, other) AS store_b")
-        .repartition(shuffle_partitions(sales.sparkSession), "store_a", "store_b")
-        .distinct()
-    )
-    for side in "ab":
-        sketches = stores.selectExpr(f"store_sk AS store_{side}", f"items AS items_{side}")
-        pairs = join_broadcast(pairs, sketches, [f"store_{side}"])
-    both_ways = _overlaps(pairs).selectExpr(
+    both_ways = approx_store_assortment_overlap(sales).selectExpr(
         "stack(2, store_a, store_b, store_b, store_a) AS (store_sk, similar_store_sk)", "overlap_estimate"
     )
     similar = top_per_group(both_ways, ["store_sk"], k, [F.desc("overlap_estimate"), "similar_store_sk"])
     return similar.select("store_sk", "place", "similar_store_sk", "overlap_estimate")
 
 
-def _sketches(sales: DataFrame, *more: Column) -> DataFrame:
+def _sketches(sales: DataFrame) -> DataFrame:
     items = F.theta_sketch_agg("item_sk", OVERLAP_SKETCH_BITS).alias("items")
-    return sale_lines(sales, ["store_sk", "item_sk"]).groupBy("store_sk").agg(items, *more)
+    return sale_lines(sales, ["store_sk", "item_sk"]).groupBy("store_sk").agg(items)
 
 
 def _overlaps(pairs: DataFrame) -> DataFrame:

@@ -42,7 +42,7 @@ def approx_store_assortment_overlap(spark: SparkSession, warehouse: str) -> Data
 
 
 def most_similar_stores(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Each store's K stores with the most similar assortments, found without comparing all pairs."""
+    """Each store's K stores with the most similar assortments, chosen from all other stores."""
     return assortments.most_similar_stores(read_sales(spark, warehouse), K)
 
 
