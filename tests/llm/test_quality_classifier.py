@@ -41,6 +41,16 @@ def test_the_end_of_a_very_long_text_counts(network):
     assert len(set(network.probabilities([text + b"plain words", text + b"#$%&*#$%&*#"]))) == 2
 
 
+def test_junk_at_one_spot_of_a_long_text_is_learnt(spark):
+    # The junk is made up for the test. Nothing else tells a bad text from the good one before it.
+    good = [prose(number, 2000) for number in range(6)]
+    texts = [version for text in good for version in (text, text[:600] + "#$%&" * 75 + text[900:])]
+    docs = documents(spark, list(enumerate(texts)))
+    labels = spark.createDataFrame([(number, 1 - number % 2) for number in range(8)], "doc_id bigint, quality int")
+    scores = [score for _, score in sorted(score_quality(docs, fit_classifier(docs, labels, steps=100)).collect())]
+    assert min(scores[::2]) > 0.8 and max(scores[1::2]) < 0.2
+
+
 def test_held_out_labels_are_predicted(spark, large_warehouse):
     labels = dict(read_rows(large_warehouse, "doc_id", "quality", table="labels"))
     rows = [row for row in plans.quality_scores(spark, large_warehouse).collect() if row.held_out]

@@ -70,11 +70,10 @@ class ByteNetwork:
         return self._head(pooled, step_offsets - np.arange(len(step_offsets)))[-1]
 
     def loss_and_gradients(self, examples: list[np.ndarray], labels: np.ndarray) -> tuple[float, "ByteNetwork"]:
-        """The mean log loss of texts that are given as their chunks, and its gradient for every weight."""
+        """The mean log loss of texts that are given as all their chunks, and its gradient for every weight."""
         chunks, offsets = np.concatenate(examples), offsets_of([len(example) for example in examples])
-        responses = self._responses(chunks)
-        positions = responses.argmax(axis=2).T
-        active, described, combined, chances = self._head(responses.max(axis=2).T, offsets)
+        pooled, positions = self._peaks(chunks, offsets)
+        active, described, combined, chances = self._head(pooled, offsets)
         loss = -np.log(np.where(labels, chances, 1 - chances) + 1e-12).mean()
 
         d_logit = (chances - labels) / len(labels)
@@ -85,15 +84,38 @@ class ByteNetwork:
         d_described += is_max * (d_max / np.add.reduceat(is_max, offsets[:-1]))[texts]
         d_hidden = d_described * (1 - described**2)
         d_pooled = d_hidden @ self.hidden.T * (active > 0)
-        # Only the window at which a filter peaked in a chunk has a gradient.
-        windows = sliding_window_view(chunks, FILTER_BYTES, axis=1)[np.arange(len(chunks))[:, None], positions]
-        embedded = self.embedding.take(windows, axis=0).reshape(*positions.shape, -1)
-        d_filters = np.einsum("cfw,cf->wf", embedded, d_pooled)
-        d_windows = (d_pooled[:, :, None] * self.filters.T).reshape(-1, EMBEDDING_SIZE)
-        d_embedding = np.column_stack([np.bincount(windows.ravel(), column, 256) for column in d_windows.T])
+        d_embedding, d_filters = self._filter_gradients(chunks, positions, d_pooled)
         gradients = (d_embedding, d_filters, d_pooled.sum(axis=0), active.T @ d_hidden, d_hidden.sum(axis=0))
         return loss, ByteNetwork(*gradients, combined.T @ d_logit, d_logit.sum(keepdims=True))
 
+    def _peaks(self, chunks: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Every filter's highest response in every chunk, and its position. Filters run once over each step."""
+        steps = np.concatenate([chunks[:, :-STEP], chunks[offsets[1:] - 1, STEP:]])
+        peaks, positions = [], []
+        for start in range(0, len(steps), _STEPS_IN_CACHE):
+            responses = self._responses(steps[start : start + _STEPS_IN_CACHE])
+            positions.append(responses.argmax(axis=2))
+            peaks.append(np.take_along_axis(responses, positions[-1][:, :, None], axis=2)[:, :, 0])
+        peaks, positions = np.hstack(peaks).T, np.hstack(positions).T
+        # A chunk's second step is the next chunk's first, except at the end of a text.
+        first, second = slice(len(chunks)), np.arange(1, len(chunks) + 1)
+        second[offsets[1:] - 1] = np.arange(len(chunks), len(steps))
+        is_later = peaks[second] > peaks[first]
+        return np.maximum(peaks[first], peaks[second]), np.where(is_later, STEP + positions[second], positions[first])
+
+    def _filter_gradients(
+        self, chunks: np.ndarray, positions: np.ndarray, d_pooled: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The gradients of the embedding and the filters. Only the window at which a filter peaked has one.
+
+        They are added up per byte value first, so that a long text's windows are never embedded all at once.
+        """
+        windows = sliding_window_view(chunks, FILTER_BYTES, axis=1)[np.arange(len(chunks)), positions.T]
+        by_filter = zip(windows, np.ascontiguousarray(d_pooled.T))
+        sums = np.array([[np.bincount(column, weights, 256) for column in rows.T] for rows, weights in by_filter])
+        d_embedding = sums.reshape(-1, 256).T @ self.filters.T.reshape(-1, EMBEDDING_SIZE)
+        return d_embedding, (sums @ self.embedding).reshape(FILTERS, -1).T
+
     def _responses(self, rows: np.ndarray) -> np.ndarray:
         """Every filter's response at every position of these rows of bytes, by filter, row and position."""
         embedded = self.embedding.take(rows, axis=0).reshape(len(rows), -1)

@@ -5,13 +5,12 @@ are null, or that name no document, are ignored; without any label every score i
 empty result.
 """
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillrank.llm.batches import map_texts
-from tillrank.llm.byte_network import CHUNK_BYTES, ByteNetwork, chunks_of, train
+from tillrank.llm.byte_network import ByteNetwork, chunks_of, train
 from tillrank.llm.corpus import hash_sample, quality_labels, text_or_empty
 
 
@@ -19,27 +18,19 @@ def fit_classifier(
     docs: DataFrame,
     labels: DataFrame,
     max_documents: int = 8000,
-    max_chunks: int = 8,
     steps: int = 800,
     seed: int = 0,
 ) -> ByteNetwork:
     """Learn ``labels.quality`` from a uniform sample of at most ``max_documents`` labelled documents.
 
-    Each of them gives at most ``max_chunks`` chunks from all over its text, so the sample is 17 MB at most with
-    the defaults. A repeated row counts once.
+    Every chunk of their texts is learnt from, so the sampled texts must fit in this process's memory. A repeated
+    row counts once.
     """
-
-    def spread_chunks(batch: pa.RecordBatch) -> dict:
-        chunks = map(chunks_of, batch["text"].to_pylist())
-        chosen = [rows[np.unique(np.linspace(0, len(rows) - 1, max_chunks).astype(int))].tobytes() for rows in chunks]
-        return {"doc_id": batch["doc_id"], "label": batch["label"], "chunks": chosen}
-
     usable = quality_labels(labels).join(docs.select("doc_id").distinct(), "doc_id")
     chosen = _as_bytes(docs).join(F.broadcast(hash_sample(usable, max_documents, seed, "doc_id")), "doc_id")
-    examples = map_texts(chosen, spread_chunks, "doc_id bigint, label int, chunks binary").distinct()
     # Different texts that share an id could still exceed the bound.
-    sample = examples.orderBy(F.xxhash64("chunks", "label")).limit(max_documents).toArrow()
-    chunks = [np.frombuffer(rows, np.uint8).reshape(-1, CHUNK_BYTES) for rows in sample["chunks"].to_pylist()]
+    sample = chosen.distinct().orderBy(F.xxhash64("text", "label")).limit(max_documents).toArrow()
+    chunks = [chunks_of(text.as_py()) for text in sample["text"]]
     return train(chunks, sample["label"].to_numpy(), steps, seed)
 
 
