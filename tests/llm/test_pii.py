@@ -1,5 +1,6 @@
 """Personal data. Every address, number and secret in this file is made up for the tests."""
 
+import base64
 import hashlib
 import re
 
@@ -12,6 +13,7 @@ from tests.llm.support import CLASHING, documents, prose, read_rows
 from tests.support import in_any_order
 from tillrank.llm import plans
 from tillrank.llm.pii.boosting import BoostedTrees
+from tillrank.llm.pii.candidates import propose
 from tillrank.llm.pii.detection import fit_detector, redact
 from tillrank.llm.pii.examples import synthetic_examples
 from tillrank.llm.pii.rules import proven_spans
@@ -89,6 +91,29 @@ def test_the_model_adds_spans_by_format_and_context(detector, text, expected):
     assert [(kind, text[start:end]) for kind, start, end in spans] == expected
 
 
+@pytest.mark.parametrize(
+    "kind, value",
+    [
+        ("secret", "aB3x" * 200 + "=="),
+        ("secret", "aBcx" * 200 + "7"),
+        ("phone", "00 33 1 23 45 67 89"),
+        ("card", " ".join("4111111111111111112")),
+    ],
+    ids=["long secret", "secret with a late digit", "seven groups", "nineteen groups"],
+)
+def test_long_values_are_proposed_whole(kind, value):
+    assert (kind, 4, 4 + len(value)) in propose(f"see {value} here")
+
+
+def test_redaction_leaves_no_part_of_a_long_value(spark, detector):
+    keys = [base64.b64encode(hashlib.shake_128(b"key").digest(size)).decode() for size in (200, 1000, 30_000)]
+    keys.append(hashlib.shake_128(b"key").hexdigest(300))
+    masked = {f'the token = "{key}" leaked': 'the token = "[SECRET]" leaked' for key in keys}
+    masked["you can phone 00 33 1 23 45 67 89 today"] = "you can phone [PHONE] today"
+    redacted = redact(documents(spark, list(enumerate(masked))), detector)
+    assert [row.text for row in sorted(redacted.collect())] == list(masked.values())
+
+
 def test_very_long_runs_take_linear_time(detector):
     runs = ["a" * 500_000 + "@", "1" * 500_000, "+1" + " " * 500_000, "a." * 250_000 + "@", "f:" * 50_000]
     _, found = detector.find([f"{run} and then bob@example.org" for run in runs])

@@ -16,7 +16,8 @@ KINDS = (*PROVEN_KINDS, "national_id", "iban", "secret")
 _AT = r"(?: ?@ ?| ?[\[(]at[\])] ?)"
 _DOT = r"(?:\.| ?[\[(]dot[\])] ?)"
 
-# A kind, strings of which every match has one, and a pattern. Every repeat is bounded, so searches are linear.
+# A kind, strings of which every match has one, and a pattern. Searches are linear: a repeat is either bounded, or
+# possessive and tried only where a run begins.
 _GENERATORS = [
     (
         "email",
@@ -26,14 +27,14 @@ _GENERATORS = [
     ("ip", string.digits, re.compile(r"(?<![0-9])[0-9]{1,3}(?:(?:\.|\[\.\])[0-9]{1,3}){3}(?![0-9])")),
     ("ip", ":", re.compile(r"(?<![\w:])[0-9A-Fa-f]{1,4}(?:::?[0-9A-Fa-f]{1,4}){2,7}(?!\w)")),
     ("iban", string.digits, re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){1,7} ?[0-9]{1,4}\b")),
-    ("secret", string.digits, re.compile(r"(?<![\w+/-])(?=[A-Za-z_+/-]{0,255}+[0-9])[\w+/-]{16,256}+={0,2}", re.ASCII)),
+    ("secret", string.digits, re.compile(r"(?<![\w+/-])(?=[A-Za-z_+/-]*+[0-9])[\w+/-]{16,}+={0,2}", re.ASCII)),
 ]
 
 # Groups of digits with short gaps. Any stretch of whole groups is proposed under each kind that has so many digits.
 _DIGIT_GROUP = re.compile(r"[+(]?([0-9]+)")
 _GAP = re.compile(r"\)?[ ./-]?")
 _DIGIT_COUNTS = {"phone": range(7, 16), "card": range(13, 20), "national_id": range(9, 10)}
-_MAX_GROUPS = 6
+_MAX_DIGITS = max(map(max, _DIGIT_COUNTS.values()))
 
 # Words in English, German, French and Spanish that announce a kind of value, or a harmless one.
 CUES = {
@@ -76,10 +77,12 @@ def _numbers(text: str) -> Iterator[Span]:
     run: list[re.Match] = []
     for group in _DIGIT_GROUP.finditer(text):
         continues = run and _GAP.fullmatch(text, run[-1].end(), group.start())
-        run = [*run[1 - _MAX_GROUPS :], group] if continues else [group]
+        run = [*run[1 - _MAX_DIGITS :], group] if continues else [group]
         digits = 0
         for first in reversed(run):
             digits += first.end() - first.start(1)
+            if digits > _MAX_DIGITS:
+                break
             kinds = (kind for kind, counts in _DIGIT_COUNTS.items() if digits in counts)
             yield from (Span(kind, first.start(), group.end()) for kind in kinds)
 

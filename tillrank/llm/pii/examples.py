@@ -49,6 +49,7 @@ _PLAIN = {
         "+<n><d:10>",
         "(<d:3>) <d:3>-<d:4>",
         "0<n> <d:2> <d:2> <d:2> <d:2>",
+        "00 <n><d> <n> <d:2> <d:2> <d:2> <d:2>",
         "0<n><d:2>/<d:7>",
     ],
     "iban": ["DE00<d:18>", "DE00 <d:4> <d:4> <d:4> <d:4> <d:2>", "GB00 <u:4> <d:4> <d:4> <d:4> <d:2>", "ES00<d:20>"],
