@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.brute_force import exact_groups
 from tests.llm.support import CLASHING, documents, prose, read_rows
@@ -97,6 +98,20 @@ def test_one_forest_and_contraction_give_the_same_groups(spark, monkeypatch, max
     assert list(groups.values()) == [list(range(first, 3003, 3)) for first in range(3)]
 
 
+def test_no_forest_is_given_the_links_of_all_tasks(spark, monkeypatch):
+    shares, apply = [], union_find.map_partitions
+
+    def counting(links, *arguments):
+        shares.extend(row["count"] for row in links.groupBy(F.spark_partition_id()).count().collect())
+        return apply(links, *arguments)
+
+    monkeypatch.setattr(union_find, "map_partitions", counting)
+    pairs = spark.range(0, 800, 2, 4).selectExpr("id AS a", "id + 1 AS b")
+    components = [component for _, component in sorted(union_find.group_linked(pairs).collect())]
+    assert components[::2] == components[1::2] and len(set(components)) == 400
+    assert max(shares) == 100
+
+
 def test_stopping_early_changes_no_signature():
     elements = np.random.default_rng(0).integers(2**64, size=400, dtype=np.uint64)
     alone = signatures(elements, np.arange(401), 32)

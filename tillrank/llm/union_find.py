@@ -39,14 +39,11 @@ class Forest:
 def group_linked(links: DataFrame) -> DataFrame:
     """The ``component`` of every ``node`` that is linked with another by the bigint columns ``a`` and ``b``.
 
-    Each task boils its links down to stars, which have fewer links than nodes. If all stars together fit in one
-    forest, that merges them. More are merged by distributed contraction, with the same result.
+    Each task boils its links down to stars, which have fewer links than nodes. Distributed contraction merges the
+    stars of all tasks.
     """
-    stars = written(map_partitions(links.select("a", "b"), _to_stars, "a bigint, b bigint"), "stars")
-    if stars.count() >= MAX_FOREST_NODES:
-        return connected_components(stars)
-    merged = map_partitions(stars.coalesce(1), _to_stars, "a bigint, b bigint")
-    return written(merged.selectExpr("explode(array(a, b)) AS node", "b AS component").distinct(), "forest")
+    stars = map_partitions(links.select("a", "b"), _to_stars, "a bigint, b bigint")
+    return written(connected_components(stars), "groups")
 
 
 def _to_stars(links: Batches) -> Batches:
