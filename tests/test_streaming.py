@@ -123,6 +123,23 @@ def test_a_late_message_joins_two_sessions(till, folder):
     assert sessions_after([*first, (5, 31, 7, 4), (6, 10, 7, 1)]) == [(0, 60.5, 5, "8.00")]
 
 
+def state_writes(live) -> int:
+    """How many rows a finished job has written to the stream's state."""
+    return sum(state.numRowsUpdated for progress in live.query.recentProgress for state in progress.stateOperators)
+
+
+def test_a_batch_that_is_merged_into_stored_sessions_is_deduplicated_once(till, folder):
+    columns = "ticket_number net_paid"
+    tables.ticket_sessions(till.deliver(columns, [(1, 0, 7, 1)]), folder).finish()
+    later = [(1, 0, 7, 1), (2, 5, 7, 2), (2, 5, 7, 2), (3, 5, 8, None), (4, 5, None, 9)]
+    live = tables.ticket_sessions(till.deliver(columns, later), folder)
+    sessions = in_any_order(live.finish())
+    assert [(ticket, *totals) for ticket, _, _, *totals in sessions] == [(7, 2, "3.00"), (8, 1, None)]
+    assert state_writes(live) == 2
+    for nothing_new in (later, []):
+        assert in_any_order(tables.ticket_sessions(till.deliver(columns, nothing_new), folder).finish()) == sessions
+
+
 def test_messages_more_than_a_day_late_are_set_aside_once(spark, till, folder):
     columns = "sold_date_sk sold_time_sk store_sk net_paid"
     rows = [(number, minutes, NEW_YEAR_KEY, 3600, 1, 5) for number, minutes in enumerate([0, 25 * 60, 25 * 60 + 0.01])]

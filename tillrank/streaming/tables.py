@@ -130,7 +130,7 @@ def ticket_sessions(feed: DataFrame, folder: str, gap_minutes: int = 30, trigger
     ticket_range = f"ticket_number DIV {_TICKETS_PER_PARTITION}"
     table = UpsertTable(feed.sparkSession, f"{folder}/table", ["ticket_number"], ticket_range)
     return keep_merged(
-        messages(feed, ["ticket_number"], optional=["net_paid"]),
+        messages(feed, ["ticket_number"], optional=["net_paid"]).drop("message_id"),
         table,
         lambda rows: _bursts(rows, gap_minutes),
         lambda spans: _join_spans(spans, gap_minutes),
