@@ -140,6 +140,27 @@ def test_a_batch_that_is_merged_into_stored_sessions_is_deduplicated_once(till,
         assert in_any_order(tables.ticket_sessions(till.deliver(columns, nothing_new), folder).finish()) == sessions
 
 
+def test_slowest_items_add_up_over_deliveries_with_only_the_message_ids_as_state(till, folder):
+    def report_after(rows, new_messages):
+        dated = [(number, 0, NEW_YEAR_KEY, *rest) for number, *rest in rows]
+        feed = till.deliver("sold_date_sk store_sk item_sk quantity", dated)
+        live = rankings.slowest_items_in_top_stores(feed, 2, 1, TRADING_DAYS, folder)
+        report = in_any_order(live.finish())
+        assert state_writes(live) == new_messages
+        return [row[1:] for row in report]
+
+    def report(store, *items):
+        return [(f"ss_store_sk_{store}", f"ss_item_sk_{item}", quantity) for item, quantity in items]
+
+    first = [(1, 1, 10, 5), (2, 1, 11, 3), (2, 1, 11, 3), (3, 1, 12, 4), (4, 2, 10, 6), (5, 2, 11, 2)]
+    incomplete = [(6, None, 10, 99), (7, 2, None, 99), (8, 1, 13, None)]
+    assert report_after(incomplete, 0) == []
+    assert report_after(first + incomplete, 5) == report(1, (11, 3), (12, 4))
+    assert report_after([*first, (9, 1, 11, 2)], 1) == report(1, (12, 4), (10, 5))
+    refunds = [(10, 1, 10, -9), (11, 2, 11, -2)]
+    assert report_after(refunds, 2) == report_after([], 0) == report(2, (11, 0), (10, 6))
+
+
 def test_messages_more_than_a_day_late_are_set_aside_once(spark, till, folder):
     columns = "sold_date_sk sold_time_sk store_sk net_paid"
     rows = [(number, minutes, NEW_YEAR_KEY, 3600, 1, 5) for number, minutes in enumerate([0, 25 * 60, 25 * 60 + 0.01])]

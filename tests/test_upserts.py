@@ -34,6 +34,19 @@ def test_an_upsert_replaces_all_rows_of_its_keys_and_compacts_in_time(spark, tab
     assert in_any_order(UpsertTable(spark, str(tmp_path)).read()) == [(1, "e"), (2, "c"), (3, "i"), (None, "f")]
 
 
+def test_summed_columns_add_up_across_retries_and_a_compaction(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(upserts, "MAX_LAYERS", 2)
+    table = UpsertTable(spark, str(tmp_path), ["key"], "key DIV 10", summed=["value"])
+    table.upsert(pairs(spark, "(1, 5L), (1, 1L), (2, NULL), (3, 4L), (NULL, 7L)"), version=1)
+    for _ in range(2):
+        table.upsert(pairs(spark, "(1, -6L), (NULL, 1L)"), version=2)
+    assert in_any_order(table.rows_for(pairs(spark, "(1, 0L), (1, 0L), (NULL, 0L)"))) == [(1, 0), (None, 8)]
+    table.upsert(pairs(spark, "(1, 2L), (3, NULL)"), version=3)
+    assert layer_counts(table) == {"0": 1, "4095": 2}
+    table.upsert(pairs(spark, "(3, 1L)"), version=4)
+    assert in_any_order(UpsertTable(spark, str(tmp_path)).read()) == [(1, 2), (2, None), (3, 5), (None, 8)]
+
+
 def test_untouched_partitions_are_not_read_by_a_lookup_or_a_compaction(spark, table, tmp_path, monkeypatch):
     monkeypatch.setattr(upserts, "MAX_LAYERS", 1)
     with settings(spark, AS_IF_LARGE):

@@ -25,6 +25,7 @@ class Layout:
     partition_sql: str
     schema: dict | None = None
     layers: dict[str, list[str]] = field(default_factory=dict)
+    summed: list[str] = field(default_factory=list)
 
     def partition(self) -> Column:
         return F.expr(f"string(pmod(coalesce({self.partition_sql}, -1), {MAX_PARTITIONS})) AS _partition")
@@ -38,12 +39,22 @@ class UpsertTable:
 
     Choose one that a batch touches sparsely, such as a range of days or of ticket numbers. Keys and partitioning
     are stored by the first upsert and hold from then on, so a reader needs only the folder.
+
+    A table of totals names all its other columns as ``summed``, which is stored likewise. An upsert then adds to
+    the totals of its keys without looking them up: the layers are added up when they are read or compacted.
     """
 
-    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str] = (), partition_sql: str = "0"):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        keys: Sequence[str] = (),
+        partition_sql: str = "0",
+        summed: Sequence[str] = (),
+    ):
         self.spark = spark
         self.versions = Versions(spark, root)
-        self._declared = list(keys), partition_sql
+        self._declared = {"keys": list(keys), "partition_sql": partition_sql, "summed": list(summed)}
 
     def exists(self) -> bool:
         return bool(self.versions.committed())
@@ -54,7 +65,7 @@ class UpsertTable:
     def read(self) -> DataFrame:
         """The current rows. Filters on the keys reach the files."""
         layout = self.layout()
-        return _newest_rows(self._scan(layout, layout.layers), layout.keys).drop("_version")
+        return _newest_rows(self._scan(layout, layout.layers), layout).drop("_version")
 
     def rows_for(self, others: DataFrame) -> DataFrame:
         """The current rows that match a row of ``others`` in the keys that it has; null matches null.
@@ -66,10 +77,10 @@ class UpsertTable:
         wanted = others.selectExpr(*(f"{key} AS _wanted_{key}" for key in keys))
         same_keys = F.expr(" AND ".join(f"{key} <=> _wanted_{key}" for key in keys))
         matches = self._scan(layout, layout.partitions_of(others)).join(wanted, same_keys, "left_semi")
-        return _newest_rows(matches, layout.keys).drop("_version")
+        return _newest_rows(matches, layout).drop("_version")
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
-        """Put ``rows`` in the place of all stored rows that have one of their keys.
+        """Put ``rows`` in the place of all stored rows that have one of their keys, or add them to summed totals.
 
         The write is skipped if its ``version`` is already the newest, so a retry is harmless.
         """
@@ -77,11 +88,11 @@ class UpsertTable:
             version = self.versions.next_number()
         elif self.versions.is_retry(version):
             return
-        layout = self.layout() if self.exists() else Layout(*self._declared, rows.schema.jsonValue())
+        layout = self.layout() if self.exists() else Layout(**self._declared, schema=rows.schema.jsonValue())
         rows = rows.withColumn("_version", F.lit(version).cast("bigint"))
         full = {partition for partition, layers in layout.layers.items() if len(layers) >= MAX_LAYERS}
         if due := full and full.intersection(layout.partitions_of(rows)):
-            rows = _newest_rows(self._scan(layout, due).unionByName(rows), layout.keys)
+            rows = _newest_rows(self._scan(layout, due).unionByName(rows), layout)
             layout.layers |= {partition: [] for partition in due}
         with self.versions.commit(is_whole=False, number=version) as folder:
             placed = rows.select("*", layout.partition()).hint("rebalance", "_partition")
@@ -104,6 +115,10 @@ class UpsertTable:
         return self.spark.read.schema(StructType.fromJson(layout.schema).add("_version", "long")).parquet(*paths)
 
 
-def _newest_rows(layers: DataFrame, keys: Sequence[str]) -> DataFrame:
-    age = F.rank().over(Window.partitionBy(*keys).orderBy(F.desc("_version")))
+def _newest_rows(layers: DataFrame, layout: Layout) -> DataFrame:
+    """Each key's rows as they stand after the newest of its ``layers``."""
+    if layout.summed:
+        totals = (F.sum(name).cast(layers.schema[name].dataType).alias(name) for name in layout.summed)
+        return layers.groupBy(*layout.keys).agg(*totals, F.max("_version").alias("_version"))
+    age = F.rank().over(Window.partitionBy(*layout.keys).orderBy(F.desc("_version")))
     return layers.withColumn("_age", age).where("_age = 1").drop("_age")

@@ -58,14 +58,15 @@ def slowest_items_in_top_stores(
 ) -> LiveTable:
     """Keep the ``m`` least-sold items in each of the ``n`` busiest stores current.
 
-    A batch gives only the totals that changed. The report picks the stores from the stored store totals, and
-    then reads only those stores' partitions of the stored item totals.
+    A batch adds its own units to the stored totals, so the stream's state is just the message ids. The report picks
+    the stores from the store totals, and then reads and adds up only those stores' partitions of the item totals.
     """
     spark, keys = feed.sparkSession, ["store_sk", "item_sk"]
     require_limits(m=m, n=n)
-    claim(spark, folder, "slowest_items", *days)
-    store_totals = UpsertTable(spark, f"{folder}/stores", ["store_sk"])
-    item_totals = UpsertTable(spark, f"{folder}/items", keys, f"pmod(hash(store_sk), {shuffle_partitions(spark)})")
+    claim(spark, folder, "slowest_items_summed", *days)
+    store_group = f"pmod(hash(store_sk), {shuffle_partitions(spark)})"
+    store_totals = UpsertTable(spark, f"{folder}/stores", ["store_sk"], summed=["quantity"])
+    item_totals = UpsertTable(spark, f"{folder}/items", keys, store_group, summed=["quantity"])
     table = StoredTable(spark, f"{folder}/table")
 
     def report(stores: DataFrame, items_of: Transform) -> DataFrame:
@@ -73,16 +74,15 @@ def slowest_items_in_top_stores(
         busiest = checkpoint(busiest.withColumnRenamed("place", "store_place"))
         return rankings.labelled(rankings.rank_slowest_items(items_of(busiest).join(busiest, "store_sk"), m, n))
 
-    def handle(changed: DataFrame, version: int) -> None:
-        with computed_once(changed):
-            store_totals.upsert(changed.where("item_sk IS NULL"), version)
-            item_totals.upsert(changed.where("item_sk IS NOT NULL"), version)
+    def handle(lines: DataFrame, version: int) -> None:
+        with computed_once(sum_by_keys(lines, keys, "quantity")) as units:
+            store_totals.upsert(sum_by_keys(units, ["store_sk"], "quantity"), version)
+            item_totals.upsert(units, version)
         table.replace(report(store_totals.read(), item_totals.rows_for), version)
 
-    sold = messages(feed, [*keys, "quantity"], days)
-    totals = sold.groupingSets([keys, ["store_sk"]], *keys).agg(F.sum("quantity").alias("quantity"))
-    read = reader(table, totals, lambda no_rows: report(no_rows, lambda _: no_rows))
-    return LiveTable(run_batches(totals, "update", handle, folder, trigger), read)
+    sold = messages(feed, [*keys, "quantity"], days).select(*keys, "quantity")
+    read = reader(table, sum_by_keys(sold, keys, "quantity"), lambda no_rows: report(no_rows, lambda _: no_rows))
+    return LiveTable(run_batches(sold, "append", handle, folder, trigger), read)
 
 
 def leaderboard_alerts(feed: DataFrame, k: int, folder: str, trigger: Trigger = None) -> LiveTable:
