@@ -201,6 +201,17 @@ def test_the_summary_ignores_a_repeated_delivery_and_reads_the_sales_once(spark,
     assert in_any_order(refreshed) == expected
 
 
+def test_a_batch_that_is_merged_into_the_summary_is_deduplicated_once(spark, till, folder):
+    columns = "sold_date_sk store_sk quantity"
+    stored = sales_of(spark, columns, [(5, 1, 10), (5, None, None)])
+    delivery = [(1, 0, 5, 1, 3), (1, 0, 5, 1, 3), (2, 0, 5, None, None), (3, 0, None, 1, -4)]
+    expected = [(5, 1, 2, 13, None, None), (5, None, 2, None, None, None), (None, 1, 1, -4, None, None)]
+    live = tables.refresh_summary(stored, till.deliver(columns, delivery), folder)
+    assert in_any_order(live.finish()) == expected
+    assert state_writes(live) == 3
+    assert in_any_order(tables.refresh_summary(stored, till.deliver(columns, []), folder).finish()) == expected
+
+
 def test_a_late_message_revises_earlier_alerts(till, folder):
     def alerts_after(rows):
         return sorted(rows_of(rankings.leaderboard_alerts(till.deliver("store_sk net_paid", rows), 1, folder).finish()))

refresh_summary_from_feed: deduplicate each delivery once

Symptom: Every delivery went through the message id state twice before it reached the summary, and the second pass got slower with each delivery.
Evidence: Four deliveries ran eight deduplication stages. The merge uses the held delivery twice, and Spark missed the cache for the second use because the delivery was still partitioned by its message_id column.
Fix: Drop message_id once the repeats are gone. The summary never uses it, and both uses now read the held rows.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 803 -> 608 s, shuffle 0.28 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 135 -> 101 MB; at 6 GB of input CPU 1619 -> 1189 s, shuffle 1.04 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 2.20 -> 2.20 GB, longest task 11 -> 15 s, peak JVM execution memory of a task 135 -> 101 MB; with hot keys, at 1 GB of input CPU 803 -> 725 s, shuffle 0.27 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 5 -> 8 s, peak JVM execution memory of a task 135 -> 101 MB.

@@ -63,7 +63,7 @@ def refresh_summary(sales: DataFrame, feed: DataFrame, folder: str, trigger: Tri
     if not table.exists():
         table.upsert(daily_store_summary(sales), version=0)
     fresh = each_message_once(feed.select("message_id", *(f"ss_{name}" for name in ESSENTIAL)))
-    return keep_merged(fresh, table, daily_store_summary, add_up_daily_summaries, folder, trigger)
+    return keep_merged(fresh.drop("message_id"), table, daily_store_summary, add_up_daily_summaries, folder, trigger)
 
 
 def upsert_corrections(correction_feed: DataFrame, folder: str, trigger: Trigger = None) -> LiveTable:
